@@ -1,0 +1,45 @@
+"""The Spark session of the command line, and running several actions on one session at once."""
+
+import contextvars
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# Streams remember every event id, so their state belongs on disk rather than on the heap.
+SESSION_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+
+def open_session(name: str) -> SparkSession:
+    """Get a session and fill in ``SESSION_DEFAULTS`` wherever the deployment has not chosen."""
+    spark = SparkSession.builder.appName(name).getOrCreate()
+    for setting, value in SESSION_DEFAULTS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
+
+
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> list[Result]:
+    """Map ``action`` over ``items`` in threads, so that independent Spark jobs overlap."""
+    with ThreadPoolExecutor(at_once) as pool:
+        pending = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action), i)
+            for i in items
+        ]
+        try:
+            return [job.result() for job in pending]
+        finally:
+            pool.shutdown(cancel_futures=True)
