@@ -1,41 +1,34 @@
-"""Double-precision arithmetic on array columns of a known length.
+"""Double-precision arithmetic on array columns. A null vector gives null.
 
-Sums are spelled out element by element: Spark compiles those, whereas it interprets the lambdas
-of ``aggregate`` and ``zip_with``. A null vector gives null.
+These use array functions on purpose. Sums spelled out element by element make generated methods
+too long for the JVM to compile, which slows their whole stage tenfold.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _sum(terms: list[str]) -> str:
-    """Add in a balanced tree, which keeps the expression shallow for long vectors."""
-    if len(terms) == 1:
-        return terms[0]
-    half = len(terms) // 2
-    return f"({_sum(terms[:half])} + {_sum(terms[half:])})"
+def dot(left: str, right: str) -> Column:
+    products = f"zip_with(`{left}`, `{right}`, (x, y) -> double(x) * y)"
+    return F.expr(f"aggregate({products}, 0D, (total, product) -> total + product)")
 
 
-def dot(left: str, right: str, rank: int) -> Column:
-    return F.expr(_sum([f"double(`{left}`[{i}]) * `{right}`[{i}]" for i in range(rank)]))
+def squared_norm(vector: str) -> Column:
+    return F.expr(f"aggregate(`{vector}`, 0D, (total, x) -> total + double(x) * x)")
 
 
-def squared_norm(vector: str, rank: int) -> Column:
-    return dot(vector, vector, rank)
-
-
-def norm(vector: str, rank: int) -> Column:
-    return F.sqrt(squared_norm(vector, rank))
+def norm(vector: str) -> Column:
+    return F.sqrt(squared_norm(vector))
 
 
 def is_zero(vector: str) -> Column:
-    return (F.array_min(vector) == 0) & (F.array_max(vector) == 0)
+    return F.expr(f"forall(`{vector}`, x -> x = 0)")
 
 
-def divided(vector: str, divisor: str, rank: int) -> Column:
-    """``vector`` with every element divided by the column ``divisor``."""
-    elements = ", ".join(f"double(`{vector}`[{i}]) / `{divisor}`" for i in range(rank))
-    return F.expr(f"array({elements})")
+def unit(vector: str) -> Column:
+    """``vector`` scaled to length 1; a zero vector stays zero."""
+    lengths = F.array_repeat(norm(vector), F.size(vector))
+    return F.zip_with(vector, lengths, lambda x, n: F.when(n > 0, x / n).otherwise(0.0))
 
 
 def extended(vector: str, last: Column) -> Column:

@@ -28,6 +28,25 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 
 
+def best_per_group(
+    groups: np.ndarray, scores: np.ndarray, tiebreak: np.ndarray, k: int
+) -> np.ndarray:
+    """Positions of each group's ``k`` highest scores, by group and then best first.
+
+    One fast sort on a blend of group and score does nearly all; only its ties are sorted exactly.
+    """
+    if len(groups) == 0:
+        return np.arange(0)
+    blend = groups - scores / (4 * np.abs(scores).max() or 1)
+    order = np.argsort(blend)
+    same = np.diff(blend[order]) == 0
+    tied = np.r_[same, False] | np.r_[False, same]
+    unsure = order[tied]
+    order[tied] = unsure[np.lexsort((tiebreak[unsure], -scores[unsure], groups[unsure]))]
+    sizes = np.bincount(groups - groups.min())
+    return order[ranges(starts_of(sizes), np.minimum(sizes, k))]
+
+
 def unit_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows scaled to length 1, zero rows left as they are, and the original lengths."""
     lengths = np.linalg.norm(matrix, axis=1)

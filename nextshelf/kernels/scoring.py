@@ -13,10 +13,9 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from nextshelf.kernels.arrays import (
+    best_per_group,
     list_lengths,
-    ranges,
     slices,
-    starts_of,
     to_lists,
     to_matrix,
     unit_rows,
@@ -98,8 +97,8 @@ class ItemBlock:
             lead -= np.where(lengths > 0, self._screened(target, lengths), np.inf)[:, None]
             clear = np.bitwise_count(np.packbits(lead > self.slack, axis=1)).sum(1, dtype=np.int64)
             rows, positions = _marked(np.abs(lead, out=lead) <= self.slack)
-            scores = self._exact_scores(vectors, rows, positions)
-            wins = np.where(scores == target[rows], positions < lower_ids[rows], scores > target[rows])
+            margin = self._exact_scores(vectors, rows, positions) - target[rows]
+            wins = np.where(margin == 0, positions < lower_ids[rows], margin > 0)
             close = np.bincount(rows[wins], minlength=len(step))
             counts.append(np.where(lengths > 0, clear + close, lower_ids))
         return np.concatenate(counts)
@@ -132,9 +131,8 @@ class ItemBlock:
 
     def _lists(self, step: Queries, vectors, rows, positions, k: int) -> pa.RecordBatch:
         scores = self._exact_scores(vectors, rows, positions)
-        found = np.bincount(rows, minlength=len(step))
-        kept = np.minimum(found, k)
-        best = np.lexsort((positions, -scores, rows))[ranges(starts_of(found), kept)]
+        best = best_per_group(rows, scores, positions, k)
+        kept = np.bincount(rows[best], minlength=len(step))
         lists = {
             "query": pa.chunked_array(step["query"]).combine_chunks(),
             "items": to_lists(self.ids.take(positions[best]), kept),

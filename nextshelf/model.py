@@ -6,27 +6,45 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextshelf.limits import BROADCAST_ROWS, BROADCAST_VALUES
+
+FACTOR_COLUMNS = "id bigint, features array<float>"
+
 
 @dataclass(frozen=True)
 class Vectors:
-    """A table with one row per raw id in ``key`` and ``rank`` values in ``features``."""
+    """A table with one row per raw id in ``key`` and ``rank`` values in ``features``.
+
+    ``most_rows`` is a counted upper bound on the rows, where there is one.
+    """
 
     table: DataFrame
     key: str
     rank: int
+    most_rows: int | None = None
 
     @property
     def spark(self) -> SparkSession:
         return self.table.sparkSession
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is known to be within both broadcast limits."""
+        limit = min(BROADCAST_ROWS.of(self.spark), BROADCAST_VALUES.of(self.spark) // self.rank)
+        return self.most_rows is not None and self.most_rows <= limit
+
     def with_table(self, table: DataFrame) -> "Vectors":
+        """The same kind of vectors in a table that has no more rows than this one."""
         return replace(self, table=table)
 
     def named(self, features: str, key: str | None = None) -> DataFrame:
-        """The id and the vector under other names, ready for a join."""
-        return self.table.select(
-            F.col(self.key).alias(key or self.key), F.col("features").alias(features)
-        )
+        """The id and the vector under other names."""
+        return self.table.select(self.key, "features").toDF(key or self.key, features)
+
+    def for_join(self, features: str = "features", key: str | None = None) -> DataFrame:
+        """Like ``named``, and broadcast if small, which spares the other side its shuffle."""
+        table = self.named(features, key)
+        return F.broadcast(table) if self.is_small else table
 
 
 @dataclass(frozen=True)
@@ -42,6 +60,8 @@ class FactorModel:
     user_factors: DataFrame
     book_factors: DataFrame
     rank: int
+    most_users: int | None = None
+    most_books: int | None = None
 
     @classmethod
     def of_vectors(
@@ -55,12 +75,14 @@ class FactorModel:
 
     @cached_property
     def users(self) -> Vectors:
-        return self._vectors(self.user_index, self.user_factors, "user_id")
+        table = _under_raw_ids(self.user_factors, self.user_index)
+        return Vectors(table, "user_id", self.rank, self.most_users)
 
     @cached_property
     def books(self) -> Vectors:
-        return self._vectors(self.book_index, self.book_factors, "book_id")
+        table = _under_raw_ids(self.book_factors, self.book_index)
+        return Vectors(table, "book_id", self.rank, self.most_books)
+
 
-    def _vectors(self, index: DataFrame, factors: DataFrame, key: str) -> Vectors:
-        by_idx = factors.select(F.col("id").alias("idx"), "features")
-        return Vectors(index.join(by_idx, "idx"), key, self.rank)
+def _under_raw_ids(factors: DataFrame, index: DataFrame) -> DataFrame:
+    return index.join(factors.withColumnRenamed("id", "idx"), "idx")

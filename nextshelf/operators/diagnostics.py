@@ -39,7 +39,7 @@ def cold_start_report(model: FactorModel, splits: Mapping[str, DataFrame]) -> Da
         *(project_ratings(table).withColumn("split", F.lit(name)) for name, table in splits.items())
     )
     for vectors, flag in ((model.users, "has_user"), (model.books, "has_book")):
-        known = vectors.table.select(vectors.key, F.lit(True).alias(flag))
+        known = vectors.for_join().select(vectors.key, F.lit(True).alias(flag))
         rows = lookup(rows, known, vectors.key, "left")
     status = (
         F.when(F.col("has_user") & F.col("has_book"), "warm")

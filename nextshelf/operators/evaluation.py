@@ -18,6 +18,7 @@ from nextshelf.operators.joins import lookup, never_broadcast
 from nextshelf.operators.predictions import predict_ratings, with_vectors
 from nextshelf.operators.recommend import EVALUATED_BOOKS, recommend_subset, recommended_ids
 from nextshelf.operators.search.positions import catalogue_positions
+from nextshelf.operators.vectors import known_to
 
 CUTOFFS = (5, 10, 50, 100, 500)
 
@@ -80,7 +81,7 @@ def model_hits(
     model: FactorModel, held_out: DataFrame, k: int, threshold: float = RELEVANT_FROM
 ) -> DataFrame:
     """The hit table of exact lists, counting as relevant only books that the model has."""
-    known = lookup(filter_relevant(held_out, threshold), model.books.table, "book_id", "left_semi")
+    known = known_to(model.books, filter_relevant(held_out, threshold))
     return hits_in_lists(recommend_subset(model, known, k), distinct_pairs(known))
 
 

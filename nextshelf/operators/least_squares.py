@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from nextshelf.functions.draws import bucket
@@ -19,9 +19,11 @@ from nextshelf.limits import GROUP_ROWS, task_count
 from nextshelf.model import FactorModel, Vectors
 from nextshelf.operators.interactions import rated_rows
 from nextshelf.operators.joins import broadcast_if_few, cogrouped, lookup
+from nextshelf.operators.vectors import known_to, unknown_to
 from nextshelf.sources.scratch import ScratchTable
 
 DEFAULT_REG = 0.05
+MIN_BLOCK_PAIRS = 20_000
 PARTNER_KEY = {"user_id": "book_id", "book_id": "user_id"}
 SOLUTION_COLUMNS = "n_ratings bigint, features array<double>, squared_error double"
 
@@ -48,6 +50,22 @@ def rating_sums(rows: DataFrame) -> ScratchTable:
     return ScratchTable(add_by_pair(as_rating_sums(rows)))
 
 
+class _Blocks:
+    """Pairs dealt into one partition per block, and the partners that each block needs."""
+
+    def __init__(self, pairs: DataFrame, dealt_by: str, n_blocks: int):
+        self._n_blocks = n_blocks
+        dealt = pairs.withColumn("block", bucket(dealt_by, n_blocks))
+        self.pairs = dealt.repartitionById(n_blocks, "block").sortWithinPartitions("block")
+        self.wanted = self.pairs.select("block", "partner").distinct().sortWithinPartitions("block")
+
+    def with_vectors(self, partners: Vectors) -> PandasCogroupedOps:
+        vectors = self.wanted.join(partners.for_join("vector", "partner"), "partner")
+        if not partners.is_small:
+            vectors = vectors.repartitionById(self._n_blocks, "block")
+        return cogrouped(self.pairs, vectors, ["block"])
+
+
 class RidgeSolver:
     """Solves for the vectors of ``key``, given rating sums per pair.
 
@@ -59,17 +77,29 @@ class RidgeSolver:
     def __init__(self, sums: ScratchTable, key: str):
         spark = sums.rows.sparkSession
         limit = GROUP_ROWS.of(spark)
-        self._key = key
-        self._id_type = sums.rows.schema[key].dataType.simpleString()
-        self._blocks = max(task_count(spark), math.ceil(sums.count / limit))
-        self._whole = sums.rows.withColumnsRenamed({key: "id", PARTNER_KEY[key]: "partner"})
+        worthwhile = min(task_count(spark), math.ceil(sums.count / MIN_BLOCK_PAIRS))
+        n_blocks = max(1, worthwhile, math.ceil(sums.count / limit))
+        pairs = sums.rows.withColumnsRenamed({key: "id", PARTNER_KEY[key]: "partner"})
+        self._key, self._n_pairs = key, sums.count
+        self._id_type = dict(pairs.dtypes)["id"]
         self._split = None
         if sums.count > limit:
-            hot = ScratchTable(self._whole.groupBy("id").count().where(F.col("count") > limit))
+            hot = ScratchTable(pairs.groupBy("id").count().where(F.col("count") > limit))
             if hot.count:
                 hot_ids = broadcast_if_few(hot.rows, hot.count)
-                self._split = lookup(self._whole, hot_ids, "id", "left_semi")
-                self._whole = lookup(self._whole, hot_ids, "id", "left_anti")
+                self._split = _Blocks(lookup(pairs, hot_ids, "id", "left_semi"), "partner", n_blocks)
+                pairs = lookup(pairs, hot_ids, "id", "left_anti")
+        self._whole = _Blocks(pairs, "id", n_blocks)
+
+    def __enter__(self) -> "RidgeSolver":
+        """Cache the blocks, so that repeated solves move only the partners' vectors."""
+        for table in self._tables():
+            table.persist()
+        return self
+
+    def __exit__(self, *error) -> None:
+        for table in reversed(self._tables()):
+            table.unpersist()
 
     def solve(
         self, partners: Vectors, reg: float = DEFAULT_REG, background: np.ndarray | float = 0.0
@@ -96,18 +126,13 @@ class RidgeSolver:
                 solution = ridge.solve(batch["n"].to_numpy(), moments, reg, background)
                 yield pa.record_batch({"id": batch["id"], **solution})
 
-        solved = self._with_vectors(self._whole, "id", partners).applyInArrow(solve_block, schema)
+        solved = self._whole.with_vectors(partners).applyInArrow(solve_block, schema)
         if self._split is not None:
             solved = solved.union(self._added_moments(partners).mapInArrow(solve_moments, schema))
-        return Vectors(solved.withColumnRenamed("id", self._key), self._key, rank)
+        return Vectors(solved.withColumnRenamed("id", self._key), self._key, rank, self._n_pairs)
 
-    def _with_vectors(self, pairs: DataFrame, dealt_by: str, partners: Vectors):
-        """Each block of ``pairs`` cogrouped with the vectors of its partners."""
-        pairs = pairs.withColumn("block", bucket(dealt_by, self._blocks))
-        wanted = pairs.select("block", "partner").distinct()
-        vectors = wanted.join(partners.named("vector", "partner"), "partner")
-        dealt = (rows.repartitionById(self._blocks, "block") for rows in (pairs, vectors))
-        return cogrouped(*dealt, ["block"])
+    def _tables(self) -> list[DataFrame]:
+        return [t for part in (self._whole, self._split) if part for t in (part.pairs, part.wanted)]
 
     def _added_moments(self, partners: Vectors) -> DataFrame:
         rank = partners.rank
@@ -126,7 +151,7 @@ class RidgeSolver:
 
         in_order = F.sort_array(F.collect_list(F.struct("pos", "moment")))["moment"]
         return (
-            self._with_vectors(self._split, "partner", partners)
+            self._split.with_vectors(partners)
             .applyInArrow(summarise, f"id {self._id_type}, n bigint, moments array<double>")
             .select("id", "n", F.posexplode("moments"))
             .groupBy("id", "pos")
@@ -154,6 +179,5 @@ def gram_matrix(vectors: Vectors) -> np.ndarray:
 
 def fold_in_users(model: FactorModel, rows: DataFrame, reg: float = DEFAULT_REG) -> Vectors:
     """Vectors for the readers whom ``model`` lacks, from their ratings of books that it has."""
-    strangers = lookup(rows, model.users.table, "user_id", "left_anti")
-    usable = lookup(strangers, model.books.table, "book_id", "left_semi")
+    usable = known_to(model.books, unknown_to(model.users, rows))
     return RidgeSolver(rating_sums(usable), "user_id").solve(model.books, reg)

@@ -12,9 +12,9 @@ from nextshelf.operators.vectors import greatest_squared_norm
 
 def with_vectors(rows: DataFrame, users: Vectors, books: Vectors, how: str = "inner") -> DataFrame:
     """Add ``user_vector``, ``book_vector`` and their unclipped inner product, ``prediction``."""
-    rows = lookup(rows, users.named("user_vector"), "user_id", how)
-    rows = lookup(rows, books.named("book_vector"), "book_id", how)
-    return rows.withColumn("prediction", dot("user_vector", "book_vector", users.rank))
+    rows = lookup(rows, users.for_join("user_vector"), "user_id", how)
+    rows = lookup(rows, books.for_join("book_vector"), "book_id", how)
+    return rows.withColumn("prediction", dot("user_vector", "book_vector"))
 
 
 def predict_ratings(model: FactorModel, rows: DataFrame) -> DataFrame:
@@ -31,12 +31,12 @@ def predict_or_flag(model: FactorModel, rows: DataFrame) -> DataFrame:
 
 def cosine_scores(model: FactorModel, rows: DataFrame) -> DataFrame:
     """Per distinct known pair: inner product, cosine, and the cosine that the index ranks on."""
-    user_norm = norm("user_vector", model.rank)
+    user_norm = norm("user_vector")
     longest = F.sqrt(greatest_squared_norm(model.books))
     return with_vectors(distinct_pairs(rows), model.users, model.books).select(
         "user_id",
         "book_id",
         F.col("prediction").alias("score"),
-        F.try_divide("prediction", user_norm * norm("book_vector", model.rank)).alias("cosine"),
+        F.try_divide("prediction", user_norm * norm("book_vector")).alias("cosine"),
         F.try_divide("prediction", user_norm * longest).alias("augmented_cosine"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextshelf.functions.vectors import dot
+from nextshelf.limits import task_count
 from nextshelf.model import FactorModel, Vectors
 from nextshelf.operators.interactions import (
     book_readers,
@@ -19,7 +20,7 @@ from nextshelf.operators.interactions import (
 from nextshelf.operators.joins import lookup
 from nextshelf.operators.search.index import CellIndex, build_index
 from nextshelf.operators.search.top_k import approximate_top_k, exact_top_k, ranked
-from nextshelf.operators.vectors import directions, subset_vectors, unit_vectors
+from nextshelf.operators.vectors import directions, subset_vectors, unit_vectors, unknown_to
 from nextshelf.sources.scratch import materialize
 
 # List lengths: for judging a model, and for showing to a reader.
@@ -106,8 +107,7 @@ def recommend_with_fallback(
     """Serve everyone in ``users``: from the model if it knows them, else the most read books."""
     personal = as_rows(recommend_subset(model, users, k)).withColumn("source", F.lit("model"))
     popular = (
-        distinct_users(users)
-        .join(model.users.table, "user_id", "left_anti")
+        unknown_to(model.users, distinct_users(users))
         .withColumn("book_ids", popular_list(log, k).scalar())
         .select("user_id", F.posexplode("book_ids"))
         .select("user_id", F.col("pos") + 1, "col", F.lit(None).cast("double"), F.lit("popular"))
@@ -117,12 +117,14 @@ def recommend_with_fallback(
 
 def explain_recommendations(model: FactorModel, lists: DataFrame, log: DataFrame) -> DataFrame:
     """Name for each listed book the most similar one that its reader has read and liked."""
-    shown = materialize(as_rows(lists).drop("score"))
     books = directions(model.books)
-    likes = distinct_pairs(restrict_to_users(filter_relevant(filter_read(log)), shown))
-    liked = lookup(likes, books.named("liked_vector"), "book_id")
-    offered = lookup(shown, books.named("shown_vector"), "book_id").drop("book_id")
-    cosine = dot("liked_vector", "shown_vector", model.rank)
+    places = as_rows(lists).drop("score")
+    shown = materialize(lookup(places, books.for_join("shown_vector"), "book_id", "left"))
+    likes = restrict_to_users(filter_relevant(filter_read(log)), shown)
+    likes = distinct_pairs(likes).repartition(task_count(books.spark), "user_id", "book_id")
+    liked = lookup(likes, books.for_join("liked_vector"), "book_id")
+    offered = shown.where(F.col("shown_vector").isNotNull()).drop("book_id")
+    cosine = dot("liked_vector", "shown_vector")
     closest = (
         lookup(liked, offered, "user_id")
         .select("user_id", "rank", F.struct((-cosine).alias("gap"), "book_id").alias("reason"))
@@ -130,7 +132,7 @@ def explain_recommendations(model: FactorModel, lists: DataFrame, log: DataFrame
         .agg(F.min("reason").alias("reason"))
     )
     return shown.join(closest, ["user_id", "rank"], "left").select(
-        *shown.columns,
+        *places.columns,
         F.col("reason.book_id").alias("because_book_id"),
         (-F.col("reason.gap")).alias("cosine"),
     )

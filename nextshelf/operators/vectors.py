@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.functions.vectors import divided, extended, is_zero, norm, squared_norm
+from nextshelf.functions.vectors import extended, is_zero, norm, squared_norm, unit
 from nextshelf.model import Vectors
+from nextshelf.operators.joins import lookup
 
 
 def subset_vectors(vectors: Vectors, rows: DataFrame) -> Vectors:
@@ -13,17 +14,24 @@ def subset_vectors(vectors: Vectors, rows: DataFrame) -> Vectors:
     return vectors.with_table(vectors.table.join(wanted, vectors.key, "left_semi"))
 
 
+def known_to(vectors: Vectors, rows: DataFrame) -> DataFrame:
+    """The ``rows`` whose id has a vector."""
+    return lookup(rows, vectors.for_join(), vectors.key, "left_semi")
+
+
+def unknown_to(vectors: Vectors, rows: DataFrame) -> DataFrame:
+    """The ``rows`` whose id has no vector."""
+    return lookup(rows, vectors.for_join(), vectors.key, "left_anti")
+
+
 def with_norms(vectors: Vectors) -> DataFrame:
     """The table with each vector's Euclidean length as ``norm``."""
-    return vectors.table.withColumn("norm", norm("features", vectors.rank))
+    return vectors.table.withColumn("norm", norm("features"))
 
 
 def unit_vectors(vectors: Vectors) -> Vectors:
     """Scale to length 1, which turns inner products into cosines. Zero vectors stay zero."""
-    length = F.when(F.col("norm") > 0, F.col("norm")).otherwise(1.0)
-    scaled = with_norms(vectors).withColumn("length", length)
-    unit = divided("features", "length", vectors.rank)
-    return vectors.with_table(scaled.select(vectors.key, unit.alias("features")))
+    return vectors.with_table(vectors.table.select(vectors.key, unit("features").alias("features")))
 
 
 def directions(vectors: Vectors) -> Vectors:
@@ -33,7 +41,7 @@ def directions(vectors: Vectors) -> Vectors:
 
 def greatest_squared_norm(vectors: Vectors) -> Column:
     """A scalar subquery, usable in any other table's columns."""
-    return vectors.table.agg(F.max(squared_norm("features", vectors.rank))).scalar()
+    return vectors.table.agg(F.max(squared_norm("features"))).scalar()
 
 
 def augment_items(items: Vectors, greatest_square: Column | None = None) -> DataFrame:
@@ -45,7 +53,7 @@ def augment_items(items: Vectors, greatest_square: Column | None = None) -> Data
         greatest_square = greatest_squared_norm(items)
     padding = F.sqrt(F.greatest(greatest_square - F.col("square"), F.lit(0.0)))
     return (
-        items.table.withColumn("square", squared_norm("features", items.rank))
+        items.table.withColumn("square", squared_norm("features"))
         .withColumns({"norm": F.sqrt("square"), "augmented": extended("features", padding)})
         .drop("square")
     )

@@ -8,6 +8,7 @@ from nextshelf.operators.search.index import build_index, load_index
 from nextshelf.operators.vectors import subset_vectors
 from nextshelf.plans import retrieval
 from nextshelf.queries.dataset import Dataset
+from nextshelf.queries.shared_sql import MEANS, RANKED, USER_METRICS, VECTORS
 
 NEIGHBOURS = 5
 
@@ -46,6 +47,16 @@ def retrieve_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.retrieve(spark, data.test_path, data.model_path, "exact")
 
 
+EXACT_RETRIEVAL_METRICS_SQL = f"""
+WITH {VECTORS}, {RANKED},
+placed AS (
+    SELECT DISTINCT user_id, book_id, rank
+    FROM test_ratings JOIN users USING (user_id) LEFT JOIN ranked USING (user_id, book_id)
+    WHERE rating >= 3 AND book_id IS NOT NULL),
+{USER_METRICS}
+SELECT {MEANS} FROM user_metrics"""
+
+
 def retrieve_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time building an index and retrieving 500 books from it, and score the lists."""
     data = Dataset(spark, data_dir)

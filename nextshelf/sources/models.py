@@ -1,38 +1,39 @@
 """A saved model is a folder of four Parquet tables, which any Parquet reader can open."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from dataclasses import replace
+from operator import call
 
-from nextshelf.model import FactorModel
+from pyspark.sql import SparkSession
+
+from nextshelf.model import FACTOR_COLUMNS, FactorModel
 from nextshelf.session import concurrently
 from nextshelf.sources.tables import SchemaError, publish_tables, read_table, table_path
 from nextshelf.sources.versions import resolve
 
-MODEL_TABLES = {
-    "user_index": ("idx", "user_id"),
-    "book_index": ("idx", "book_id"),
-    "user_factors": ("id", "features"),
-    "book_factors": ("id", "features"),
-}
+MODEL_TABLES = ("user_index", "book_index", "user_factors", "book_factors")
 
 
 def save_model(model: FactorModel, folder: str, **notes) -> FactorModel:
     """Publish all four tables in one step, replacing an earlier model; return the saved model."""
     tables = {name: getattr(model, name) for name in MODEL_TABLES}
-    return FactorModel(**publish_tables(tables, folder, **notes), rank=model.rank)
+    return replace(model, **publish_tables(tables, folder, **notes))
 
 
 def load_model(spark: SparkSession, folder: str) -> FactorModel:
-    """Open a published model, or any folder that holds the four tables."""
+    """Open a published model, or any folder with the four tables, and take its measure."""
     current = resolve(spark, folder)
-
-    def open_table(name: str) -> tuple[DataFrame, int | None]:
-        table = read_table(spark, table_path(current, name), MODEL_TABLES[name])
-        first = table.select(F.size("features")).first() if "features" in table.columns else None
-        return table, first[0] if first else None
-
-    tables, lengths = zip(*concurrently(spark, open_table, MODEL_TABLES))
-    ranks = set(lengths) - {None}
+    user_index, book_index, *factor_paths = (table_path(current, name) for name in MODEL_TABLES)
+    users, books = (spark.read.schema(FACTOR_COLUMNS).parquet(path) for path in factor_paths)
+    steps = (
+        lambda: read_table(spark, user_index, ("idx", "user_id")),
+        lambda: read_table(spark, book_index, ("idx", "book_id")),
+        *(users.count, books.count, users.first, books.first),
+    )
+    user_ids, book_ids, n_users, n_books, *first_rows = concurrently(spark, call, steps)
+    first_rows = [row for row in first_rows if row is not None]
+    if any(row.id is None or row.features is None for row in first_rows):
+        raise SchemaError(f"{folder}: factor tables must hold the columns {FACTOR_COLUMNS}")
+    ranks = {len(row.features) for row in first_rows}
     if len(ranks) > 1:
         raise SchemaError(f"{folder}: user and book vectors differ in length: {sorted(ranks)}")
-    return FactorModel(*tables, rank=max(ranks, default=1))
+    return FactorModel(user_ids, book_ids, users, books, max(ranks, default=1), n_users, n_books)

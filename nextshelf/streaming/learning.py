@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nextshelf.functions.ratings import has_rating
 from nextshelf.model import FactorModel, Vectors
 from nextshelf.operators.dictionaries import SIDES, extend_dictionary, stack_sides
-from nextshelf.operators.interactions import distinct_users, filter_read, read_rows
+from nextshelf.operators.interactions import filter_read, read_rows
 from nextshelf.operators.joins import lookup, never_broadcast
 from nextshelf.operators.least_squares import (
     DEFAULT_REG,
@@ -15,6 +15,7 @@ from nextshelf.operators.least_squares import (
     as_rating_sums,
 )
 from nextshelf.operators.recommend import SHOWN_BOOKS, as_rows, recommend
+from nextshelf.operators.vectors import known_to
 from nextshelf.session import concurrently
 from nextshelf.sources.models import load_model, save_model
 from nextshelf.sources.scratch import ScratchTable, materialize
@@ -39,7 +40,7 @@ class RatingsJob(UpsertJob):
         """All ratings so far between the ids in ``touched`` and partners that have a vector."""
         so_far = self._history.unionByName(as_rating_sums(self.events.read()))
         theirs = lookup(so_far, touched.select(key).distinct(), key, "left_semi")
-        return ScratchTable(add_by_pair(lookup(theirs, partners.table, partners.key, "left_semi")))
+        return ScratchTable(add_by_pair(known_to(partners, theirs)))
 
 
 class RefreshRecommendations(RatingsJob):
@@ -60,13 +61,13 @@ class RefreshRecommendations(RatingsJob):
         self._lists = self.table("lists", "user_id")
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        usable = lookup(self.events.upsert(changes), self._books.table, "book_id", "left_semi")
+        usable = known_to(self._books, self.events.upsert(changes))
         ratings = self.ratings_of(usable, "user_id", self._books)
         users = RidgeSolver(ratings, "user_id").solve(self._books, self.reg)
         users = users.with_table(materialize(users.table))
         lists = never_broadcast(recommend(users, self._books, self._k, seen=ratings.rows))
         # A reader with no book left gets a null list, which withdraws their old one.
-        self._lists.upsert(distinct_users(users.table).join(lists, "user_id", "left"))
+        self._lists.upsert(users.table.select("user_id").join(lists, "user_id", "left"))
 
     def result(self) -> DataFrame:
         return as_rows(self._lists.read())
@@ -131,4 +132,4 @@ class RefreshModel(RatingsJob):
         solver = RidgeSolver(self.ratings_of(events, side.key, partners), side.key)
         solved = materialize(solver.solve(partners, self.reg).named("features"))
         untouched = side.named("features").join(solved, side.key, "left_anti")
-        return side.with_table(untouched.unionByName(solved))
+        return Vectors(untouched.unionByName(solved), side.key, side.rank)

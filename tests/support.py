@@ -15,14 +15,9 @@ from pyspark.sql.types import StructType
 
 from nextshelf.model import FactorModel, Vectors
 
-LOG_SCHEMA = (
-    "user_id bigint, book_id bigint, is_read int, rating int, "
-    "updated_at timestamp, review_text string"
-)
-
 # With these settings, small tables take the plans that are meant for very large ones.
 AS_IF_HUGE = {
-    "spark.nextshelf.broadcastValues": 1_000,
+    "spark.nextshelf.broadcastValues": 200,
     "spark.nextshelf.broadcastRows": 1,
     "spark.nextshelf.groupRows": 80,
     "spark.nextshelf.tileVectors": 12,
