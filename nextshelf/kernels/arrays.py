@@ -28,6 +28,12 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 
 
+def rows_by_value(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The row numbers of each distinct value."""
+    codes = pa.chunked_array(column).combine_chunks().dictionary_encode().indices.to_numpy()
+    return np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
+
+
 def best_per_group(
     groups: np.ndarray, scores: np.ndarray, tiebreak: np.ndarray, k: int
 ) -> np.ndarray:

@@ -1,10 +1,11 @@
 """Inner products of a batch of queries with one block of items.
 
-A single-precision matrix product screens the block. Whatever could still matter, given its error
-bound, is scored again in double precision and in a fixed order. Results are thus exact, and equal
-vectors tie in whichever task they are scored.
+A fast matrix product screens the block. Whatever could still matter, given its error bound, is
+scored again in double precision and in a fixed order. Results are thus exact, and equal vectors tie
+in whichever task they are scored.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from nextshelf.kernels.arrays import (
     best_per_group,
     list_lengths,
+    rows_by_value,
     slices,
     to_lists,
     to_matrix,
@@ -22,9 +24,13 @@ from nextshelf.kernels.arrays import (
 )
 from nextshelf.kernels.cells import CellMap
 
+# Step sizes that keep a task's arrays in memory, and its inner loops in the processor's cache.
 SCORES_PER_STEP = 1 << 21
-MIN_QUERIES_PER_STEP = 16
+SCORES_IN_CACHE = 1 << 16
+QUERIES_PER_STEP = 96
 RESCORED_PER_STEP = 1 << 11
+# From about this many comparisons on, sorting the scores is cheaper.
+COMPARISONS_PER_SORT = 16
 
 Queries = pa.Table | pa.RecordBatch
 
@@ -37,28 +43,38 @@ class ItemBlock:
         self.ids = self.table["item"].combine_chunks()
         self.id_values = self.ids.to_numpy(zero_copy_only=False)
         self.vectors = to_matrix(self.table["vector"])
+        self.size, self.rank = self.vectors.shape
         self.scale = np.linalg.norm(self.vectors, axis=1).max() or 1.0
-        self.screen = np.ascontiguousarray(self.vectors.T / self.scale, dtype=np.float32)
-        self.slack = np.float32(2 * (len(self.screen) + 4) * np.finfo(np.float32).eps)
+        self.screen = (self.vectors / self.scale).astype(np.float32)
 
     def best(self, queries: Queries, k: int) -> Iterator[pa.RecordBatch]:
         """The ``k`` best items for rows ``(query, vector)``.
 
         An optional column ``seen`` lists items of this block to leave out, and ``floor`` gives a
-        score below which nothing is wanted.
+        score below which nothing is wanted. The screen keeps only the peak of each short run of
+        items: the k-th highest peak is a score that ``k`` items reach.
         """
-        for step in self._steps(queries, len(self.ids)):
+        run = max(1, math.isqrt(self.size // (4 * k)))
+        runs = np.pad(self.screen, ((0, -self.size % run), (0, 0)), "edge").reshape(-1, run, self.rank)
+        for step in slices(queries, max(QUERIES_PER_STEP, SCORES_IN_CACHE // self.size)):
             vectors = to_matrix(step["vector"])
-            rough, lengths = self._rough_scores(vectors)
-            rough[lengths == 0] = -np.arange(len(self.ids), dtype=np.float32)
-            if "seen" in step.column_names:
-                seen = np.searchsorted(self.id_values, np.asarray(pc.list_flatten(step["seen"])))
-                rough[np.repeat(np.arange(len(step)), list_lengths(step["seen"])), seen] = -np.inf
-            cut = _lower_bound_of_kth(rough, k)
+            directions, lengths = _directions(vectors)
+            seen_rows, seen = self._seen(step)
+            peaks = _peaks(runs, directions)
+            # A zero query ties everywhere, so its best runs are the first ones.
+            peaks[lengths == 0] = -np.arange(len(runs))
+            unseen_peaks = peaks.copy()
+            unseen_peaks[seen_rows, seen // run] = -np.inf
+            cut = _kth_highest(unseen_peaks, k)
             if "floor" in step.column_names:
-                floor = self._screened(np.asarray(step["floor"]), lengths)
+                floor = np.asarray(step["floor"]) / (np.where(lengths > 0, lengths, 1) * self.scale)
                 cut = np.where(lengths > 0, np.maximum(cut, floor), cut)
-            yield self._lists(step, vectors, *self._shortlist(rough, cut), k)
+            cut -= self._slack(np.float32)
+
+            rows, positions = _items_reaching(cut, peaks, runs, directions)
+            pairs, left_out = rows * self.size + positions, seen_rows * self.size + seen
+            wanted = (positions < self.size) & np.isin(pairs, left_out, invert=True)
+            yield self._lists(step, vectors, rows[wanted], positions[wanted], k)
 
     def best_nearby(
         self, queries: Queries, k: int, cells: CellMap, probes: int
@@ -66,12 +82,11 @@ class ItemBlock:
         """Like ``best``, scoring only the items whose ``cell`` is among a query's nearest."""
         by_cell = np.argsort(self.table["cell"].to_numpy(), kind="stable").astype(np.int32)
         members = np.split(by_cell, np.cumsum(cells.sizes)[:-1])
-        screens = [self.screen[:, positions] for positions in members]
+        screens = [self.screen[positions].T.copy() for positions in members]
         widest = np.sort(cells.sizes)[-probes:].sum() + k
-        for step in self._steps(queries, widest // 4):
+        for step in slices(queries, 1 + 2 * SCORES_PER_STEP // widest):
             vectors = to_matrix(step["vector"])
-            directions, lengths = unit_rows(vectors)
-            directions = directions.astype(np.float32)
+            directions, lengths = _directions(vectors)
             marks = cells.nearest(vectors, probes, k)
             ends = np.cumsum(marks * cells.sizes, axis=1)
             rough = np.full((len(step), ends[:, -1].max()), -np.inf, dtype=np.float32)
@@ -79,55 +94,52 @@ class ItemBlock:
             for cell in np.flatnonzero(marks.any(axis=0)):
                 rows, size = np.flatnonzero(marks[:, cell]), cells.sizes[cell]
                 slots = rows, ends[rows, cell] - size
-                _runs(rough, size)[slots] = directions[rows] @ screens[cell]
-                _runs(positions, size)[slots] = members[cell]
+                _stretches(rough, size)[slots] = directions[rows] @ screens[cell]
+                _stretches(positions, size)[slots] = members[cell]
             lowest_ids = np.arange(rough.shape[1])
             rough[lengths == 0], positions[lengths == 0] = -lowest_ids, lowest_ids
-            rows, slots = self._shortlist(rough, _lower_bound_of_kth(rough, k))
+            cut = _kth_highest(rough.copy(), k) - self._slack(np.float32)
+            rows, slots = _marked(rough >= cut[:, None])
             yield self._lists(step, vectors, rows, positions[rows, slots], k)
 
     def count_ahead(self, pairs: Queries) -> np.ndarray:
-        """For rows ``(vector, item, item_vector)``, the block's items that rank above ``item``."""
-        counts = []
-        for step in self._steps(pairs, len(self.ids)):
-            vectors = to_matrix(step["vector"])
-            target = (vectors * to_matrix(step["item_vector"])).sum(axis=1)
-            lower_ids = np.searchsorted(self.id_values, np.asarray(step["item"]))
-            lead, lengths = self._rough_scores(vectors)
-            lead -= np.where(lengths > 0, self._screened(target, lengths), np.inf)[:, None]
-            clear = np.bitwise_count(np.packbits(lead > self.slack, axis=1)).sum(1, dtype=np.int64)
-            rows, positions = _marked(np.abs(lead, out=lead) <= self.slack)
-            margin = self._exact_scores(vectors, rows, positions) - target[rows]
-            wins = np.where(margin == 0, positions < lower_ids[rows], margin > 0)
-            close = np.bincount(rows[wins], minlength=len(step))
-            counts.append(np.where(lengths > 0, clear + close, lower_ids))
-        return np.concatenate(counts)
-
-    @staticmethod
-    def _steps(queries: Queries, scores_per_query: int) -> Iterator[Queries]:
-        size = max(MIN_QUERIES_PER_STEP, SCORES_PER_STEP // max(scores_per_query, 1))
-        return slices(queries, size)
-
-    def _rough_scores(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        directions, lengths = unit_rows(vectors)
-        return directions.astype(np.float32) @ self.screen, lengths
-
-    def _screened(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """True scores on the scale of the rough ones, which lie between -1 and 1."""
-        scaled = scores / (np.where(lengths > 0, lengths, 1) * self.scale)
-        return np.clip(scaled, -2, 2).astype(np.float32)
-
-    def _shortlist(self, rough: np.ndarray, cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return _marked(rough >= np.maximum(cut - self.slack, np.finfo(np.float32).min)[:, None])
+        """For rows ``(query, vector, item, item_vector)``, the items here that outrank ``item``."""
+        vectors, items = to_matrix(pairs["vector"]), np.asarray(pairs["item"])
+        targets = _row_products(vectors, to_matrix(pairs["item_vector"]))
+        slacks = np.linalg.norm(vectors, axis=1) * self.scale * self._slack(np.float64)
+        bands = np.stack([targets + slacks, targets - slacks])
+        lower_ids = np.searchsorted(self.id_values, items)
+        is_here = np.searchsorted(self.id_values, items, "right") - lower_ids
+        counts = lower_ids.copy()
+        by_query = [rows for rows in rows_by_value(pairs["query"]) if slacks[rows[0]] > 0]
+        step = 1 + SCORES_PER_STEP // self.size
+        for start in range(0, len(by_query), step):
+            some = by_query[start : start + step]
+            for rows, rough in zip(some, vectors[[rows[0] for rows in some]] @ self.vectors.T):
+                counts[rows], at_most = _count_above(rough, bands[:, rows])
+                for row in rows[at_most - counts[rows] > is_here[rows]]:
+                    close = np.flatnonzero((rough <= bands[0, row]) & (rough > bands[1, row]))
+                    margin = self._exact_scores(vectors, np.full_like(close, row), close) - targets[row]
+                    counts[row] += np.where(margin == 0, close < lower_ids[row], margin > 0).sum()
+        return counts
+
+    def _slack(self, precision: type) -> float:
+        """More than two rough scores of unit vectors can be off against each other."""
+        return 2 * (self.rank + 4) * float(np.finfo(precision).eps)
+
+    def _seen(self, step: Queries) -> tuple[np.ndarray, np.ndarray]:
+        if "seen" not in step.column_names:
+            return np.arange(0), np.arange(0)
+        rows = np.repeat(np.arange(len(step)), list_lengths(step["seen"]))
+        return rows, np.searchsorted(self.id_values, np.asarray(pc.list_flatten(step["seen"])))
 
     def _exact_scores(self, vectors: np.ndarray, rows: np.ndarray, positions: np.ndarray):
         scores = np.empty(len(rows))
         for start in range(0, len(rows), RESCORED_PER_STEP):
             part = slice(start, start + RESCORED_PER_STEP)
-            products = vectors.take(rows[part], axis=0)
-            products *= self.vectors.take(positions[part], axis=0)
-            products.sum(axis=1, out=scores[part])
-        return scores + 0.0
+            items = self.vectors.take(positions[part], axis=0)
+            scores[part] = _row_products(vectors.take(rows[part], axis=0), items)
+        return scores
 
     def _lists(self, step: Queries, vectors, rows, positions, k: int) -> pa.RecordBatch:
         scores = self._exact_scores(vectors, rows, positions)
@@ -141,20 +153,60 @@ class ItemBlock:
         return pa.record_batch(lists) if kept.all() else pa.record_batch(lists).filter(kept > 0)
 
 
-def _lower_bound_of_kth(rough: np.ndarray, k: int) -> np.ndarray:
-    """A value that ``k`` entries of each row reach: the k-th best of the row's group maxima."""
-    n_rows, width = rough.shape
-    if width <= k:
-        return np.full(n_rows, -np.inf, dtype=np.float32)
-    groups = min(width, max(4 * k, 512))
-    maxima = rough[:, : width - width % groups].reshape(n_rows, -1, groups).max(axis=1)
-    return np.partition(maxima, groups - k, axis=1)[:, groups - k]
+def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    directions, lengths = unit_rows(vectors)
+    return directions.astype(np.float32), lengths
+
+
+def _peaks(runs: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Each query's highest rough score in each run of items."""
+    step, peaks = 1 + SCORES_IN_CACHE // len(directions), []
+    for start in range(0, len(runs), step):
+        first, *later = runs[start : start + step].transpose(1, 2, 0)
+        peaks.append(directions @ first)
+        for items in later:
+            np.maximum(peaks[-1], directions @ items, out=peaks[-1])
+    return np.hstack(peaks)
+
+
+def _items_reaching(
+    cut: np.ndarray, peaks: np.ndarray, runs: np.ndarray, directions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The query rows and item positions whose rough score reaches the query's ``cut``."""
+    _, run, rank = runs.shape
+    rows, chosen = _marked(peaks >= cut[:, None])
+    per_query = np.split(chosen, np.searchsorted(rows, range(1, len(cut))))
+    marks = [
+        runs.take(numbers, axis=0).reshape(-1, rank) @ direction >= least
+        for numbers, direction, least in zip(per_query, directions, cut)
+    ]
+    entries, offsets = _marked(np.concatenate(marks).reshape(-1, run))
+    return rows[entries], chosen[entries] * run + offsets
+
+
+def _row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)
+
+
+def _kth_highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """Per row, reordering ``scores``; the lowest finite number where fewer than ``k`` are finite."""
+    lowest = np.full(len(scores), np.finfo(np.float32).min)
+    if scores.shape[1] < k:
+        return lowest
+    scores.partition(-k, axis=1)
+    return np.maximum(scores[:, -k], lowest)
+
+
+def _count_above(scores: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    if limits.size > COMPARISONS_PER_SORT:
+        return len(scores) - np.searchsorted(np.sort(scores), limits, "right")
+    return np.reshape([np.count_nonzero(scores > limit) for limit in limits.flat], limits.shape)
 
 
 def _marked(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.flatnonzero(marks), marks.shape[1])
 
 
-def _runs(matrix: np.ndarray, length: int) -> np.ndarray:
+def _stretches(matrix: np.ndarray, length: int) -> np.ndarray:
     """A writable view in which ``[row, start]`` is ``matrix[row, start : start + length]``."""
     return sliding_window_view(matrix, length, axis=1, writeable=True)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from nextshelf.limits import BROADCAST_ROWS
+from nextshelf.limits import BROADCAST_ROWS, task_count
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -33,6 +33,15 @@ def never_broadcast(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``rows`` over all tasks before a step that computes much on few bytes.
+
+    Partitioning on the bare keys would not do: Spark drops that shuffle if an earlier one used the
+    same keys, and then coalesces the earlier one by its size.
+    """
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
+
+
 def cogrouped(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
     """Cogroup two tables that may share a source, whose columns Spark could not tell apart."""
     renewed = right.select(*(F.col(name).alias(name) for name in right.columns))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextshelf.functions.vectors import dot
-from nextshelf.limits import task_count
 from nextshelf.model import FactorModel, Vectors
 from nextshelf.operators.interactions import (
     book_readers,
@@ -17,7 +16,7 @@ from nextshelf.operators.interactions import (
     filter_relevant,
     restrict_to_users,
 )
-from nextshelf.operators.joins import lookup
+from nextshelf.operators.joins import lookup, spread
 from nextshelf.operators.search.index import CellIndex, build_index
 from nextshelf.operators.search.top_k import approximate_top_k, exact_top_k, ranked
 from nextshelf.operators.vectors import directions, subset_vectors, unit_vectors, unknown_to
@@ -121,7 +120,7 @@ def explain_recommendations(model: FactorModel, lists: DataFrame, log: DataFrame
     places = as_rows(lists).drop("score")
     shown = materialize(lookup(places, books.for_join("shown_vector"), "book_id", "left"))
     likes = restrict_to_users(filter_relevant(filter_read(log)), shown)
-    likes = distinct_pairs(likes).repartition(task_count(books.spark), "user_id", "book_id")
+    likes = spread(distinct_pairs(likes), "user_id", "book_id")
     liked = lookup(likes, books.for_join("liked_vector"), "book_id")
     offered = shown.where(F.col("shown_vector").isNotNull()).drop("book_id")
     cosine = dot("liked_vector", "shown_vector")

@@ -7,7 +7,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from nextshelf.kernels.scoring import ItemBlock
-from nextshelf.limits import BROADCAST_VALUES, task_count
+from nextshelf.limits import BROADCAST_VALUES
+from nextshelf.operators.joins import spread
 
 
 def broadcast_if_small(items: DataFrame, rank: int) -> Broadcast | None:
@@ -23,7 +24,6 @@ def broadcast_if_small(items: DataFrame, rank: int) -> Broadcast | None:
 
 def scan_catalogue(
     queries: DataFrame,
-    spread_by: list[str],
     catalogue: Broadcast,
     answer: Callable[[ItemBlock, pa.RecordBatch], Iterable[pa.RecordBatch]],
     schema: str,
@@ -36,4 +36,4 @@ def scan_catalogue(
             if block is not None:
                 yield from answer(block, batch)
 
-    return queries.repartition(task_count(queries.sparkSession), *spread_by).mapInArrow(scan, schema)
+    return spread(queries, "query").sortWithinPartitions("query").mapInArrow(scan, schema)

@@ -29,7 +29,7 @@ def catalogue_positions(pairs: DataFrame, items: Vectors) -> DataFrame:
 
     catalogue = broadcast_if_small(items.named("vector", "item"), items.rank)
     if catalogue is not None:
-        counted = scan_catalogue(pairs, PAIR, catalogue, lambda b, rows: [count(b, rows)], schema)
+        counted = scan_catalogue(pairs, catalogue, lambda b, rows: [count(b, rows)], schema)
         return counted.withColumn("n_items", F.lit(catalogue.value.num_rows))
 
     index = build_index(items)

@@ -12,7 +12,7 @@ from nextshelf.functions.draws import bucket
 from nextshelf.kernels.arrays import slices, to_matrix
 from nextshelf.kernels.scoring import SCORES_PER_STEP, ItemBlock
 from nextshelf.limits import TILE_PAIRS, TILE_VECTORS, task_count
-from nextshelf.operators.joins import cogrouped, lookup, never_broadcast
+from nextshelf.operators.joins import cogrouped, lookup, never_broadcast, spread
 from nextshelf.operators.search.index import CellIndex
 from nextshelf.sources.scratch import materialize
 
@@ -36,8 +36,7 @@ def route(
                 yield pa.record_batch(kept | choose(step, to_matrix(step["vector"])))
 
     schema = StructType([*queries.schema, *StructType.fromDDL(added)])
-    spread = queries.repartition(task_count(queries.sparkSession), *spread_by)
-    return materialize(spread.mapInArrow(add_columns, schema))
+    return materialize(spread(queries, *spread_by).mapInArrow(add_columns, schema))
 
 
 def visit_cells(

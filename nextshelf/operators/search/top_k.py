@@ -104,7 +104,7 @@ def _scan(
         sets = known.groupBy("query").agg(F.collect_set("item").alias("seen"))
         asked = asked.join(never_broadcast(sets), "query", "left")
     schema = _list_columns(asked, offered)
-    return scan_catalogue(asked, ["query"], catalogue, lambda b, rows: b.best(rows, k), schema)
+    return scan_catalogue(asked, catalogue, lambda b, rows: b.best(rows, k), schema)
 
 
 def _search_index(asked: DataFrame, index: CellIndex, k: int, probes: int) -> DataFrame:
@@ -117,7 +117,7 @@ def _search_index(asked: DataFrame, index: CellIndex, k: int, probes: int) -> Da
     def probe(block: ItemBlock, rows: pa.RecordBatch):
         return block.best_nearby(rows, k, cells, probes)
 
-    return scan_catalogue(asked, ["query"], index.catalogue, probe, schema)
+    return scan_catalogue(asked, index.catalogue, probe, schema)
 
 
 def _join_by_cell(

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 
 RANK = 6
 HOT_USER = 7
-USERS = [HOT_USER, -3, 2**62, *range(8, 70), *range(100, 150)]
+USERS = [HOT_USER, -3, 2**62, *range(8, 30), 152, 164, *range(30, 70), *range(100, 150)]
 BOOKS = [-5, 2**61, *range(2, 90)]
 UNLOGGED_BOOK = 998
 TEXTS = [None, None, None, "", " ", "Fine", "fine", "café", "café", "\uffee", "\U0001f4da"]

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -43,7 +44,7 @@ def test_best_items_with_exclusions(queries, items, k, random):
 def test_items_ahead_are_the_place_in_the_full_ranking(queries, items):
     ranking = best_by_brute_force(queries, items, len(items))
     pairs = [
-        {"vector": queries[query], "item": item, "item_vector": items[item]}
+        {"query": query, "vector": queries[query], "item": item, "item_vector": items[item]}
         for query, listed in ranking.items()
         for item in listed
     ]
@@ -61,6 +62,27 @@ def test_probing_all_cells_is_exact(queries, items, k):
     assert found == best_by_brute_force(queries, items, k)
 
 
+@pytest.mark.parametrize("k", [1, 3, 20])
+def test_blocks_long_enough_to_be_screened_in_runs(k):
+    random = np.random.default_rng(k)
+    queries, items = (dict(enumerate(random.integers(-3, 4, (n, 3)) * 1.0)) for n in (200, 1_003))
+    queries[0] = queries[150] = np.zeros(3)
+    ranking = best_by_brute_force(queries, items, len(items))
+    seen = [ranking[query][: query * 6 : 1 + query % 2] for query in queries]
+    unseen = {q: [i for i in ranking[q] if i not in left] for q, left in enumerate(map(set, seen))}
+    found = as_dict(block_of(items).best(asked(queries, seen=seen), k))
+    assert found == {query: listed[:k] for query, listed in unseen.items() if listed}
+
+
+@pytest.mark.parametrize("rank", [5, 20, 33])
+def test_equal_vectors_tie_wherever_they_lie(rank):
+    random = np.random.default_rng(rank)
+    items = dict(enumerate(np.tile(random.normal(size=(3, rank)), (67, 1))))
+    queries = dict(enumerate(random.normal(size=(30, rank))))
+    found = as_dict(block_of(items).best(asked(queries), 100))
+    assert found == best_by_brute_force(queries, items, 100)
+
+
 def test_differences_below_single_precision_decide():
     items = {item: [1 + (item * 7 % 2_000) * 1e-12, 0.5] for item in range(2_000)}
     queries = {0: [1.0, 1.0], 1: [-1e30, 0.0], 2: [1e-30, 0.0]}
