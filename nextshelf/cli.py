@@ -1,10 +1,10 @@
 """The command line: one subcommand per job."""
 
 import argparse
-import inspect
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +17,9 @@ from nextshelf.operators.splits import SplitRule
 from nextshelf.plans import evaluation, preparation, refitting, retrieval, serving, training
 from nextshelf.queries.listing import all_queries
 from nextshelf.session import open_session
-from nextshelf.sources.models import load_model
+from nextshelf.sources.models import load_model, load_vectors, read_mllib_model, save_model
 from nextshelf.sources.tables import publish_table, read_interactions
+from nextshelf.sources.versions import Output
 from nextshelf.streaming import landing, learning, monitors
 from nextshelf.streaming.feed import read_feed
 
@@ -26,15 +27,18 @@ Arguments = argparse.Namespace
 
 SHOWN_ROWS = 100
 
+# Each stream, with the options that it needs and how to read them.
+_LOG, _MODEL = {"log": read_interactions}, {"model": load_model}
+_BOOKS = {"model": partial(load_vectors, side="book")}
 STREAMS = {
-    "ingest": landing.IngestFeed,
-    "route-splits": landing.RouteSplits,
-    "active-users": monitors.NewlyActiveUsers,
-    "book-ratings": monitors.BookRatings,
-    "daily-error": monitors.DailyError,
-    "trending": monitors.TrendingBooks,
-    "recommendations": learning.RefreshRecommendations,
-    "model": learning.RefreshModel,
+    "ingest": (landing.IngestFeed, {}),
+    "route-splits": (landing.RouteSplits, _LOG),
+    "active-users": (monitors.NewlyActiveUsers, _LOG),
+    "book-ratings": (monitors.BookRatings, {}),
+    "daily-error": (monitors.DailyError, _MODEL),
+    "trending": (monitors.TrendingBooks, {}),
+    "recommendations": (learning.RefreshRecommendations, _LOG | _BOOKS),
+    "model": (learning.RefreshModel, _LOG | _MODEL),
 }
 
 
@@ -119,17 +123,34 @@ def compare(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def index(spark: SparkSession, args: Arguments) -> None:
     """Save a search index of a model's books."""
-    built = build_index(load_model(spark, args.model).books, args.output, args.cells)
+    built = build_index(load_vectors(spark, args.model, "book"), args.output, args.cells)
     print(f"saved {built.n_items} books in {built.n_cells} cells to {args.output}")
 
 
 def recommend(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the best books of all or some readers."""
     return serving.write_recommendations(
-        spark, args.model, args.output, args.k, args.users, args.unread_in
+        spark, args.model, args.output, args.k, args.users, args.unread_in, args.index
     )
 
 
+def recommend_by_handle(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fit a model over text handles and write the best books of the given readers."""
+    paths = args.train, args.users, args.user_map, args.output
+    return serving.recommend_by_handle(spark, *paths, args.k, _filled(AlsSettings, args))
+
+
+def import_mllib(spark: SparkSession, args: Arguments) -> None:
+    """Convert a saved MLlib model of two string indexers and ALS."""
+    save_model(read_mllib_model(spark, args.source, args.id_type), args.model)
+
+
+def superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the subfolders of an output that its current version no longer needs."""
+    for path in Output(spark, args.output).superseded():
+        print(path)
+
+
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write a model's vectors under their raw ids."""
     serving.export_factors(spark, args.model, args.output)
@@ -142,13 +163,11 @@ def extend(spark: SparkSession, args: Arguments) -> None:
 
 def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Follow a folder of feed files; a restart resumes from the output folder."""
-    kind, inputs = STREAMS[args.name], {}
-    for name, load in (("log", read_interactions), ("model", load_model)):
-        if name in inspect.signature(kind).parameters:
-            if getattr(args, name) is None:
-                raise ValueError(f"the stream {args.name} needs --{name}")
-            inputs[name] = load(spark, getattr(args, name))
-    job = kind(spark, args.output, **inputs)
+    kind, readers = STREAMS[args.name]
+    if missing := [f"--{option}" for option in readers if getattr(args, option) is None]:
+        raise ValueError(f"the stream {args.name} needs {' and '.join(missing)}")
+    inputs = (read(spark, getattr(args, option)) for option, read in readers.items())
+    job = kind(spark, args.output, *inputs)
     job.start(read_feed(spark, args.feed, args.files_per_batch), args.every).awaitTermination()
     return job.result()
 
@@ -164,7 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(job: Callable, *paths: str, k: int | None = None) -> argparse.ArgumentParser:
-        added = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        name = job.__name__.replace("_", "-")
+        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
         for path in paths:
             added.add_argument(path)
@@ -184,13 +204,20 @@ def _parser() -> argparse.ArgumentParser:
     command(compare, "held_out", "model", k=EVALUATED_BOOKS)
     command(export, "model", "output")
     command(extend, "feed", "model", "output")
+    command(superseded, "output")
+
+    sub = command(recommend_by_handle, "train", "users", "user_map", "output", k=SHOWN_BOOKS)
+    _add_options(sub, AlsSettings())
+
+    sub = command(import_mllib, "source", "model")
+    sub.add_argument("--id-type", choices=("bigint", "string"), default="bigint")
 
     sub = command(refit, "train", "val", "model", "output")
     sub.add_argument("--iterations", type=_count, default=AlsSettings.iterations)
     sub.add_argument("--reg", type=float, default=AlsSettings.reg)
 
     sub = command(evaluate, "held_out", "model", k=EVALUATED_BOOKS)
-    sub.add_argument("--threshold", type=float, default=RELEVANT_FROM, help="lowest relevant rating")
+    sub.add_argument("--threshold", type=float, default=RELEVANT_FROM, help="lowest good rating")
 
     sub = command(retrieve, "held_out", "model")
     sub.add_argument("method", choices=retrieval.METHODS)
@@ -203,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(recommend, "model", "output", k=SHOWN_BOOKS)
     sub.add_argument("--users", help="serve only the readers of this table")
     sub.add_argument("--unread-in", help="leave out the books that this log marks as read")
+    sub.add_argument("--index", help="answer approximately from this saved index")
 
     sub = command(stream)
     sub.add_argument("name", choices=STREAMS)

@@ -55,7 +55,8 @@ class ItemBlock:
         items: the k-th highest peak is a score that ``k`` items reach.
         """
         run = max(1, math.isqrt(self.size // (4 * k)))
-        runs = np.pad(self.screen, ((0, -self.size % run), (0, 0)), "edge").reshape(-1, run, self.rank)
+        padded = np.pad(self.screen, ((0, -self.size % run), (0, 0)), "edge")
+        runs = padded.reshape(-1, run, self.rank)
         for step in slices(queries, max(QUERIES_PER_STEP, SCORES_IN_CACHE // self.size)):
             vectors = to_matrix(step["vector"])
             directions, lengths = _directions(vectors)
@@ -119,7 +120,8 @@ class ItemBlock:
                 counts[rows], at_most = _count_above(rough, bands[:, rows])
                 for row in rows[at_most - counts[rows] > is_here[rows]]:
                     close = np.flatnonzero((rough <= bands[0, row]) & (rough > bands[1, row]))
-                    margin = self._exact_scores(vectors, np.full_like(close, row), close) - targets[row]
+                    scores = self._exact_scores(vectors, np.full_like(close, row), close)
+                    margin = scores - targets[row]
                     counts[row] += np.where(margin == 0, close < lower_ids[row], margin > 0).sum()
         return counts
 
@@ -189,7 +191,7 @@ def _row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _kth_highest(scores: np.ndarray, k: int) -> np.ndarray:
-    """Per row, reordering ``scores``; the lowest finite number where fewer than ``k`` are finite."""
+    """Per row, reordering ``scores``; the lowest finite number if under ``k`` are finite."""
     lowest = np.full(len(scores), np.finfo(np.float32).min)
     if scores.shape[1] < k:
         return lowest

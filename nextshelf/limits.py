@@ -22,7 +22,7 @@ class Limit:
 # Most vector values (rows times rank) sent to every task. Larger catalogues are joined by cell.
 BROADCAST_VALUES = Limit("spark.nextshelf.broadcastValues", 10_000_000)
 
-# Most rows of a counted id list that is broadcast for a join.
+# Most rows of any counted table that is broadcast.
 BROADCAST_ROWS = Limit("spark.nextshelf.broadcastRows", 1_000_000)
 
 # Most rows of one reader or book that meet in one task. Larger groups are split.
@@ -42,6 +42,10 @@ def positive(value: int, name: str) -> int:
     return value
 
 
+def most_broadcast_vectors(spark: SparkSession, rank: int) -> int:
+    return min(BROADCAST_ROWS.of(spark), BROADCAST_VALUES.of(spark) // rank)
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage that computes much on few bytes, which Spark would otherwise coalesce."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -6,8 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextshelf.limits import BROADCAST_ROWS, BROADCAST_VALUES
+from nextshelf.limits import most_broadcast_vectors
 
+SIDES = ("user", "book")
 FACTOR_COLUMNS = "id bigint, features array<float>"
 
 
@@ -29,10 +30,14 @@ class Vectors:
 
     @property
     def is_small(self) -> bool:
-        """Whether the table is known to be within both broadcast limits."""
-        limit = min(BROADCAST_ROWS.of(self.spark), BROADCAST_VALUES.of(self.spark) // self.rank)
+        """Whether the table is known to be small enough to broadcast."""
+        limit = most_broadcast_vectors(self.spark, self.rank)
         return self.most_rows is not None and self.most_rows <= limit
 
+    def counted(self) -> "Vectors":
+        """These vectors, counted exactly unless they are already known to be small."""
+        return self if self.is_small else replace(self, most_rows=self.table.count())
+
     def with_table(self, table: DataFrame) -> "Vectors":
         """The same kind of vectors in a table that has no more rows than this one."""
         return replace(self, table=table)
@@ -75,14 +80,14 @@ class FactorModel:
 
     @cached_property
     def users(self) -> Vectors:
-        table = _under_raw_ids(self.user_factors, self.user_index)
+        table = under_raw_ids(self.user_factors, self.user_index)
         return Vectors(table, "user_id", self.rank, self.most_users)
 
     @cached_property
     def books(self) -> Vectors:
-        table = _under_raw_ids(self.book_factors, self.book_index)
+        table = under_raw_ids(self.book_factors, self.book_index)
         return Vectors(table, "book_id", self.rank, self.most_books)
 
 
-def _under_raw_ids(factors: DataFrame, index: DataFrame) -> DataFrame:
+def under_raw_ids(factors: DataFrame, index: DataFrame) -> DataFrame:
     return index.join(factors.withColumnRenamed("id", "idx"), "idx")

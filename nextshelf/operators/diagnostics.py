@@ -127,7 +127,8 @@ def metric_confidence(
     def resample(key: tuple[pa.Scalar, ...], stratum: pa.Table) -> pa.Table:
         table = np.column_stack(stratum.sort_by("user_id").select(names).columns)
         random, n = np.random.default_rng([seed, key[0].as_py()]), len(table)
-        sums = [np.bincount(random.integers(n, size=n), minlength=n) @ table for _ in range(resamples)]
+        weights = (np.bincount(random.integers(n, size=n), minlength=n) for _ in range(resamples))
+        sums = [times_drawn @ table for times_drawn in weights]
         return pa.table([np.arange(resamples), *np.transpose(sums)], names=["resample", *names])
 
     strata = max(1, math.ceil(readers.count / READERS_PER_STRATUM))

@@ -28,7 +28,8 @@ def dense_core(
         changes = nodes.rows.where(~is_weak).withColumn("remains", F.lit(True))
         for key in ("user_id", "book_id"):
             dropped = broadcast_if_few(nodes.rows.where(is_weak).select(key), n_weak)
-            lost = lookup(edges, dropped, key, "left_semi").drop(key).withColumn("degree", F.lit(-1))
+            neighbours = lookup(edges, dropped, key, "left_semi").drop(key)
+            lost = neighbours.withColumn("degree", F.lit(-1))
             changes = changes.unionByName(lost, allowMissingColumns=True)
         lowered = (
             changes.groupBy("user_id", "book_id")

@@ -87,7 +87,8 @@ class RidgeSolver:
             hot = ScratchTable(pairs.groupBy("id").count().where(F.col("count") > limit))
             if hot.count:
                 hot_ids = broadcast_if_few(hot.rows, hot.count)
-                self._split = _Blocks(lookup(pairs, hot_ids, "id", "left_semi"), "partner", n_blocks)
+                hot_pairs = lookup(pairs, hot_ids, "id", "left_semi")
+                self._split = _Blocks(hot_pairs, "partner", n_blocks)
                 pairs = lookup(pairs, hot_ids, "id", "left_anti")
         self._whole = _Blocks(pairs, "id", n_blocks)
 

@@ -49,7 +49,8 @@ def number_in_groups(rows: DataFrame, key: str, order: Sequence[Column | str]) -
     if not hot.count:
         return _number_by_window(table.rows, key, order)
 
-    numbered, _ = number_rows(lookup(table.rows, hot.rows, key, "left_semi"), [key, *order], "place")
+    hot_rows = lookup(table.rows, hot.rows, key, "left_semi")
+    numbered, _ = number_rows(hot_rows, [key, *order], "place")
     extents = numbered.groupBy(key).agg(
         F.min("place").alias("first_place"), F.count("*").alias("group_size")
     )

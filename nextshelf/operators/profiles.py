@@ -99,7 +99,7 @@ def activity_threshold_sweep(log: DataFrame) -> DataFrame:
         .groupBy("book_id")
         .agg(F.max("more_than").alias("more_than"))
     )
-    always = log.sparkSession.range(1).select(F.explode(F.lit([0, ACTIVE_ABOVE])).alias("more_than"))
+    always = log.sparkSession.range(1).select(F.explode(F.lit([0, ACTIVE_ABOVE]))).toDF("more_than")
     histogram = (
         users.unionByName(books, allowMissingColumns=True)
         .unionByName(always, allowMissingColumns=True)

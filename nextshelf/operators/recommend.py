@@ -57,7 +57,8 @@ def recommend_approx(
 
 def as_rows(lists: DataFrame) -> DataFrame:
     """Lists as rows ``(user_id, rank, book_id, score)``."""
-    return ranked(lists.select(*LIST_COLUMNS).toDF("query", "items", "scores"), "user_id", "book_id")
+    found = lists.select(*LIST_COLUMNS).toDF("query", "items", "scores")
+    return ranked(found, "user_id", "book_id")
 
 
 def recommended_ids(lists: DataFrame) -> DataFrame:

@@ -7,19 +7,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from nextshelf.kernels.scoring import ItemBlock
-from nextshelf.limits import BROADCAST_VALUES
+from nextshelf.limits import most_broadcast_vectors
 from nextshelf.operators.joins import spread
 
 
-def broadcast_if_small(items: DataFrame, rank: int) -> Broadcast | None:
-    """Broadcast ``items`` as an Arrow table, or return None if they exceed the limit.
-
-    At most one row more than the limit is ever fetched.
-    """
+def broadcast_if_small(items: DataFrame, most_rows: int, rank: int) -> Broadcast | None:
+    """Broadcast ``items``, known to be ``most_rows`` at most, or return None beyond the limit."""
     spark = items.sparkSession
-    most_rows = BROADCAST_VALUES.of(spark) // rank
-    head = items.limit(most_rows + 1).toArrow()
-    return spark.sparkContext.broadcast(head) if head.num_rows <= most_rows else None
+    if most_rows > most_broadcast_vectors(spark, rank):
+        return None
+    return spark.sparkContext.broadcast(items.toArrow())
 
 
 def scan_catalogue(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nextshelf.kernels.scoring import ItemBlock, Queries
 from nextshelf.model import Vectors
 from nextshelf.operators.search.catalogue import broadcast_if_small, scan_catalogue
-from nextshelf.operators.search.index import build_index
+from nextshelf.operators.search.index import build_coarse_index
 from nextshelf.operators.search.tiles import route, visit_cells
 
 PAIR = ["query", "item"]
@@ -27,12 +27,13 @@ def catalogue_positions(pairs: DataFrame, items: Vectors) -> DataFrame:
         ahead = pa.array(block.count_ahead(rows))
         return rows.select([*PAIR, "score"]).append_column("n_ahead", ahead)
 
-    catalogue = broadcast_if_small(items.named("vector", "item"), items.rank)
+    items = items.counted()
+    catalogue = broadcast_if_small(items.named("vector", "item"), items.most_rows, items.rank)
     if catalogue is not None:
         counted = scan_catalogue(pairs, catalogue, lambda b, rows: [count(b, rows)], schema)
         return counted.withColumn("n_items", F.lit(catalogue.value.num_rows))
 
-    index = build_index(items)
+    index = build_coarse_index(items)
     cells = index.cell_map
 
     def undecided(step: pa.RecordBatch, vectors: np.ndarray) -> dict:

@@ -56,7 +56,7 @@ def visit_cells(
     """
     spark = routed.sparkSession
     side = TILE_VECTORS.of(spark)
-    lane_size = max(1, min(side, TILE_PAIRS.of(spark) // results_per_query))
+    lane_size = max(1, min(side, TILE_PAIRS.of(spark) // (4 * results_per_query)))
     visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
     shards = index.cells.select("cell", F.ceil(F.col("n_items") / side).cast("int").alias("shards"))
     lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / lane_size).cast("int").alias("lanes"))

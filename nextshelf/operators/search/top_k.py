@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.vectors import is_zero
 from nextshelf.kernels.arrays import list_lengths, to_matrix
+from nextshelf.kernels.merging import merge_lists
 from nextshelf.kernels.scoring import ItemBlock
-from nextshelf.limits import BROADCAST_VALUES, positive
+from nextshelf.limits import most_broadcast_vectors, positive
 from nextshelf.model import Vectors
-from nextshelf.operators.joins import lookup, never_broadcast
-from nextshelf.operators.numbering import top_per_group
+from nextshelf.operators.joins import lookup, never_broadcast, spread
 from nextshelf.operators.search.catalogue import broadcast_if_small, scan_catalogue
-from nextshelf.operators.search.index import CellIndex, build_index
+from nextshelf.operators.search.index import CellIndex, build_coarse_index
 from nextshelf.operators.search.tiles import route, visit_cells
+from nextshelf.operators.vectors import known_to
 from nextshelf.sources.scratch import materialize
 
 TARGET_RECALL = 0.97
@@ -37,12 +38,12 @@ def exact_top_k(
     positive(k, "k")
     asked, offered = queries.named("vector", "query"), items.named("vector", "item")
     if seen is not None:
-        seen = seen.select(F.col(queries.key).alias("query"), F.col(items.key).alias("item"))
-        seen = lookup(seen, asked, "query", "left_semi")
-    catalogue = broadcast_if_small(offered, items.rank)
+        seen = known_to(queries, seen.select(queries.key, items.key)).toDF("query", "item")
+    items = items.counted()
+    catalogue = broadcast_if_small(offered, items.most_rows, items.rank)
     if catalogue is not None:
         return _scan(asked, offered, catalogue, k, seen)
-    return _join_by_cell(asked, build_index(items), k, seen=seen)
+    return _join_by_cell(asked, build_coarse_index(items), k, seen=seen)
 
 
 def approximate_top_k(
@@ -61,7 +62,7 @@ def approximate_top_k(
 def calibrate_probes(
     queries: Vectors, index: CellIndex, k: int, recall: float = TARGET_RECALL
 ) -> int:
-    """The fewest cells that hold the share ``recall`` of the exact answers to some trial queries."""
+    """The fewest cells that hold the share ``recall`` of some trial queries' exact answers."""
     asked = queries.named("vector", "query").where(~is_zero("vector"))
     trial = asked.orderBy(F.xxhash64("query")).limit(CALIBRATION_QUERIES).toArrow()["vector"]
     if len(trial) == 0 or index.n_items <= k:
@@ -98,9 +99,10 @@ def _list_columns(asked: DataFrame, offered: DataFrame) -> str:
 def _scan(
     asked: DataFrame, offered: DataFrame, catalogue: Broadcast, k: int, seen: DataFrame | None
 ) -> DataFrame:
+    """Search ``offered``, which has passed the size check and is broadcast as ``catalogue``."""
     if seen is not None:
         # Only catalogue items are kept, so the size check bounds each query's set as well.
-        known = lookup(seen, offered, "item", "left_semi")
+        known = lookup(seen, F.broadcast(offered), "item", "left_semi")
         sets = known.groupBy("query").agg(F.collect_set("item").alias("seen"))
         asked = asked.join(never_broadcast(sets), "query", "left")
     schema = _list_columns(asked, offered)
@@ -147,17 +149,15 @@ def _join_by_cell(
     def best(block: ItemBlock, queries: pa.Table) -> pa.Table:
         return pa.Table.from_batches(block.best(queries, k))
 
-    def candidates(routed: DataFrame) -> DataFrame:
-        lists = visit_cells(routed, ["query"], index, best, schema, k, seen)
-        return ranked(lists, "query", "item").drop("rank")
+    def partial_lists(routed: DataFrame) -> DataFrame:
+        return visit_cells(routed, ["query"], index, best, schema, k, seen)
 
     first = route(asked.join(settled, "query", "left_anti"), ["query"], index, nearest)
-    near = materialize(_best_lists(candidates(first), k))
+    near = materialize(_merged(partial_lists(first), k))
     floors = near.select("query", F.get("scores", k - 1).alias("floor"))
     informed = first.withColumnRenamed("cells", "visited").join(floors, "query", "left")
     second = route(informed.fillna(-np.inf, "floor"), ["query"], index, promising)
-    found = ranked(near, "query", "item").drop("rank").union(candidates(second.drop("visited")))
-    return _best_lists(found, k).union(settled)
+    return _merged(near.union(partial_lists(second.drop("visited"))), k).union(settled)
 
 
 def _lists_of_zero_queries(
@@ -168,19 +168,15 @@ def _lists_of_zero_queries(
     A query that has seen too many of those ids is left out here and takes the general way.
     """
     rank = index.cell_map.pivots.shape[1]
-    few = min(k + SPARE_LOWEST_IDS, BROADCAST_VALUES.of(asked.sparkSession) // rank)
+    few = min(k + SPARE_LOWEST_IDS, most_broadcast_vectors(asked.sparkSession, rank))
     lowest = index.postings.select("item", "vector").orderBy("item").limit(few)
     zero = asked.where(is_zero("vector"))
     if seen is not None:
         seen = lookup(seen, zero, "query", "left_semi")
-    lists = _scan(zero, lowest, broadcast_if_small(lowest, rank), k, seen)
+    lists = _scan(zero, lowest, broadcast_if_small(lowest, few, rank), k, seen)
     return materialize(lists.where(F.size("items") == k))
 
 
-def _best_lists(candidates: DataFrame, k: int) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct("rank", "item", "score")))
-    return (
-        top_per_group(candidates, ["query"], [F.desc("score"), "item"], k)
-        .groupBy("query")
-        .agg(entries["item"].alias("items"), entries["score"].alias("scores"))
-    )
+def _merged(lists: DataFrame, k: int) -> DataFrame:
+    by_query = spread(lists, "query").sortWithinPartitions("query")
+    return by_query.mapInArrow(lambda batches: merge_lists(batches, k), lists.schema)

@@ -14,6 +14,7 @@ from nextshelf.functions.ratings import has_ids, is_read
 from nextshelf.operators.interactions import (
     ACTIVE_ABOVE,
     active_users,
+    project_ratings,
     read_rows,
     restrict_to_users,
 )
@@ -159,7 +160,7 @@ def leaked_pairs(train: DataFrame, val: DataFrame, test: DataFrame) -> DataFrame
     """Pairs found in at least two of the three tables, and whether their ratings disagree."""
 
     def tagged(rows: DataFrame, split: str) -> DataFrame:
-        return rows.where(has_ids()).select("user_id", "book_id", "rating", F.lit(split).alias("of"))
+        return project_ratings(rows.where(has_ids())).withColumn("of", F.lit(split))
 
     rows = tagged(train, "train").union(tagged(val, "val")).union(tagged(test, "test"))
     pairs = rows.groupBy("user_id", "book_id").agg(

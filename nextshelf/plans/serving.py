@@ -2,15 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextshelf.model import SIDES
 from nextshelf.operators.als import AlsSettings, train_recommender
-from nextshelf.operators.dictionaries import SIDES, extend_dictionary
+from nextshelf.operators.dictionaries import extend_dictionary
 from nextshelf.operators.interactions import filter_read, read_rows, use_text_ids
-from nextshelf.operators.recommend import SHOWN_BOOKS, as_rows, recommend, recommend_subset
+from nextshelf.operators.recommend import (
+    SHOWN_BOOKS,
+    as_rows,
+    recommend,
+    recommend_approx,
+    recommend_subset,
+)
+from nextshelf.operators.search.index import load_index
 from nextshelf.operators.vectors import subset_vectors, with_norms
 from nextshelf.plans.training import read_training
 from nextshelf.session import concurrently
-from nextshelf.sources.models import load_model
-from nextshelf.sources.tables import publish_table, publish_tables, read_table, table_path
+from nextshelf.sources.models import load_dictionary, load_model
+from nextshelf.sources.tables import publish_table, publish_tables, read_table
 from nextshelf.sources.versions import resolve
 
 
@@ -33,9 +41,8 @@ def extend_dictionaries(
     current = resolve(spark, model_path)
 
     def extended(side: str) -> tuple[str, DataFrame]:
-        name, key = f"{side}_index", f"{side}_id"
-        index = read_table(spark, table_path(current, name), ("idx", key))
-        return name, extend_dictionary(index, events, key)
+        index = load_dictionary(spark, current, side)
+        return f"{side}_index", extend_dictionary(index, events, f"{side}_id")
 
     return publish_tables(dict(concurrently(spark, extended, SIDES)), folder)
 
@@ -47,15 +54,26 @@ def write_recommendations(
     k: int = SHOWN_BOOKS,
     users_path: str | None = None,
     log_path: str | None = None,
+    index_path: str | None = None,
 ) -> DataFrame:
-    """Publish ``k`` books per reader: for all or some readers, and unread ones if given a log."""
+    """Publish ``k`` books for each reader, or for each one named at ``users_path``.
+
+    Given a log, the books that it marks as read are left out. Given a saved index of the model's
+    books instead, the lists come from that and are approximate.
+    """
+    if log_path and index_path:
+        raise ValueError("only exact search can leave out read books; give a log or an index")
     model = load_model(spark, model_path)
     users, seen = model.users, None
     if users_path:
         users = subset_vectors(users, read_table(spark, users_path, ["user_id"]))
     if log_path:
         seen = filter_read(read_table(spark, log_path, ("user_id", "book_id", "is_read")))
-    return publish_table(as_rows(recommend(users, model.books, k, seen)), folder)
+    if index_path:
+        lists = recommend_approx(users, load_index(spark, index_path), k)
+    else:
+        lists = recommend(users, model.books, k, seen)
+    return publish_table(as_rows(lists), folder)
 
 
 def recommend_by_handle(

@@ -4,8 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextshelf.model import FactorModel
-from nextshelf.sources.models import load_model
+from nextshelf.model import FactorModel, Vectors
+from nextshelf.sources.models import load_model, load_vectors
 from nextshelf.sources.scratch import ScratchFolder
 from nextshelf.sources.tables import LOG_COLUMNS, read_interactions, read_table, table_path
 from nextshelf.streaming.feed import read_feed
@@ -51,6 +51,14 @@ class Dataset:
     def model(self) -> FactorModel:
         return load_model(self.spark, self.model_path)
 
+    @cached_property
+    def users(self) -> Vectors:
+        return load_vectors(self.spark, self.model_path, "user")
+
+    @cached_property
+    def books(self) -> Vectors:
+        return load_vectors(self.spark, self.model_path, "book")
+
     def new_output(self) -> str:
         """A fresh folder for a query's written results; they last until the application exits."""
         return ScratchFolder(self.spark).path

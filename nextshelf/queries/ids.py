@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextshelf.model import Vectors
+from nextshelf.model import SIDES, Vectors
 from nextshelf.operators import dictionaries
 from nextshelf.operators.dictionaries import stack_sides
 from nextshelf.operators.interactions import filter_read, project_ratings
@@ -12,6 +12,7 @@ from nextshelf.operators.search.top_k import exact_top_k, ranked
 from nextshelf.plans import serving
 from nextshelf.queries.dataset import Dataset
 from nextshelf.queries.shared_sql import EVENTS, READ
+from nextshelf.sources.models import load_dictionary
 
 
 def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +54,8 @@ FROM seen ANTI JOIN old USING (side, id) GROUP BY side, id"""
 def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The read log under the saved model's numbers, without the ids that it has never seen."""
     data = Dataset(spark, data_dir)
-    rows = project_ratings(filter_read(data.log))
-    return dictionaries.encode_ids(rows, data.model.user_index, data.model.book_index)
+    indexes = (load_dictionary(spark, data.model_path, side) for side in SIDES)
+    return dictionaries.encode_ids(project_ratings(filter_read(data.log)), *indexes)
 
 
 ENCODE_RATINGS_SQL = """

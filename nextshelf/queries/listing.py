@@ -18,7 +18,18 @@ from nextshelf.queries import (
     streams,
 )
 
-TOPICS = (log, splitting, profiling, ids, factors, fitting, recommending, searching, quality, streams)
+TOPICS = (
+    log,
+    splitting,
+    profiling,
+    ids,
+    factors,
+    fitting,
+    recommending,
+    searching,
+    quality,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -54,7 +54,8 @@ FILTER_RELEVANT_SQL = "SELECT * FROM test_ratings WHERE rating >= 3"
 
 def binarize_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test ratings as 1.0 for relevant and 0.0 for anything else."""
-    return interactions.binarize_ratings(interactions.project_ratings(Dataset(spark, data_dir).test))
+    ratings = interactions.project_ratings(Dataset(spark, data_dir).test)
+    return interactions.binarize_ratings(ratings)
 
 
 BINARIZE_RATINGS_SQL = """

@@ -219,7 +219,8 @@ def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BIAS_BASELINE_SQL = f"""
-WITH train AS (SELECT *, avg(rating) OVER () AS m FROM interactions WHERE {READ} AND rating NOT NULL),
+WITH train AS (
+    SELECT *, avg(rating) OVER () AS m FROM interactions WHERE {READ} AND rating IS NOT NULL),
 by_book AS (SELECT book_id, avg(rating - m) AS book_offset FROM train GROUP BY book_id),
 by_user AS (
     SELECT user_id, avg(rating - m - book_offset) AS user_offset

@@ -16,7 +16,7 @@ NEIGHBOURS = 5
 def ann_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish an index of the books; list each book's cell, its centre and their cosine."""
     data = Dataset(spark, data_dir)
-    index = build_index(data.model.books, data.new_output())
+    index = build_index(data.books, data.new_output())
     members = index.postings.join(F.broadcast(index.cells), "cell")
     return members.select(F.col("item").alias("book_id"), "cell", "centre", "cosine")
 
@@ -38,11 +38,11 @@ def recommend_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the ten readers closest in taste to each reader, from an index of the readers."""
-    return recommend.similar(Dataset(spark, data_dir).model.users, exact=False)
+    return recommend.similar(Dataset(spark, data_dir).users, exact=False)
 
 
 def retrieve_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time exact top-500 retrieval for the test readers and score it on all their relevant books."""
+    """Time exact top-500 retrieval for the test readers; score it on all their relevant books."""
     data = Dataset(spark, data_dir)
     return retrieval.retrieve(spark, data.test_path, data.model_path, "exact")
 
@@ -64,6 +64,6 @@ def retrieve_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time, recall and ranking quality of exact search and of three levels of approximate effort."""
+    """Time, recall and ranking quality of exact search and three levels of approximate effort."""
     data = Dataset(spark, data_dir)
     return retrieval.compare_retrieval(spark, data.test_path, data.model_path)

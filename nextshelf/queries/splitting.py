@@ -101,7 +101,7 @@ SELECT user_id, book_id, rating, {HOLDOUT_DRAW} >= 0.5 AS held_out FROM interact
 
 
 def holdout_exact_half(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out exactly half of each reader's books, so that everyone keeps something to train on."""
+    """Hold out exactly half of each reader's books, so that all keep something to train on."""
     return splits.holdout_exact_half(read_rows(Dataset(spark, data_dir).log))
 
 
@@ -121,7 +121,8 @@ HOLDOUT_LATEST_SQL = f"""
 WITH {ACTIVE},
 ordered AS (
     SELECT user_id, book_id, min(updated_at) AS first_read_at,
-           row_number() OVER (PARTITION BY user_id ORDER BY first_read_at NULLS FIRST, book_id) AS seq
+           row_number() OVER (
+               PARTITION BY user_id ORDER BY first_read_at NULLS FIRST, book_id) AS seq
     FROM interactions WHERE {READ} GROUP BY user_id, book_id)
 SELECT ordered.*, CASE n_books - seq WHEN 0 THEN 'test' WHEN 1 THEN 'val' ELSE 'train' END AS split
 FROM ordered JOIN active USING (user_id)"""

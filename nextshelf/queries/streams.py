@@ -101,7 +101,7 @@ FROM counted QUALIFY rank <= 10"""
 def stream_refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten fresh books for each reader whose ratings arrive, with the book vectors held fixed."""
     data = Dataset(spark, data_dir)
-    job = RefreshRecommendations(spark, data.new_output(), data.log, data.model)
+    job = RefreshRecommendations(spark, data.new_output(), data.log, data.books)
     return job.catch_up(data.feed_stream)
 
 

@@ -26,6 +26,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(located).getLength()
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    system, located = locate(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(located) or ()]
+
+
 def fingerprint(spark: SparkSession, pattern: str) -> list[str]:
     """Name, size and age of what a path or glob names: enough to notice that an input changed."""
     system, located = locate(spark, pattern)

@@ -3,9 +3,10 @@
 from dataclasses import replace
 from operator import call
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nextshelf.model import FACTOR_COLUMNS, FactorModel
+from nextshelf.model import FACTOR_COLUMNS, SIDES, FactorModel, Vectors, under_raw_ids
 from nextshelf.session import concurrently
 from nextshelf.sources.tables import SchemaError, publish_tables, read_table, table_path
 from nextshelf.sources.versions import resolve
@@ -20,20 +21,53 @@ def save_model(model: FactorModel, folder: str, **notes) -> FactorModel:
 
 
 def load_model(spark: SparkSession, folder: str) -> FactorModel:
-    """Open a published model, or any folder with the four tables, and take its measure."""
+    """Open a published model, or any folder with the four tables, and count its vectors."""
     current = resolve(spark, folder)
-    user_index, book_index, *factor_paths = (table_path(current, name) for name in MODEL_TABLES)
-    users, books = (spark.read.schema(FACTOR_COLUMNS).parquet(path) for path in factor_paths)
-    steps = (
-        lambda: read_table(spark, user_index, ("idx", "user_id")),
-        lambda: read_table(spark, book_index, ("idx", "book_id")),
-        *(users.count, books.count, users.first, books.first),
-    )
-    user_ids, book_ids, n_users, n_books, *first_rows = concurrently(spark, call, steps)
-    first_rows = [row for row in first_rows if row is not None]
-    if any(row.id is None or row.features is None for row in first_rows):
-        raise SchemaError(f"{folder}: factor tables must hold the columns {FACTOR_COLUMNS}")
-    ranks = {len(row.features) for row in first_rows}
+    sides = concurrently(spark, lambda side: _open_side(spark, current, side), SIDES)
+    indexes, factors, lengths, counts = zip(*sides)
+    ranks = set(lengths) - {None}
     if len(ranks) > 1:
         raise SchemaError(f"{folder}: user and book vectors differ in length: {sorted(ranks)}")
-    return FactorModel(user_ids, book_ids, users, books, max(ranks, default=1), n_users, n_books)
+    return FactorModel(*indexes, *factors, max(ranks, default=1), *counts)
+
+
+def load_vectors(spark: SparkSession, folder: str, side: str) -> Vectors:
+    """Just the ``user`` or the ``book`` vectors of a saved model, under raw ids."""
+    index, factors, rank, count = _open_side(spark, resolve(spark, folder), side)
+    return Vectors(under_raw_ids(factors, index), f"{side}_id", rank or 1, count)
+
+
+def load_dictionary(spark: SparkSession, folder: str, side: str) -> DataFrame:
+    """Just the ``user`` or the ``book`` dictionary of a saved model."""
+    return read_table(spark, table_path(folder, f"{side}_index"), ("idx", f"{side}_id"))
+
+
+def read_mllib_model(spark: SparkSession, folder: str, id_type: str = "bigint") -> FactorModel:
+    """Open a saved MLlib model whose three stages are a user indexer, a book indexer and ALS.
+
+    The indexers keep ids as text, so they are cast back to ``id_type``.
+    """
+
+    def dictionary(stage: int, key: str) -> DataFrame:
+        data = spark.read.parquet(f"{folder}/stages/{stage}_*/data")
+        labels = F.col("labels") if "labels" in data.columns else F.col("labelsArray")[0]
+        entries = data.select(F.posexplode(labels).alias("idx", key))
+        return entries.select(F.col("idx").cast("long"), F.col(key).cast(id_type))
+
+    reader = spark.read.schema(FACTOR_COLUMNS)
+    users, books = (reader.parquet(f"{folder}/stages/2_*/{of}Factors") for of in ("user", "item"))
+    rank = spark.read.json(f"{folder}/stages/2_*/metadata").first()["rank"]
+    return FactorModel(dictionary(0, "user_id"), dictionary(1, "book_id"), users, books, rank)
+
+
+def _open_side(
+    spark: SparkSession, folder: str, side: str
+) -> tuple[DataFrame, DataFrame, int | None, int]:
+    """A side's dictionary and factors, the length of its vectors if it has any, and their count."""
+    path = table_path(folder, f"{side}_factors")
+    factors = spark.read.schema(FACTOR_COLUMNS).parquet(path)
+    steps = lambda: load_dictionary(spark, folder, side), factors.first, factors.count
+    index, first, count = concurrently(spark, call, steps)
+    if first and (first.id is None or first.features is None):
+        raise SchemaError(f"{path} must hold the columns {FACTOR_COLUMNS}")
+    return index, factors, len(first.features) if first else None, count

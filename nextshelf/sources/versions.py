@@ -10,6 +10,7 @@ Readers therefore see the old tables or the new ones, never a mix, and nothing i
 
 import json
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from pyspark.sql import SparkSession
 
 from nextshelf.sources import files
 
+VERSION_NAME = re.compile(r"v(?P<number>\d+)-[0-9a-f]{8}")
+
 
 @dataclass(frozen=True)
 class Version:
@@ -62,6 +65,16 @@ class Output:
         current = self.current()
         return current is not None and current.notes.get("inputs") == json.loads(json.dumps(inputs))
 
+    def superseded(self) -> list[str]:
+        """Subfolders that are neither current, nor ``layers`` of the current, nor being written."""
+        current = self.current()
+        if current is None:
+            return []
+        in_use = {current.name, *current.notes.get("layers", ())}
+        names = set(files.matching_names(self.spark, f"{self.folder}/v*")) - in_use
+        versions = filter(None, map(VERSION_NAME.fullmatch, sorted(names)))
+        return [f"{self.folder}/{v[0]}" for v in versions if int(v["number"]) <= current.number]
+
     def _record(self, number: int) -> str:
         return f"{self.folder}/_versions/{number}.json"
 

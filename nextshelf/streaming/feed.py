@@ -2,7 +2,6 @@
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -61,12 +60,12 @@ class FeedJob(ABC):
         self.start(feed).awaitTermination()
         return self.result()
 
-    def snapshot(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A static table that is built on the first start and stays the same across restarts."""
+    def snapshot(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` as they were on the first start; restarts read that copy."""
         folder = f"{self.folder}/{name}"
         if Output(self.spark, folder).current():
             return read_table(self.spark, folder)
-        return publish_table(build(), folder)
+        return publish_table(rows, folder)
 
 
 class UpsertJob(FeedJob):

@@ -41,7 +41,7 @@ class RouteSplits(FeedJob):
     ):
         super().__init__(spark, folder)
         self._rule = rule
-        self._active = self.snapshot("active_users", lambda: active_users(log, rule.more_than))
+        self._active = self.snapshot("active_users", active_users(log, rule.more_than))
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         events = once_each(self._of_active_readers(sample_users(read_rows(feed), self._rule)))

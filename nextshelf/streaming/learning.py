@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.functions.ratings import has_rating
-from nextshelf.model import FactorModel, Vectors
-from nextshelf.operators.dictionaries import SIDES, extend_dictionary, stack_sides
+from nextshelf.model import SIDES, FactorModel, Vectors
+from nextshelf.operators.dictionaries import extend_dictionary, stack_sides
 from nextshelf.operators.interactions import filter_read, read_rows
 from nextshelf.operators.joins import lookup, never_broadcast
 from nextshelf.operators.least_squares import (
@@ -30,7 +30,8 @@ class RatingsJob(UpsertJob):
         super().__init__(spark, folder)
         self.reg = reg
         self.events = self.table("events", "event_id")
-        self._history = self.snapshot("history", lambda: add_by_pair(as_rating_sums(filter_read(log))))
+        logged = as_rating_sums(filter_read(log))
+        self._history = self.snapshot("history", add_by_pair(logged))
 
     def changes(self, feed: DataFrame) -> DataFrame:
         rated = read_rows(feed).where(has_rating())
@@ -51,12 +52,12 @@ class RefreshRecommendations(RatingsJob):
         spark: SparkSession,
         folder: str,
         log: DataFrame,
-        model: FactorModel,
+        books: Vectors,
         k: int = SHOWN_BOOKS,
         reg: float = DEFAULT_REG,
     ):
         super().__init__(spark, folder, log, reg)
-        self._books = model.books
+        self._books = books
         self._k = k
         self._lists = self.table("lists", "user_id")
 

@@ -30,7 +30,7 @@ class NewlyActiveUsers(UpsertJob):
     ):
         super().__init__(spark, folder)
         self._needed = more_than + 1
-        self._history = self.snapshot("history", lambda: self._books_read_before(log))
+        self._history = self.snapshot("history", self._books_read_before(log))
         self._first_reads = self.table("first_reads", *PAIR)
         self._activated = self.table("activated", "user_id")
 
@@ -62,7 +62,8 @@ class NewlyActiveUsers(UpsertJob):
 
     def _books_read_before(self, log: DataFrame) -> DataFrame:
         """All books of a reader who is not active yet; of the others, just enough to tell so."""
-        enough = top_per_group(distinct_pairs(read_rows(log)), ["user_id"], ["book_id"], self._needed)
+        pairs = distinct_pairs(read_rows(log))
+        enough = top_per_group(pairs, ["user_id"], ["book_id"], self._needed)
         return enough.groupBy("user_id").agg(F.collect_list("book_id").alias("before"))
 
 

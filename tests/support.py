@@ -18,7 +18,7 @@ from nextshelf.model import FactorModel, Vectors
 # With these settings, small tables take the plans that are meant for very large ones.
 AS_IF_HUGE = {
     "spark.nextshelf.broadcastValues": 200,
-    "spark.nextshelf.broadcastRows": 1,
+    "spark.nextshelf.broadcastRows": 25,
     "spark.nextshelf.groupRows": 80,
     "spark.nextshelf.tileVectors": 12,
     "spark.nextshelf.tilePairs": 2_500,

@@ -18,7 +18,8 @@ def test_from_raw_log_to_recommendations(spark, odd_dir, tmp_path, capsys):
     assert "mean_ap" in run(capsys, "tune", train, val, "--ranks", 2, "--regs", 0.1, "--k", 5)
     assert "rmse" in run(capsys, "evaluate", test, model, "--k", 5)
     assert "query_seconds" in run(capsys, "retrieve", test, model, "approx", 5, "--probes", 2)
-    run(capsys, "recommend", model, tmp_path / "lists", "--k", 3, "--users", test, "--unread-in", log)
+    whom = "--users", test, "--unread-in", log
+    run(capsys, "recommend", model, tmp_path / "lists", "--k", 3, *whom)
     assert read_table(spark, str(tmp_path / "lists")).agg({"rank": "max"}).first()[0] == 3
 
 

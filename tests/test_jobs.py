@@ -30,7 +30,7 @@ def stop(*arguments, **options):
 
 def test_preparing_again_replaces_the_splits(spark, data, tmp_path):
     preparation.prepare(spark, data.log_path, str(tmp_path), SplitRule(fraction=1.0))
-    funnel = {row.stage: row.n_rows for row in read_table(spark, f"{tmp_path}/funnel.parquet").collect()}
+    funnel = dict(row[:2] for row in read_table(spark, f"{tmp_path}/funnel.parquet").collect())
     for split in ("train", "val", "test"):
         written = read_table(spark, f"{tmp_path}/{split}.parquet")
         assert written.columns == data.log.columns and written.count() == funnel[split] > 0
@@ -62,7 +62,7 @@ def test_an_experiment_resumes_and_redoes_only_what_changed(spark, data, tmp_pat
         return evaluation.run_experiment(spark, data.log_path, str(tmp_path), settings=settings)
 
     def versions():
-        current = (Output(spark, f"{tmp_path}/{s}").current() for s in ("splits", "model", "metrics"))
+        current = (Output(spark, f"{tmp_path}/{stage}").current() for stage in evaluation.STAGES)
         return [version.number if version else 0 for version in current]
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
@@ -152,14 +152,17 @@ def test_retrieval_counts_books_that_the_model_lacks(spark, request, tables):
 
 
 def test_more_search_effort_never_lowers_recall(spark, data):
-    exact, *approx = retrieval.compare_retrieval(spark, data.test_path, data.model_path, 5).collect()
+    compared = retrieval.compare_retrieval(spark, data.test_path, data.model_path, 5)
+    exact, *approx = compared.collect()
     recalls = [row.recall for row in approx]
     assert (exact.method, exact.recall) == ("exact", 1.0)
     assert len(approx) > 1 and recalls == sorted(recalls) and 0 < recalls[0] < recalls[-1] <= 1
     assert {row.n_users for row in approx} == {exact.n_users}
 
 
-@pytest.mark.parametrize(("method", "k"), [("False", 5), ("exact", 0), ("exact", "5"), ("approx", 2.5)])
+@pytest.mark.parametrize(
+    ("method", "k"), [("False", 5), ("exact", 0), ("exact", "5"), ("approx", 2.5)]
+)
 def test_retrieval_refuses_bad_arguments(spark, data, method, k):
     with pytest.raises(ValueError):
         retrieval.retrieve(spark, data.test_path, data.model_path, method, k)

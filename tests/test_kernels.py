@@ -86,7 +86,8 @@ def test_equal_vectors_tie_wherever_they_lie(rank):
 def test_differences_below_single_precision_decide():
     items = {item: [1 + (item * 7 % 2_000) * 1e-12, 0.5] for item in range(2_000)}
     queries = {0: [1.0, 1.0], 1: [-1e30, 0.0], 2: [1e-30, 0.0]}
-    assert as_dict(block_of(items).best(asked(queries), 5)) == best_by_brute_force(queries, items, 5)
+    found = as_dict(block_of(items).best(asked(queries), 5))
+    assert found == best_by_brute_force(queries, items, 5)
 
 
 def test_a_floor_keeps_everything_that_reaches_it():

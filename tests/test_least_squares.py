@@ -14,7 +14,7 @@ BOOKS = dict(enumerate(RANDOM.normal(size=(300, 4))))
 
 def test_solutions_equal_brute_force_with_a_hot_reader(spark, either_plan):
     ratings = [(0, book, book % 6) for book in range(310)]
-    ratings += [(user, user * step % 305, step % 6) for user in range(1, 40) for step in range(user)]
+    ratings += [(user, user * n % 305, n % 6) for user in range(1, 40) for n in range(user)]
     ratings += [(50, 3, 0), (50, 4, 0), (51, 305, 4), (52, 7, 1), (52, 7, 5), (52, 7, 5)]
     dirt = [(None, 1, 5), (1, None, 5), (1, 1, None)]
     rows = frame(spark, ratings + dirt, "user_id bigint, book_id bigint, rating int")

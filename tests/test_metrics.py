@@ -49,7 +49,7 @@ def test_means_equal_mllib(pairs):
 
 
 def test_rmse_skips_null_ratings(spark):
-    rows = frame(spark, [(5, 4.0), (3, 3.0), (1, 3.0), (None, 9.0)], "rating int, prediction double")
+    rows = frame(spark, [(5, 4), (3, 3), (1, 3), (None, 9)], "rating int, prediction double")
     assert rows.agg(metrics.rmse()).first()[0] == pytest.approx(math.sqrt(5 / 3))
 
 
@@ -102,7 +102,8 @@ def test_monthly_reach_is_within_five_percent(spark, request, tables):
                count(DISTINCT user_id) FILTER (m = upto) AS users,
                count(DISTINCT book_id) FILTER (m = upto) AS books,
                count(DISTINCT user_id) AS all_users, count(DISTINCT book_id) AS all_books
-        FROM (SELECT DISTINCT m AS upto FROM dated) JOIN dated ON m <= upto GROUP BY 1 ORDER BY 1""",
+        FROM (SELECT DISTINCT m AS upto FROM dated) JOIN dated ON m <= upto
+        GROUP BY upto ORDER BY upto""",
     ).to_pylist()
     rows = tuples(profiling.approx_monthly_reach(spark, folder))
     for got, wanted in zip(rows, (tuple(row.values()) for row in exact), strict=True):

@@ -34,7 +34,8 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, how):
 
 def test_top_rows_are_trimmed_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("group", F.col("id") % 3)
-    assert re.search(r"WindowGroupLimit.*Partial", executed(top_per_group(rows, ["group"], ["id"], 2)))
+    plan = executed(top_per_group(rows, ["group"], ["id"], 2))
+    assert re.search(r"WindowGroupLimit.*Partial", plan)
 
 
 def test_filters_and_columns_reach_the_scan(spark, odd_dir):

@@ -70,7 +70,10 @@ def test_upserts_survive_folding_of_layers(spark, tmp_path, base_rows):
         table.upsert(frame(spark, changed.items(), "key bigint, value bigint").coalesce(1))
         expected |= changed
     assert tuples(table.read()) == sorted(expected.items())
-    assert len(table.read().inputFiles()) < MAX_LAYERS
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    unused = {Path(folder).name for folder in Output(spark, str(tmp_path)).superseded()}
+    assert len(in_use) < MAX_LAYERS
+    assert unused == {folder.name for folder in tmp_path.glob("v*")} - in_use
 
 
 def test_a_model_with_two_ranks_is_refused(spark, tmp_path):

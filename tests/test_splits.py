@@ -56,6 +56,9 @@ def test_impossible_rules_are_refused(wrong):
     ids=["exact half", "latest"],
 )
 def test_ordered_holdouts_with_readers_split_over_tasks(spark, odd_dir, query, statement):
-    spread = {"spark.nextshelf.groupRows": 35, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    spread = {
+        "spark.nextshelf.groupRows": 35,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
     with settings(spark, AS_IF_HUGE | spread):
         assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, statement))

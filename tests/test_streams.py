@@ -88,11 +88,12 @@ def test_a_stop_between_two_tables_is_made_good(spark, data, tmp_path, monkeypat
 
 
 def test_refreshed_lists_equal_brute_force(data, tmp_path):
-    result = run_with_a_stop(RefreshRecommendations, data, tmp_path, data.log, data.model)
+    result = run_with_a_stop(RefreshRecommendations, data, tmp_path, data.log, data.books)
     books = stored_vectors(data.model_path, "book")
     events = [row for row in rated(data.model_path, "events_once") if row[1] in books]
     served = {user for user, _, _ in events}
-    history = [r for r in rated(data.model_path, "interactions") if r[0] in served and r[1] in books]
+    logged = rated(data.model_path, "interactions")
+    history = [row for row in logged if row[0] in served and row[1] in books]
     users = ridge_by_brute_force(history + events, books)
     lists = best_by_brute_force(users, books, 10, {row[:2] for row in history + events})
     assert len(lists) < len(served), "some reader should have rated every book"
