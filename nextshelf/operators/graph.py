@@ -8,6 +8,10 @@ from nextshelf.operators.joins import broadcast_if_few, lookup
 from nextshelf.sources.scratch import ScratchTable, materialize
 
 MIN_BOOK_READERS = 5
+STEPS_BEFORE_SHORTCUT = 6
+
+# A node is a row in which just one of these is set.
+NODE = ("user_id", "book_id")
 
 
 def dense_core(
@@ -19,32 +23,49 @@ def dense_core(
     neighbours' degrees, so late steps, which drop few nodes, shuffle few edges.
     """
     edges = materialize(distinct_pairs(rows))
-    is_user = F.col("user_id").isNotNull()
-    is_weak = F.col("degree") < F.when(is_user, more_than + 1).otherwise(min_readers)
-    degrees = edges.groupingSets([["user_id"], ["book_id"]], "user_id", "book_id")
-    nodes = ScratchTable(degrees.agg(F.count("*").alias("degree")), weak=F.count_if(is_weak))
+    needed = F.when(F.col("user_id").isNotNull(), more_than + 1).otherwise(min_readers)
+    is_weak = F.col("degree") < needed
+    degrees = edges.groupingSets([[key] for key in NODE], *NODE).agg(F.count("*").alias("degree"))
+    nodes, step = ScratchTable(degrees, weak=F.count_if(is_weak)), 0
 
     while n_weak := nodes.measures["weak"]:
-        changes = nodes.rows.where(~is_weak).withColumn("remains", F.lit(True))
-        for key in ("user_id", "book_id"):
-            dropped = broadcast_if_few(nodes.rows.where(is_weak).select(key), n_weak)
-            neighbours = lookup(edges, dropped, key, "left_semi").drop(key)
-            lost = neighbours.withColumn("degree", F.lit(-1))
-            changes = changes.unionByName(lost, allowMissingColumns=True)
-        lowered = (
-            changes.groupBy("user_id", "book_id")
-            .agg(F.sum("degree").alias("degree"), F.bool_or("remains").alias("remains"))
-            .where("remains")
-            .drop("remains")
-        )
+        step += 1
+        weak = broadcast_if_few(nodes.rows.where(is_weak), n_weak)
+        losers = [lookup(edges, weak.select(key), key, "left_semi").drop(key) for key in NODE]
+        if step % STEPS_BEFORE_SHORTCUT == 0:
+            losers += _bound_to_follow(edges, weak, nodes.rows.where(F.col("degree") <= needed))
+        lowered = _lower_degrees(nodes.rows.where(~is_weak), losers)
         previous, nodes = nodes, ScratchTable(lowered, weak=F.count_if(is_weak))
         previous.discard()
 
-    for key, name in (("user_id", "user_books"), ("book_id", "book_users")):
+    for key, name in zip(NODE, ("user_books", "book_users")):
         edges = lookup(edges, nodes.rows.select(key, F.col("degree").alias(name)), key)
     return edges
 
 
+def _lower_degrees(nodes: DataFrame, losers: list[DataFrame]) -> DataFrame:
+    """``nodes``, each with one taken from its degree for every row that it has in ``losers``."""
+    changes = nodes.withColumn("remains", F.lit(True))
+    for rows in losers:
+        lost = rows.withColumn("degree", F.lit(-1))
+        changes = changes.unionByName(lost, allowMissingColumns=True)
+    totals = F.sum("degree").alias("degree"), F.bool_or("remains").alias("remains")
+    return changes.groupBy(*NODE).agg(*totals).where("remains").drop("remains")
+
+
+def _bound_to_follow(edges: DataFrame, weak: DataFrame, tight: DataFrame) -> list[DataFrame]:
+    """The nodes that a path of ``tight`` ones, which have no edge to spare, ties to a weak one.
+
+    They would all fall in turn, so naming them at once spares a long chain one step per link.
+    """
+    for key in NODE:
+        edges = lookup(edges, tight.select(key), key, "left_semi")
+    sides = dict(zip(NODE, connected_components(materialize(edges))))
+    by_user, by_book = (sides[key].join(weak, key, "left_semi").select("component") for key in NODE)
+    failing = materialize(by_user.union(by_book).distinct())
+    return [lookup(sides[key], failing, "component", "left_semi").select(key) for key in NODE]
+
+
 def connected_components(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Readers and books, each with its ``component`` (lowest reader id) and that one's sizes.
 

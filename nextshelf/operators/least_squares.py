@@ -23,7 +23,7 @@ from nextshelf.operators.vectors import known_to, unknown_to
 from nextshelf.sources.scratch import ScratchTable
 
 DEFAULT_REG = 0.05
-MIN_BLOCK_PAIRS = 20_000
+MIN_BLOCK_PAIRS = 60_000
 PARTNER_KEY = {"user_id": "book_id", "book_id": "user_id"}
 SOLUTION_COLUMNS = "n_ratings bigint, features array<double>, squared_error double"
 

@@ -19,7 +19,7 @@ from nextshelf.sources.tables import write_measured, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
 _enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
@@ -37,15 +37,16 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def _run_folder(spark: SparkSession) -> str:
     """This application's own subfolder, made on first use and removed when it exits."""
-    application = spark.sparkContext.applicationId
+    shared = checkpoint_folder(spark).rstrip("/")
+    run = spark.sparkContext.applicationId, shared
     with _run_folders_lock:
-        if application not in _run_folders:
-            folder = f"{checkpoint_folder(spark).rstrip('/')}/nextshelf-{uuid.uuid4().hex}"
+        if run not in _run_folders:
+            folder = f"{shared}/nextshelf-{uuid.uuid4().hex}"
             system, located = files.locate(spark, folder)
             system.mkdirs(located)
             system.deleteOnExit(located)
-            _run_folders[application] = folder
-        return _run_folders[application]
+            _run_folders[run] = folder
+        return _run_folders[run]
 
 
 class ScratchFolder:

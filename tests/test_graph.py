@@ -58,6 +58,15 @@ def test_the_core_sheds_a_chain_link_by_link(spark, either_plan):
     assert tuples(core) == [(user, book, 3, 3) for user, book in block]
 
 
+def test_a_very_long_chain_falls_at_once_and_a_ring_stands(spark):
+    block = [(user, book) for user in range(3) for book in range(3)]
+    chain = [(user, user + step) for user in range(3, 400) for step in (-1, 0)]
+    ring = [(1_000 + n, 1_000 + (n + step) % 20) for n in range(20) for step in (0, 1)]
+    core = dense_core(frame(spark, block + chain + ring, PAIR_SCHEMA), 1, 2)
+    assert tuples(core) == core_by_brute_force(block + chain + ring, 1, 2)
+    assert core.count() == len(block + ring)
+
+
 def test_the_core_may_be_empty(spark):
     assert dense_core(frame(spark, [(1, 1), (2, 1)], PAIR_SCHEMA)).count() == 0
 
