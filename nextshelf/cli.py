@@ -16,7 +16,6 @@ from nextshelf.operators.search.index import build_index
 from nextshelf.operators.splits import SplitRule
 from nextshelf.plans import evaluation, preparation, refitting, retrieval, serving, training
 from nextshelf.queries.listing import all_queries
-from nextshelf.session import open_session
 from nextshelf.sources.models import load_model, load_vectors, read_mllib_model, save_model
 from nextshelf.sources.tables import publish_table, read_interactions
 from nextshelf.sources.versions import Output
@@ -45,8 +44,9 @@ STREAMS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and print its report. Refused input gives the exit status 2."""
     args = _parser().parse_args(argv)
+    spark = SparkSession.builder.appName(f"nextshelf {args.command}").getOrCreate()
     try:
-        outcome = args.job(open_session(f"nextshelf {args.command}"), args)
+        outcome = args.job(spark, args)
     except ValueError as refusal:
         print(f"nextshelf {args.command}: {refusal}", file=sys.stderr)
         return 2
@@ -168,7 +168,8 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
         raise ValueError(f"the stream {args.name} needs {' and '.join(missing)}")
     inputs = (read(spark, getattr(args, option)) for option, read in readers.items())
     job = kind(spark, args.output, *inputs)
-    job.start(read_feed(spark, args.feed, args.files_per_batch), args.every).awaitTermination()
+    feed = read_feed(spark, args.feed, args.files_per_batch)
+    job.start(feed, args.every, args.forget_after).awaitTermination()
     return job.result()
 
 
@@ -237,6 +238,7 @@ def _parser() -> argparse.ArgumentParser:
     for argument in ("feed", "output", "--log", "--model"):
         sub.add_argument(argument)
     sub.add_argument("--every", help="keep running at an interval such as '1 minute'")
+    sub.add_argument("--forget-after", help="drop state and events older than, say, '30 days'")
     sub.add_argument("--files-per-batch", type=_count)
 
     sub = command(query)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from nextshelf.functions import metrics
 from nextshelf.functions.draws import SEED, bucket
 from nextshelf.functions.ratings import is_relevant
-from nextshelf.limits import task_count
 from nextshelf.model import FactorModel
 from nextshelf.operators.evaluation import ranking_metrics, scorecard_totals, scorecards
 from nextshelf.operators.interactions import (
@@ -22,7 +21,7 @@ from nextshelf.operators.interactions import (
     union_interactions,
     user_activity,
 )
-from nextshelf.operators.joins import lookup
+from nextshelf.operators.joins import by_number, lookup
 from nextshelf.operators.predictions import predict_ratings
 from nextshelf.operators.recommend import EVALUATED_BOOKS
 from nextshelf.sources.scratch import ScratchTable
@@ -72,6 +71,7 @@ def error_by_rating(model: FactorModel, held_out: DataFrame) -> DataFrame:
             F.sum(metrics.squared_error()).alias("squared_error"),
         )
     )
+    # The window spans one row per rating value.
     share = F.try_divide("squared_error", F.sum("squared_error").over(Window.partitionBy()))
     return per_rating.withColumn("error_share", share).drop("squared_error")
 
@@ -144,8 +144,7 @@ def metric_confidence(
         for name in names
     )
     return (
-        readers.rows.withColumn("stratum", bucket("user_id", strata))
-        .repartitionById(min(strata, task_count(hits.sparkSession)), "stratum")
+        by_number(readers.rows.withColumn("stratum", bucket("user_id", strata)), "stratum", strata)
         .groupBy("stratum")
         .applyInArrow(resample, ", ".join(["resample bigint", *(f"{n} double" for n in names)]))
         .groupBy("resample")

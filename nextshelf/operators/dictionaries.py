@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextshelf.concurrency import concurrently
 from nextshelf.model import SIDES
 from nextshelf.operators.joins import lookup
 from nextshelf.operators.numbering import number_rows
-from nextshelf.session import concurrently
 
 
 @dataclass(frozen=True)

@@ -97,28 +97,33 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
     logarithmic number of passes. Both are a minimum and a lookup, so hubs are never collected.
     """
     table = None
-    while True:
-        lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-        moved = F.col("low") != F.col("lowest")
-        small = lookup(links, lowest, "high").select(
-            F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("lowest").alias("low"),
-            moved.alias("moved"),
-        )
-        small = _once_each(small)
-        onward = small.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-        large = lookup(small, onward, "low", "left").select(
-            "high",
-            F.coalesce("lowest", "low").alias("low"),
-            (F.col("moved") | F.col("lowest").isNotNull()).alias("moved"),
-        )
-        previous, table = table, ScratchTable(_once_each(large), moved=F.count_if("moved"))
+    while table is None or not _are_stars(links):
+        previous, table = table, ScratchTable(_large_star(_small_star(links)))
         if previous:
             previous.discard()
-        links = table.rows.drop("moved")
-        if not table.measures["moved"]:
-            return links
+        links = table.rows
+    return links
 
 
-def _once_each(links: DataFrame) -> DataFrame:
-    return links.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+def _lowest_neighbours(links: DataFrame, key: str) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low")).toDF(key, "lowest")
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Tie each node and its lower neighbours to the lowest of them."""
+    high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    tied = lookup(links, _lowest_neighbours(links, "high"), "high")
+    return tied.select(high, "lowest").toDF("high", "low").distinct()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Hand each node's higher neighbours on to its lowest one."""
+    onward = lookup(links, _lowest_neighbours(links, "low"), "low", "left")
+    return onward.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that points down does so by its only link."""
+    ends = links.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
+    nodes = ends.groupBy("node").agg(F.min("end").alias("end"), F.count("*").alias("n_links"))
+    return nodes.where((F.col("end") == 0) & (F.col("n_links") > 1)).isEmpty()

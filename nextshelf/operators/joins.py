@@ -1,11 +1,14 @@
-"""Joins that stay balanced when one reader or book holds a large share of the rows."""
+"""Joins and partitionings that stay balanced when one id holds a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from nextshelf.limits import BROADCAST_ROWS, task_count
+from nextshelf.limits import BROADCAST_ROWS, GROUP_ROWS, task_count
+from nextshelf.sources.scratch import ScratchTable
+
+WAVES_OF_TASKS = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -23,6 +26,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return rows.join(table, F.col(key).eqNullSafe(F.col(other)), how).drop(other)
 
 
+def hot_keys(rows: DataFrame, key: str, n_rows: int) -> ScratchTable | None:
+    """The values of ``key`` beyond the group limit with their ``group_size``, if there are any."""
+    limit = GROUP_ROWS.of(rows.sparkSession)
+    if n_rows <= limit:
+        return None
+    sizes = rows.groupBy(key).agg(F.count("*").alias("group_size"))
+    hot = ScratchTable(sizes.where(F.col("group_size") > limit), n_rows=F.sum("group_size"))
+    return hot if hot.count else None
+
+
 def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a narrow table known to have ``n_rows`` rows; beyond the limit it is shuffled."""
     return F.broadcast(table) if n_rows <= BROADCAST_ROWS.of(table.sparkSession) else table
@@ -42,6 +55,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
 
 
+def by_number(rows: DataFrame, column: str, n_groups: int) -> DataFrame:
+    """Partition on a ``column`` that numbers equal loads from 0; hashing would double some up."""
+    most_partitions = WAVES_OF_TASKS * task_count(rows.sparkSession)
+    return rows.repartitionById(min(n_groups, most_partitions), column)
+
+
 def cogrouped(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
     """Cogroup two tables that may share a source, whose columns Spark could not tell apart."""
     renewed = right.select(*(F.col(name).alias(name) for name in right.columns))

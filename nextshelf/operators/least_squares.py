@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from nextshelf.functions.draws import bucket
@@ -18,7 +18,7 @@ from nextshelf.kernels.arrays import to_lists, to_matrix
 from nextshelf.limits import GROUP_ROWS, task_count
 from nextshelf.model import FactorModel, Vectors
 from nextshelf.operators.interactions import rated_rows
-from nextshelf.operators.joins import broadcast_if_few, cogrouped, lookup
+from nextshelf.operators.joins import broadcast_if_few, by_number, cogrouped, hot_keys, lookup
 from nextshelf.operators.vectors import known_to, unknown_to
 from nextshelf.sources.scratch import ScratchTable
 
@@ -53,16 +53,18 @@ def rating_sums(rows: DataFrame) -> ScratchTable:
 class _Blocks:
     """Pairs dealt into one partition per block, and the partners that each block needs."""
 
-    def __init__(self, pairs: DataFrame, dealt_by: str, n_blocks: int):
-        self._n_blocks = n_blocks
-        dealt = pairs.withColumn("block", bucket(dealt_by, n_blocks))
-        self.pairs = dealt.repartitionById(n_blocks, "block").sortWithinPartitions("block")
+    def __init__(self, pairs: DataFrame, n_pairs: int, dealt_by: Column):
+        spark = pairs.sparkSession
+        worthwhile = min(task_count(spark), math.ceil(n_pairs / MIN_BLOCK_PAIRS))
+        self._n_blocks = max(1, worthwhile, math.ceil(n_pairs / GROUP_ROWS.of(spark)))
+        dealt = pairs.withColumn("block", bucket(dealt_by, self._n_blocks))
+        self.pairs = by_number(dealt, "block", self._n_blocks).sortWithinPartitions("block")
         self.wanted = self.pairs.select("block", "partner").distinct().sortWithinPartitions("block")
 
     def with_vectors(self, partners: Vectors) -> PandasCogroupedOps:
         vectors = self.wanted.join(partners.for_join("vector", "partner"), "partner")
         if not partners.is_small:
-            vectors = vectors.repartitionById(self._n_blocks, "block")
+            vectors = by_number(vectors, "block", self._n_blocks)
         return cogrouped(self.pairs, vectors, ["block"])
 
 
@@ -70,27 +72,22 @@ class RidgeSolver:
     """Solves for the vectors of ``key``, given rating sums per pair.
 
     Ids are dealt into blocks of bounded size, and a partner's vector travels once to each block
-    that needs it. An id with more pairs than a block holds is spread over all blocks, which return
+    that needs it. An id with more pairs than a block holds is spread over several, which return
     partial moments to be added and solved afterwards.
     """
 
     def __init__(self, sums: ScratchTable, key: str):
-        spark = sums.rows.sparkSession
-        limit = GROUP_ROWS.of(spark)
-        worthwhile = min(task_count(spark), math.ceil(sums.count / MIN_BLOCK_PAIRS))
-        n_blocks = max(1, worthwhile, math.ceil(sums.count / limit))
+        limit = GROUP_ROWS.of(sums.rows.sparkSession)
         pairs = sums.rows.withColumnsRenamed({key: "id", PARTNER_KEY[key]: "partner"})
         self._key, self._n_pairs = key, sums.count
         self._id_type = dict(pairs.dtypes)["id"]
         self._split = None
-        if sums.count > limit:
-            hot = ScratchTable(pairs.groupBy("id").count().where(F.col("count") > limit))
-            if hot.count:
-                hot_ids = broadcast_if_few(hot.rows, hot.count)
-                hot_pairs = lookup(pairs, hot_ids, "id", "left_semi")
-                self._split = _Blocks(hot_pairs, "partner", n_blocks)
-                pairs = lookup(pairs, hot_ids, "id", "left_anti")
-        self._whole = _Blocks(pairs, "id", n_blocks)
+        if hot := hot_keys(pairs, "id", sums.count):
+            sizes = broadcast_if_few(hot.rows, hot.count)
+            part = F.struct("id", bucket("partner", F.ceil(2 * F.col("group_size") / limit)))
+            self._split = _Blocks(lookup(pairs, sizes, "id"), hot.measures["n_rows"], part)
+            pairs = lookup(pairs, sizes, "id", "left_anti")
+        self._whole = _Blocks(pairs, sums.count, F.col("id"))
 
     def __enter__(self) -> "RidgeSolver":
         """Cache the blocks, so that repeated solves move only the partners' vectors."""

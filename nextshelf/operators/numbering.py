@@ -6,8 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextshelf.limits import GROUP_ROWS
-from nextshelf.operators.joins import lookup
+from nextshelf.operators.joins import hot_keys, lookup
 from nextshelf.sources.scratch import ScratchTable
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
@@ -41,24 +40,16 @@ def number_in_groups(rows: DataFrame, key: str, order: Sequence[Column | str]) -
 
     Ordinary groups go through a window. Groups beyond the limit are range-sorted across tasks.
     """
-    limit = GROUP_ROWS.of(rows.sparkSession)
     table = ScratchTable(rows)
-    if table.count <= limit:
-        return _number_by_window(table.rows, key, order)
-    hot = ScratchTable(table.rows.groupBy(key).count().where(F.col("count") > limit).select(key))
-    if not hot.count:
+    hot = hot_keys(table.rows, key, table.count)
+    if hot is None:
         return _number_by_window(table.rows, key, order)
 
-    hot_rows = lookup(table.rows, hot.rows, key, "left_semi")
-    numbered, _ = number_rows(hot_rows, [key, *order], "place")
-    extents = numbered.groupBy(key).agg(
-        F.min("place").alias("first_place"), F.count("*").alias("group_size")
-    )
-    spread = lookup(numbered, extents, key).withColumn(
-        "place", F.col("place") - F.col("first_place") + 1
-    )
+    numbered, _ = number_rows(lookup(table.rows, hot.rows, key), [key, *order], "place")
+    starts = numbered.groupBy(key).agg(F.min("place").alias("start"))
+    placed = lookup(numbered, starts, key).withColumn("place", F.col("place") - F.col("start") + 1)
     ordinary = _number_by_window(lookup(table.rows, hot.rows, key, "left_anti"), key, order)
-    return ordinary.unionByName(spread.drop("first_place"))
+    return ordinary.unionByName(placed.drop("start"))
 
 
 def _number_by_window(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:

@@ -127,6 +127,7 @@ def monthly_reach(log: DataFrame) -> DataFrame:
             F.hll_sketch_agg("book_id", SKETCH_BITS).alias("books"),
         )
     )
+    # The window spans one row per calendar month.
     to_date = Window.orderBy("month_start")
     return months.select(
         "month_start",

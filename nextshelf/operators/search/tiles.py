@@ -60,6 +60,7 @@ def visit_cells(
     visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
     shards = index.cells.select("cell", F.ceil(F.col("n_items") / side).cast("int").alias("shards"))
     lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / lane_size).cast("int").alias("lanes"))
+    # Like every table with one row per cell, this is bounded by MAX_CELLS.
     layout = F.broadcast(lanes.join(shards, "cell"))
 
     visitors = (
@@ -83,6 +84,8 @@ def visit_cells(
         visitors = visitors.join(never_broadcast(by_shard), ["query", "cell", "shard"], "left")
 
     def answer_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
+        if len(queries) == 0 or len(items) == 0:
+            return pa.table({})
         return answer(ItemBlock(items), queries.combine_chunks())
 
     sides = (rows.drop("shards", "lanes") for rows in (visitors, members))

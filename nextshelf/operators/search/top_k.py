@@ -69,6 +69,7 @@ def calibrate_probes(
         return max(index.n_cells, 1)
     numbered = pa.table({"query": np.arange(len(trial)), "vector": trial})
     answers = _search_index(queries.spark.createDataFrame(numbered), index, k, index.n_cells)
+    # The answers have at most k items for each of the few trial queries.
     hits = (
         F.broadcast(answers.select("query", F.explode("items").alias("item")))
         .join(index.postings, "item")

@@ -11,6 +11,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextshelf.concurrency import concurrently
 from nextshelf.limits import positive
 from nextshelf.model import Vectors
 from nextshelf.operators.evaluation import hits_in_lists, ranking_means, relevant_pairs
@@ -18,7 +19,6 @@ from nextshelf.operators.joins import never_broadcast
 from nextshelf.operators.recommend import EVALUATED_BOOKS, recommend, recommend_approx
 from nextshelf.operators.search.index import build_index
 from nextshelf.operators.vectors import subset_vectors
-from nextshelf.session import concurrently
 from nextshelf.sources.models import load_model
 from nextshelf.sources.scratch import materialize
 from nextshelf.sources.tables import read_ratings, report

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextshelf.concurrency import concurrently
 from nextshelf.model import SIDES
 from nextshelf.operators.als import AlsSettings, train_recommender
 from nextshelf.operators.dictionaries import extend_dictionary
@@ -16,7 +17,6 @@ from nextshelf.operators.recommend import (
 from nextshelf.operators.search.index import load_index
 from nextshelf.operators.vectors import subset_vectors, with_norms
 from nextshelf.plans.training import read_training
-from nextshelf.session import concurrently
 from nextshelf.sources.models import load_dictionary, load_model
 from nextshelf.sources.tables import publish_table, publish_tables, read_table
 from nextshelf.sources.versions import resolve

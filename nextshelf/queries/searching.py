@@ -1,7 +1,6 @@
 """The search index, approximate answers from it, and timed retrieval."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nextshelf.operators import recommend
 from nextshelf.operators.search.index import build_index, load_index
@@ -16,9 +15,7 @@ NEIGHBOURS = 5
 def ann_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish an index of the books; list each book's cell, its centre and their cosine."""
     data = Dataset(spark, data_dir)
-    index = build_index(data.books, data.new_output())
-    members = index.postings.join(F.broadcast(index.cells), "cell")
-    return members.select(F.col("item").alias("book_id"), "cell", "centre", "cosine")
+    return build_index(data.books, data.new_output()).members().withColumnRenamed("item", "book_id")
 
 
 def ann_query(spark: SparkSession, data_dir: str) -> DataFrame:

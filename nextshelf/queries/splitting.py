@@ -13,14 +13,7 @@ from nextshelf.operators.interactions import (
 )
 from nextshelf.plans import preparation
 from nextshelf.queries.dataset import Dataset
-from nextshelf.queries.shared_sql import (
-    ACTIVE,
-    COHORT_DRAW,
-    HOLDOUT_DRAW,
-    READ,
-    SAMPLE_DRAW,
-    SPLIT,
-)
+from nextshelf.queries.shared_sql import ACTIVE, COHORT_DRAW, HOLDOUT_DRAW, READ, SAMPLE_DRAW, SPLIT
 from nextshelf.sources.scratch import materialize
 
 

@@ -6,8 +6,8 @@ from operator import call
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextshelf.concurrency import concurrently
 from nextshelf.model import FACTOR_COLUMNS, SIDES, FactorModel, Vectors, under_raw_ids
-from nextshelf.session import concurrently
 from nextshelf.sources.tables import SchemaError, publish_tables, read_table, table_path
 from nextshelf.sources.versions import resolve
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import NumericType, StructType
 
-from nextshelf.session import concurrently
+from nextshelf.concurrency import concurrently
 from nextshelf.sources import files
 from nextshelf.sources.versions import Output, resolve
 

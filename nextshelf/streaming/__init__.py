@@ -1,5 +1,5 @@
 """Jobs that follow the change feed with Structured Streaming.
 
-A copy of an event may arrive at any later time, so no job sets a watermark and state is never
-dropped. It belongs in RocksDB, as ``session.SESSION_DEFAULTS`` arranges.
+An event or its copy may arrive at any later time, so by default no job sets a watermark, and state
+is kept in RocksDB for good. Where lateness has a known bound, ``forget_after`` limits the state.
 """

@@ -2,6 +2,8 @@
 
 import posixpath
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +19,13 @@ FEED_SCHEMA = (
     "updated_at timestamp, review_text string, logged_at timestamp"
 )
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or one single file."""
@@ -31,12 +40,28 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 
 
 def once_each(events: DataFrame) -> DataFrame:
-    return events.dropDuplicates(["event_id"])
+    """Drop redeliveries. Copies share their ``logged_at``, by which a watermark can expire them."""
+    return events.dropDuplicates(["event_id", "logged_at"])
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in ``STATE_ON_DISK`` where the session has not chosen, just while a query copies it."""
+    unset = [setting for setting in STATE_ON_DISK if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, STATE_ON_DISK[setting])
+    try:
+        yield
+    finally:
+        for setting in unset:
+            spark.conf.unset(setting)
 
 
 class FeedJob(ABC):
     """A stream that keeps its checkpoint and its tables in ``folder`` and resumes from there."""
 
+    EVENT_TIME = "logged_at"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
@@ -49,11 +74,20 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """What the job has made of the events so far."""
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run at intervals such as ``"1 minute"``, or without one until nothing is left."""
+    def start(
+        self, feed: DataFrame, every: str | None = None, forget_after: str | None = None
+    ) -> StreamingQuery:
+        """Run at intervals such as ``"1 minute"``, or without one until nothing is left.
+
+        With ``forget_after``, event ids and windows that much older than the newest event leave the
+        state, and events that come as late are ignored.
+        """
+        if forget_after:
+            feed = feed.withWatermark(self.EVENT_TIME, forget_after)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(feed).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with _state_on_disk(self.spark):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Work off all events that have arrived and return the result."""

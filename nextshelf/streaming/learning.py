@@ -3,20 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextshelf.concurrency import concurrently
 from nextshelf.functions.ratings import has_rating
 from nextshelf.model import SIDES, FactorModel, Vectors
 from nextshelf.operators.dictionaries import extend_dictionary, stack_sides
 from nextshelf.operators.interactions import filter_read, read_rows
 from nextshelf.operators.joins import lookup, never_broadcast
-from nextshelf.operators.least_squares import (
-    DEFAULT_REG,
-    RidgeSolver,
-    add_by_pair,
-    as_rating_sums,
-)
+from nextshelf.operators.least_squares import DEFAULT_REG, RidgeSolver, add_by_pair, as_rating_sums
 from nextshelf.operators.recommend import SHOWN_BOOKS, as_rows, recommend
 from nextshelf.operators.vectors import known_to
-from nextshelf.session import concurrently
 from nextshelf.sources.models import load_model, save_model
 from nextshelf.sources.scratch import ScratchTable, materialize
 from nextshelf.sources.versions import Output
@@ -35,7 +30,7 @@ class RatingsJob(UpsertJob):
 
     def changes(self, feed: DataFrame) -> DataFrame:
         rated = read_rows(feed).where(has_rating())
-        return once_each(rated.select("event_id", "user_id", "book_id", "rating"))
+        return once_each(rated.select("event_id", "logged_at", "user_id", "book_id", "rating"))
 
     def ratings_of(self, touched: DataFrame, key: str, partners: Vectors) -> ScratchTable:
         """All ratings so far between the ids in ``touched`` and partners that have a vector."""

@@ -8,12 +8,7 @@ from nextshelf.functions.dates import utc_day
 from nextshelf.functions.ratings import has_rating, has_stars, is_read
 from nextshelf.model import FactorModel
 from nextshelf.operators.changes import PAIR, latest_per_pair
-from nextshelf.operators.interactions import (
-    ACTIVE_ABOVE,
-    distinct_pairs,
-    read_rows,
-    restrict_to_users,
-)
+from nextshelf.operators.interactions import ACTIVE_ABOVE, distinct_pairs, distinct_users, read_rows
 from nextshelf.operators.joins import lookup
 from nextshelf.operators.numbering import top_per_group
 from nextshelf.operators.predictions import predict_or_flag
@@ -38,13 +33,16 @@ class NewlyActiveUsers(UpsertJob):
         return read_rows(feed).groupBy(*PAIR).agg(F.min("logged_at").alias("read_at"))
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        touched = self._first_reads.upsert(changes)
-        reads = restrict_to_users(self._first_reads.read(), touched)
+        touched = distinct_users(self._first_reads.upsert(changes))
+        not_yet_active = (
+            touched.join(self._history, "user_id", "left")
+            .withColumn("before", F.coalesce("before", F.array()))
+            .where(F.size("before") < self._needed)
+        )
         new_books = (
-            lookup(reads, restrict_to_users(self._history, touched), "user_id", "left")
-            .where(~F.array_contains("before", F.col("book_id")).eqNullSafe(True))
-            .select(*reads.columns, F.coalesce(F.array_size("before"), F.lit(0)).alias("n_before"))
-            .where(F.col("n_before") < self._needed)
+            lookup(self._first_reads.read(), not_yet_active, "user_id")
+            .where(~F.array_contains("before", F.col("book_id")))
+            .select("user_id", "read_at", F.size("before").alias("n_before"))
         )
         earliest = top_per_group(new_books, ["user_id"], ["read_at"], self._needed)
         deciding = earliest.where(F.col("n_before") + F.col("rank") == self._needed)
@@ -110,8 +108,7 @@ class DailyError(UpsertJob):
 
     def changes(self, feed: DataFrame) -> DataFrame:
         rated = read_rows(feed).where(has_rating())
-        day = utc_day("logged_at").alias("logged_day")
-        return once_each(rated.select("event_id", *PAIR, "rating", day))
+        return once_each(rated.select("event_id", "logged_at", *PAIR, "rating"))
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         # Read back through the job's own session, the joins below can adapt to hot keys.
@@ -119,7 +116,7 @@ class DailyError(UpsertJob):
         changes.write.parquet(staged)
         self._batches.upsert(
             predict_or_flag(self._model, self.spark.read.schema(changes.schema).parquet(staged))
-            .groupBy("logged_day")
+            .groupBy(utc_day("logged_at").alias("logged_day"))
             .agg(
                 F.lit(batch_id).cast("long").alias("batch_id"),
                 F.count("*").alias("n_events"),
@@ -143,6 +140,8 @@ class TrendingBooks(UpsertJob):
     An event counts unless it was logged more than ``late_hours`` after it happened.
     """
 
+    EVENT_TIME = "updated_at"
+
     def __init__(
         self, spark: SparkSession, folder: str, k: int = SHOWN_BOOKS, late_hours: int = 72
     ):
@@ -153,14 +152,14 @@ class TrendingBooks(UpsertJob):
 
     def changes(self, feed: DataFrame) -> DataFrame:
         delay = F.unix_micros("logged_at") - F.unix_micros("updated_at")
-        week = F.window("updated_at", "7 days", "1 day")["start"].alias("window_start")
         return (
             read_rows(feed)
             .where(delay <= self._late_hours * 3_600_000_000)
-            .select(week, *PAIR)
+            .select(F.window("updated_at", "7 days", "1 day"), *PAIR)
             .dropDuplicates()
-            .groupBy("window_start", "book_id")
+            .groupBy("window", "book_id")
             .agg(F.count("*").alias("n_readers"))
+            .select(F.col("window.start").alias("window_start"), "book_id", "n_readers")
         )
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:

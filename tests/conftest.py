@@ -1,7 +1,6 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from nextshelf.session import SESSION_DEFAULTS
 from tests.odd_tables import write_odd_tables
 from tests.support import AS_IF_HUGE, data_folder, settings
 
@@ -18,7 +17,6 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config(map=SESSION_DEFAULTS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -32,6 +32,17 @@ def test_streams_and_queries_by_name(spark, odd_dir, tmp_path, capsys):
     assert "is_active" in read_table(spark, str(tmp_path / "activity")).columns
 
 
+def test_jobs_on_a_saved_model(spark, odd_dir, tmp_path, capsys):
+    index, lists, extended = (tmp_path / name for name in ("index", "lists", "extended"))
+    assert "70 books" in run(capsys, "index", odd_dir, index, "--cells", 3)
+    assert "score" in run(capsys, "recommend", odd_dir, lists, "--k", 2, "--index", index)
+    run(capsys, "extend", Dataset(spark, odd_dir).feed_path, odd_dir, extended)
+    assert read_table(spark, f"{extended}/user_index.parquet").where("is_new").count() > 0
+    run(capsys, "extend", Dataset(spark, odd_dir).feed_path, extended, extended)
+    assert read_table(spark, f"{extended}/user_index.parquet").where("is_new").count() == 0
+    assert run(capsys, "superseded", extended).startswith(f"{extended}/v1-")
+
+
 def test_a_table_without_ratings_is_refused(spark, odd_dir, tmp_path, capsys):
     assert main(["train", Dataset(spark, odd_dir).user_map_path, str(tmp_path)]) == 2
     assert "lacks the column(s) book_id, rating" in capsys.readouterr().err

@@ -60,6 +60,13 @@ def test_lists_end_with_the_catalogue(spark, either_plan):
     assert as_dict(exact_top_k(users, books, 500)) == best_by_brute_force(USERS, BOOKS, 500)
 
 
+def test_tiles_that_hashing_leaves_empty_on_one_side(spark):
+    books = dict(list(BOOKS.items())[:30])
+    with settings(spark, AS_IF_HUGE | {"spark.nextshelf.tileVectors": 1}):
+        tables = vectors_of(spark, "user_id", USERS), vectors_of(spark, "book_id", books)
+        assert as_dict(exact_top_k(*tables, 4)) == best_by_brute_force(USERS, books, 4)
+
+
 def test_no_books_give_no_lists(spark):
     users, nothing = vectors_of(spark, "user_id", USERS), vectors_of(spark, "book_id", {}, rank=8)
     assert exact_top_k(users, nothing, 3).count() == 0

@@ -12,7 +12,7 @@ from nextshelf.queries.dataset import Dataset
 from nextshelf.queries.shared_sql import EVENTS, READ
 from nextshelf.sources.keyed_table import KeyedTable
 from nextshelf.sources.versions import Output
-from nextshelf.streaming.feed import read_feed
+from nextshelf.streaming.feed import STATE_ON_DISK, read_feed
 from nextshelf.streaming.landing import IngestFeed, RouteSplits
 from nextshelf.streaming.learning import RefreshModel, RefreshRecommendations
 from nextshelf.streaming.monitors import BookRatings, DailyError, NewlyActiveUsers, TrendingBooks
@@ -87,6 +87,16 @@ def test_a_stop_between_two_tables_is_made_good(spark, data, tmp_path, monkeypat
     assert_same_rows(result, run_sql(data.model_path, streams.STREAM_BOOK_RATINGS_SQL))
 
 
+@pytest.mark.parametrize("kind", [IngestFeed, TrendingBooks])
+def test_state_lies_in_rocksdb_and_can_be_made_to_expire(spark, data, tmp_path, kind):
+    query = kind(spark, str(tmp_path)).start(data.feed_stream, forget_after="1 day")
+    query.awaitTermination()
+    operators = query.lastProgress.stateOperators
+    assert operators and all(operator.numRowsRemoved > 0 for operator in operators)
+    assert any(metric.startswith("rocksdb") for metric in operators[0].customMetrics)
+    assert all(spark.conf.get(setting, None) is None for setting in STATE_ON_DISK)
+
+
 def test_refreshed_lists_equal_brute_force(data, tmp_path):
     result = run_with_a_stop(RefreshRecommendations, data, tmp_path, data.log, data.books)
     books = stored_vectors(data.model_path, "book")
