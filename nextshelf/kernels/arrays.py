@@ -53,6 +53,11 @@ def best_per_group(
     return order[ranges(starts_of(sizes), np.minimum(sizes, k))]
 
 
+def row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Row-wise inner products. Unlike a matrix product, equal rows always give equal results."""
+    return np.einsum("ij,ij->i", left, right)
+
+
 def unit_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows scaled to length 1, zero rows left as they are, and the original lengths."""
     lengths = np.linalg.norm(matrix, axis=1)

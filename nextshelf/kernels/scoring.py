@@ -7,6 +7,7 @@ in whichever task they are scored.
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from nextshelf.kernels.arrays import (
     best_per_group,
     list_lengths,
-    rows_by_value,
+    ranges,
+    row_products,
     slices,
+    starts_of,
     to_lists,
     to_matrix,
     unit_rows,
@@ -29,8 +32,6 @@ SCORES_PER_STEP = 1 << 21
 SCORES_IN_CACHE = 1 << 16
 QUERIES_PER_STEP = 96
 RESCORED_PER_STEP = 1 << 11
-# From about this many comparisons on, sorting the scores is cheaper.
-COMPARISONS_PER_SORT = 16
 
 Queries = pa.Table | pa.RecordBatch
 
@@ -46,42 +47,79 @@ class ItemBlock:
         self.size, self.rank = self.vectors.shape
         self.scale = np.linalg.norm(self.vectors, axis=1).max() or 1.0
         self.screen = (self.vectors / self.scale).astype(np.float32)
+        self._trimmed: dict[int, ItemBlock] = {}
+        self._runs: dict[int, np.ndarray] = {}
+
+    @cached_property
+    def copies(self) -> tuple[np.ndarray, np.ndarray]:
+        """All positions in groups of equal vectors, ascending within each, and the group sizes."""
+        checksums = (self.vectors * np.log(np.arange(self.rank) + 2)).sum(axis=1)
+        alike = np.argsort(checksums, kind="stable")
+        differs = np.diff(self.vectors[alike], axis=0).any(axis=1)
+        return alike, np.diff(np.flatnonzero(np.r_[True, differs, True]))
+
+    def slack(self, precision: type) -> float:
+        """A bound on how far two rough scores of unit vectors can be off against each other."""
+        return 2 * (self.rank + 4) * float(np.finfo(precision).eps)
 
     def best(self, queries: Queries, k: int) -> Iterator[pa.RecordBatch]:
         """The ``k`` best items for rows ``(query, vector)``.
 
-        An optional column ``seen`` lists items of this block to leave out, and ``floor`` gives a
-        score below which nothing is wanted. The screen keeps only the peak of each short run of
-        items: the k-th highest peak is a score that ``k`` items reach.
+        An optional column ``seen`` lists items to leave out, and ``floor`` gives a score below
+        which nothing is wanted.
         """
-        run = max(1, math.isqrt(self.size // (4 * k)))
-        padded = np.pad(self.screen, ((0, -self.size % run), (0, 0)), "edge")
-        runs = padded.reshape(-1, run, self.rank)
         for step in slices(queries, max(QUERIES_PER_STEP, SCORES_IN_CACHE // self.size)):
-            vectors = to_matrix(step["vector"])
-            directions, lengths = _directions(vectors)
-            seen_rows, seen = self._seen(step)
-            peaks = _peaks(runs, directions)
-            # A zero query ties everywhere, so its best runs are the first ones.
-            peaks[lengths == 0] = -np.arange(len(runs))
-            unseen_peaks = peaks.copy()
-            unseen_peaks[seen_rows, seen // run] = -np.inf
-            cut = _kth_highest(unseen_peaks, k)
-            if "floor" in step.column_names:
-                floor = np.asarray(step["floor"]) / (np.where(lengths > 0, lengths, 1) * self.scale)
-                cut = np.where(lengths > 0, np.maximum(cut, floor), cut)
-            cut -= self._slack(np.float32)
-
-            rows, positions = _items_reaching(cut, peaks, runs, directions)
-            pairs, left_out = rows * self.size + positions, seen_rows * self.size + seen
-            wanted = (positions < self.size) & np.isin(pairs, left_out, invert=True)
-            yield self._lists(step, vectors, rows[wanted], positions[wanted], k)
+            most_seen = list_lengths(step["seen"]).max() if "seen" in step.column_names else 0
+            yield self._with_few_copies(k + int(most_seen))._best_by_runs(step, k)
 
     def best_nearby(
         self, queries: Queries, k: int, cells: CellMap, probes: int
     ) -> Iterator[pa.RecordBatch]:
         """Like ``best``, scoring only the items whose ``cell`` is among a query's nearest."""
-        by_cell = np.argsort(self.table["cell"].to_numpy(), kind="stable").astype(np.int32)
+        return self._with_few_copies(k)._best_by_cells(queries, k, cells, probes)
+
+    def _with_few_copies(self, needed: int) -> "ItemBlock":
+        """This block less surplus copies: of equal vectors, the ``needed`` lowest ids will do."""
+        (alike, sizes), kept = self.copies, 1 << needed.bit_length()
+        if sizes.max() <= kept:
+            return self
+        if kept not in self._trimmed:
+            lowest = alike[ranges(starts_of(sizes), np.minimum(sizes, kept))]
+            self._trimmed[kept] = ItemBlock(self.table.take(lowest))
+        return self._trimmed[kept]
+
+    def _best_by_runs(self, step: Queries, k: int) -> pa.RecordBatch:
+        """Screen by the peaks of short runs of items: ``k`` items reach the k-th highest peak."""
+        run = max(1, math.isqrt(self.size // (4 * k)))
+        if run not in self._runs:
+            padded = np.pad(self.screen, ((0, -self.size % run), (0, 0)), "edge")
+            self._runs[run] = padded.reshape(-1, run, self.rank)
+        runs, vectors = self._runs[run], to_matrix(step["vector"])
+        directions, lengths = _directions(vectors)
+        seen_rows, seen = self._seen(step)
+
+        peaks = _peaks(runs, directions)
+        # A zero query ties everywhere, so its best runs are the first ones.
+        peaks[lengths == 0] = -np.arange(len(runs))
+        unseen_peaks = peaks.copy()
+        unseen_peaks[seen_rows, seen // run] = -np.inf
+        cut = _kth_highest(unseen_peaks, k)
+        if "floor" in step.column_names:
+            floor = np.asarray(step["floor"]) / (np.where(lengths > 0, lengths, 1) * self.scale)
+            cut = np.where(lengths > 0, np.maximum(cut, floor), cut)
+
+        rows, positions = _items_reaching(cut - self.slack(np.float32), peaks, runs, directions)
+        pairs, left_out = rows * self.size + positions, seen_rows * self.size + seen
+        wanted = (positions < self.size) & np.isin(pairs, left_out, invert=True)
+        return self._lists(step, vectors, rows[wanted], positions[wanted], k)
+
+    def _best_by_cells(
+        self, queries: Queries, k: int, cells: CellMap, probes: int
+    ) -> Iterator[pa.RecordBatch]:
+        """Lay the rough scores of each query's cells side by side in one row, and screen that."""
+        cell_of_item = np.searchsorted(cells.numbers, self.table["cell"].to_numpy())
+        cells = cells._replace(sizes=np.bincount(cell_of_item, minlength=len(cells.numbers)))
+        by_cell = np.argsort(cell_of_item, kind="stable").astype(np.int32)
         members = np.split(by_cell, np.cumsum(cells.sizes)[:-1])
         screens = [self.screen[positions].T.copy() for positions in members]
         widest = np.sort(cells.sizes)[-probes:].sum() + k
@@ -99,48 +137,25 @@ class ItemBlock:
                 _stretches(positions, size)[slots] = members[cell]
             lowest_ids = np.arange(rough.shape[1])
             rough[lengths == 0], positions[lengths == 0] = -lowest_ids, lowest_ids
-            cut = _kth_highest(rough.copy(), k) - self._slack(np.float32)
+            cut = _kth_highest(rough.copy(), k) - self.slack(np.float32)
             rows, slots = _marked(rough >= cut[:, None])
             yield self._lists(step, vectors, rows, positions[rows, slots], k)
 
-    def count_ahead(self, pairs: Queries) -> np.ndarray:
-        """For rows ``(query, vector, item, item_vector)``, the items here that outrank ``item``."""
-        vectors, items = to_matrix(pairs["vector"]), np.asarray(pairs["item"])
-        targets = _row_products(vectors, to_matrix(pairs["item_vector"]))
-        slacks = np.linalg.norm(vectors, axis=1) * self.scale * self._slack(np.float64)
-        bands = np.stack([targets + slacks, targets - slacks])
-        lower_ids = np.searchsorted(self.id_values, items)
-        is_here = np.searchsorted(self.id_values, items, "right") - lower_ids
-        counts = lower_ids.copy()
-        by_query = [rows for rows in rows_by_value(pairs["query"]) if slacks[rows[0]] > 0]
-        step = 1 + SCORES_PER_STEP // self.size
-        for start in range(0, len(by_query), step):
-            some = by_query[start : start + step]
-            for rows, rough in zip(some, vectors[[rows[0] for rows in some]] @ self.vectors.T):
-                counts[rows], at_most = _count_above(rough, bands[:, rows])
-                for row in rows[at_most - counts[rows] > is_here[rows]]:
-                    close = np.flatnonzero((rough <= bands[0, row]) & (rough > bands[1, row]))
-                    scores = self._exact_scores(vectors, np.full_like(close, row), close)
-                    margin = scores - targets[row]
-                    counts[row] += np.where(margin == 0, close < lower_ids[row], margin > 0).sum()
-        return counts
-
-    def _slack(self, precision: type) -> float:
-        """More than two rough scores of unit vectors can be off against each other."""
-        return 2 * (self.rank + 4) * float(np.finfo(precision).eps)
-
     def _seen(self, step: Queries) -> tuple[np.ndarray, np.ndarray]:
         if "seen" not in step.column_names:
             return np.arange(0), np.arange(0)
         rows = np.repeat(np.arange(len(step)), list_lengths(step["seen"]))
-        return rows, np.searchsorted(self.id_values, np.asarray(pc.list_flatten(step["seen"])))
+        ids = np.asarray(pc.list_flatten(step["seen"]))
+        positions = np.searchsorted(self.id_values, ids)
+        is_here = self.id_values.take(positions, mode="clip") == ids
+        return rows[is_here], positions[is_here]
 
     def _exact_scores(self, vectors: np.ndarray, rows: np.ndarray, positions: np.ndarray):
         scores = np.empty(len(rows))
         for start in range(0, len(rows), RESCORED_PER_STEP):
             part = slice(start, start + RESCORED_PER_STEP)
             items = self.vectors.take(positions[part], axis=0)
-            scores[part] = _row_products(vectors.take(rows[part], axis=0), items)
+            scores[part] = row_products(vectors.take(rows[part], axis=0), items)
         return scores
 
     def _lists(self, step: Queries, vectors, rows, positions, k: int) -> pa.RecordBatch:
@@ -186,10 +201,6 @@ def _items_reaching(
     return rows[entries], chosen[entries] * run + offsets
 
 
-def _row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", left, right)
-
-
 def _kth_highest(scores: np.ndarray, k: int) -> np.ndarray:
     """Per row, reordering ``scores``; the lowest finite number if under ``k`` are finite."""
     lowest = np.full(len(scores), np.finfo(np.float32).min)
@@ -199,12 +210,6 @@ def _kth_highest(scores: np.ndarray, k: int) -> np.ndarray:
     return np.maximum(scores[:, -k], lowest)
 
 
-def _count_above(scores: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    if limits.size > COMPARISONS_PER_SORT:
-        return len(scores) - np.searchsorted(np.sort(scores), limits, "right")
-    return np.reshape([np.count_nonzero(scores > limit) for limit in limits.flat], limits.shape)
-
-
 def _marked(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.flatnonzero(marks), marks.shape[1])
 

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextshelf.kernels.placing import count_ahead
 from nextshelf.kernels.scoring import ItemBlock, Queries
 from nextshelf.model import Vectors
 from nextshelf.operators.search.catalogue import broadcast_if_small, scan_catalogue
@@ -17,14 +18,14 @@ PAIR = ["query", "item"]
 def catalogue_positions(pairs: DataFrame, items: Vectors) -> DataFrame:
     """Rank distinct rows ``(query, vector, item, item_vector, score)`` among all ``items``.
 
-    Returns ``(query, item, score, n_ahead, n_items)``. A place is a count of better items, so
-    nothing is sorted; in a large catalogue, cells wholly above or below the score are not opened.
+    Returns ``(query, item, score, n_ahead, n_items)``. A place is a count of better items, which
+    adds up over cells; those wholly above or below the score are not opened.
     """
     types = dict(pairs.dtypes)
     schema = f"query {types['query']}, item {types['item']}, score double, n_ahead bigint"
 
     def count(block: ItemBlock, rows: Queries) -> Queries:
-        ahead = pa.array(block.count_ahead(rows))
+        ahead = pa.array(count_ahead(block, rows))
         return rows.select([*PAIR, "score"]).append_column("n_ahead", ahead)
 
     items = items.counted()

@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 
 from nextshelf.kernels.arrays import best_per_group
 from nextshelf.kernels.cells import CellMap
+from nextshelf.kernels.merging import merge_lists
+from nextshelf.kernels.placing import count_ahead
 from nextshelf.kernels.scoring import ItemBlock
 from tests.support import best_by_brute_force
 
@@ -48,7 +50,7 @@ def test_items_ahead_are_the_place_in_the_full_ranking(queries, items):
         for query, listed in ranking.items()
         for item in listed
     ]
-    places = block_of(items).count_ahead(pa.Table.from_pylist(pairs))
+    places = count_ahead(block_of(items), pa.Table.from_pylist(pairs))
     assert places.tolist() == list(range(len(items))) * len(queries)
 
 
@@ -83,6 +85,14 @@ def test_equal_vectors_tie_wherever_they_lie(rank):
     assert found == best_by_brute_force(queries, items, 100)
 
 
+def test_copies_beyond_a_list_are_spared_unless_the_first_are_seen():
+    items = {item: [1.0, 0.0] if item % 3 else [0.0, item / 3e3] for item in range(3_000)}
+    block, copies = block_of(items), [item for item in items if item % 3]
+    assert as_dict(block.best(asked({0: [1.0, 1.0]}), 3)) == {0: copies[:3]}
+    found = as_dict(block.best(asked({0: [1.0, 1.0]}, seen=[copies[:700]]), 3))
+    assert found == {0: copies[700:703]}
+
+
 def test_differences_below_single_precision_decide():
     items = {item: [1 + (item * 7 % 2_000) * 1e-12, 0.5] for item in range(2_000)}
     queries = {0: [1.0, 1.0], 1: [-1e30, 0.0], 2: [1e-30, 0.0]}
@@ -96,6 +106,19 @@ def test_a_floor_keeps_everything_that_reaches_it():
     assert found == {0: [8, 9, 6, 7]}
 
 
+@pytest.mark.parametrize("batch_rows", [1, 2, 5])
+def test_partial_lists_merge_across_batches(batch_rows):
+    parts = pa.table(
+        {
+            "query": [1, 2, 2, 2, 3],
+            "items": [["a"], ["d", "e"], ["c"], ["f", "b"], ["a", "b"]],
+            "scores": [[0.0], [2.0, 1.0], [2.0], [3.0, -1.0], [1.0, 1.0]],
+        }
+    )
+    merged = pa.Table.from_batches(merge_lists(parts.to_batches(batch_rows), 2))
+    assert merged["items"].to_pylist() == [["a"], ["f", "c"], ["a", "b"]]
+
+
 def test_scores_too_close_for_the_fast_sort_are_still_ordered():
     groups, scores = np.full(4, 2**40), np.array([1, 1 + 1e-9, 1, 1 - 1e-9])
     assert best_per_group(groups, scores, np.array([9, 8, 7, 6]), 3).tolist() == [1, 2, 0]
