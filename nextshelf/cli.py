@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"nextshelf {args.command}").getOrCreate()
     try:
         outcome = args.job(spark, args)
-    except ValueError as refusal:
+    except (ValueError, FileNotFoundError) as refusal:
         print(f"nextshelf {args.command}: {refusal}", file=sys.stderr)
         return 2
     if outcome is not None:

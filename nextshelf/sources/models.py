@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nextshelf.concurrency import concurrently
 from nextshelf.model import FACTOR_COLUMNS, SIDES, FactorModel, Vectors, under_raw_ids
-from nextshelf.sources.tables import SchemaError, publish_tables, read_table, table_path
+from nextshelf.sources.tables import SchemaError, find_table, publish_tables, read_table, table_path
 from nextshelf.sources.versions import resolve
 
 MODEL_TABLES = ("user_index", "book_index", "user_factors", "book_factors")
@@ -64,7 +64,7 @@ def _open_side(
     spark: SparkSession, folder: str, side: str
 ) -> tuple[DataFrame, DataFrame, int | None, int]:
     """A side's dictionary and factors, the length of its vectors if it has any, and their count."""
-    path = table_path(folder, f"{side}_factors")
+    path = find_table(spark, table_path(folder, f"{side}_factors"))
     factors = spark.read.schema(FACTOR_COLUMNS).parquet(path)
     steps = lambda: load_dictionary(spark, folder, side), factors.first, factors.count
     index, first, count = concurrently(spark, call, steps)

@@ -23,9 +23,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def find_table(spark: SparkSession, path: str) -> str:
+    """The plain path or glob under which a table's files lie now."""
+    resolved = resolve(spark, path)
+    if not files.matching_names(spark, resolved):
+        raise FileNotFoundError(f"there is no table at {path}")
+    return resolved
+
+
 def read_table(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
     """Read a plain or published Parquet table, refusing one without the ``required`` columns."""
-    table = spark.read.parquet(resolve(spark, path))
+    table = spark.read.parquet(find_table(spark, path))
     types = {field.name: field.dataType for field in table.schema}
     if missing := [name for name in required if name not in types]:
         raise SchemaError(f"{path} lacks the column(s) {', '.join(missing)}")

@@ -48,6 +48,11 @@ def test_a_table_without_ratings_is_refused(spark, odd_dir, tmp_path, capsys):
     assert "lacks the column(s) book_id, rating" in capsys.readouterr().err
 
 
+def test_a_missing_model_is_refused(spark, odd_dir, tmp_path, capsys):
+    assert main(["evaluate", Dataset(spark, odd_dir).test_path, str(tmp_path)]) == 2
+    assert "there is no table at" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("ending", [("False", "5"), ("exact", "0"), ("exact", "2.5")])
 def test_unknown_methods_and_bad_list_lengths_are_refused(ending):
     with pytest.raises(SystemExit):
