@@ -242,7 +242,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--files-per-batch", type=_count)
 
     sub = command(query)
-    sub.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in all_queries().items())
+    sub.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
     sub.add_argument("data")
     sub.add_argument("--output", help="also publish all rows to this folder")
     return parser

@@ -10,6 +10,11 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
 
 
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """One flat list per entry of the first axis."""
+    return to_lists(matrix.ravel(), np.full(len(matrix), matrix[0].size))
+
+
 def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_value_length(lists).fill_null(0), dtype=np.int64)
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from nextshelf.kernels.arrays import starts_of, to_lists, to_matrix
+from nextshelf.kernels.arrays import from_matrix, starts_of, to_matrix
 
 PAIRS_PER_STEP = 1 << 13
 IDS_PER_STEP = 1 << 9
@@ -19,11 +19,11 @@ IDS_PER_STEP = 1 << 9
 
 def moments_by_id(
     pairs: pa.Table, partners: pa.Table, rank: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Summarise ``(id, partner, n, total, squares)`` against rows ``(partner, vector)``.
 
-    Yields, for a group of ids: a row number of each in ``pairs``, their rating counts and their
-    moments. A partner without a vector counts as all zeros.
+    Yields groups of ids with their rating counts and their moments. A partner without a vector
+    counts as all zeros.
     """
     vectors = np.zeros((len(partners) + 1, rank + 1))
     if len(partners):
@@ -31,14 +31,15 @@ def moments_by_id(
     found = pc.index_in(pairs["partner"], value_set=partners["partner"].combine_chunks())
     partner = found.fill_null(len(partners)).to_numpy()
     n, total, squares = (pairs[name].to_numpy() for name in ("n", "total", "squares"))
+    ids = pairs["id"].combine_chunks()
 
-    for rows, real in _padded_groups(pairs["id"].combine_chunks()):
+    for rows, real in _padded_groups(ids):
         weights = n[rows] * real
         z = vectors.take(partner[rows], axis=0)
         z[:, :, rank] = total[rows] / n[rows]
         moments = (z * weights[:, :, None]).transpose(0, 2, 1) @ z
         moments[:, rank, rank] = (squares[rows] * real).sum(axis=1)
-        yield rows[:, 0], weights.sum(axis=1), moments
+        yield ids.take(rows[:, 0]), weights.sum(axis=1), moments
 
 
 def _padded_groups(ids: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -62,11 +63,11 @@ def solve(
     rank = moments.shape[1] - 1
     system = moments[:, :rank, :rank] + background
     np.einsum("ijj->ij", system)[:] += reg * n_ratings[:, None]
-    features = np.linalg.solve(system, moments[:, :rank, rank:])[:, :, 0] + 0.0
+    features = np.linalg.solve(system, moments[:, :rank, rank:])[:, :, 0]
     residual = np.c_[features, np.full(len(features), -1.0)]
     error = (residual[:, None, :] @ moments @ residual[:, :, None]).ravel()
     return {
         "n_ratings": n_ratings,
-        "features": to_lists(features.ravel(), np.full(len(features), rank)),
+        "features": from_matrix(features),
         "squared_error": np.maximum(error, 0),
     }

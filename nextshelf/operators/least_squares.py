@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.draws import bucket
 from nextshelf.kernels import ridge
-from nextshelf.kernels.arrays import to_lists, to_matrix
+from nextshelf.kernels.arrays import from_matrix, to_matrix
 from nextshelf.limits import GROUP_ROWS, task_count
 from nextshelf.model import FactorModel, Vectors
 from nextshelf.operators.interactions import rated_rows
@@ -47,11 +47,12 @@ def add_by_pair(sums: DataFrame) -> DataFrame:
 
 
 def rating_sums(rows: DataFrame) -> ScratchTable:
+    """The stored and counted sums per pair that a ``RidgeSolver`` works from."""
     return ScratchTable(add_by_pair(as_rating_sums(rows)))
 
 
 class _Blocks:
-    """Pairs dealt into one partition per block, and the partners that each block needs."""
+    """Pairs dealt into blocks of bounded size, and the partners that each block needs."""
 
     def __init__(self, pairs: DataFrame, n_pairs: int, dealt_by: Column):
         spark = pairs.sparkSession
@@ -112,10 +113,9 @@ class RidgeSolver:
         rank, schema = partners.rank, f"id {self._id_type}, {SOLUTION_COLUMNS}"
 
         def solve_block(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
-            ids = pairs["id"].combine_chunks()
             return pa.concat_tables(
-                pa.table({"id": ids.take(rows), **ridge.solve(n, moments, reg, background)})
-                for rows, n, moments in ridge.moments_by_id(pairs, vectors, rank)
+                pa.table({"id": ids, **ridge.solve(n, moments, reg, background)})
+                for ids, n, moments in ridge.moments_by_id(pairs, vectors, rank)
             ).combine_chunks()
 
         def solve_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,14 +137,8 @@ class RidgeSolver:
 
         def summarise(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
             return pa.concat_tables(
-                pa.table(
-                    {
-                        "id": pairs["id"].take(rows),
-                        "n": n,
-                        "moments": to_lists(moments.ravel(), np.full(len(n), moments[0].size)),
-                    }
-                )
-                for rows, n, moments in ridge.moments_by_id(pairs, vectors, rank)
+                pa.table({"id": ids, "n": n, "moments": from_matrix(moments)})
+                for ids, n, moments in ridge.moments_by_id(pairs, vectors, rank)
             )
 
         in_order = F.sort_array(F.collect_list(F.struct("pos", "moment")))["moment"]

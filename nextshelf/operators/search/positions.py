@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from nextshelf.kernels.placing import count_ahead
 from nextshelf.kernels.scoring import ItemBlock, Queries
 from nextshelf.model import Vectors
-from nextshelf.operators.search.catalogue import broadcast_if_small, scan_catalogue
-from nextshelf.operators.search.index import build_coarse_index
+from nextshelf.operators.search.catalogue import scan_catalogue
 from nextshelf.operators.search.tiles import route, visit_cells
+from nextshelf.operators.search.top_k import ExactSearch
 
 PAIR = ["query", "item"]
 
@@ -28,13 +28,12 @@ def catalogue_positions(pairs: DataFrame, items: Vectors) -> DataFrame:
         ahead = pa.array(count_ahead(block, rows))
         return rows.select([*PAIR, "score"]).append_column("n_ahead", ahead)
 
-    items = items.counted()
-    catalogue = broadcast_if_small(items.named("vector", "item"), items.most_rows, items.rank)
+    search = ExactSearch(items)
+    catalogue, index = search.catalogue, search.index
     if catalogue is not None:
         counted = scan_catalogue(pairs, catalogue, lambda b, rows: [count(b, rows)], schema)
         return counted.withColumn("n_items", F.lit(catalogue.value.num_rows))
 
-    index = build_coarse_index(items)
     cells = index.cell_map
 
     def undecided(step: pa.RecordBatch, vectors: np.ndarray) -> dict:

@@ -25,25 +25,40 @@ from nextshelf.operators.search.tiles import route, visit_cells
 from nextshelf.operators.vectors import known_to
 from nextshelf.sources.scratch import materialize
 
+# Approximate search aims at this recall, as measured on this many of the queries.
 TARGET_RECALL = 0.97
 CALIBRATION_QUERIES = 256
+# The cells that set a query's score to beat.
 FIRST_PASS_CELLS = 3
+# How many of the lowest ids a zero query may have seen and still be answered from them.
 SPARE_LOWEST_IDS = 1_000
 
 
+class ExactSearch:
+    """Items that are broadcast or indexed once and then serve any number of searches."""
+
+    def __init__(self, items: Vectors):
+        items = items.counted()
+        self._key, self._offered = items.key, items.named("vector", "item")
+        self.catalogue = broadcast_if_small(self._offered, items.most_rows, items.rank)
+        self.index = build_coarse_index(items) if self.catalogue is None else None
+
+    def top_k(self, queries: Vectors, k: int, seen: DataFrame | None = None) -> DataFrame:
+        """Each query's ``k`` best items, leaving out the pairs of ids that occur in ``seen``."""
+        positive(k, "k")
+        asked = queries.named("vector", "query")
+        if seen is not None:
+            seen = known_to(queries, seen.select(queries.key, self._key)).toDF("query", "item")
+        if self.catalogue is None:
+            return _join_by_cell(asked, self.index, k, seen=seen)
+        return _scan(asked, self._offered, self.catalogue, k, seen)
+
+
 def exact_top_k(
     queries: Vectors, items: Vectors, k: int, seen: DataFrame | None = None
 ) -> DataFrame:
-    """Each query's ``k`` best items, leaving out the pairs of ids that occur in ``seen``."""
-    positive(k, "k")
-    asked, offered = queries.named("vector", "query"), items.named("vector", "item")
-    if seen is not None:
-        seen = known_to(queries, seen.select(queries.key, items.key)).toDF("query", "item")
-    items = items.counted()
-    catalogue = broadcast_if_small(offered, items.most_rows, items.rank)
-    if catalogue is not None:
-        return _scan(asked, offered, catalogue, k, seen)
-    return _join_by_cell(asked, build_coarse_index(items), k, seen=seen)
+    """A single exact search of ``items``."""
+    return ExactSearch(items).top_k(queries, k, seen)
 
 
 def approximate_top_k(
@@ -130,6 +145,7 @@ def _join_by_cell(
     probes: int | None = None,
     seen: DataFrame | None = None,
 ) -> DataFrame:
+    """Search in two passes; without ``probes``, every cell that could matter is visited."""
     cells, probes = index.cell_map, probes or index.n_cells
     schema = _list_columns(asked, index.postings)
     asked = materialize(asked)

@@ -10,7 +10,8 @@ from nextshelf.operators.dictionaries import extend_dictionary, stack_sides
 from nextshelf.operators.interactions import filter_read, read_rows
 from nextshelf.operators.joins import lookup, never_broadcast
 from nextshelf.operators.least_squares import DEFAULT_REG, RidgeSolver, add_by_pair, as_rating_sums
-from nextshelf.operators.recommend import SHOWN_BOOKS, as_rows, recommend
+from nextshelf.operators.recommend import LIST_COLUMNS, SHOWN_BOOKS, as_rows
+from nextshelf.operators.search.top_k import ExactSearch
 from nextshelf.operators.vectors import known_to
 from nextshelf.sources.models import load_model, save_model
 from nextshelf.sources.scratch import ScratchTable, materialize
@@ -53,6 +54,7 @@ class RefreshRecommendations(RatingsJob):
     ):
         super().__init__(spark, folder, log, reg)
         self._books = books
+        self._search = ExactSearch(books)
         self._k = k
         self._lists = self.table("lists", "user_id")
 
@@ -61,9 +63,10 @@ class RefreshRecommendations(RatingsJob):
         ratings = self.ratings_of(usable, "user_id", self._books)
         users = RidgeSolver(ratings, "user_id").solve(self._books, self.reg)
         users = users.with_table(materialize(users.table))
-        lists = never_broadcast(recommend(users, self._books, self._k, seen=ratings.rows))
+        lists = self._search.top_k(users, self._k, seen=ratings.rows).toDF(*LIST_COLUMNS)
         # A reader with no book left gets a null list, which withdraws their old one.
-        self._lists.upsert(users.table.select("user_id").join(lists, "user_id", "left"))
+        served = users.table.select("user_id").join(never_broadcast(lists), "user_id", "left")
+        self._lists.upsert(served)
 
     def result(self) -> DataFrame:
         return as_rows(self._lists.read())
