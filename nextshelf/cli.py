@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -26,6 +27,20 @@ Arguments = argparse.Namespace
 
 SHOWN_ROWS = 100
 
+PATHS = {
+    "log": "the reading log",
+    "feed": "the table or folder of delivered changes",
+    "train": "the ratings to fit",
+    "val": "the ratings that settings and models are compared on",
+    "test": "the ratings to predict",
+    "held_out": "the ratings to score against",
+    "users": "a table whose user_id column names the readers to serve",
+    "user_map": "a table of user_id and user_handle",
+    "model": "the model's folder",
+    "source": "the folder that MLlib saved",
+    "output": "the job's output folder",
+}
+
 # Each stream, with the options that it needs and how to read them.
 _LOG, _MODEL = {"log": read_interactions}, {"model": load_model}
 _BOOKS = {"model": partial(load_vectors, side="book")}
@@ -44,6 +59,8 @@ STREAMS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and print its report. Refused input gives the exit status 2."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("nextshelf").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"nextshelf {args.command}").getOrCreate()
     try:
         outcome = args.job(spark, args)
@@ -188,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
         for path in paths:
-            added.add_argument(path)
+            added.add_argument(path, help=PATHS[path])
         if k:
             added.add_argument("--k", type=_count, default=k, help=f"list length (default {k})")
         return added
@@ -236,7 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(stream)
     sub.add_argument("name", choices=STREAMS)
     for argument in ("feed", "output", "--log", "--model"):
-        sub.add_argument(argument)
+        sub.add_argument(argument, help=PATHS[argument.lstrip("-")])
     sub.add_argument("--every", help="keep running at an interval such as '1 minute'")
     sub.add_argument("--forget-after", help="drop state and events older than, say, '30 days'")
     sub.add_argument("--files-per-batch", type=_count)

@@ -1,5 +1,7 @@
 """The graph whose nodes are readers and books and whose edges are read pairs."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from nextshelf.operators.interactions import ACTIVE_ABOVE, distinct_pairs
 from nextshelf.operators.joins import broadcast_if_few, lookup
 from nextshelf.sources.scratch import ScratchTable, materialize
 
+logger = logging.getLogger(__name__)
+
 MIN_BOOK_READERS = 5
 STEPS_BEFORE_SHORTCUT = 6
 
@@ -30,6 +34,7 @@ def dense_core(
 
     while n_weak := nodes.measures["weak"]:
         step += 1
+        logger.info("step %d drops %d of %d readers and books", step, n_weak, nodes.count)
         weak = broadcast_if_few(nodes.rows.where(is_weak), n_weak)
         losers = [lookup(edges, weak.select(key), key, "left_semi").drop(key) for key in NODE]
         if step % STEPS_BEFORE_SHORTCUT == 0:

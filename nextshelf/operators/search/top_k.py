@@ -5,6 +5,8 @@ is joined by cell in two passes: the nearest cells give each query a score to be
 cells whose bound reaches that score are visited.
 """
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +27,8 @@ from nextshelf.operators.search.tiles import route, visit_cells
 from nextshelf.operators.vectors import known_to
 from nextshelf.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Approximate search aims at this recall, as measured on this many of the queries.
 TARGET_RECALL = 0.97
 CALIBRATION_QUERIES = 256
@@ -71,6 +75,7 @@ def approximate_top_k(
     """
     positive(k, "k")
     probes = calibrate_probes(queries, index, k) if probes is None else positive(probes, "probes")
+    logger.info("searching %d of %d cells for each query", probes, index.n_cells)
     return _search_index(queries.named("vector", "query"), index, k, probes)
 
 

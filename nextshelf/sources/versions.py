@@ -9,6 +9,7 @@ Readers therefore see the old tables or the new ones, never a mix, and nothing i
 """
 
 import json
+import logging
 import posixpath
 import re
 import uuid
@@ -20,6 +21,8 @@ from pyspark.sql import SparkSession
 
 from nextshelf.sources import files
 
+logger = logging.getLogger(__name__)
+
 VERSION_NAME = re.compile(r"v(?P<number>\d+)-[0-9a-f]{8}")
 
 
@@ -59,6 +62,7 @@ class Output:
         yield version
         record = json.dumps({"folder": version.name, "notes": version.notes}, indent=2)
         files.create_text(self.spark, self._record(number), record)
+        logger.info("published %s", version.path)
 
     def was_made_from(self, inputs: dict) -> bool:
         """Whether the current version noted these ``inputs``, so that a rerun can keep it."""
