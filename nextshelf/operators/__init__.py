@@ -2,4 +2,6 @@
 
 They expect the columns ``user_id``, ``book_id``, ``is_read`` and ``rating``;
 ``interactions.project_ratings`` maps other names onto these. Ids may be integers or strings.
+
+An operator that iterates, or picks its plan by a count, runs those steps when it is called.
 """

@@ -29,7 +29,10 @@ def relevant_pairs(rows: DataFrame, threshold: float = RELEVANT_FROM) -> DataFra
 
 
 def truth_sets(rows: DataFrame, threshold: float = RELEVANT_FROM) -> DataFrame:
-    """Each reader's relevant books, ascending: ``truth_set`` once each, ``truth_list`` per row."""
+    """Each reader's relevant books, ascending: ``truth_set`` once each, ``truth_list`` per row.
+
+    This is for export, as the arrays grow with the reader. The metrics here do without them.
+    """
     copies = filter_relevant(rows, threshold).where(has_ids()).groupBy("user_id", "book_id").count()
     books = F.sort_array(F.collect_list(F.struct("book_id", "count")))
     repeated = F.transform("books", lambda b: F.array_repeat(b["book_id"], b["count"].cast("int")))

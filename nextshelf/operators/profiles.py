@@ -14,6 +14,7 @@ from nextshelf.operators.interactions import (
     user_activity,
 )
 from nextshelf.operators.joins import lookup
+from nextshelf.sources.scratch import materialize
 
 # 2^14 registers give distinct counts with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -93,7 +94,8 @@ def activity_threshold_sweep(log: DataFrame) -> DataFrame:
     is short: ``d`` different activities take at least ``d * d / 2`` pairs.
     """
     rows = read_rows(log)
-    users = user_activity(rows).select("user_id", "n_rows", F.col("n_books").alias("more_than"))
+    activity = user_activity(rows).select("user_id", "n_rows", F.col("n_books").alias("more_than"))
+    users = materialize(activity)
     books = (
         lookup(rows.select("user_id", "book_id"), users, "user_id")
         .groupBy("book_id")

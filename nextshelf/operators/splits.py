@@ -11,15 +11,10 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.draws import SEED, keyed_uniform
 from nextshelf.functions.ratings import has_ids, is_read
-from nextshelf.operators.interactions import (
-    ACTIVE_ABOVE,
-    active_users,
-    project_ratings,
-    read_rows,
-    restrict_to_users,
-)
+from nextshelf.operators.interactions import ACTIVE_ABOVE, active_users, project_ratings, read_rows
 from nextshelf.operators.joins import lookup
 from nextshelf.operators.numbering import number_in_groups
+from nextshelf.sources.scratch import materialize
 
 SPLITS = ("train", "val", "test")
 STAGES = ("raw", "read", "active", "sample", *SPLITS)
@@ -92,28 +87,36 @@ def holdout_per_user(rows: DataFrame, rule: SplitRule = SplitRule()) -> DataFram
     return rows.withColumn("held_out", rule.is_held_out())
 
 
-def prepare_splits(log: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
+def prepare_splits(
+    log: DataFrame, rule: SplitRule = SplitRule(), active: DataFrame | None = None
+) -> DataFrame:
     """The read rows of sampled active readers, with their ``split``.
 
-    Sampling comes first, so only the sample is shuffled to count books.
+    Unless the ``active`` readers are given, they are counted in the sample alone. They are stored,
+    so that Spark sees their true size and spares the wide log rows a shuffle where it can.
     """
     sampled = sample_users(read_rows(log), rule)
-    kept = restrict_to_users(sampled, active_users(sampled, rule.more_than))
-    return kept.withColumn("split", rule.split())
+    if active is None:
+        active = materialize(active_users(sampled, rule.more_than).select("user_id"))
+    return lookup(sampled, active, "user_id", "left_semi").withColumn("split", rule.split())
 
 
-def user_funnel(log: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
+def user_funnel(
+    log: DataFrame, rule: SplitRule = SplitRule(), active: DataFrame | None = None
+) -> DataFrame:
     """Rows, readers and books at each of the ``STAGES`` of preparation.
 
     A row carries one bit per stage that it reaches, so one aggregation serves all seven.
     """
+    if active is None:
+        active = materialize(active_users(log, rule.more_than).select("user_id"))
     bit = {stage: 1 << position for position, stage in enumerate(STAGES)}
     split_bit = F.create_map(*(F.lit(part) for s in SPLITS for part in (s, bit[s])))[rule.split()]
-    sampled = F.when(rule.is_sampled(), bit["sample"] + split_bit).otherwise(0)
-    active = F.when(F.col("is_active"), bit["active"] + sampled).otherwise(0)
-    reached = bit["raw"] + F.when(is_read() & has_ids(), bit["read"] + active).otherwise(0)
+    from_sample = F.when(rule.is_sampled(), bit["sample"] + split_bit).otherwise(0)
+    from_active = F.when(F.col("is_active"), bit["active"] + from_sample).otherwise(0)
+    reached = bit["raw"] + F.when(is_read() & has_ids(), bit["read"] + from_active).otherwise(0)
 
-    flags = active_users(log, rule.more_than).select("user_id", F.lit(True).alias("is_active"))
+    flags = active.select("user_id", F.lit(True).alias("is_active"))
     per_id = (
         lookup(log.select("user_id", "book_id", "is_read"), flags, "user_id", "left")
         .withColumn("reached", reached)
