@@ -5,19 +5,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from nextshelf.kernels.arrays import to_lists
+from nextshelf.kernels.arrays import to_lists, unit_rows
+
+# Widens a cell's range of cosines to cover floating-point error.
+COSINE_MARGIN = 1e-6
 
 
 class CellMap(NamedTuple):
-    """Cell ``numbers[i]`` holds ``sizes[i]`` vectors, all within ``radii[i]`` of ``pivots[i]``.
+    """Cell ``numbers[i]`` holds ``sizes[i]`` items within the angle ``angles[i]`` of its centre.
 
-    Methods take one query per row and return one column per cell.
+    That is in the augmented space, where all items have the length ``longest``. Queries are zero in
+    the added coordinate, so ``pivots`` holds the unit centres without it. Methods take one query
+    per row and return one column per cell.
     """
 
     numbers: np.ndarray
     sizes: np.ndarray
     pivots: np.ndarray
-    radii: np.ndarray
+    angles: np.ndarray
+    longest: float
 
     def order(self, queries: np.ndarray) -> np.ndarray:
         """Cell positions, most promising first."""
@@ -34,10 +40,13 @@ class CellMap(NamedTuple):
         return marks
 
     def score_range(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest and highest inner product that a cell can hold, by Cauchy-Schwarz."""
-        middle = queries @ self.pivots.T
-        reach = np.outer(np.linalg.norm(queries, axis=1), self.radii)
-        return middle - reach, middle + reach
+        """The lowest and highest inner product in each cell, by the triangle inequality."""
+        directions, lengths = unit_rows(queries)
+        to_centre = np.arccos(np.clip(directions @ self.pivots.T, -1, 1))
+        low = np.cos(np.minimum(to_centre + self.angles, np.pi)) - COSINE_MARGIN
+        high = np.cos(np.maximum(to_centre - self.angles, 0)) + COSINE_MARGIN
+        scale = lengths[:, None] * self.longest
+        return low * scale, high * scale
 
     def listed(self, marks: np.ndarray) -> pa.ListArray:
         """The numbers of each query's marked cells."""

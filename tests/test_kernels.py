@@ -59,7 +59,7 @@ def test_items_ahead_are_the_place_in_the_full_ranking(queries, items):
 def test_probing_all_cells_is_exact(queries, items, k):
     cell = np.arange(len(items), dtype=np.int32) % 4
     numbers, sizes = np.unique_counts(cell)
-    cells = CellMap(numbers, sizes, np.eye(4, 3)[: len(sizes)], np.ones(len(sizes)))
+    cells = CellMap(numbers, sizes, np.eye(4, 3)[: len(sizes)], np.ones(len(sizes)), 1.0)
     found = as_dict(block_of(items, cell=cell).best_nearby(asked(queries), k, cells, 4))
     assert found == best_by_brute_force(queries, items, k)
 
