@@ -16,6 +16,8 @@ from nextshelf.operators.recommend import SHOWN_BOOKS
 from nextshelf.sources.scratch import ScratchFolder
 from nextshelf.streaming.feed import UpsertJob, once_each
 
+MICROSECONDS_PER_HOUR = 3_600_000_000
+
 
 class NewlyActiveUsers(UpsertJob):
     """Readers whom the feed lifts above the activity threshold, and when it did."""
@@ -96,7 +98,7 @@ class BookRatings(UpsertJob):
 
 
 class DailyError(UpsertJob):
-    """A model's error on arriving ratings, and the share it cannot score, per UTC day."""
+    """A model's error on arriving ratings, and the events it cannot score, per UTC day."""
 
     COUNTS = ("n_events", "n_cold_user", "n_cold_book", "n_scored")
 
@@ -154,7 +156,7 @@ class TrendingBooks(UpsertJob):
         delay = F.unix_micros("logged_at") - F.unix_micros("updated_at")
         return (
             read_rows(feed)
-            .where(delay <= self._late_hours * 3_600_000_000)
+            .where(delay <= self._late_hours * MICROSECONDS_PER_HOUR)
             .select(F.window("updated_at", "7 days", "1 day"), *PAIR)
             .dropDuplicates()
             .groupBy("window", "book_id")
