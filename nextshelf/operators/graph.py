@@ -80,7 +80,7 @@ def connected_components(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     anchors = materialize(edges.groupBy("book_id").agg(F.min("user_id").alias("low")))
     tied = lookup(edges, anchors, "book_id").select(F.col("user_id").alias("high"), "low")
     links = materialize(tied.distinct())
-    stars = _contract_to_stars(links.where(F.col("high") != F.col("low")))
+    stars = contract_to_stars(links.where(F.col("high") != F.col("low")))
 
     component = F.coalesce("low", "high").alias("component")
     readers = links.select("high").distinct().join(stars, "high", "left")
@@ -95,7 +95,7 @@ def connected_components(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lookup(users, sizes, "component"), lookup(books, sizes, "component")
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
+def contract_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links ``high > low`` until each node points at the lowest of its component.
 
     Alternating small-star and large-star steps (Kiveris et al., 2014) settle long chains in a

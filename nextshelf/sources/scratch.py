@@ -18,6 +18,7 @@ from nextshelf.sources import files
 from nextshelf.sources.tables import write_measured, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
@@ -79,6 +80,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, ScratchFolder(rows.sparkSession).path)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, not at some later collection.
+
+    A job that stores the result of every step then needs disk for its largest shuffle only.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[None]:
     """Discard all scratch tables made in the block when it ends, as a long-lived stream must."""
