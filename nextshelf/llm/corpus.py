@@ -15,6 +15,10 @@ from nextshelf.sources.tables import read_table, table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source")
 
+# The vocabularies for token ids and for token counts, and the id that ends a document.
+ID_TOKENIZER, COUNT_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
+END_ID = 2
+
 # A table up to this size may be a single row group, which Spark cannot divide among tasks.
 ROW_GROUP_BYTES = 128 * 2**20
 

@@ -1,14 +1,63 @@
 """Ready-made reports over a folder with the tables ``documents``, ``labels`` and ``benchmark``."""
 
+import zlib
+from string import ascii_lowercase, ascii_uppercase
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextshelf.llm.corpus import Corpus, tiered_curriculum
+from nextshelf.llm.corpus import (
+    COUNT_TOKENIZER,
+    END_ID,
+    ID_TOKENIZER,
+    Corpus,
+    tiered_curriculum,
+    tokenizer_file,
+)
 from nextshelf.llm.credentials import scan_secrets
 from nextshelf.llm.decontamination import find_overlaps
+from nextshelf.llm.jaccard import JaccardJoin, Similarity
+from nextshelf.llm.language import identify_languages, train_language_model
 from nextshelf.llm.mixing import plan_mix
+from nextshelf.llm.personal_data import redact_personal_data, train_span_model
 from nextshelf.llm.quality import judge_quality
-from nextshelf.llm.text import spans_as_text
+from nextshelf.llm.span_examples import made_up_examples
+from nextshelf.llm.substrings import remove_repeats
+from nextshelf.llm.text import WORD, spans_as_text, whole_text
+from nextshelf.llm.token_counts import chars_within, count_prefix_tokens
+from nextshelf.llm.token_store import write_tokens
+from nextshelf.sources.scratch import ScratchFolder
+
+CONTEXT_TOKENS = 4096
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 0.85 or more on four-word shingles."""
+    similarity = Similarity(shingle_words=4, threshold=0.85)
+    return JaccardJoin(Corpus(spark, data_dir).documents, similarity).components()
+
+
+JACCARD_COMPONENTS_SQL = f"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(words[i : i + 3], ' ') AS shingle
+    FROM texts, generate_series(1, greatest(len(words) - 3, 1)) t(i) WHERE len(words) > 0),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY one, other, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))),
+reached(doc_id, one) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, other FROM reached JOIN links USING (one))
+SELECT doc_id, n_shingles, min(one) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +95,75 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(spans, ("assign", "access", "hex"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to runs of 20 seen earlier, and a digest of the rest."""
+    cut = remove_repeats(Corpus(spark, data_dir).documents, min_words=20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+REPEATED_PASSAGES_SQL = f"""
+WITH words AS (
+    SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '{WORD}') AS list FROM documents)),
+runs AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS run, count(*) OVER ahead = 20 AS is_full FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)),
+repeats AS (
+    SELECT *, is_full AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS again
+    FROM runs),
+marked AS (
+    SELECT *, bool_or(again) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes
+    FROM repeats)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all token ids to ORC; read back each document's place, length and checksum."""
+
+    @F.arrow_udf("long")
+    def crc32(lists: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists], pa.int64())
+
+    docs, folder = Corpus(spark, data_dir).documents, ScratchFolder(spark).path
+    store = write_tokens(docs, folder, tokenizer_file(ID_TOKENIZER), END_ID)
+    return store.select("doc_id", "start", "n_tokens", crc32("ids").alias("ids_crc32"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the plain forms, and all spans."""
+    model = train_span_model(made_up_examples(spark))
+    found = redact_personal_data(Corpus(spark, data_dir).documents, model)
+    base = F.filter("personal_data", lambda span: span.plain)
+    spans = found.select("doc_id", F.col("personal_data").alias("spans"), base.alias("base"))
+    return _span_report(spans, ("email", "ip", "card", "phone"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the third marked ``held_out``.
+
+    A document without an id is neither held out nor learned from.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = Corpus(spark, data_dir).documents
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    return predicted.select("doc_id", held_out, "lang_pred", "score", "rejected")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and how many of its characters fit into one context."""
+    counted = count_prefix_tokens(Corpus(spark, data_dir).documents, tokenizer_file(COUNT_TOKENIZER))
+    return counted.select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+        chars_within(CONTEXT_TOKENS).cast("long").alias("chars_within_limit"),
+    )
+
+
 def _span_report(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     others = {kind: F.array_remove("base.kind", kind) for kind in kinds}
     return found.select(
