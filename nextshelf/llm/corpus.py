@@ -24,8 +24,8 @@ ROW_GROUP_BYTES = 128 * 2**20
 
 
 class Corpus:
-    """``documents``, ``labels`` (``doc_id``, ``quality``) and ``benchmark`` (``item_id``, ``text``),
-    each as ``NAME.parquet`` in ``folder`` and opened as it is needed."""
+    """``documents``, ``labels`` (``doc_id``, ``quality``) and ``benchmark`` (``item_id``,
+    ``text``), each as ``NAME.parquet`` in ``folder`` and opened as it is needed."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

@@ -33,6 +33,7 @@ class Kind:
 ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 VALUE = r"[A-Za-z0-9+/_.=-]"
 BASE64 = r"[A-Za-z0-9+/_-]"
+SCHEME = r"(?:https?|s?ftp|ssh|s3a?|postgres(?:ql)?|mysql|mongodb|redis|amqps?)"
 
 # Spans that start at the same place are listed in this order.
 KINDS = (
@@ -64,7 +65,7 @@ KINDS = (
     Kind(
         "endpoint",
         "endpoint",
-        r"""(?i)(?:https?|s?ftp|ssh|s3a?|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://[^\s"'<>,;]+"""
+        rf"""(?i){SCHEME}://[^\s"'<>,;]+"""
         rf"|(?:host(?:name)?|server|endpoint){ASSIGNED}[\w.:/-]{{3,}}",
     ),
 )

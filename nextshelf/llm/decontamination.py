@@ -1,9 +1,9 @@
 """Finding benchmark passages in training text, also where some of their words were changed.
 
-A spaced seed hashes the tokens under the ``#`` marks of a mask and skips those under ``-``. The masks
-are chosen so that, wherever the allowed substitutions fall in a window, some mask fits between them
-(Burkhardt and Kärkkäinen, "Better Filtering with Gapped q-Grams", 2003). Joining on seeds therefore
-misses no overlap, and only the tokens around the hits need comparing.
+A spaced seed hashes the tokens under the ``#`` marks of a mask and skips those under ``-``. The
+masks are chosen so that, wherever the allowed substitutions fall in a window, some mask fits
+between them (Burkhardt and Kärkkäinen, "Better Filtering with Gapped q-Grams", 2003). Joining on
+seeds therefore misses no overlap, and only the tokens around the hits need comparing.
 """
 
 from dataclasses import dataclass
@@ -57,8 +57,8 @@ def find_overlaps(
     document's tokens, the ``item_id``, and ``n_equal``, the tokens in between that agree.
 
     The result depends on the whole text alone, so null ids and repeated rows need no care. Null and
-    empty texts, on either side, overlap nothing. Repeated benchmark rows count once. A column called
-    ``name`` is replaced. No documents give no rows, and no benchmark gives empty lists.
+    empty texts, on either side, overlap nothing. Repeated benchmark rows count once. A column
+    called ``name`` is replaced. No documents give no rows, and no benchmark gives empty lists.
     """
     distinct_items = benchmark.select("item_id", _tokens().alias("tokens")).distinct()
     items = ScratchTable(
@@ -149,5 +149,7 @@ def _verified(tokens: Column, around: Column, rule: OverlapRule) -> Column:
         )
         return F.when(first.isNotNull() & (length >= around.window), found)
 
-    places = F.transform(around.tokens, lambda t, i: F.when(F.get(tokens, around.start + i) == t, i))
+    places = F.transform(
+        around.tokens, lambda t, i: F.when(F.get(tokens, around.start + i) == t, i)
+    )
     return let(F.array_compact(places), overlap)

@@ -31,10 +31,10 @@ LINK = ("key", "part", "earlier_key", "earlier_part", "n_shared", "n_first")
 def shared_fingerprints(texts: DataFrame, fingerprinter: Fingerprinter, n_bytes: int) -> DataFrame:
     """Link every holder of a fingerprint but the first, by ``key`` and ``part``, to an earlier one.
 
-    ``texts`` has ``key`` and ``text``, about ``n_bytes`` in all. A link counts the fingerprints that
-    gave rise to it in ``n_shared``, and in ``n_first`` at least those of them that the earlier part
-    is the first to hold. The same two parts may be linked in several rows. Holders are chained, so
-    no part is the earlier end for more than two holders of a fingerprint.
+    ``texts`` has ``key`` and ``text``, about ``n_bytes`` in all. A link counts the fingerprints
+    that gave rise to it in ``n_shared``, and in ``n_first`` at least those of them that the earlier
+    part is the first to hold. The same two parts may be linked in several rows. Holders are
+    chained, so no part is the earlier end for more than two holders of a fingerprint.
     """
     n_buckets = max(MIN_BUCKETS, n_bytes // (BYTES_PER_WORD * BUCKET_ENTRIES))
 

@@ -2,8 +2,8 @@
 
 Sets meet in tiles of one size band. There, the bits in which two bitmaps differ bound the sets'
 overlap from above (Sandes et al., "Bitmap Filter", 2020), and only the pairs that could still link
-have their sorted arrays intersected. Bands alone would leave quadratic work, so three lossless steps
-keep the tiles small:
+have their sorted arrays intersected. Bands alone would leave quadratic work, so three lossless
+steps keep the tiles small:
 
 - A text that shares too few of its lowest shingles with the rest of the corpus enters no tile.
 - Equal sets enter once, however many documents have them.
@@ -43,7 +43,8 @@ CELL_SHINGLES = 4_000_000
 RARE_UP_TO = 8
 
 DESCRIBED = (
-    "key long, doc_id long, size long, band long, digest binary, bitmap binary, shingles array<long>"
+    "key long, doc_id long, size long, band long, "
+    "digest binary, bitmap binary, shingles array<long>"
 )
 
 
@@ -75,12 +76,14 @@ class JaccardJoin:
         """The rows that are first in their component, once each, with their columns untouched."""
         corpus = self._corpus
         placed = self._described.join(self._by_set(self._groups), "digest")
-        later = ScratchTable(placed.where("key != component").select(F.col("key").alias(corpus.key)))
+        later = ScratchTable(
+            placed.where("key != component").select(F.col("key").alias(corpus.key))
+        )
         kept = corpus.rows.join(broadcast_if_few(later.rows, later.count), corpus.key, "left_anti")
         return (kept.dropDuplicates([corpus.key]) if corpus.has_repeats else kept).drop(corpus.key)
 
     def classes(self) -> DataFrame:
-        """Per document, ``doc_id`` and ``class_id``: the smallest id with the same non-empty set."""
+        """Per document, ``doc_id`` and ``class_id``: the smallest id with the same shingles."""
         firsts = self._sets.rows.select("digest", F.col("doc_id").alias("class_id"))
         placed = self._described.join(self._by_set(firsts), "digest", "left")
         return placed.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
@@ -259,7 +262,9 @@ def _bound_by_bitmaps(
         ]
         pairs = np.concatenate(found)
         low, high = np.sort(ids[pairs]).T
-        return pa.table({"low": low, "high": high, "total": lot["size"].to_numpy()[pairs].sum(axis=1)})
+        return pa.table(
+            {"low": low, "high": high, "total": lot["size"].to_numpy()[pairs].sum(axis=1)}
+        )
 
     own_block = bucket("set_id", F.col("n_blocks"))
     probes = probes.withColumn("row", own_block)
@@ -286,7 +291,9 @@ def _intersect(candidates: DataFrame, sets: ScratchTable, similarity: Similarity
         ends = zip(pairs["low"].to_pylist(), pairs["high"].to_pylist())
         overlap = np.array([overlap_of(by_id[low], by_id[high]) for low, high in ends], np.int64)
         total = pairs["total"].to_numpy()
-        measured = pairs.select(["low", "high"]).append_column("jaccard", [overlap / (total - overlap)])
+        measured = pairs.select(["low", "high"]).append_column(
+            "jaccard", [overlap / (total - overlap)]
+        )
         return measured.filter(similarity.is_reached(overlap, total))
 
     pairs = ScratchTable(candidates, n_shingles=F.coalesce(F.sum("total"), F.lit(0)))

@@ -42,7 +42,7 @@ def strings_between(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values one to one, so that every bit of the result depends on all of theirs."""
+    """Scramble 64-bit values one to one, so that each bit depends on all of theirs."""
     values = (values ^ (values >> 30)) * MIX_FIRST
     values = (values ^ (values >> 27)) * MIX_SECOND
     return values ^ (values >> 31)
@@ -80,13 +80,15 @@ class Words:
         return cls(data, starts, ends, np.diff(np.searchsorted(starts, offsets)))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word: the sum over its groups of eight bytes, each keyed by place."""
+        """A 64-bit hash of each word: a sum over its groups of eight bytes, keyed by place."""
         lengths = self.ends - self.starts
         n_more = (lengths - 1) // 8
         word = np.repeat(np.arange(len(lengths)), n_more)
         skipped = 8 * ranges(np.ones_like(n_more), n_more)
         hashes = self._hash_groups(self.starts, lengths)
-        np.add.at(hashes, word, self._hash_groups(self.starts[word] + skipped, lengths[word] - skipped))
+        np.add.at(
+            hashes, word, self._hash_groups(self.starts[word] + skipped, lengths[word] - skipped)
+        )
         return hashes
 
     def window_hashes(self, width: int, keep_short: bool = False) -> tuple[np.ndarray, np.ndarray]:

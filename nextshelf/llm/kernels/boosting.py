@@ -25,13 +25,15 @@ class Tree:
 
 
 def boost(rows: np.ndarray, labels: np.ndarray, rounds: int, depth: int, rate: float) -> list[Tree]:
-    """Trees whose summed predictions are log-odds. Each takes a Newton step on the logistic loss."""
+    """Trees whose summed predictions are log-odds. Each is a Newton step on the logistic loss."""
     edges = np.stack([_bin_edges(feature) for feature in rows.T])
     bins = np.stack([np.searchsorted(e, feature) for e, feature in zip(edges, rows.T)], axis=1)
     trees, margins = [], np.zeros(len(rows))
     for _ in range(rounds):
         predicted = sigmoid(margins)
-        trees.append(_grow(bins, edges, rate * (labels - predicted), predicted * (1 - predicted), depth))
+        trees.append(
+            _grow(bins, edges, rate * (labels - predicted), predicted * (1 - predicted), depth)
+        )
         margins += trees[-1].predict(rows)
     return trees
 
@@ -50,8 +52,8 @@ def _grow(
     for n_nodes in 2 ** np.arange(depth):
         cells = (slots + edges.size * node[:, None]).ravel()
         slope, curvature = (
-            np.bincount(cells, values, n_nodes * edges.size).reshape(n_nodes, -1, BINS).cumsum(axis=2)
-            for values in weights
+            np.bincount(cells, w, n_nodes * edges.size).reshape(n_nodes, -1, BINS).cumsum(axis=2)
+            for w in weights
         )
         gain = slope**2 / (curvature + LEAF_PENALTY)
         gain += (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + LEAF_PENALTY)

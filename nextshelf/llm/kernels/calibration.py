@@ -27,5 +27,7 @@ def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float
 def threshold_for_precision(scores: np.ndarray, is_right: np.ndarray, precision: float) -> float:
     """The lowest score from which up this share of cases is right; infinite if there is none."""
     levels, level_of_case = np.unique(-scores, return_inverse=True)
-    n_right, n_cases = (np.bincount(level_of_case, weights).cumsum() for weights in (is_right, None))
+    n_right, n_cases = (
+        np.bincount(level_of_case, weights).cumsum() for weights in (is_right, None)
+    )
     return float(np.min(-levels[n_right >= precision * n_cases], initial=np.inf))

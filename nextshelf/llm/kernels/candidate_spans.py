@@ -18,7 +18,8 @@ NUMBER = re.compile(r"\+?\(?[0-9]+(?:[().\-/]{1,2}[0-9]+)*+(?:\)(?= [0-9]))?")
 MOST_NUMBERS_IN_SPAN = 6
 IP_V6 = re.compile(r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")
 SPELLED_EMAIL = re.compile(
-    r"(?<![\w.+-])[\w.+-]++(?: ?[\[(]at[\])] ?| at | @ )[\w-]++(?:(?: ?[\[(]dot[\])] ?| dot |\.)\w++)++",
+    r"(?<![\w.+-])[\w.+-]++(?: ?[\[(]at[\])] ?| at | @ )"
+    r"[\w-]++(?:(?: ?[\[(]dot[\])] ?| dot |\.)\w++)++",
     re.IGNORECASE,
 )
 
@@ -67,7 +68,8 @@ def features_of(text: str, span: Span) -> list[float]:
     words_before = set(re.findall(r"\w+", before))
     return [
         *(span.kind == kind for kind in KINDS),
-        *(len(value), len(digits), len(groups), lengths[0], lengths[-1], min(lengths), max(lengths)),
+        *(len(value), len(digits), len(groups)),
+        *(lengths[0], lengths[-1], min(lengths), max(lengths)),
         *(value.count(mark) for mark in (" ", ".", "-", "/", ":", "::", "+", "(", "[", "@", "dot")),
         int(digits[:1] or -1),
         passes_luhn(digits),
@@ -95,7 +97,7 @@ def _passes_check(kind: str, value: str) -> bool:
 
 
 def _emails(text: str) -> Iterator[re.Match]:
-    """The matches of ``EMAIL``. Trying it inside a run that has failed would take quadratic time."""
+    """The matches of ``EMAIL``. Trying it again inside a failed run would take quadratic time."""
     position = 0 if "@" in text else len(text)
     while match := EMAIL.match(text, position) or EMAIL_AT_START_OF_RUN.search(text, position):
         yield match

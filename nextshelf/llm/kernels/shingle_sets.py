@@ -66,7 +66,7 @@ class Similarity:
 
 
 def bitmap_of(shingles: np.ndarray) -> bytes:
-    """Each shingle flips one bit, so two bitmaps differ in no more bits than their sets in members."""
+    """Each shingle flips one bit, so bitmaps differ in no more bits than sets do in members."""
     n_bits = min(max(2 << len(shingles).bit_length(), MIN_BITMAP_BITS), MAX_BITMAP_BITS)
     return np.packbits(np.bincount(shingles & (n_bits - 1), minlength=n_bits) & 1).tobytes()
 

@@ -9,8 +9,9 @@ Place = tuple[int, int]
 
 
 class SuffixAutomaton(NamedTuple):
-    """Per state: its ``moves`` by word, its suffix ``links``, the ``lengths`` of its longest string,
-    and where that string first ends. Passage ``places[i]`` begins at position ``offsets[i]``."""
+    """Per state: its ``moves`` by word, its suffix ``links``, the ``lengths`` of its longest
+    string, and where that string first ends. Passage ``places[i]`` begins at position
+    ``offsets[i]``."""
 
     moves: list[dict]
     links: list[int]

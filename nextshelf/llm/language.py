@@ -77,16 +77,20 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.StructArray:
         subwords = Subwords(texts)
         lengths = subwords.sum_by_text(np.ones(len(self.embeddings), np.float32))
-        sums = np.stack([subwords.sum_by_text(values) for values in self.embeddings.T.copy()], axis=1)
+        sums = np.stack(
+            [subwords.sum_by_text(values) for values in self.embeddings.T.copy()], axis=1
+        )
         probabilities = self.probabilities(sums / np.maximum(lengths, 1)[:, None], lengths)
-        names = np.where(lengths > 0, np.take(self.languages, probabilities.argmax(1)), UNDETERMINED)
+        names = np.where(
+            lengths > 0, np.take(self.languages, probabilities.argmax(1)), UNDETERMINED
+        )
         scores = np.where(names == UNDETERMINED, 0.0, probabilities.max(axis=1))
         columns = [names, scores, scores < self.min_score]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
 
 
 class Subwords:
-    """The hashed byte n-grams of a block of texts, found once for each distinct lower-cased word."""
+    """The hashed byte n-grams of a block of texts, found once per distinct lower-cased word."""
 
     def __init__(self, texts: pa.Array):
         words = Words.of(pc.utf8_lower(texts))
@@ -105,7 +109,7 @@ class Subwords:
         return sums_of_runs(by_word.astype(np.float64).take(self._words), self._per_text)
 
     def draw(self, n: int) -> pa.ListArray:
-        """``n`` buckets from evenly spaced words of each text, in an order that is always the same."""
+        """``n`` buckets from evenly spaced words of each text, in a fixed, shuffled order."""
         generator = np.random.default_rng(SEED)
         spacing = generator.permutation(n) * self._per_text[:, None] // n
         words = self._words[starts_of(self._per_text)[:, None] + spacing]
@@ -119,8 +123,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, skipping rows that lack a label or a letter.
 
-    The sample depends on the texts alone, not on their order, and copies count once. With nothing to
-    learn from, the model answers ``und`` for every text.
+    The sample depends on the texts alone, not on their order, and copies count once. With nothing
+    to learn from, the model answers ``und`` for every text.
     """
     examples = _sample(labelled, settings)
     languages, labels = np.unique(examples["lang"].to_pylist(), return_inverse=True)
@@ -148,7 +152,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(shared.value.predict, in_blocks(batches))
 
-    return with_fields(docs, predict(F.when(F.col("text").rlike(LETTER), F.col("text")).otherwise("")))
+    return with_fields(
+        docs, predict(F.when(F.col("text").rlike(LETTER), F.col("text")).otherwise(""))
+    )
 
 
 def _sample(labelled: DataFrame, settings: LanguageSettings) -> pa.Table:
@@ -197,7 +203,9 @@ def _calibrate(
 ) -> LanguageModel:
     """Fit the scale and the rejection threshold on unseen examples, taken at many lengths."""
     sizes = 2 ** np.arange(3, EXAMPLE_SUBWORDS.bit_length())
-    means = np.array([model.embeddings[row[:size]].mean(axis=0) for size in sizes for row in buckets])
+    means = np.array(
+        [model.embeddings[row[:size]].mean(axis=0) for size in sizes for row in buckets]
+    )
     lengths, labels = np.repeat(sizes, len(labels)), np.tile(labels, len(sizes))
 
     def log_loss(candidate: LanguageModel) -> float:

@@ -1,9 +1,10 @@
 """Mixing sources to target weights that change in the course of training.
 
 Training runs from time 0 to 1, and each source has a piecewise linear weight over that time. The
-integral of the weight sets how many words the source gives in all, and its running integral how many
-it has given by each moment. A source's documents queue in a seeded order, epoch after epoch; solving
-the running integral for a document's place in the queue gives the moment at which it is read.
+integral of the weight sets how many words the source gives in all, and its running integral how
+many it has given by each moment. A source's documents queue in a seeded order, epoch after epoch;
+solving the running integral for a document's place in the queue gives the moment at which it is
+read.
 """
 
 from dataclasses import dataclass
@@ -50,8 +51,9 @@ def plan_mix(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
 
     A reading counts if its middle word is within the target, so a source misses its target by at
     most half a document. Null is a source of its own. Texts without words are never read, and long
-    ones are read whole. Repeated rows and null ids queue as separate documents. Reruns agree however
-    the input is partitioned. Columns named like the results are replaced; no rows give no rows.
+    ones are read whole. Repeated rows and null ids queue as separate documents. Reruns agree
+    however the input is partitioned. Columns named like the results are replaced; no rows give no
+    rows.
     """
     planned, plan = _planned(docs, curriculum)
     return with_fields(planned, F.col(plan)).drop(plan)
@@ -88,7 +90,9 @@ def _planned(docs: DataFrame, curriculum: Curriculum) -> tuple[DataFrame, str]:
     placed = joined.withColumn(before, terms.before + _sum_before(size, ["source", stretch], draw))
 
     middle = F.col(before) + F.col(size) / 2
-    places = F.array(*(middle + epoch * terms.source_size for epoch in range(curriculum.max_epochs)))
+    places = F.array(
+        *(middle + epoch * terms.source_size for epoch in range(curriculum.max_epochs))
+    )
     due = F.filter(places, lambda place: (F.col(size) > 0) & (place < terms.target))
     results = F.struct(
         F.col(size).alias("size"),
@@ -118,7 +122,9 @@ def _offers(stretches: ScratchTable, curriculum: Curriculum) -> DataFrame:
     )
     level = _water_level(sources, curriculum.budget * (measures["words"] or 0))
     target = F.least(F.col("weight") * level, "most").alias("target")
-    terms = sources.select(F.col("source").alias("name"), "source_size", "schedule", "demand", target)
+    terms = sources.select(
+        F.col("source").alias("name"), "source_size", "schedule", "demand", target
+    )
     queues = stretches.rows.withColumn("before", _sum_before("size", ["source"], "stretch"))
     terms = broadcast_if_few(terms, measures["count"])
     offers = queues.join(terms, F.col("source").eqNullSafe(F.col("name"))).drop("name", "size")

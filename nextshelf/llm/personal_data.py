@@ -1,8 +1,8 @@
 """Finding and redacting personal data with boosted trees over candidate spans.
 
 Loose patterns propose many overlapping spans. Boosted trees score each from its format and context,
-the scores are calibrated to probabilities, and per-kind thresholds choose what to redact. Spans in a
-plain form that passes its check, such as a card number with the right check digit, always go.
+the scores are calibrated to probabilities, and per-kind thresholds choose what to redact. Spans in
+a plain form that passes its check, such as a card number with the right check digit, always go.
 """
 
 from collections.abc import Iterator
@@ -65,15 +65,17 @@ class SpanModel:
 def train_span_model(labelled: DataFrame, settings: SpanSettings = SpanSettings()) -> SpanModel:
     """Learn from ``text`` and ``spans``, all of its personal data as ``kind``, ``start``, ``end``.
 
-    Spark proposes and featurises the candidates; those with the lowest hashes are fitted. Null spans
-    mean none. Labelled texts that give no candidates to fit are refused.
+    Spark proposes and featurises the candidates; those with the lowest hashes are fitted. Null
+    spans mean none. Labelled texts that give no candidates to fit are refused.
     """
 
     @F.arrow_udf(from_arrow_type(pa.list_(EXAMPLE)))
     def examples_in(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(map(_examples, texts.to_pylist(), spans.to_pylist()), pa.list_(EXAMPLE))
 
-    candidates = labelled.select(F.xxhash64("text").alias("hash"), F.inline(examples_in("text", "spans")))
+    candidates = labelled.select(
+        F.xxhash64("text").alias("hash"), F.inline(examples_in("text", "spans"))
+    )
     sample = candidates.orderBy(F.xxhash64(*candidates.columns)).limit(settings.max_examples)
     sample = sample.withColumn("kept_back", F.pmod("hash", CALIBRATION_EVERY) == 0).toArrow()
     fitted, unseen = (sample.filter(pc.field("kept_back") == side) for side in (False, True))
@@ -81,7 +83,9 @@ def train_span_model(labelled: DataFrame, settings: SpanSettings = SpanSettings(
         raise ValueError("the labelled texts hold too few candidate spans to learn from")
 
     features, labels = to_matrix(fitted["features"]), fitted["label"].to_numpy()
-    model = SpanModel(boost(features, labels, settings.rounds, settings.depth, settings.learning_rate))
+    model = SpanModel(
+        boost(features, labels, settings.rounds, settings.depth, settings.learning_rate)
+    )
     return _calibrate(model, unseen, settings.precision)
 
 
@@ -92,8 +96,9 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     ``probability``, and says whether it is a ``plain`` form. The other spans overlap nothing; among
     rivals the likeliest wins, then the first and longest.
 
-    Every row is scanned alone and whole, so ids and repeats do not matter. Null and empty texts have
-    no spans and stay as they are. Columns named like the results are replaced; no rows give no rows.
+    Every row is scanned alone and whole, so ids and repeats do not matter. Null and empty texts
+    have no spans and stay as they are. Columns named like the results are replaced; no rows give no
+    rows.
     """
 
     @F.arrow_udf(from_arrow_type(REDACTION))
@@ -117,7 +122,9 @@ def _calibrate(model: SpanModel, unseen: pa.Table, precision: float) -> SpanMode
     model = SpanModel(model.trees, *platt_scaling(model.margins(features), labels))
     scores, kinds = sigmoid(model.margins(features)), unseen["kind"].to_numpy()
     thresholds = {
-        kind: max(0.5, threshold_for_precision(scores[kinds == kind], labels[kinds == kind], precision))
+        kind: max(
+            0.5, threshold_for_precision(scores[kinds == kind], labels[kinds == kind], precision)
+        )
         for kind in KINDS
     }
     return replace(model, thresholds=thresholds)

@@ -62,7 +62,8 @@ def fit_likelihood_ratio(
 
     The raw counts are scaled to the trusted total before ``pseudo_count`` is added to both, so a
     rare bucket is evidence for neither side. The target is blended with ``raw_share`` of the raw
-    corpus, so that no single n-gram condemns a text. If either corpus has no words, all ratios are 0.
+    corpus, so that no single n-gram condemns a text. If either corpus has no words, all ratios are
+    0.
     """
     positive(buckets, "buckets")
     target, background = (_bucket_counts(corpus, buckets) for corpus in (trusted, raw))

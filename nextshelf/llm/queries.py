@@ -98,7 +98,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to runs of 20 seen earlier, and a digest of the rest."""
     cut = remove_repeats(Corpus(spark, data_dir).documents, min_words=20)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
 
 
 REPEATED_PASSAGES_SQL = f"""
@@ -106,7 +108,8 @@ WITH words AS (
     SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place
     FROM (SELECT doc_id, regexp_extract_all(text, '{WORD}') AS list FROM documents)),
 runs AS (
-    SELECT *, string_agg(word, ' ') OVER ahead AS run, count(*) OVER ahead = 20 AS is_full FROM words
+    SELECT *, string_agg(word, ' ') OVER ahead AS run, count(*) OVER ahead = 20 AS is_full
+    FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)),
 repeats AS (
     SELECT *, is_full AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS again
@@ -124,7 +127,9 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
     @F.arrow_udf("long")
     def crc32(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists], pa.int64())
+        return pa.array(
+            [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists], pa.int64()
+        )
 
     docs, folder = Corpus(spark, data_dir).documents, ScratchFolder(spark).path
     store = write_tokens(docs, folder, tokenizer_file(ID_TOKENIZER), END_ID)
@@ -154,7 +159,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and how many of its characters fit into one context."""
-    counted = count_prefix_tokens(Corpus(spark, data_dir).documents, tokenizer_file(COUNT_TOKENIZER))
+    counted = count_prefix_tokens(
+        Corpus(spark, data_dir).documents, tokenizer_file(COUNT_TOKENIZER)
+    )
     return counted.select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),

@@ -19,7 +19,9 @@ from nextshelf.llm.kernels.candidate_spans import COUNTER_CUES, CUES, KINDS, pas
 # These formats are personal data wherever they stand.
 TELLING = {
     "email": ("*.*@*.com", "* [at] * [dot] org", "*(at)*.net", "*.* at * dot com", "*## @ *.de"),
-    "ip": ("1##.#.##.1##", "##.1##.##.#", "2001:%%%:%%%%::%%%%", "2%%%:%%%%:%%%:%%%%:%:%%%%:%%%:%%%%"),
+    "ip": (
+        "1##.#.##.1##", "##.1##.##.#", "2001:%%%:%%%%::%%%%", "2%%%:%%%%:%%%:%%%%:%:%%%%:%%%:%%%%"
+    ),
     "card": ("4##############!", "4### #### #### ###!", "5###-####-####-###!", "37## ###### ####!"),
     "phone": (
         "+1 (###) ###-####",
@@ -105,7 +107,8 @@ def _value(generator: random.Random) -> tuple[str | None, str, str]:
             return kind, choose(("", choose(CUES[kind]))), choose(TELLING[kind])
         case "ambiguous":
             kind = choose(list(AMBIGUOUS))
-            return *choose(((kind, choose(CUES[kind])), (None, misleading))), choose(AMBIGUOUS[kind])
+            label, cue = choose(((kind, choose(CUES[kind])), (None, misleading)))
+            return label, cue, choose(AMBIGUOUS[kind])
         case _:
             return None, misleading, choose(LOOK_ALIKES)
 

@@ -4,8 +4,9 @@ Texts are cut into overlapping pieces. Reference pieces are dealt to shards, eac
 suffix automaton, and the pieces that stream through it get their matching statistics: at each word,
 the longest run that the shard holds at an earlier place. Maximal runs above the threshold go.
 
-The corpus is its own reference, and streaming all of it through all shards would be quadratic. Window
-fingerprints therefore tell first which pieces are repeated at all, and which shards each must visit.
+The corpus is its own reference, and streaming all of it through all shards would be quadratic.
+Window fingerprints therefore tell first which pieces are repeated at all, and which shards each
+must visit.
 """
 
 import marshal
@@ -54,9 +55,9 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ``n_removed``, the ``removed`` spans (in words, end exclusive) and ``kept_text``, the remaining
     words joined by single spaces.
 
-    Null and empty texts keep the empty text. Repeated rows are one document and get the same result.
-    Null ids come after all others, and different texts under one id are ordered by their digests.
-    Columns named like the results are replaced, and an empty table stays empty.
+    Null and empty texts keep the empty text. Repeated rows are one document and get the same
+    result. Null ids come after all others, and different texts under one id are ordered by their
+    digests. Columns named like the results are replaced, and an empty table stays empty.
     """
     positive(min_words, "min_words")
     with prompt_shuffle_cleanup(docs.sparkSession):
@@ -115,13 +116,17 @@ def _matches(corpus: KeyedCorpus, links: ScratchTable, min_words: int) -> DataFr
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for visits in map(pa.table, batches):
             for shard in map(visits.take, rows_by_value(visits["shard"])):
-                automaton = SuffixAutomaton(*marshal.loads(automata.value[shard["shard"][0].as_py()]))
+                automaton = SuffixAutomaton(
+                    *marshal.loads(automata.value[shard["shard"][0].as_py()])
+                )
                 yield from _stream(shard, automaton, min_words).to_batches()
 
     return pieces.where("is_visitor").mapInArrow(stream, schema)
 
 
-def _routed_pieces(corpus: KeyedCorpus, links: DataFrame, n_shards: int, min_words: int) -> DataFrame:
+def _routed_pieces(
+    corpus: KeyedCorpus, links: DataFrame, n_shards: int, min_words: int
+) -> DataFrame:
     """The ``text`` of each piece, once for every ``shard`` that it belongs to or must visit."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,14 +137,21 @@ def _routed_pieces(corpus: KeyedCorpus, links: DataFrame, n_shards: int, min_wor
             first = starts_of(words.counts)[row] + routes["part"].to_numpy() * PIECE_WINDOWS
             end = np.minimum(first + PIECE_WINDOWS + min_words - 1, np.cumsum(words.counts)[row])
             data, bounds = words.data.tobytes(), zip(words.starts[first], words.ends[end - 1])
-            yield routes.append_column("text", pa.array([data[a:b] for a, b in bounds], pa.binary()))
+            yield routes.append_column(
+                "text", pa.array([data[a:b] for a, b in bounds], pa.binary())
+            )
 
     links = links.withColumn("shard", bucket(F.struct("earlier_key", "earlier_part"), n_shards))
-    roles = F.stack(F.lit(2), "key", "part", F.lit(False), "earlier_key", "earlier_part", F.lit(True))
+    roles = F.stack(
+        F.lit(2), "key", "part", F.lit(False), "earlier_key", "earlier_part", F.lit(True)
+    )
     routes = (
         links.select("shard", roles.alias("key", "part", "is_reference"))
         .groupBy("shard", "key", "part")
-        .agg(F.max("is_reference").alias("is_reference"), (~F.min("is_reference")).alias("is_visitor"))
+        .agg(
+            F.bool_or("is_reference").alias("is_reference"),
+            F.bool_or(~F.col("is_reference")).alias("is_visitor"),
+        )
     )
     lists = routes.groupBy("key").agg(F.collect_list(F.struct(*routes.columns)).alias("routes"))
     texts = Findings(lists).attach(corpus.texts, F.col("key"), "routes").where(F.size("routes") > 0)
@@ -161,7 +173,9 @@ def _stream(pieces: pa.Table, automaton: SuffixAutomaton, min_words: int) -> pa.
     found = [
         (key, part * PIECE_WINDOWS + start, part * PIECE_WINDOWS + end)
         for (key, part), words in _passages(pieces, "is_visitor").items()
-        for start, end in maximal_spans(automaton.matching_statistics(words, (key, part)), min_words)
+        for start, end in maximal_spans(
+            automaton.matching_statistics(words, (key, part)), min_words
+        )
     ]
     return pa.table(list(np.array(found, np.int64).reshape(-1, len(MATCH)).T), schema=MATCH)
 

@@ -36,8 +36,9 @@ def count_prefix_tokens(docs: DataFrame, model_path: str | Path) -> DataFrame:
     ``n_tokens``, its last entry. No begin or end tokens are counted.
 
     The model must be BPE with byte fallback and no normalisation; only the submitting machine needs
-    the file. Every row is counted alone and whole, so ids and repeats do not matter. A null or empty
-    text has the counts ``[0]``. Columns named like the results are replaced; no rows give no rows.
+    the file. Every row is counted alone and whole, so ids and repeats do not matter. A null or
+    empty text has the counts ``[0]``. Columns named like the results are replaced; no rows give no
+    rows.
     """
     model = Path(model_path).read_bytes()
     _refuse_unsupported(SentencePieceProcessor(model_proto=model))
@@ -100,8 +101,8 @@ class PrefixCounter:
         last_tokens, counts = [""], [0]
         for end, character in enumerate(fragment, 1):
             start = end - 1
-            while start >= 0 and (is_piece := endings.get(token := fragment[start:end])) is not None:
-                if is_piece and stay_apart(last_tokens[start], token):
+            while start >= 0 and (token := fragment[start:end]) in endings:
+                if endings[token] and stay_apart(last_tokens[start], token):
                     last_tokens.append(token)
                     counts.append(counts[start] + 1)
                     break
@@ -142,7 +143,7 @@ class PrefixCounter:
 
     @cached_property
     def _memo(self) -> FragmentMemo:
-        """Texts are cut before a character whose first byte follows the previous byte in no piece."""
+        """Texts are cut between characters wherever no piece has the two adjoining bytes."""
         may_cut = np.ones((256, 256), bool)
         may_cut[:, 0x80:0xC0] = False
         joined = {pair for piece in self._piece_ids for pair in pairwise(piece.encode())}

@@ -1,9 +1,9 @@
 """Token ids in ORC files, for training jobs to read in parallel or by document.
 
 A store is a published folder of ORC shards with one row per document. ORC's version 0.12 writer
-run-length encodes the integer streams, and cuts each shard into stripes that Spark reads in separate
-tasks. Every thousand rows get an index entry with the range and a Bloom filter of their ids, so a
-lookup skips the rest whichever order the documents are in.
+run-length encodes the integer streams, and cuts each shard into stripes that Spark reads in
+separate tasks. Every thousand rows get an index entry with the range and a Bloom filter of their
+ids, so a lookup skips the rest whichever order the documents are in.
 """
 
 import json
@@ -72,7 +72,9 @@ def write_tokens(
     spark = docs.sparkSession
     encoder = PerWorker(spark, Encoder(Path(tokenizer_path).read_text("utf-8")))
     order = F.col("doc_id") if order is None else order
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), order.alias("order"))
+    rows = docs.select(
+        F.col("doc_id").cast("long"), whole_text().alias("text"), order.alias("order")
+    )
     rows, keys = rows.withColumn("tie", F.xxhash64("text")), (F.asc_nulls_last("order"), "tie")
     ranged = rows.repartitionByRange(task_count(spark), *keys).sortWithinPartitions(*keys)
 
@@ -96,7 +98,9 @@ def write_tokens(
     return read_tokens(spark, folder)
 
 
-def read_tokens(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None) -> DataFrame:
+def read_tokens(
+    spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None
+) -> DataFrame:
     """``doc_id``, ``start`` (the ids stored before the document), ``n_tokens`` and ``ids``.
 
     With ``doc_ids``, only the rows whose index entries may hold one of them are decoded.
@@ -115,7 +119,9 @@ def read_tokens(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None
 def stored_order() -> Column:
     """The order in which the rows of a table that Spark wrote lie in its files."""
     name = F.input_file_name()
-    return F.struct(F.length(name), name, F.input_file_block_start(), F.monotonically_increasing_id())
+    return F.struct(
+        F.length(name), name, F.input_file_block_start(), F.monotonically_increasing_id()
+    )
 
 
 class Encoder:

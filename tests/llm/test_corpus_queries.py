@@ -43,13 +43,15 @@ def test_the_mix_comes_near_every_target(spark, sample_dir):
 def test_every_quoted_benchmark_item_is_caught(spark, sample_dir):
     quoting = "SELECT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
     planted = set(run_sql(sample_dir, quoting)["doc_id"].to_pylist())
-    caught = set(by_id(queries.benchmark_overlaps(spark, sample_dir).where("contaminated"), "n_items"))
+    caught = set(
+        by_id(queries.benchmark_overlaps(spark, sample_dir).where("contaminated"), "n_items")
+    )
     assert planted and planted <= caught and len(caught) <= 1.3 * len(planted)
 
 
 @pytest.mark.parametrize(
     "query, kind, marker",
-    [(queries.secret_spans, "assign", 'token = "'), (queries.personal_data_spans, "email", "@mail")],
+    [(queries.secret_spans, "assign", "token ="), (queries.personal_data_spans, "email", "@")],
 )
 def test_span_reports_count_what_they_list(spark, sample_dir, sample, query, kind, marker):
     rows = query(spark, sample_dir).toPandas().merge(sample)
@@ -77,5 +79,8 @@ def test_stored_token_ids_equal_the_library(spark, sample_dir, sample):
 def test_token_counts_equal_the_library(spark, sample_dir, sample):
     library = SentencePieceProcessor(model_file=str(tokenizer_file(COUNT_TOKENIZER)))
     counts = map(len, library.encode(list(sample.text)))
-    expected = {i: (len(t.encode()), n, n > 4096) for i, t, n in zip(sample.doc_id, sample.text, counts)}
-    assert by_id(queries.token_counts(spark, sample_dir), "n_bytes", "n_tokens", "over_limit") == expected
+    expected = {
+        i: (len(t.encode()), n, n > 4096) for i, t, n in zip(sample.doc_id, sample.text, counts)
+    }
+    counted = queries.token_counts(spark, sample_dir)
+    assert by_id(counted, "n_bytes", "n_tokens", "over_limit") == expected

@@ -9,8 +9,9 @@ from tests.support import tuples
 ACCESS = "AKIA" + "MADEUP00" * 2
 OPAQUE = "madeUp0ForTheTest/" * 2
 
+NAMES = "password|passwd|secret|token|api_?key"
 STRONG = {
-    "assign": r"""(?ia)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    "assign": rf"""(?ia)(?:{NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
     "access": "(AKIA[A-Z0-9]+)",
     "hex": "([0-9a-f]+)",
 }
@@ -28,7 +29,9 @@ def strong_spans_by_brute_force(text):
 
 def test_strong_spans_equal_brute_force(spark, either_plan):
     generator = random.Random(0)
-    parts = ["token", "API_key", "paſswd", "=", ": ", '"', " ", "\n\n", "😀", "0a" * 6, "AKIA", ACCESS]
+    parts = [
+        "token", "API_key", "paſswd", "=", ": ", '"', " ", "\n\n", "😀", "0a" * 6, "AKIA", ACCESS
+    ]
     texts = [
         *ODD_TEXTS,
         *("".join(generator.choices(parts, k=40)) for _ in range(300)),
@@ -70,7 +73,8 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     docs = with_clashes(documents(spark, rows), "secrets", "digest", "_found_key", "spans")
     scanned = scan_secrets(docs)
     assert scanned.columns == docs.columns
-    assert tuples(scanned.select("doc_id", "secrets.end")) == [(None, [20]), (1, []), *[(1, [20])] * 2]
+    ends = tuples(scanned.select("doc_id", "secrets.end"))
+    assert ends == [(None, [20]), (1, []), *[(1, [20])] * 2]
 
 
 def test_an_empty_table_stays_empty(spark):

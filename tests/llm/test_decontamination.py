@@ -69,7 +69,8 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, prose(1, 20))]), frame(spark, [], BENCHMARK)
     assert drop_contaminated(docs, benchmark).count() == 1
-    assert drop_contaminated(docs.limit(0), docs.withColumnRenamed("doc_id", "item_id")).count() == 0
+    one_item = docs.withColumnRenamed("doc_id", "item_id")
+    assert drop_contaminated(docs.limit(0), one_item).count() == 0
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

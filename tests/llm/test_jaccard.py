@@ -39,7 +39,7 @@ def components_of(ids, links):
 
 @pytest.fixture(scope="module")
 def texts():
-    popular, chained, boilerplate, long = prose(1, 90), prose(2, 400), prose(3, 80), prose(4, 30_000)
+    popular, chained, boilerplate, long = map(prose, (1, 2, 3, 4), (90, 400, 80, 30_000))
     texts = [
         *ODD_TEXTS,
         *("", "ONE", "two words", "Two\twords", "É", "é"),
@@ -61,8 +61,12 @@ def test_components_and_links_equal_brute_force(spark, texts, limits):
     with settings(spark, limits):
         join = JaccardJoin(documents(spark, texts.items()), FOUR_WORDS)
         found, classes = join.components(), by_id(join.classes(), "class_id")
-        assert tuples(found) == sorted((i, len(shingles_of(t)), component[i]) for i, t in texts.items())
-        between = {(*sorted((classes[a], classes[b])), float(j)) for (a, b), j in links.items() if j < 1}
+        assert tuples(found) == sorted(
+            (i, len(shingles_of(t)), component[i]) for i, t in texts.items()
+        )
+        between = {
+            (*sorted((classes[a], classes[b])), float(j)) for (a, b), j in links.items() if j < 1
+        }
         assert tuples(join.links()) == sorted(between)
     assert classes == components_of(texts, [pair for pair, index in links.items() if index == 1])
     assert Fraction(85, 100) in links.values()
@@ -70,7 +74,9 @@ def test_components_and_links_equal_brute_force(spark, texts, limits):
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     a, b, c = (prose(seed, 200) for seed in range(3))
-    rows = [(None, a), (5, edited(a, 9)), (5, edited(a, 9)), (5, b), (None, c), (7, None), (7, None)]
+    rows = [
+        (None, a), (5, edited(a, 9)), (5, edited(a, 9)), (5, b), (None, c), (7, None), (7, None)
+    ]
     docs = with_clashes(documents(spark, rows), "key", "_key", "size", "digest", "component")
     join = JaccardJoin(docs)
     assert Counter(tuples(join.components())) == {

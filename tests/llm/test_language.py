@@ -12,7 +12,9 @@ SETTINGS = LanguageSettings(max_examples=90, steps=600)
 
 def labelled(first_id, n_docs, n_words):
     languages = list(ALPHABETS) * n_docs
-    return [(i, prose(i, n_words, ALPHABETS[lang]), lang) for i, lang in enumerate(languages, first_id)]
+    return [
+        (i, prose(i, n_words, ALPHABETS[lang]), lang) for i, lang in enumerate(languages, first_id)
+    ]
 
 
 @pytest.fixture(scope="module")

@@ -54,7 +54,8 @@ def test_odd_texts_null_ids_repeated_rows_and_clashing_columns(spark):
     docs = with_clashes(documents(spark, rows), "size", "_size", "_plan", "weight", "stretch")
     plan = plan_mix(docs, tiered_curriculum())
     assert plan.columns == [*docs.columns, "source_size", "target", "positions"]
-    assert Counter((r.doc_id, r.size, len(r.positions), r._size) for r in plan.collect()) == Counter(
+    found = Counter((r.doc_id, r.size, len(r.positions), r._size) for r in plan.collect())
+    assert found == Counter(
         (i, len(words_of(text)), int(bool(words_of(text))), "my _size") for i, text in rows
     )
 

@@ -61,7 +61,7 @@ def test_format_and_context_decide(spark, model):
         "ask nobody [at] example [dot] org": "ask <email>",
         "please call 2025550123 today": "please call <phone> today",
         "your order 2025550123 is here": "your order 2025550123 is here",
-        "we met on 2021-03-14 12:30:45 and paid 1 250 000": "we met on 2021-03-14 12:30:45 and paid 1 250 000",
+        "on 2021-03-14 12:30:45 we paid 1 250 000": "on 2021-03-14 12:30:45 we paid 1 250 000",
         f"see +1 (202) 555-0123 {CARD} there": "see <phone> <card> there",
         "from 2001:db8:85a3::7334 again": "from <ip> again",
     }

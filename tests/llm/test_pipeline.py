@@ -23,10 +23,14 @@ LEAKS = [(300, f"{prose(300, 80)} {edited(ITEM, 7, 16, 25)} {prose(301, 20_000)}
 
 
 def write_corpus(spark, folder, rows):
-    clashing = ("kept", "key", "_key", "overlaps", "size", "position", "_position", "ids", "quality")
+    clashing = (
+        "kept", "key", "_key", "overlaps", "size", "position", "_position", "ids", "quality"
+    )
     tables = {
         "documents": with_clashes(documents(spark, rows), *clashing),
-        "labels": frame(spark, [(None, 1), *((i % 30, 1) for i in range(40))], "doc_id long, quality int"),
+        "labels": frame(
+            spark, [(None, 1), *((i % 30, 1) for i in range(40))], "doc_id long, quality int"
+        ),
         "benchmark": frame(spark, [(1, ITEM), (2, None)], "item_id long, text string"),
     }
     return write_tables(tables, str(folder))["documents"]

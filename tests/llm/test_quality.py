@@ -57,10 +57,13 @@ def test_measures_equal_brute_force(spark):
 
 
 def test_the_log_ratio_is_that_of_the_two_multinomials(spark):
-    good, junk = [prose(seed, 80, "ab") for seed in range(6)], ["buy!! now!! " * 9, "é | é | b", None]
+    good = [prose(seed, 80, "ab") for seed in range(6)]
+    junk = ["buy!! now!! " * 9, "é | é | b", None]
     trusted, raw = (documents(spark, enumerate(texts)) for texts in (good[:4], good + junk))
     model = fit_likelihood_ratio(trusted, raw, buckets=250_007, pseudo_count=1, raw_share=0.1)
-    target, background = (Counter(n for t in ts for n in ngrams_of(t)) for ts in (good[:4], good + junk))
+    target, background = (
+        Counter(n for t in ts for n in ngrams_of(t)) for ts in (good[:4], good + junk)
+    )
     scale = target.total() / background.total()
     for doc_id, found in by_id(judge_quality(raw, model), "log_ratio").items():
         counts = [(target[n], background[n] * scale) for n in ngrams_of((good + junk)[doc_id])]
@@ -70,7 +73,9 @@ def test_the_log_ratio_is_that_of_the_two_multinomials(spark):
 
 def test_unseen_good_texts_stay_and_junk_goes(spark):
     good = [prose(seed, 150) for seed in range(60)]
-    junk = [prose(seed, 150).replace(" ", mark) for seed, mark in enumerate(("### ", " | ") * 4, 99)]
+    junk = [
+        prose(seed, 150).replace(" ", mark) for seed, mark in enumerate(("### ", " | ") * 4, 99)
+    ]
     docs = documents(spark, enumerate(good + junk))
     model = fit_likelihood_ratio(docs.where("doc_id < 25"), docs)
     assert sorted(by_id(keep_good(docs, model), "text")) == list(range(60))

@@ -39,7 +39,8 @@ def test_remainders_equal_brute_force(spark, limits):
     texts = {(37 * number) % 1009 - 500: text for number, text in enumerate(texts)}
     with settings(spark, limits):
         cut = remove_repeats(documents(spark, texts.items()), min_words=8)
-        assert by_id(cut, "n_words", "n_removed", "kept_text") == remainders_by_brute_force(texts, 8)
+        remainders = by_id(cut, "n_words", "n_removed", "kept_text")
+    assert remainders == remainders_by_brute_force(texts, 8)
 
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):

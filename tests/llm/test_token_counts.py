@@ -39,11 +39,15 @@ def counts_by_encoding(library, text):
 @examples(deadline=None, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text(), min_size=1))
 def test_every_prefix_count_equals_encoding_that_prefix(library, counter, texts):
-    assert counter.count(pa.array(texts)).to_pylist() == [counts_by_encoding(library, t) for t in texts]
+    assert counter.count(pa.array(texts)).to_pylist() == [
+        counts_by_encoding(library, t) for t in texts
+    ]
 
 
 def test_odd_rows_are_counted_whole(spark, path, library):
-    rows = [*enumerate([*ODD_TEXTS, prose(1, 30_000), "ab" * 20_000]), (None, "a"), *[(9, "b c")] * 2]
+    rows = [
+        *enumerate([*ODD_TEXTS, prose(1, 30_000), "ab" * 20_000]), (None, "a"), *[(9, "b c")] * 2
+    ]
     docs = with_clashes(documents(spark, rows), "n_tokens", "prefix_tokens")
     counted = count_prefix_tokens(docs, path).select("doc_id", "n_tokens").collect()
     assert counted == [(doc_id, len(library.encode(text or ""))) for doc_id, text in rows]
@@ -58,4 +62,5 @@ def test_budget_questions_are_answered_from_the_counts(spark, path, library):
     budgets = range(counts[-1] + 2)
     longest = [text[: max(i for i, n in enumerate(counts) if n <= budget)] for budget in budgets]
     assert list(counted.select(*map(truncated_to, budgets)).first()) == longest
-    assert list(counted.select(*map(tokens_in_prefix, (0, 9, 99))).first()) == [0, counts[9], counts[-1]]
+    asked = counted.select(*map(tokens_in_prefix, (0, 9, 99)))
+    assert list(asked.first()) == [0, counts[9], counts[-1]]

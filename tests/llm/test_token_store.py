@@ -66,11 +66,14 @@ def test_a_lookup_decodes_few_rows_of_a_store_in_training_order(spark, tmp_path,
     shuffled.orderBy("text").write.parquet(str(tmp_path / "docs"))
     docs, layout = spark.read.parquet(str(tmp_path / "docs")), OrcLayout(stripe_bytes=50_000)
     store = write_tokens(docs, tmp_path / "store", path, 2, stored_order(), layout)
-    in_order = (rows.select("doc_id").toArrow() for rows in (store.sort("start"), docs.sort("text")))
+    in_order = (
+        rows.select("doc_id").toArrow() for rows in (store.sort("start"), docs.sort("text"))
+    )
     assert next(in_order)["doc_id"] == next(in_order)["doc_id"]
 
     shards = [orc.ORCFile(file) for file in Path(tmp_path).glob("store/v*/*.orc")]
-    assert {(s.file_version, s.row_index_stride, s.nstripes > 1) for s in shards} == {("0.12", 1000, True)}
+    forms = {(s.file_version, s.row_index_stride, s.nstripes > 1) for s in shards}
+    assert forms == {("0.12", 1000, True)}
 
     found = read_tokens(spark, tmp_path / "store", doc_ids=[20_000])
     assert [row.doc_id for row in found.collect()] == [20_000]
