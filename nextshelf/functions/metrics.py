@@ -19,12 +19,6 @@ def rmse(prediction: str | Column = "prediction") -> Column:
     return F.sqrt(F.avg(squared_error(prediction)))
 
 
-def hit_places(predicted: str, truth: str) -> Column:
-    """The ``hits`` of a best-first array of ids, given the array of relevant ids."""
-    places = F.transform(predicted, lambda book, i: F.when(F.array_contains(truth, book), i + 1))
-    return F.array_compact(places)
-
-
 def hits_within(k: int | Column) -> Column:
     return F.filter("hits", lambda place: place <= k)
 

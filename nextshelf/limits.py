@@ -1,6 +1,6 @@
 """Size limits that decide how work is spread. Each is a Spark setting with a default.
 
-Crossing a limit changes the plan and never drops a row.
+Crossing a limit changes the plan and never the result.
 """
 
 from dataclasses import dataclass
@@ -19,7 +19,7 @@ class Limit:
         return positive(int(spark.conf.get(self.setting, str(self.default))), self.setting)
 
 
-# Most vector values (rows times rank) sent to every task. Larger catalogues are joined by cell.
+# Most vector values (rows times rank) sent to every task. Larger catalogues are joined in tiles.
 BROADCAST_VALUES = Limit("spark.nextshelf.broadcastValues", 10_000_000)
 
 # Most rows of any counted table that is broadcast.
@@ -28,12 +28,21 @@ BROADCAST_ROWS = Limit("spark.nextshelf.broadcastRows", 1_000_000)
 # Most rows of one reader or book that meet in one task. Larger groups are split.
 GROUP_ROWS = Limit("spark.nextshelf.groupRows", 1_000_000)
 
-# Vectors on each side of one tile of a search that is joined by cell.
+# Vectors on each side of one tile of a search whose catalogue is too large to broadcast.
 TILE_VECTORS = Limit("spark.nextshelf.tileVectors", 50_000)
 
 # Id pairs that one tile counts or returns.
 TILE_PAIRS = Limit("spark.nextshelf.tilePairs", 8_000_000)
 
+# Rows in one bucket of a table that is read by key. A larger table has more buckets.
+BUCKET_ROWS = Limit("spark.nextshelf.bucketRows", 1_000_000)
+
+# Models that are fitted at once. Each holds its own copy of the ratings.
+CONCURRENT_FITS = Limit("spark.nextshelf.concurrentFits", 8)
+
+# Ratings that concurrent fits may hold together. Larger matrices are fitted fewer at a time.
+CONCURRENT_RATINGS = Limit("spark.nextshelf.concurrentRatings", 200_000_000)
+
 
 def positive(value: int, name: str) -> int:
     """Return ``value`` if it is a whole number above zero, else refuse it by ``name``."""

@@ -57,7 +57,8 @@ class FactorModel:
     """Two dictionaries ``(idx, raw id)`` and two factor tables ``(id, features)``.
 
     A factor row's ``id`` is a dictionary ``idx``. Operators take and return raw ids only, through
-    ``users`` and ``books``; an id without a factor row is unknown to the model.
+    ``users`` and ``books``; an id without a factor row is unknown to the model. ``fitted_with``
+    holds the settings that reproduce the fit, where they are known.
     """
 
     user_index: DataFrame
@@ -67,6 +68,7 @@ class FactorModel:
     rank: int
     most_users: int | None = None
     most_books: int | None = None
+    fitted_with: dict | None = None
 
     @classmethod
     def of_vectors(

@@ -54,15 +54,6 @@ def ranking_pairs(lists: DataFrame, truth: DataFrame) -> DataFrame:
     return recommended_ids(lists).join(never_broadcast(sets), "user_id")
 
 
-def hits_of_pairs(pairs: DataFrame) -> DataFrame:
-    """The hit table of ``(predicted, truth)`` arrays; repeats in the truth count once."""
-    return pairs.select(
-        "user_id",
-        F.size(F.array_distinct("truth")).cast("long").alias("n_relevant"),
-        metrics.hit_places("predicted", "truth").alias("hits"),
-    )
-
-
 def place_in_list() -> Column:
     """The place of ``book_id`` in the array ``predicted``, or null."""
     return F.nullif(F.array_position("predicted", F.col("book_id")), F.lit(0)).cast("int")
@@ -88,20 +79,32 @@ def model_hits(
     return hits_in_lists(recommend_subset(model, known, k), distinct_pairs(known))
 
 
-def scorecards(
-    model: FactorModel, held_out: DataFrame, k: int, threshold: float = RELEVANT_FROM
-) -> DataFrame:
-    """Per reader with scorable rows: ``n_scored``, their ``squared_error`` and the hit columns."""
-    pairs = (
-        predict_ratings(model, rated_rows(held_out))
+def judged_pairs(held_out: DataFrame, threshold: float = RELEVANT_FROM) -> DataFrame:
+    """All that scoring needs of ``held_out``, whatever the model: per rated pair, the number of its
+    ratings, their mean and variance, and whether one is ``relevant``."""
+    return (
+        rated_rows(held_out)
         .groupBy("user_id", "book_id")
         .agg(
             F.count("*").alias("n_scored"),
-            F.sum(metrics.squared_error()).alias("squared_error"),
+            F.avg("rating").alias("rating"),
+            F.var_pop("rating").alias("variance"),
             F.bool_or(is_relevant(threshold)).alias("relevant"),
         )
     )
-    lists = recommended_ids(recommend_subset(model, filter_relevant(held_out, threshold), k))
+
+
+def scorecards(
+    model: FactorModel, held_out: DataFrame, k: int, threshold: float = RELEVANT_FROM
+) -> DataFrame:
+    """Per reader with scorable rows: ``n_scored``, their ``squared_error`` and the hit columns."""
+    return _scorecards(model, judged_pairs(held_out, threshold), k)
+
+
+def _scorecards(model: FactorModel, judged: DataFrame, k: int) -> DataFrame:
+    squared_error = F.col("n_scored") * (metrics.squared_error() + F.col("variance"))
+    pairs = predict_ratings(model, judged).withColumn("squared_error", squared_error)
+    lists = recommended_ids(recommend_subset(model, judged.where("relevant"), k))
     return (
         lookup(pairs, never_broadcast(lists), "user_id", "left")
         .withColumn("place", F.when(F.col("relevant"), place_in_list()))
@@ -148,7 +151,12 @@ def evaluate_model(
     threshold: float = RELEVANT_FROM,
 ) -> DataFrame:
     """One row with RMSE, MAP, NDCG and precision; rows that the model cannot score are left out."""
-    return scorecards(model, held_out, k, threshold).agg(*scorecard_totals(ranking_metrics(k)))
+    return evaluate_on_pairs(model, judged_pairs(held_out, threshold), k)
+
+
+def evaluate_on_pairs(model: FactorModel, judged: DataFrame, k: int) -> DataFrame:
+    """Like ``evaluate_model``, on ``judged_pairs`` that were prepared once for many models."""
+    return _scorecards(model, judged, k).agg(*scorecard_totals(ranking_metrics(k)))
 
 
 def rating_error(model: FactorModel, held_out: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nextshelf.concurrency import concurrently
 from nextshelf.model import FACTOR_COLUMNS, SIDES, FactorModel, Vectors, under_raw_ids
 from nextshelf.sources.tables import SchemaError, find_table, publish_tables, read_table, table_path
-from nextshelf.sources.versions import resolve
+from nextshelf.sources.versions import Output, resolve
 
 MODEL_TABLES = ("user_index", "book_index", "user_factors", "book_factors")
 
@@ -17,7 +17,7 @@ MODEL_TABLES = ("user_index", "book_index", "user_factors", "book_factors")
 def save_model(model: FactorModel, folder: str, **notes) -> FactorModel:
     """Publish all four tables in one step, replacing an earlier model; return the saved model."""
     tables = {name: getattr(model, name) for name in MODEL_TABLES}
-    return replace(model, **publish_tables(tables, folder, **notes))
+    return replace(model, **publish_tables(tables, folder, fitted_with=model.fitted_with, **notes))
 
 
 def load_model(spark: SparkSession, folder: str) -> FactorModel:
@@ -28,7 +28,9 @@ def load_model(spark: SparkSession, folder: str) -> FactorModel:
     ranks = set(lengths) - {None}
     if len(ranks) > 1:
         raise SchemaError(f"{folder}: user and book vectors differ in length: {sorted(ranks)}")
-    return FactorModel(*indexes, *factors, max(ranks, default=1), *counts)
+    version = Output(spark, folder).current()
+    fitted_with = version.notes.get("fitted_with") if version else None
+    return FactorModel(*indexes, *factors, max(ranks, default=1), *counts, fitted_with)
 
 
 def load_vectors(spark: SparkSession, folder: str, side: str) -> Vectors:

@@ -19,6 +19,7 @@ from nextshelf.model import FactorModel, Vectors
 AS_IF_HUGE = {
     "spark.nextshelf.broadcastValues": 200,
     "spark.nextshelf.broadcastRows": 25,
+    "spark.nextshelf.bucketRows": 10,
     "spark.nextshelf.groupRows": 80,
     "spark.nextshelf.tileVectors": 12,
     "spark.nextshelf.tilePairs": 2_500,
@@ -27,6 +28,10 @@ AS_IF_HUGE = {
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(
+            f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}"
+        )
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
