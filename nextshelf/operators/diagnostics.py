@@ -114,8 +114,8 @@ def metric_confidence(
 ) -> DataFrame:
     """Bootstrap intervals for the mean ranking metrics of a hit table.
 
-    Readers are dealt at random into strata of a few thousand, and each is resampled with
-    replacement in its own task. Strata that large and alike take next to nothing from the spread.
+    Readers are dealt into strata of a few thousand, each resampled in its own task. A resample's
+    draws fall on the strata multinomially, so this is the plain bootstrap at every size.
     """
     values = ranking_metrics(k)
     names = list(values)
@@ -124,14 +124,18 @@ def metric_confidence(
         **{name: F.avg(name) for name in names},
     )
 
+    strata = max(1, math.ceil(readers.count / READERS_PER_STRATUM))
+    dealt = readers.rows.withColumn("stratum", bucket("user_id", strata))
+    counted = dealt.groupBy("stratum").count().toArrow()
+    sizes = np.bincount(counted["stratum"], counted["count"], strata)
+
     def resample(key: tuple[pa.Scalar, ...], stratum: pa.Table) -> pa.Table:
         table = np.column_stack(stratum.sort_by("user_id").select(names).columns)
         random, n = np.random.default_rng([seed, key[0].as_py()]), len(table)
-        weights = (np.bincount(random.integers(n, size=n), minlength=n) for _ in range(resamples))
-        sums = [times_drawn @ table for times_drawn in weights]
+        n_draws = draws_on_stratum(key[0].as_py(), sizes, resamples, seed)
+        sums = [np.bincount(random.integers(n, size=m), minlength=n) @ table for m in n_draws]
         return pa.table([np.arange(resamples), *np.transpose(sums)], names=["resample", *names])
 
-    strata = max(1, math.ceil(readers.count / READERS_PER_STRATUM))
     tails = [(1 - level) / 2, (1 + level) / 2]
     summaries = (
         F.struct(
@@ -144,7 +148,7 @@ def metric_confidence(
         for name in names
     )
     return (
-        by_number(readers.rows.withColumn("stratum", bucket("user_id", strata)), "stratum", strata)
+        by_number(dealt, "stratum", strata)
         .groupBy("stratum")
         .applyInArrow(resample, ", ".join(["resample bigint", *(f"{n} double" for n in names)]))
         .groupBy("resample")
@@ -152,3 +156,21 @@ def metric_confidence(
         .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
     )
+
+
+def draws_on_stratum(stratum: int, sizes: np.ndarray, resamples: int, seed: int) -> np.ndarray:
+    """How many of each resample's draws fall on one of the strata with these ``sizes``.
+
+    Draws are split binomially between halves of the strata, then halves of those. Each split has
+    its own seed, so all tasks agree on it without talking to each other.
+    """
+    first, end, n_draws = 0, len(sizes), np.full(resamples, int(sizes.sum()))
+    while end - first > 1:
+        middle = (first + end) // 2
+        share = sizes[first:middle].sum() / sizes[first:end].sum()
+        lower = np.random.default_rng([seed, first, end]).binomial(n_draws, share)
+        if stratum < middle:
+            end, n_draws = middle, lower
+        else:
+            first, n_draws = middle, n_draws - lower
+    return n_draws

@@ -9,7 +9,7 @@ from nextshelf.functions import metrics
 from nextshelf.operators import diagnostics, evaluation, profiles
 from nextshelf.queries import profiling, quality
 from nextshelf.queries.shared_sql import READ, VECTORS
-from tests.support import assert_same_rows, frame, run_sql, tuples
+from tests.support import assert_same_rows, frame, model_of, run_sql, tuples
 
 PAIRS = [
     (1, [1, 2, 3, 4, 5], [1, 3, 9]),
@@ -36,13 +36,33 @@ def pairs(spark):
     return frame(spark, PAIRS, "user_id int, predicted array<double>, truth array<double>")
 
 
-def test_metrics_of_known_cases(pairs):
-    scored = evaluation.user_ranking_metrics(evaluation.hits_of_pairs(pairs), 3)
+@pytest.fixture
+def hits(spark, pairs):
+    """A reader without relevant books has no relevant pair, and so gets their row by hand."""
+    lists = pairs.select("user_id", F.col("predicted").alias("book_ids"))
+    relevant = pairs.select("user_id", F.explode("truth").alias("book_id")).distinct()
+    return evaluation.hits_in_lists(lists, relevant).union(frame(spark, [(4, 0, [])], HIT_SCHEMA))
+
+
+def test_metrics_of_known_cases(hits):
+    scored = evaluation.user_ranking_metrics(hits, 3)
     assert np.array(tuples(scored))[:, 3:] == pytest.approx(np.array(EXPECTED), abs=1e-6)
 
 
-def test_means_equal_mllib(pairs):
-    means = evaluation.hits_of_pairs(pairs).agg(*evaluation.ranking_means(3)).first()
+@pytest.mark.parametrize("case", range(5))
+def test_scorecards_of_known_cases(spark, case):
+    user, predicted, truth = PAIRS[case]
+    scores = {book: [-9.0] for book in range(11)} | {b: [-i] for i, b in enumerate(predicted)}
+    ratings = [(user, 0, 1), (user, 0, 2), *((user, book, 4) for book in truth)]
+    held_out = frame(spark, ratings, "user_id bigint, book_id bigint, rating int")
+    cards = evaluation.scorecards(model_of(spark, {user: [1]}, scores), held_out, len(predicted))
+    error, *quality = cards.select("squared_error", *evaluation.ranking_metrics(3).values()).first()
+    assert quality == pytest.approx(EXPECTED[case], abs=1e-6)
+    assert error == pytest.approx(sum((scores[book][0] - stars) ** 2 for _, book, stars in ratings))
+
+
+def test_means_equal_mllib(pairs, hits):
+    means = hits.agg(*evaluation.ranking_means(3)).first()
     judge = RankingEvaluator(predictionCol="predicted", labelCol="truth", k=3)
     names = ("meanAveragePrecision", "ndcgAtK", "precisionAtK")
     assert means[1:] == pytest.approx([judge.setMetricName(name).evaluate(pairs) for name in names])
@@ -67,6 +87,27 @@ def test_intervals_equal_a_plain_bootstrap(spark, n_users):
     assert (got.ci_low, got.ci_high) == pytest.approx(wanted, abs=means.std() / 2 + 1e-12)
 
 
+def test_draws_fall_on_strata_multinomially():
+    sizes = np.array([500, 0, 1_500, 3_000, 5_000])
+    draws = np.array([diagnostics.draws_on_stratum(n, sizes, 20_000, 1) for n in range(5)])
+    assert (draws.sum(axis=0) == sizes.sum()).all()
+    assert draws.mean(axis=1) == pytest.approx(sizes, rel=0.01)
+    assert draws.var(axis=1) == pytest.approx(sizes * (1 - sizes / sizes.sum()), rel=0.05)
+
+
+def test_all_three_reported_intervals_equal_a_plain_bootstrap(spark, sample_dir):
+    readers = run_sql(sample_dir, quality.USER_RANKING_METRICS_SQL).to_pandas()
+    resamples = np.random.default_rng(0).integers(len(readers), size=(20_000, len(readers)))
+    rows = quality.metric_confidence(spark, sample_dir).collect()
+    assert [row.metric for row in rows] == ["mean_ap", "ndcg", "precision_at_k"]
+    for row in rows:
+        values = readers[row.metric.removeprefix("mean_")].to_numpy()
+        means = values[resamples].mean(axis=1)
+        assert row.estimate == pytest.approx(values.mean())
+        wanted = np.quantile(means, [0.025, 0.975])
+        assert (row.ci_low, row.ci_high) == pytest.approx(wanted, abs=means.std() / 2)
+
+
 def test_intervals_of_nobody_are_null(spark):
     rows = diagnostics.metric_confidence(frame(spark, [], HIT_SCHEMA), 10).collect()
     assert [row[1:] for row in rows] == [(0, None, None, None)] * 3
