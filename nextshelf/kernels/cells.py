@@ -10,13 +10,18 @@ from nextshelf.kernels.arrays import to_lists, unit_rows
 # Widens a cell's range of cosines to cover floating-point error.
 COSINE_MARGIN = 1e-6
 
+# Without a number of cells, a query opens those expected to hold this share of its best items.
+TARGET_RECALL = 0.99
+BISECTIONS = 16
+
 
 class CellMap(NamedTuple):
     """Cell ``numbers[i]`` holds ``sizes[i]`` items within the angle ``angles[i]`` of its centre.
 
     That is in the augmented space, where all items have the length ``longest``. Queries are zero in
-    the added coordinate, so ``pivots`` holds the unit centres without it. Methods take one query
-    per row and return one column per cell.
+    the added coordinate, so ``pivots`` holds the unit centres without it. ``means`` and
+    ``variances`` describe each coordinate of a cell's own vectors. Methods take one query per row
+    and return one column per cell.
     """
 
     numbers: np.ndarray
@@ -24,17 +29,23 @@ class CellMap(NamedTuple):
     pivots: np.ndarray
     angles: np.ndarray
     longest: float
+    means: np.ndarray
+    variances: np.ndarray
 
-    def order(self, queries: np.ndarray) -> np.ndarray:
-        """Cell positions, most promising first."""
-        return np.argsort(-(queries @ self.pivots.T), axis=1)
+    def nearest(self, queries: np.ndarray, n_cells: int | None, n_items: int) -> np.ndarray:
+        """Mark the best ``n_cells`` cells, and further ones until they hold ``n_items``.
 
-    def nearest(self, queries: np.ndarray, n_cells: int, n_items: int) -> np.ndarray:
-        """Mark the best ``n_cells`` cells, and further ones until they hold ``n_items``."""
-        order = self.order(queries)
+        Without ``n_cells``, each query takes as many as its own expected recall calls for.
+        """
+        promise = queries @ self.pivots.T if n_cells else self._lead(queries, n_items)
+        order = np.argsort(-promise, axis=1)
         sizes = self.sizes[order]
         wanted = np.cumsum(sizes, axis=1) - sizes < n_items
-        wanted[:, :n_cells] = True
+        if n_cells:
+            wanted[:, :n_cells] = True
+        else:
+            hits = sizes * _normal_share_below(np.take_along_axis(promise, order, axis=1))
+            wanted |= np.cumsum(hits, axis=1) - hits < TARGET_RECALL * hits.sum(axis=1)[:, None]
         marks = np.empty_like(wanted)
         np.put_along_axis(marks, order, wanted, axis=1)
         return marks
@@ -51,3 +62,23 @@ class CellMap(NamedTuple):
     def listed(self, marks: np.ndarray) -> pa.ListArray:
         """The numbers of each query's marked cells."""
         return to_lists(self.numbers[np.nonzero(marks)[1]], marks.sum(axis=1))
+
+    def _lead(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """By how many standard deviations a cell's mean score leads the ``k``-th best score.
+
+        That score is estimated by bisection, taking the scores within each cell to be normal.
+        """
+        directions = unit_rows(queries)[0]
+        means = directions @ self.means.T
+        spreads = np.sqrt(directions**2 @ self.variances.T) + COSINE_MARGIN * (self.longest or 1)
+        low, high = (means - 7 * spreads).min(axis=1), (means + 7 * spreads).max(axis=1)
+        for _ in range(BISECTIONS):
+            middle = (low + high) / 2
+            is_too_low = _normal_share_below((means - middle[:, None]) / spreads) @ self.sizes > k
+            low, high = np.where(is_too_low, middle, low), np.where(is_too_low, high, middle)
+        return (means - low[:, None]) / spreads
+
+
+def _normal_share_below(z: np.ndarray) -> np.ndarray:
+    """The standard normal distribution function, to within 0.001."""
+    return (1 + np.tanh(z * (0.7979 + 0.0357 * z * z))) / 2

@@ -1,6 +1,7 @@
 """Counting the items of a block that outrank a given item for a given query."""
 
 import numpy as np
+import pyarrow as pa
 
 from nextshelf.kernels.arrays import row_products, rows_by_value, starts_of, to_matrix
 from nextshelf.kernels.scoring import SCORES_PER_STEP, ItemBlock, Queries
@@ -9,14 +10,20 @@ from nextshelf.kernels.scoring import SCORES_PER_STEP, ItemBlock, Queries
 COMPARISONS_PER_SORT = 16
 
 
+def with_target(pairs: Queries) -> Queries:
+    """Replace ``item_vector`` by its score, the ``target``, summed as all other scores are."""
+    targets = row_products(to_matrix(pairs["vector"]), to_matrix(pairs["item_vector"]))
+    return pairs.drop_columns("item_vector").append_column("target", pa.array(targets))
+
+
 def count_ahead(block: ItemBlock, pairs: Queries) -> np.ndarray:
-    """One count per row ``(query, vector, item, item_vector)``; a lower id wins a tie.
+    """One count per row ``(query, vector, item, target)``; a lower id wins a tie.
 
     Each query is scored once against the block's distinct vectors. Those clearly above an item are
     counted outright, and only those within floating-point error of it are scored again.
     """
     vectors, items = to_matrix(pairs["vector"]), np.asarray(pairs["item"])
-    targets = row_products(vectors, to_matrix(pairs["item_vector"]))
+    targets = np.asarray(pairs["target"])
     slacks = np.linalg.norm(vectors, axis=1) * block.scale * block.slack(np.float64)
     bands = np.stack([targets + slacks, targets - slacks])
     lower_ids = np.searchsorted(block.id_values, items)

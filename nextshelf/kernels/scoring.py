@@ -73,7 +73,7 @@ class ItemBlock:
             yield self._with_few_copies(k + int(most_seen))._best_by_runs(step, k)
 
     def best_nearby(
-        self, queries: Queries, k: int, cells: CellMap, probes: int
+        self, queries: Queries, k: int, cells: CellMap, probes: int | None
     ) -> Iterator[pa.RecordBatch]:
         """Like ``best``, scoring only the items whose ``cell`` is among a query's nearest."""
         return self._with_few_copies(k)._best_by_cells(queries, k, cells, probes)
@@ -114,24 +114,24 @@ class ItemBlock:
         return self._lists(step, vectors, rows[wanted], positions[wanted], k)
 
     def _best_by_cells(
-        self, queries: Queries, k: int, cells: CellMap, probes: int
+        self, queries: Queries, k: int, cells: CellMap, probes: int | None
     ) -> Iterator[pa.RecordBatch]:
         """Lay the rough scores of each query's cells side by side in one row, and screen that."""
         cell_of_item = np.searchsorted(cells.numbers, self.table["cell"].to_numpy())
-        cells = cells._replace(sizes=np.bincount(cell_of_item, minlength=len(cells.numbers)))
+        held = np.bincount(cell_of_item, minlength=len(cells.numbers))
         by_cell = np.argsort(cell_of_item, kind="stable").astype(np.int32)
-        members = np.split(by_cell, np.cumsum(cells.sizes)[:-1])
+        members = np.split(by_cell, np.cumsum(held)[:-1])
         screens = [self.screen[positions].T.copy() for positions in members]
-        widest = np.sort(cells.sizes)[-probes:].sum() + k
+        widest = np.sort(held)[::-1][:probes].sum() + k
         for step in slices(queries, 1 + 2 * SCORES_PER_STEP // widest):
             vectors = to_matrix(step["vector"])
             directions, lengths = _directions(vectors)
             marks = cells.nearest(vectors, probes, k)
-            ends = np.cumsum(marks * cells.sizes, axis=1)
+            ends = np.cumsum(marks * held, axis=1)
             rough = np.full((len(step), ends[:, -1].max()), -np.inf, dtype=np.float32)
             positions = np.empty(rough.shape, dtype=np.int32)
             for cell in np.flatnonzero(marks.any(axis=0)):
-                rows, size = np.flatnonzero(marks[:, cell]), cells.sizes[cell]
+                rows, size = np.flatnonzero(marks[:, cell]), held[cell]
                 slots = rows, ends[rows, cell] - size
                 _stretches(rough, size)[slots] = directions[rows] @ screens[cell]
                 _stretches(positions, size)[slots] = members[cell]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from nextshelf.kernels.scoring import ItemBlock
 from nextshelf.limits import most_broadcast_vectors
 from nextshelf.operators.joins import spread
+from nextshelf.sources.scratch import broadcast
 
 
 def broadcast_if_small(items: DataFrame, most_rows: int, rank: int) -> Broadcast | None:
@@ -16,7 +17,7 @@ def broadcast_if_small(items: DataFrame, most_rows: int, rank: int) -> Broadcast
     spark = items.sparkSession
     if most_rows > most_broadcast_vectors(spark, rank):
         return None
-    return spark.sparkContext.broadcast(items.toArrow())
+    return broadcast(spark, items.toArrow())
 
 
 def scan_catalogue(

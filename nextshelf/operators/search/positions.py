@@ -1,50 +1,92 @@
 """The place of given items in a query's ranking of the whole catalogue."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.kernels.placing import count_ahead
-from nextshelf.kernels.scoring import ItemBlock, Queries
+from nextshelf.kernels.arrays import list_lengths, slices, to_lists
+from nextshelf.kernels.placing import count_ahead, with_target
+from nextshelf.kernels.scoring import ItemBlock
 from nextshelf.model import Vectors
+from nextshelf.operators.joins import spread
 from nextshelf.operators.search.catalogue import scan_catalogue
-from nextshelf.operators.search.tiles import route, visit_cells
+from nextshelf.operators.search.tiles import WholeCatalogue, visit_cells
 from nextshelf.operators.search.top_k import ExactSearch
 
-PAIR = ["query", "item"]
+# A query travels to a tile with up to this many of its items at once.
+CHUNK_ITEMS = 256
+CHUNKS_PER_STEP = 512
 
 
 def catalogue_positions(pairs: DataFrame, items: Vectors) -> DataFrame:
     """Rank distinct rows ``(query, vector, item, item_vector, score)`` among all ``items``.
 
     Returns ``(query, item, score, n_ahead, n_items)``. A place is a count of better items, which
-    adds up over cells; those wholly above or below the score are not opened.
+    adds up over the shards of a large catalogue.
     """
+    search = ExactSearch(items)
+    if search.catalogue is None:
+        return _count_in_tiles(pairs, search.stored)
+
+    def count(block: ItemBlock, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ahead = pa.array(count_ahead(block, with_target(rows)))
+        yield rows.select(["query", "item", "score"]).append_column("n_ahead", ahead)
+
     types = dict(pairs.dtypes)
     schema = f"query {types['query']}, item {types['item']}, score double, n_ahead bigint"
+    counted = scan_catalogue(pairs, search.catalogue, count, schema)
+    return counted.withColumn("n_items", F.lit(search.catalogue.value.num_rows))
 
-    def count(block: ItemBlock, rows: Queries) -> Queries:
-        ahead = pa.array(count_ahead(block, rows))
-        return rows.select([*PAIR, "score"]).append_column("n_ahead", ahead)
 
-    search = ExactSearch(items)
-    catalogue, index = search.catalogue, search.index
-    if catalogue is not None:
-        counted = scan_catalogue(pairs, catalogue, lambda b, rows: [count(b, rows)], schema)
-        return counted.withColumn("n_items", F.lit(catalogue.value.num_rows))
-
-    cells = index.cell_map
-
-    def undecided(step: pa.RecordBatch, vectors: np.ndarray) -> dict:
-        (low, high), score = cells.score_range(vectors), step["score"].to_numpy()[:, None]
-        marks = (low <= score) & (score <= high)
-        return {"cells": cells.listed(marks), "n_ahead": (low > score) @ cells.sizes}
-
-    routed = route(pairs, PAIR, index, undecided, "cells array<int>, n_ahead bigint")
-    return (
-        visit_cells(routed.drop("n_ahead"), PAIR, index, count, schema)
-        .union(routed.select(*PAIR, "score", "n_ahead"))
-        .groupBy(*PAIR, "score")
-        .agg(F.sum("n_ahead").alias("n_ahead"), F.lit(index.n_items).alias("n_items"))
+def _count_in_tiles(pairs: DataFrame, catalogue: WholeCatalogue) -> DataFrame:
+    def count(block: ItemBlock, visitors: pa.Table) -> pa.Table:
+        steps = slices(visitors, CHUNKS_PER_STEP)
+        ahead = np.concatenate([count_ahead(block, _unchunked(step)) for step in steps])
+        counts = to_lists(ahead, list_lengths(visitors["items"]))
+        return visitors.select(chunk).append_column("ahead", counts)
+
+    types, chunk = dict(pairs.dtypes), ["query", "first_item"]
+    chunk_columns = f"query {types['query']}, first_item {types['item']}"
+    lists = f"vector {types['vector']}, items array<{types['item']}>, targets array<double>"
+    # Adaptive execution splits the rows of a query that has very many.
+    by_query = pairs.hint("rebalance", "query").sortWithinPartitions("query")
+    chunks = catalogue.routed(by_query.mapInArrow(_chunked, f"{chunk_columns}, {lists}"))
+
+    schema = f"{chunk_columns}, ahead array<bigint>"
+    counts = visit_cells(chunks, chunk, catalogue, count, schema, CHUNK_ITEMS)
+    totals = (
+        spread(counts, *chunk)
+        .select(*chunk, F.posexplode("ahead"))
+        .groupBy(*chunk, "pos")
+        .agg(F.sum("col").alias("n_ahead"))
+    )
+    asked = chunks.select(*chunk, F.posexplode(F.arrays_zip("items", "targets")))
+    return asked.join(totals, [*chunk, "pos"]).select(
+        "query",
+        F.col("col.items").alias("item"),
+        F.col("col.targets").alias("score"),
+        "n_ahead",
+        F.lit(catalogue.n_items).alias("n_items"),
     )
+
+
+def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather runs of rows with the same query into lists of ``items`` and their ``targets``."""
+    for rows in map(with_target, batches):
+        queries = rows["query"].dictionary_encode().indices.to_numpy()
+        is_first = np.diff(queries, prepend=-1) != 0
+        is_first[::CHUNK_ITEMS] = True
+        firsts, sizes = rows.filter(is_first), np.diff(np.flatnonzero(np.r_[is_first, True]))
+        lists = (to_lists(rows[name], sizes) for name in ("item", "target"))
+        columns = [firsts["query"], firsts["item"], firsts["vector"], *lists]
+        yield pa.record_batch(columns, ["query", "first_item", "vector", "items", "targets"])
+
+
+def _unchunked(chunks: pa.Table) -> pa.Table:
+    rows = chunks.select(["query", "vector"]).take(pc.list_parent_indices(chunks["items"]))
+    rows = rows.append_column("item", pc.list_flatten(chunks["items"]))
+    return rows.append_column("target", pc.list_flatten(chunks["targets"]))

@@ -1,5 +1,6 @@
-"""Joining queries to the cells of an index that is too large to broadcast."""
+"""Joining queries to a catalogue that is too large to broadcast."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,34 +16,47 @@ from nextshelf.limits import TILE_PAIRS, TILE_VECTORS, task_count
 from nextshelf.operators.joins import cogrouped, lookup, never_broadcast, spread
 from nextshelf.operators.search.index import CellIndex
 from nextshelf.sources.scratch import materialize
+from nextshelf.sources.tables import report
 
 TILE = ("cell", "shard", "lane")
 
 
+class WholeCatalogue:
+    """Rows ``(item, vector)`` as a single cell that every query visits.
+
+    Its shards are full tiles, so a query travels as few times as the tile size allows.
+    """
+
+    def __init__(self, items: DataFrame, n_items: int):
+        self.n_items = n_items
+        self.n_shards = math.ceil(n_items / TILE_VECTORS.of(items.sparkSession))
+        self.postings = materialize(items.withColumn("cell", F.lit(0)))
+        self.cells = report(items.sparkSession, [(0, n_items)], "cell int, n_items bigint")
+
+    def routed(self, queries: DataFrame) -> DataFrame:
+        return materialize(queries.withColumn("cells", F.array(F.lit(0))))
+
+
 def route(
-    queries: DataFrame,
-    spread_by: list[str],
-    index: CellIndex,
-    choose: Callable[[pa.RecordBatch, np.ndarray], dict],
-    added: str = "cells array<int>",
+    queries: DataFrame, index: CellIndex, choose: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """Store ``queries`` with the columns that ``choose`` makes from their vectors."""
-    step_size = SCORES_PER_STEP // index.n_cells
+    """Store ``queries`` with the ``cells`` that ``choose`` marks for their vectors."""
+    cells, step_size = index.cell_map, SCORES_PER_STEP // index.n_cells
 
-    def add_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for step in slices(batch, step_size):
-                kept = dict(zip(step.column_names, step.columns))
-                yield pa.record_batch(kept | choose(step, to_matrix(step["vector"])))
+                marks = choose(step, to_matrix(step["vector"]))
+                yield step.append_column("cells", cells.listed(marks))
 
-    schema = StructType([*queries.schema, *StructType.fromDDL(added)])
-    return materialize(spread(queries, *spread_by).mapInArrow(add_columns, schema))
+    schema = StructType([*queries.schema, *StructType.fromDDL("cells array<int>")])
+    return materialize(spread(queries, "query").mapInArrow(add_cells, schema))
 
 
 def visit_cells(
     routed: DataFrame,
     spread_by: list[str],
-    index: CellIndex,
+    index: CellIndex | WholeCatalogue,
     answer: Callable[[ItemBlock, pa.Table], pa.Table],
     schema: str,
     results_per_query: int = 1,

@@ -1,51 +1,45 @@
 """Exact and approximate top-k search.
 
 A catalogue that passes the size check is broadcast and scanned where the queries are. A larger one
-is joined by cell in two passes: the nearest cells give each query a score to beat, and then only
-cells whose bound reaches that score are visited.
+meets the queries in tiles, which return only short partial lists.
 """
 
-import logging
+import math
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextshelf.functions.vectors import is_zero
-from nextshelf.kernels.arrays import list_lengths, to_matrix
+from nextshelf.kernels.arrays import list_lengths
 from nextshelf.kernels.merging import merge_lists
 from nextshelf.kernels.scoring import ItemBlock
-from nextshelf.limits import most_broadcast_vectors, positive
+from nextshelf.limits import positive
 from nextshelf.model import Vectors
 from nextshelf.operators.joins import lookup, never_broadcast, spread
 from nextshelf.operators.search.catalogue import broadcast_if_small, scan_catalogue
-from nextshelf.operators.search.index import CellIndex, build_coarse_index
-from nextshelf.operators.search.tiles import route, visit_cells
+from nextshelf.operators.search.index import CellIndex
+from nextshelf.operators.search.tiles import WholeCatalogue, route, visit_cells
 from nextshelf.operators.vectors import known_to
-from nextshelf.sources.scratch import materialize
+from nextshelf.sources.scratch import ScratchTable, materialize
 
-logger = logging.getLogger(__name__)
-
-# Approximate search aims at this recall, as measured on this many of the queries.
-TARGET_RECALL = 0.97
-CALIBRATION_QUERIES = 256
+# A tile lists its even share of a query's best items, and this many standard deviations more.
+SPARE_DEVIATIONS = 6
 # The cells that set a query's score to beat.
 FIRST_PASS_CELLS = 3
-# How many of the lowest ids a zero query may have seen and still be answered from them.
-SPARE_LOWEST_IDS = 1_000
 
 
 class ExactSearch:
-    """Items that are broadcast or indexed once and then serve any number of searches."""
+    """Items that are broadcast or stored once and then serve any number of searches."""
 
     def __init__(self, items: Vectors):
         items = items.counted()
         self._key, self._offered = items.key, items.named("vector", "item")
         self.catalogue = broadcast_if_small(self._offered, items.most_rows, items.rank)
-        self.index = build_coarse_index(items) if self.catalogue is None else None
+        self.stored = None if self.catalogue else WholeCatalogue(self._offered, items.most_rows)
 
     def top_k(self, queries: Vectors, k: int, seen: DataFrame | None = None) -> DataFrame:
         """Each query's ``k`` best items, leaving out the pairs of ids that occur in ``seen``."""
@@ -54,7 +48,7 @@ class ExactSearch:
         if seen is not None:
             seen = known_to(queries, seen.select(queries.key, self._key)).toDF("query", "item")
         if self.catalogue is None:
-            return _join_by_cell(asked, self.index, k, seen=seen)
+            return _join_in_full_tiles(asked, self.stored, k, seen)
         return _scan(asked, self._offered, self.catalogue, k, seen)
 
 
@@ -70,36 +64,21 @@ def approximate_top_k(
 ) -> DataFrame:
     """Each query's ``k`` best items within its ``probes`` nearest cells, with true scores.
 
-    More cells are opened where those hold fewer than ``k`` items. By default ``probes`` is
-    measured on the queries themselves, see ``calibrate_probes``.
+    More cells are opened where those hold fewer than ``k`` items. Without ``probes``, each query
+    opens the cells in which it expects nearly all of its best items, whoever else is served.
     """
     positive(k, "k")
-    probes = calibrate_probes(queries, index, k) if probes is None else positive(probes, "probes")
-    logger.info("searching %d of %d cells for each query", probes, index.n_cells)
-    return _search_index(queries.named("vector", "query"), index, k, probes)
-
-
-def calibrate_probes(
-    queries: Vectors, index: CellIndex, k: int, recall: float = TARGET_RECALL
-) -> int:
-    """The fewest cells that hold the share ``recall`` of some trial queries' exact answers."""
-    asked = queries.named("vector", "query").where(~is_zero("vector"))
-    trial = asked.orderBy(F.xxhash64("query")).limit(CALIBRATION_QUERIES).toArrow()["vector"]
-    if len(trial) == 0 or index.n_items <= k:
-        return max(index.n_cells, 1)
-    numbered = pa.table({"query": np.arange(len(trial)), "vector": trial})
-    answers = _search_index(queries.spark.createDataFrame(numbered), index, k, index.n_cells)
-    # The answers have at most k items for each of the few trial queries.
-    hits = (
-        F.broadcast(answers.select("query", F.explode("items").alias("item")))
-        .join(index.postings, "item")
-        .select("query", "cell")
-        .toArrow()
-    )
-    cells = index.cell_map
-    depth = np.argsort(cells.order(to_matrix(trial)), axis=1) + 1
-    needed = depth[hits["query"].to_numpy(), np.searchsorted(cells.numbers, hits["cell"])]
-    return int(np.quantile(needed, recall, method="higher"))
+    if probes is not None:
+        positive(probes, "probes")
+    asked = queries.named("vector", "query")
+    if index.catalogue is None:
+        return _join_by_cell(asked, index, k, probes)
+    cells, schema = index.cell_map, _list_columns(asked, index.postings)
+
+    def probe(block: ItemBlock, rows: pa.RecordBatch):
+        return block.best_nearby(rows, k, cells, probes)
+
+    return scan_catalogue(asked, index.catalogue, probe, schema)
 
 
 def ranked(lists: DataFrame, query: str, item: str, score: str = "score") -> DataFrame:
@@ -130,73 +109,76 @@ def _scan(
     return scan_catalogue(asked, catalogue, lambda b, rows: b.best(rows, k), schema)
 
 
-def _search_index(asked: DataFrame, index: CellIndex, k: int, probes: int) -> DataFrame:
-    if index.catalogue is None:
-        return _join_by_cell(asked, index, k, probes)
-    if probes >= index.n_cells:
-        return _scan(asked, index.postings, index.catalogue, k, None)
-    cells, schema = index.cell_map, _list_columns(asked, index.postings)
-
-    def probe(block: ItemBlock, rows: pa.RecordBatch):
-        return block.best_nearby(rows, k, cells, probes)
-
-    return scan_catalogue(asked, index.catalogue, probe, schema)
-
-
-def _join_by_cell(
-    asked: DataFrame,
-    index: CellIndex,
-    k: int,
-    probes: int | None = None,
-    seen: DataFrame | None = None,
+def _join_in_full_tiles(
+    asked: DataFrame, catalogue: WholeCatalogue, k: int, seen: DataFrame | None
 ) -> DataFrame:
-    """Search in two passes; without ``probes``, every cell that could matter is visited."""
-    cells, probes = index.cell_map, probes or index.n_cells
-    schema = _list_columns(asked, index.postings)
-    asked = materialize(asked)
-    seen = None if seen is None else materialize(seen.distinct())
-    settled = _lists_of_zero_queries(asked, index, k, seen)
+    """Items are dealt to shards at random, so each holds about its share of a query's best.
 
-    def nearest(step: pa.RecordBatch, vectors: np.ndarray) -> dict:
-        return {"cells": cells.listed(cells.nearest(vectors, min(probes, FIRST_PASS_CELLS), k))}
-
-    def promising(step: pa.RecordBatch, vectors: np.ndarray) -> dict:
+    Tiles list little more than that. A query is searched again with full lists only if the last
+    entry of a cut list ranks above its ``k``-th best, which is rare and keeps the result exact.
+    """
+    share = k / catalogue.n_shards
+    few = min(k, math.ceil(share + SPARE_DEVIATIONS * (math.sqrt(share) + 1)))
+    routed = catalogue.routed(asked)
+    seen = None if seen is None else materialize(seen.distinct())
+    partial = _partial_lists(routed, catalogue, few, seen)
+    if few == k:
+        return _merged(partial, k)
+
+    def entry(place: int) -> Column:
+        score = F.coalesce(F.get("scores", place), F.lit(-math.inf))
+        return F.struct((-score).alias("lag"), F.get("items", place).alias("item"))
+
+    partial = materialize(partial)
+    lists = materialize(_merged(partial, k))
+    cuts = partial.groupBy("query").agg(F.min(entry(few - 1)).alias("cut"))
+    ends = lists.select("query", entry(k - 1).alias("end")).join(cuts, "query")
+    unsure = ScratchTable(ends.where(F.col("cut") < F.col("end")).select("query"))
+    if not unsure.count:
+        return lists
+    again = _partial_lists(routed.join(unsure.rows, "query", "left_semi"), catalogue, k, seen)
+    return lists.join(unsure.rows, "query", "left_anti").union(_merged(again, k))
+
+
+def _join_by_cell(asked: DataFrame, index: CellIndex, k: int, probes: int | None) -> DataFrame:
+    """The nearest of a query's cells give it a score to beat; of its other cells, it then visits
+    those whose bound reaches that score."""
+    cells, asked = index.cell_map, materialize(asked)
+
+    def nearest(step: pa.RecordBatch, vectors: np.ndarray) -> np.ndarray:
+        return cells.nearest(vectors, probes, k) & cells.nearest(vectors, FIRST_PASS_CELLS, k)
+
+    def promising(step: pa.RecordBatch, vectors: np.ndarray) -> np.ndarray:
         marks = cells.score_range(vectors)[1] >= step["floor"].to_numpy()[:, None]
-        if probes < len(cells.numbers):
-            marks &= cells.nearest(vectors, probes, k)
         done = np.searchsorted(cells.numbers, pc.list_flatten(step["visited"]))
         marks[np.repeat(np.arange(len(step)), list_lengths(step["visited"])), done] = False
-        return {"cells": cells.listed(marks)}
-
-    def best(block: ItemBlock, queries: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(block.best(queries, k))
+        return marks & cells.nearest(vectors, probes, k)
 
-    def partial_lists(routed: DataFrame) -> DataFrame:
-        return visit_cells(routed, ["query"], index, best, schema, k, seen)
-
-    first = route(asked.join(settled, "query", "left_anti"), ["query"], index, nearest)
-    near = materialize(_merged(partial_lists(first), k))
+    first = route(asked.where(~is_zero("vector")), index, nearest)
+    near = materialize(_merged(_partial_lists(first, index, k), k))
     floors = near.select("query", F.get("scores", k - 1).alias("floor"))
     informed = first.withColumnRenamed("cells", "visited").join(floors, "query", "left")
-    second = route(informed.fillna(-np.inf, "floor"), ["query"], index, promising)
-    return _merged(near.union(partial_lists(second.drop("visited"))), k).union(settled)
+    second = route(informed.fillna(-np.inf, "floor"), index, promising).drop("visited")
+    lists = _merged(near.union(_partial_lists(second, index, k)), k)
+    return lists.union(_lists_of_zero_queries(asked, index, k))
 
 
-def _lists_of_zero_queries(
-    asked: DataFrame, index: CellIndex, k: int, seen: DataFrame | None
+def _partial_lists(
+    routed: DataFrame, index: CellIndex | WholeCatalogue, k: int, seen: DataFrame | None = None
 ) -> DataFrame:
-    """A zero vector ties with everything, so no bound prunes for it; the lowest ids are its answer.
+    def best(block: ItemBlock, queries: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(block.best(queries, k))
 
-    A query that has seen too many of those ids is left out here and takes the general way.
-    """
-    rank = index.cell_map.pivots.shape[1]
-    few = min(k + SPARE_LOWEST_IDS, most_broadcast_vectors(asked.sparkSession, rank))
-    lowest = index.postings.select("item", "vector").orderBy("item").limit(few)
-    zero = asked.where(is_zero("vector"))
-    if seen is not None:
-        seen = lookup(seen, zero, "query", "left_semi")
-    lists = _scan(zero, lowest, broadcast_if_small(lowest, few, rank), k, seen)
-    return materialize(lists.where(F.size("items") == k))
+    return visit_cells(
+        routed, ["query"], index, best, _list_columns(routed, index.postings), k, seen
+    )
+
+
+def _lists_of_zero_queries(asked: DataFrame, index: CellIndex, k: int) -> DataFrame:
+    """A zero vector ties with everything, so the lowest ids are its answer."""
+    lowest = index.postings.orderBy("item").limit(k).agg(F.sort_array(F.collect_list("item")))
+    lists = asked.where(is_zero("vector")).select("query", lowest.scalar().alias("items"))
+    return lists.withColumn("scores", F.array_repeat(F.lit(0.0), F.size("items")))
 
 
 def _merged(lists: DataFrame, k: int) -> DataFrame:

@@ -59,7 +59,7 @@ def write_recommendations(
     """Publish ``k`` books for each reader, or for each one named at ``users_path``.
 
     Given a log, the books that it marks as read are left out. Given a saved index of the model's
-    books instead, the lists come from that and are approximate.
+    books instead, the lists come from that and are approximate; an index of others is refused.
     """
     if log_path and index_path:
         raise ValueError("only exact search can leave out read books; give a log or an index")
@@ -70,7 +70,7 @@ def write_recommendations(
     if log_path:
         seen = filter_read(read_table(spark, log_path, ("user_id", "book_id", "is_read")))
     if index_path:
-        lists = recommend_approx(users, load_index(spark, index_path), k)
+        lists = recommend_approx(users, load_index(spark, index_path, of=model.books), k)
     else:
         lists = recommend(users, model.books, k, seen)
     return publish_table(as_rows(lists), folder)

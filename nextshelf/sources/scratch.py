@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
 _enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+_enclosed_broadcasts: ContextVar[list[Broadcast]] = ContextVar("enclosed_broadcasts")
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -94,13 +96,23 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a ``value`` whose size the caller has checked."""
+    shared = spark.sparkContext.broadcast(value)
+    _enclosed_broadcasts.get([]).append(shared)
+    return shared
+
+
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[None]:
-    """Discard all scratch tables made in the block when it ends, as a long-lived stream must."""
-    folder = ScratchFolder(spark)
-    token = _enclosing_folder.set(folder.path)
+    """Discard the scratch tables and broadcasts made in the block when it ends."""
+    folder, broadcasts = ScratchFolder(spark), []
+    tokens = _enclosing_folder.set(folder.path), _enclosed_broadcasts.set(broadcasts)
     try:
         yield
     finally:
-        _enclosing_folder.reset(token)
+        for token in tokens:
+            token.var.reset(token)
+        for shared in broadcasts:
+            shared.destroy()
         folder.discard()

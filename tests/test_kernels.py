@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from nextshelf.kernels.arrays import best_per_group
 from nextshelf.kernels.cells import CellMap
 from nextshelf.kernels.merging import merge_lists
-from nextshelf.kernels.placing import count_ahead
+from nextshelf.kernels.placing import count_ahead, with_target
 from nextshelf.kernels.scoring import ItemBlock
 from tests.support import best_by_brute_force
 
@@ -50,7 +50,7 @@ def test_items_ahead_are_the_place_in_the_full_ranking(queries, items):
         for query, listed in ranking.items()
         for item in listed
     ]
-    places = count_ahead(block_of(items), pa.Table.from_pylist(pairs))
+    places = count_ahead(block_of(items), with_target(pa.Table.from_pylist(pairs)))
     assert places.tolist() == list(range(len(items))) * len(queries)
 
 
@@ -59,7 +59,8 @@ def test_items_ahead_are_the_place_in_the_full_ranking(queries, items):
 def test_probing_all_cells_is_exact(queries, items, k):
     cell = np.arange(len(items), dtype=np.int32) % 4
     numbers, sizes = np.unique_counts(cell)
-    cells = CellMap(numbers, sizes, np.eye(4, 3)[: len(sizes)], np.ones(len(sizes)), 1.0)
+    pivots = np.eye(4, 3)[: len(sizes)]
+    cells = CellMap(numbers, sizes, pivots, np.ones(len(sizes)), 1.0, pivots, pivots)
     found = as_dict(block_of(items, cell=cell).best_nearby(asked(queries), k, cells, 4))
     assert found == best_by_brute_force(queries, items, k)
 
