@@ -40,17 +40,17 @@ def extend_dictionary(index: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def encode_ids(rows: DataFrame, user_index: DataFrame, book_index: DataFrame) -> DataFrame:
-    """Add ``user_idx`` and ``book_idx``; rows with a null or unknown id drop."""
-    for side, index in zip(SIDES, (user_index, book_index)):
-        rows = lookup(rows, _entries(index, side), f"{side}_id")
+def encode_ids(rows: DataFrame, *indexes: DataFrame) -> DataFrame:
+    """Add ``user_idx`` or ``book_idx`` for each dictionary; rows with a null or unknown id drop."""
+    for side, entries in map(_entries, indexes):
+        rows = lookup(rows, entries, f"{side}_id")
     return rows
 
 
-def decode_ids(rows: DataFrame, user_index: DataFrame, book_index: DataFrame) -> DataFrame:
-    """Add the raw ids that ``user_idx`` and ``book_idx`` stand for."""
-    for side, index in zip(SIDES, (user_index, book_index)):
-        rows = lookup(rows, _entries(index, side), f"{side}_idx")
+def decode_ids(rows: DataFrame, *indexes: DataFrame) -> DataFrame:
+    """Add, for each dictionary, the raw id that ``user_idx`` or ``book_idx`` stands for."""
+    for side, entries in map(_entries, indexes):
+        rows = lookup(rows, entries, f"{side}_idx")
     return rows
 
 
@@ -64,8 +64,9 @@ def stack_sides(users: DataFrame, books: DataFrame) -> DataFrame:
     return labelled(users, "user").unionByName(labelled(books, "book"))
 
 
-def _entries(index: DataFrame, side: str) -> DataFrame:
-    return index.select(f"{side}_id", F.col("idx").alias(f"{side}_idx"))
+def _entries(index: DataFrame) -> tuple[str, DataFrame]:
+    side = next(side for side in SIDES if f"{side}_id" in index.columns)
+    return side, index.select(f"{side}_id", F.col("idx").alias(f"{side}_idx"))
 
 
 def _count_ids(rows: DataFrame, key: str) -> DataFrame:

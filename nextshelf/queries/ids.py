@@ -65,18 +65,22 @@ WHERE is_read = 1"""
 
 
 def decode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search the bare factor tables for ten books a reader, then turn numbers into raw ids."""
+    """Ten books for each row of the readers' factor table, under both numbers and raw ids."""
     model = Dataset(spark, data_dir).model
-    users, books = (Vectors(t, "id", model.rank) for t in (model.user_factors, model.book_factors))
-    found = ranked(exact_top_k(users, books, SHOWN_BOOKS), "user_idx", "book_idx")
-    return dictionaries.decode_ids(found, model.user_index, model.book_index)
+    # Books are searched under raw ids, so only indexed ones rank and ties go as elsewhere.
+    lists = exact_top_k(Vectors(model.user_factors, "id", model.rank), model.books, SHOWN_BOOKS)
+    found = dictionaries.decode_ids(ranked(lists, "user_idx", "book_id"), model.user_index)
+    numbered = dictionaries.encode_ids(found, model.book_index)
+    return numbered.select("user_idx", "rank", "book_idx", "score", "user_id", "book_id")
 
 
 DECODE_IDS_SQL = """
-WITH found AS (
+WITH u AS (FROM user_factors JOIN user_index ON idx = id),
+b AS (FROM book_factors JOIN book_index ON idx = id),
+scored AS (
     SELECT u.id AS user_idx, b.id AS book_idx,
-           list_dot_product(u.features::DOUBLE[], b.features::DOUBLE[]) AS score,
-           row_number() OVER (PARTITION BY u.id ORDER BY score DESC, b.id)::INT AS rank
-    FROM user_factors u, book_factors b QUALIFY rank <= 10)
-SELECT user_idx, rank, book_idx, score, user_id, book_id
-FROM found JOIN user_index u ON u.idx = user_idx JOIN book_index b ON b.idx = book_idx"""
+           list_dot_product(u.features::DOUBLE[], b.features::DOUBLE[]) AS score, user_id, book_id
+    FROM u, b)
+SELECT user_idx, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, book_id)::INT AS rank,
+       book_idx, score, user_id, book_id
+FROM scored QUALIFY rank <= 10"""

@@ -3,15 +3,20 @@ import math
 import numpy as np
 import pytest
 
-from nextshelf.operators.search.index import build_index, load_index
-from nextshelf.operators.search.top_k import approximate_top_k, calibrate_probes, exact_top_k
+from nextshelf.operators.evaluation import heldout_book_ranks
+from nextshelf.operators.recommend import as_rows
+from nextshelf.operators.search import tiles, top_k
+from nextshelf.operators.search.index import MAX_CELLS, build_index, load_index
+from nextshelf.operators.search.top_k import ExactSearch, approximate_top_k, exact_top_k
 from nextshelf.operators.vectors import augment_items, augment_queries
-from nextshelf.queries import quality, recommending, searching
+from nextshelf.queries import ids, quality, recommending, searching
+from nextshelf.sources.scratch import short_lived
 from tests.support import (
     AS_IF_HUGE,
     assert_same_rows,
     best_by_brute_force,
     frame,
+    model_of,
     run_sql,
     settings,
     stored_vectors,
@@ -89,11 +94,82 @@ def test_degenerate_catalogues_can_be_indexed(spark, books):
     ],
     ids=["ranks", "neighbours"],
 )
-def test_joining_by_cell_changes_no_result(spark, odd_dir, query, statement):
+def test_joining_in_tiles_changes_no_result(spark, odd_dir, query, statement):
     with settings(spark, AS_IF_HUGE):
         assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, statement))
 
 
+@pytest.fixture
+def shipped(monkeypatch):
+    """The number of query rows that each join in tiles shuffles."""
+    counts, cogrouped = [], tiles.cogrouped
+
+    def counting(visitors, members, keys):
+        counts.append(visitors.count())
+        return cogrouped(visitors, members, keys)
+
+    monkeypatch.setattr(tiles, "cogrouped", counting)
+    return counts
+
+
+@pytest.mark.parametrize("spare", [top_k.SPARE_DEVIATIONS, 0.5])
+def test_a_reader_travels_once_to_each_full_tile(spark, shipped, monkeypatch, spare):
+    """With too little to spare in the tiles' lists, just the readers concerned travel again."""
+    monkeypatch.setattr(top_k, "SPARE_DEVIATIONS", spare)
+    books = made_up_vectors(1_000, seed=3)
+    with settings(spark, AS_IF_HUGE | {"spark.nextshelf.tileVectors": 100}):
+        tables = vectors_of(spark, "user_id", USERS), vectors_of(spark, "book_id", books)
+        assert as_dict(exact_top_k(*tables, 40)) == best_by_brute_force(USERS, books, 40)
+    assert shipped[0] == len(USERS) * 10
+    assert [n < shipped[0] for n in shipped[1:]] == [True] * (spare < 1)
+
+
+def test_a_reader_travels_with_all_their_held_out_books(spark, shipped):
+    ranking = best_by_brute_force(USERS, BOOKS, len(BOOKS))
+    wanted = {(user, ranking[user][i], i + 1) for user in USERS for i in range(0, 150, 15)}
+    held_out = frame(
+        spark, [(*row[:2], 5) for row in wanted], "user_id long, book_id long, rating int"
+    )
+    with settings(spark, AS_IF_HUGE | {"spark.nextshelf.tileVectors": 50}):
+        ranks = heldout_book_ranks(model_of(spark, USERS, BOOKS), held_out)
+        assert set(ranks.select("user_id", "book_id", "rank").collect()) == wanted
+    assert shipped == [len(USERS) * 3]
+
+
+def test_a_short_lived_catalogue_is_released(spark):
+    with short_lived(spark):
+        search = ExactSearch(vectors_of(spark, "book_id", BOOKS))
+        assert search.catalogue._jbroadcast.isValid()
+    assert not search.catalogue._jbroadcast.isValid()
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_decoded_lists_are_the_first_ten_recommendations(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    first_ten = as_rows(recommending.recommend_all(spark, folder)).where("rank <= 10")
+    assert_same_rows(ids.decode_ids(spark, folder).select(*first_ten.columns), first_ten)
+
+
+def test_a_large_index_reaches_nine_tenths_whoever_else_is_served(spark):
+    random = np.random.default_rng(5)
+    users, books = (random.normal(size=(n, 10)) for n in (300, 20_000))
+    built = build_index(vectors_of(spark, "book_id", dict(enumerate(books))))
+    everyone = vectors_of(spark, "user_id", dict(enumerate(users)))
+    lists = as_dict(approximate_top_k(everyone, built, 10))
+    exact = np.argsort(-users @ books.T)[:, :10]
+    assert np.mean([np.isin(lists[user], best) for user, best in enumerate(exact)]) >= 0.9
+    assert (built.cell_map.nearest(users, None, 10) @ built.cell_map.sizes).mean() < len(books) / 4
+    alone = everyone.with_table(everyone.table.where("user_id = 7"))
+    assert as_dict(approximate_top_k(alone, built, 10)) == {7: lists[7]}
+
+
+def test_a_number_of_cells_is_honoured_or_refused(spark):
+    books = vectors_of(spark, "book_id", BOOKS)
+    assert build_index(books, n_cells=40).n_cells == 40
+    with pytest.raises(ValueError, match="at most"):
+        build_index(books, n_cells=MAX_CELLS + 1)
+
+
 def test_cell_bounds_hold_every_score(index):
     cells, users = index.cell_map, np.array(list(USERS.values()))
     low, high = cells.score_range(users)
@@ -108,17 +184,17 @@ def test_recall_grows_with_probes_and_ends_exact(spark, index):
     recalls = [sum(len(set(lists[u]) & set(exact[u])) for u in exact) for lists in found]
     assert recalls == sorted(recalls) and recalls[0] < recalls[-1] and found[-1] == exact
     assert {len(items) for items in found[0].values()} == {5}
-    assert calibrate_probes(users, index, 5, 0.5) < calibrate_probes(users, index, 5, 1.0)
 
 
-def test_a_reloaded_index_answers_alike_by_broadcast_and_by_join(spark, tmp_path):
+@pytest.mark.parametrize("probes", [4, None])
+def test_a_reloaded_index_answers_alike_by_broadcast_and_by_join(spark, tmp_path, probes):
     users = vectors_of(spark, "user_id", USERS)
     built = build_index(vectors_of(spark, "book_id", BOOKS), str(tmp_path))
-    by_broadcast = as_dict(approximate_top_k(users, built, 5, probes=4))
+    by_broadcast = as_dict(approximate_top_k(users, built, 5, probes))
     with settings(spark, AS_IF_HUGE):
         loaded = load_index(spark, str(tmp_path))
         assert loaded.catalogue is None
-        assert as_dict(approximate_top_k(users, loaded, 5, probes=4)) == by_broadcast
+        assert as_dict(approximate_top_k(users, loaded, 5, probes)) == by_broadcast
 
 
 def test_augmented_cosine_ranks_as_the_inner_product(spark):
@@ -146,14 +222,14 @@ def test_index_cells_are_tight_and_nearest(spark, sample_dir):
 
 def share_as_good_as_exact(rows, queries: dict, items: dict, k: int, itself: bool = True) -> float:
     """Check rows ``(query, rank, item, score)`` for form and true scores, and measure recall."""
-    ids, matrix, lists = list(items), np.array(list(items.values())), {}
+    matrix, lists = np.array(list(items.values())), {}
     for query, rank, item, score in sorted(rows):
         lists.setdefault(query, []).append((rank, item, score))
     assert set(lists) == set(queries)
     good = 0
     for query, entries in lists.items():
         ranks, listed, scores = zip(*entries)
-        true = {i: s for i, s in zip(ids, matrix @ queries[query]) if itself or i != query}
+        true = {i: s for i, s in zip(items, matrix @ queries[query]) if itself or i != query}
         assert list(ranks) == list(range(1, k + 1)) and len(set(listed)) == k
         assert np.allclose(scores, [true[item] for item in listed])
         assert entries == sorted(entries, key=lambda entry: (-entry[2], entry[1]))
