@@ -58,3 +58,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     _, final = locate(spark, path)
     if system.exists(final) or not system.rename(draft, final):
         raise FileExistsError(f"{path} was written by another job")
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the Parquet files of one folder into another, one by one, so that a rerun can go on."""
+    system, folder = locate(spark, target)
+    system.mkdirs(folder)
+    for name in matching_names(spark, f"{source}/*.parquet"):
+        (_, old), (_, new) = locate(spark, f"{source}/{name}"), locate(spark, f"{target}/{name}")
+        if not system.exists(new) and not system.rename(old, new):
+            raise OSError(f"{source}/{name} could not be moved to {target}")

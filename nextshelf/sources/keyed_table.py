@@ -1,60 +1,116 @@
-"""A Parquet table that takes upserts without being rewritten for each of them."""
+"""A Parquet table that takes upserts and lookups without being rewritten or read whole for each."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nextshelf.sources import files
+from nextshelf.limits import BUCKET_ROWS
+from nextshelf.sources.buckets import Bucketing
 from nextshelf.sources.versions import Output
 
 MAX_LAYERS = 8
 
+# The folder of each layer, oldest first, with its numbers of rows and of buckets.
+Layers = dict[str, tuple[int, int]]
+
 
 class KeyedTable:
     """One row per non-null key, held as a base table and a few newer layers of changed rows.
 
     Each upsert publishes one version, so it is all or nothing, and repeating it changes no row.
+    Large layers are bucketed by the keys in ``read_by``. Given its DDL ``columns``, the table can
+    be read as empty before anything is written.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        read_by: Sequence[str] = (),
+        columns: str | None = None,
+    ):
         self._spark = spark
         self._output = Output(spark, folder)
         self._keys = list(keys)
+        self._read_by = list(read_by or keys)
+        self._columns = columns
 
-    def exists(self) -> bool:
-        return self._output.current() is not None
-
-    def read(self) -> DataFrame:
+    @property
+    def notes(self) -> dict:
+        """The latest value of everything that upserts have noted."""
         current = self._output.current()
-        if current is None:
+        return current.notes if current else {}
+
+    def exists(self) -> bool:
+        return bool(self.notes)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether an upsert has noted this ``batch_id`` or a later one."""
+        return self.notes.get("batch_id", -1) >= batch_id
+
+    def read(self, touched: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that agree with a row of the stored ``touched`` in ``read_by``."""
+        notes = self.notes
+        if notes:
+            return self._merged(notes["layers"], StructType.fromJson(notes["schema"]), touched)
+        if self._columns is None:
             raise FileNotFoundError(f"nothing has been written to {self._output.folder} yet")
-        return self._merged(current.notes["layers"], StructType.fromJson(current.notes["schema"]))
+        return self._spark.createDataFrame([], self._columns).limit(0)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame, **notes) -> DataFrame:
         """Insert or replace ``rows``, which hold each key once, and return a scan of just them."""
-        current = self._output.current()
-        layers = current.notes["layers"] if current else []
+        flat = Bucketing(self._read_by, 1)
+        path = self._add(self.notes.get("layers", {}), rows, flat, notes)
+        self._compact()
+        return flat.read(self._spark, path, rows.schema)
+
+    def _compact(self) -> None:
+        """Once there are many layers, or a large one is not bucketed, merge the newer ones.
+
+        An older layer joins in only if those outweigh it, so a row is rewritten only a few times.
+        """
+        notes = self.notes
+        layers, limit = list(notes["layers"].items()), BUCKET_ROWS.of(self._spark)
+        sizes = [n_rows for _, (n_rows, _) in layers]
+        due = [
+            age for age, (_, (n, n_buckets)) in enumerate(layers) if n_buckets == 1 and n > limit
+        ]
         if len(layers) >= MAX_LAYERS:
-            layers = self._fold(layers, StructType.fromJson(current.notes["schema"]))
-        return self._scan(self._add(layers, rows)[-1], rows.schema)
-
-    def _add(self, layers: list[str], rows: DataFrame) -> list[str]:
-        with self._output.publish(schema=rows.schema.jsonValue()) as version:
-            rows.write.parquet(version.path)
-            version.notes["layers"] = [*layers, version.name]
-        return version.notes["layers"]
-
-    def _fold(self, layers: list[str], schema: StructType) -> list[str]:
-        """Merge the changes into one layer; the base joins in only once they outweigh it."""
-        base, *changes = (files.size_in_bytes(self._spark, self._path(name)) for name in layers)
-        untouched = 1 if base > sum(changes) else 0
-        return self._add(layers[:untouched], self._merged(layers[untouched:], schema))
-
-    def _merged(self, layers: list[str], schema: StructType) -> DataFrame:
-        base, *changes = (self._scan(name, schema) for name in layers)
+            due += [age for age in range(MAX_LAYERS) if sizes[age] <= sum(sizes[age + 1 :])]
+            due.append(MAX_LAYERS - 2)
+        if due:
+            kept = min(due)
+            merged = self._merged(dict(layers[kept:]), StructType.fromJson(notes["schema"]))
+            bucketing = Bucketing.for_rows(self._spark, self._read_by, sum(sizes[kept:]))
+            self._add(dict(layers[:kept]), merged, bucketing, {})
+
+    def _add(self, layers: Layers, rows: DataFrame, bucketing: Bucketing, notes: dict) -> str:
+        notes, written = self.notes | notes | {"schema": rows.schema.jsonValue()}, Observation()
+        with self._output.publish(**notes) as version:
+            bucketing.write(rows.observe(written, F.count("*").alias("n")), version.path)
+            version.notes["layers"] = layers | {
+                version.name: (written.get["n"], bucketing.n_buckets)
+            }
+        return version.path
+
+    def _merged(
+        self, layers: Layers, schema: StructType, touched: DataFrame | None = None
+    ) -> DataFrame:
+        def scan(name: str) -> DataFrame:
+            bucketing = Bucketing(self._read_by, layers[name][1])
+            rows = bucketing.read(self._spark, f"{self._output.folder}/{name}", schema, touched)
+            if touched is None:
+                return rows
+            # Null-safe keys leave adaptive execution free to split a hot one.
+            wanted = touched.select(*(F.col(key).alias(f"_{key}") for key in self._read_by))
+            match = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._read_by]
+            return rows.join(wanted.distinct(), match, "left_semi")
+
+        base, *changes = map(scan, layers)
         if not changes:
             return base
         newest = changes[0] if len(changes) == 1 else self._newest(changes)
@@ -64,9 +120,3 @@ class KeyedTable:
         dated = (rows.withColumn("_layer", F.lit(age)) for age, rows in enumerate(changes))
         latest = F.max_by(F.struct(*changes[0].columns), "_layer").alias("latest")
         return reduce(DataFrame.union, dated).groupBy(*self._keys).agg(latest).select("latest.*")
-
-    def _path(self, layer: str) -> str:
-        return f"{self._output.folder}/{layer}"
-
-    def _scan(self, layer: str, schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(self._path(layer))

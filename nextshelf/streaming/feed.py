@@ -2,7 +2,7 @@
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nextshelf.sources import files
 from nextshelf.sources.keyed_table import KeyedTable
-from nextshelf.sources.scratch import short_lived
-from nextshelf.sources.tables import publish_table, read_table
-from nextshelf.sources.versions import Output
+from nextshelf.sources.scratch import ScratchFolder, short_lived
 
 FEED_SCHEMA = (
     "event_id bigint, user_id bigint, book_id bigint, is_read int, rating int, "
@@ -60,8 +58,6 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 class FeedJob(ABC):
     """A stream that keeps its checkpoint and its tables in ``folder`` and resumes from there."""
 
-    EVENT_TIME = "logged_at"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
@@ -79,33 +75,29 @@ class FeedJob(ABC):
     ) -> StreamingQuery:
         """Run at intervals such as ``"1 minute"``, or without one until nothing is left.
 
-        With ``forget_after``, event ids and windows that much older than the newest event leave the
-        state, and events that come as late are ignored.
+        With ``forget_after``, the ids of events logged that long before the newest one leave the
+        state, and events that are delivered as late are ignored.
         """
         if forget_after:
-            feed = feed.withWatermark(self.EVENT_TIME, forget_after)
+            feed = feed.withWatermark("logged_at", forget_after)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(feed).option("checkpointLocation", f"{self.folder}/checkpoint")
         with _state_on_disk(self.spark):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
-        """Work off all events that have arrived and return the result."""
-        self.start(feed).awaitTermination()
+    def catch_up(
+        self, feed: DataFrame, every: str | None = None, forget_after: str | None = None
+    ) -> DataFrame:
+        """Like ``start``, but wait until the stream ends and return the result."""
+        self.start(feed, every, forget_after).awaitTermination()
         return self.result()
 
-    def snapshot(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` as they were on the first start; restarts read that copy."""
-        folder = f"{self.folder}/{name}"
-        if Output(self.spark, folder).current():
-            return read_table(self.spark, folder)
-        return publish_table(rows, folder)
-
 
 class UpsertJob(FeedJob):
-    """A job that folds each micro-batch into keyed tables.
+    """A job that folds each micro-batch into keyed tables, of which it reads only what it touches.
 
-    After a stop Spark hands over the last batch again, so ``apply`` must bear being repeated.
+    After a stop Spark hands over the last batch again, so ``apply`` must bear being repeated. A
+    table of running totals notes the last batch that it has taken for that.
     """
 
     @abstractmethod
@@ -114,14 +106,30 @@ class UpsertJob(FeedJob):
 
     @abstractmethod
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date, reading ``changes`` exactly once."""
-
-    def table(self, name: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
+        """Bring the tables up to date with the stored, non-empty ``changes``."""
+
+    def table(
+        self, name: str, columns: str | None, keys: Sequence[str], read_by: Sequence[str] = ()
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, read_by, columns)
+
+    def seeded_table(
+        self, name: str, rows: DataFrame, keys: Sequence[str], read_by: Sequence[str] = ()
+    ) -> KeyedTable:
+        """A table that is filled with ``rows`` on the first start only."""
+        table = self.table(name, None, keys, read_by)
+        if not table.exists():
+            table.upsert(rows)
+        return table
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         def apply_batch(changes: DataFrame, batch_id: int) -> None:
             with short_lived(self.spark):
-                self.apply(changes, batch_id)
+                # Read back through the job's own session, joins with them can adapt to hot keys.
+                staged = ScratchFolder(self.spark).path
+                changes.write.parquet(staged)
+                changes = self.spark.read.schema(changes.schema).parquet(staged)
+                if not changes.isEmpty():
+                    self.apply(changes, batch_id)
 
         return self.changes(feed).writeStream.outputMode("update").foreachBatch(apply_batch)

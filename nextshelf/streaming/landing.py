@@ -1,7 +1,4 @@
-"""Appending events to Parquet, exactly once through the file sink's commit log.
-
-Read these tables at their root: only there does Spark skip the files of an unfinished batch.
-"""
+"""Appending events to Parquet folders, exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +6,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from nextshelf.functions.ratings import row_status
 from nextshelf.operators.interactions import active_users, read_rows
-from nextshelf.operators.splits import SplitRule, sample_users
-from nextshelf.streaming.feed import FEED_SCHEMA, FeedJob, once_each
-
-BUSIEST_READERS = 10_000
+from nextshelf.operators.joins import lookup
+from nextshelf.operators.splits import SPLITS, SplitRule, sample_users
+from nextshelf.sources import files
+from nextshelf.sources.versions import Output
+from nextshelf.streaming.feed import FEED_SCHEMA, FeedJob, UpsertJob, once_each
 
 
 class IngestFeed(FeedJob):
-    """Land usable events under ``events/outcome=accepted``, others under ``outcome=quarantine``."""
+    """Land usable events under ``events/outcome=accepted``, others under ``outcome=quarantine``.
+
+    Read ``events`` at its root: only there does Spark skip the files of an unfinished batch.
+    """
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         outcome = F.when(F.col("status") == "ok", "accepted").otherwise("quarantine")
@@ -29,7 +30,7 @@ class IngestFeed(FeedJob):
         return reader.parquet(f"{self.folder}/events").drop("outcome")
 
 
-class RouteSplits(FeedJob):
+class RouteSplits(UpsertJob):
     """Append read events of the log's active readers to ``events/split=...`` by the batch rule."""
 
     def __init__(
@@ -41,30 +42,25 @@ class RouteSplits(FeedJob):
     ):
         super().__init__(spark, folder)
         self._rule = rule
-        self._active = self.snapshot("active_users", active_users(log, rule.more_than))
+        active = active_users(log, rule.more_than).select("user_id")
+        self._active = self.seeded_table("active_users", active, ["user_id"])
+        self._batches = Output(spark, f"{self.folder}/batches")
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        events = once_each(self._of_active_readers(sample_users(read_rows(feed), self._rule)))
-        sink = events.withColumn("split", self._rule.split()).writeStream.format("parquet")
-        return sink.partitionBy("split").option("path", f"{self.folder}/events")
+    def changes(self, feed: DataFrame) -> DataFrame:
+        return once_each(sample_users(read_rows(feed), self._rule))
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """A batch's files are all written, and that is recorded, before the first is moved in."""
+        last = self._batches.current()
+        if last is None or last.notes["batch_id"] < batch_id:
+            kept = lookup(changes, self._active.read(changes), "user_id", "left_semi")
+            routed = kept.withColumn("split", self._rule.split())
+            with self._batches.publish(batch_id=batch_id) as last:
+                routed.write.partitionBy("split").parquet(last.path)
+        for part in (f"split={split}" for split in SPLITS):
+            files.move_files(self.spark, f"{last.path}/{part}", f"{self.folder}/events/{part}")
 
     def result(self) -> DataFrame:
-        reader = self.spark.read.schema(f"{FEED_SCHEMA}, split string")
-        routed = reader.parquet(f"{self.folder}/events")
+        folders = [path for path in [f"{self.folder}/events"] if files.exists(self.spark, path)]
+        routed = self.spark.read.schema(f"{FEED_SCHEMA}, split string").parquet(*folders)
         return routed.select("event_id", "user_id", "book_id", "rating", "split")
-
-    def _of_active_readers(self, events: DataFrame) -> DataFrame:
-        """Spark splits no hot keys in a stream, so the busiest readers are settled by broadcast.
-
-        Their events then cross the join with all other readers salted by event id.
-        """
-        busiest = self._active.orderBy(F.desc("n_rows")).limit(BUSIEST_READERS)
-        busy = F.broadcast(busiest.select("user_id", F.lit(True).alias("busy")))
-        rest = self._active.select("user_id", F.lit(0).alias("salt"), F.lit(True).alias("active"))
-        return (
-            events.join(busy, "user_id", "left")
-            .withColumn("salt", F.when(F.col("busy"), F.col("event_id")).otherwise(0))
-            .join(rest, ["user_id", "salt"], "left")
-            .where(F.col("busy") | F.col("active"))
-            .select(*events.columns)
-        )

@@ -6,38 +6,50 @@ from pyspark.sql import functions as F
 from nextshelf.concurrency import concurrently
 from nextshelf.functions.ratings import has_rating
 from nextshelf.model import SIDES, FactorModel, Vectors
-from nextshelf.operators.dictionaries import extend_dictionary, stack_sides
+from nextshelf.operators.changes import PAIR
+from nextshelf.operators.dictionaries import build_dictionary, stack_sides
 from nextshelf.operators.interactions import filter_read, read_rows
 from nextshelf.operators.joins import lookup, never_broadcast
-from nextshelf.operators.least_squares import DEFAULT_REG, RidgeSolver, add_by_pair, as_rating_sums
+from nextshelf.operators.least_squares import (
+    DEFAULT_REG,
+    PARTNER_KEY,
+    RidgeSolver,
+    add_by_pair,
+    as_rating_sums,
+)
 from nextshelf.operators.recommend import LIST_COLUMNS, SHOWN_BOOKS, as_rows
 from nextshelf.operators.search.top_k import ExactSearch
 from nextshelf.operators.vectors import known_to
-from nextshelf.sources.models import load_model, save_model
+from nextshelf.sources.keyed_table import KeyedTable
+from nextshelf.sources.models import save_model
 from nextshelf.sources.scratch import ScratchTable, materialize
 from nextshelf.sources.versions import Output
 from nextshelf.streaming.feed import UpsertJob, once_each
 
 
 class RatingsJob(UpsertJob):
-    """Keeps the log's ratings, summed per pair, beside the feed's rated events."""
+    """Keeps the ratings of the log and the feed, summed per pair."""
 
     def __init__(self, spark: SparkSession, folder: str, log: DataFrame, reg: float):
         super().__init__(spark, folder)
         self.reg = reg
-        self.events = self.table("events", "event_id")
-        logged = as_rating_sums(filter_read(log))
-        self._history = self.snapshot("history", add_by_pair(logged))
+        self._logged = add_by_pair(as_rating_sums(filter_read(log)))
 
     def changes(self, feed: DataFrame) -> DataFrame:
         rated = read_rows(feed).where(has_rating())
         return once_each(rated.select("event_id", "logged_at", "user_id", "book_id", "rating"))
 
-    def ratings_of(self, touched: DataFrame, key: str, partners: Vectors) -> ScratchTable:
-        """All ratings so far between the ids in ``touched`` and partners that have a vector."""
-        so_far = self._history.unionByName(as_rating_sums(self.events.read()))
-        theirs = lookup(so_far, touched.select(key).distinct(), key, "left_semi")
-        return ScratchTable(add_by_pair(known_to(partners, theirs)))
+    def ratings_by(self, key: str) -> KeyedTable:
+        """A table of the sums that is laid out for reading by ``key``."""
+        return self.seeded_table(f"ratings_by_{key}", self._logged, PAIR, [key])
+
+    @staticmethod
+    def add_once(ratings: KeyedTable, events: DataFrame, batch_id: int) -> None:
+        if not ratings.has_batch(batch_id):
+            before = ratings.read(events).join(events, list(PAIR), "left_semi")
+            ratings.upsert(
+                add_by_pair(before.unionByName(as_rating_sums(events))), batch_id=batch_id
+            )
 
 
 class RefreshRecommendations(RatingsJob):
@@ -56,11 +68,14 @@ class RefreshRecommendations(RatingsJob):
         self._books = books
         self._search = ExactSearch(books)
         self._k = k
-        self._lists = self.table("lists", "user_id")
+        self._ratings = self.ratings_by("user_id")
+        columns = "user_id bigint, book_ids array<bigint>, scores array<double>"
+        self._lists = self.table("lists", columns, ["user_id"])
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        usable = known_to(self._books, self.events.upsert(changes))
-        ratings = self.ratings_of(usable, "user_id", self._books)
+        self.add_once(self._ratings, changes, batch_id)
+        touched = materialize(known_to(self._books, changes).select("user_id").distinct())
+        ratings = ScratchTable(known_to(self._books, self._ratings.read(touched)))
         users = RidgeSolver(ratings, "user_id").solve(self._books, self.reg)
         users = users.with_table(materialize(users.table))
         lists = self._search.top_k(users, self._k, seen=ratings.rows).toDF(*LIST_COLUMNS)
@@ -73,10 +88,12 @@ class RefreshRecommendations(RatingsJob):
 
 
 class RefreshModel(RatingsJob):
-    """Publish a model version under ``model`` for every batch of ratings.
+    """Learn from every batch of ratings, writing only the vectors that it changes.
 
     The batch's readers are re-solved from all their ratings, and then its books likewise. New ids
     are numbered after the old ones, and get a vector once they rate or are rated by an id with one.
+    A whole model is published under ``model`` after every ``publish_every`` batches, and on
+    catching up.
     """
 
     def __init__(
@@ -86,31 +103,36 @@ class RefreshModel(RatingsJob):
         log: DataFrame,
         model: FactorModel,
         reg: float = DEFAULT_REG,
+        publish_every: int = 100,
     ):
         super().__init__(spark, folder, log, reg)
         self._first_model = model
+        self._publish_every = publish_every
         self._versions = Output(spark, f"{self.folder}/model")
+        self._ratings = dict(zip(PAIR, concurrently(spark, self.ratings_by, PAIR)))
+        self._entries = dict(zip(PAIR, concurrently(spark, self._entries_of, SIDES)))
 
     def current_model(self) -> FactorModel:
-        if self._versions.current() is None:
-            return self._first_model
-        return load_model(self.spark, self._versions.folder)
+        entries = [self._entries[key].read() for key in PAIR]
+        indexes = (rows.select("idx", key) for rows, key in zip(entries, PAIR))
+        factors = (rows.dropna().select(F.col("idx").alias("id"), "features") for rows in entries)
+        return FactorModel(*indexes, *factors, self._first_model.rank)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        events = self.events.upsert(changes)
-        published = self._versions.current()
-        if (published and published.notes["batch_id"] >= batch_id) or events.isEmpty():
-            return
-        model = self.current_model()
-        users = self._resolve(model.users, model.books, events)
-        books = self._resolve(model.books, users, events)
-
-        def extended(side: str) -> DataFrame:
-            index = getattr(model, f"{side}_index")
-            return extend_dictionary(index, events, f"{side}_id").drop("is_new")
-
-        refreshed = FactorModel.of_vectors(*concurrently(self.spark, extended, SIDES), users, books)
-        save_model(refreshed, self._versions.folder, batch_id=batch_id)
+        concurrently(
+            self.spark, lambda key: self.add_once(self._ratings[key], changes, batch_id), PAIR
+        )
+        for key in PAIR:
+            if not self._entries[key].has_batch(batch_id):
+                self._resolve(key, changes, batch_id)
+        self._publish_if_behind_by(self._publish_every)
+
+    def catch_up(
+        self, feed: DataFrame, every: str | None = None, forget_after: str | None = None
+    ) -> DataFrame:
+        result = super().catch_up(feed, every, forget_after)
+        self._publish_if_behind_by(1)
+        return result
 
     def result(self) -> DataFrame:
         """The newest vectors, each ``added``, ``updated`` or ``kept`` since the first model."""
@@ -127,8 +149,35 @@ class RefreshModel(RatingsJob):
         model, first = self.current_model(), self._first_model
         return stack_sides(compared(model.users, first.users), compared(model.books, first.books))
 
-    def _resolve(self, side: Vectors, partners: Vectors, events: DataFrame) -> Vectors:
-        solver = RidgeSolver(self.ratings_of(events, side.key, partners), side.key)
-        solved = materialize(solver.solve(partners, self.reg).named("features"))
-        untouched = side.named("features").join(solved, side.key, "left_anti")
-        return Vectors(untouched.unionByName(solved), side.key, side.rank)
+    def _entries_of(self, side: str) -> KeyedTable:
+        """Each raw id with its ``idx``, and with ``features`` if it has any."""
+        key, model = f"{side}_id", self._first_model
+        factors = getattr(model, f"{side}_factors").withColumnRenamed("id", "idx")
+        entries = getattr(model, f"{side}_index").join(factors, "idx", "left")
+        return self.seeded_table(f"{side}_vectors", entries.select(key, "idx", "features"), [key])
+
+    def _resolve(self, key: str, events: DataFrame, batch_id: int) -> None:
+        entries, partner = self._entries[key], PARTNER_KEY[key]
+        ratings = materialize(self._ratings[key].read(events))
+        rated = ScratchTable(self._entries[partner].read(ratings).dropna())
+        partners = Vectors(rated.rows, partner, self._first_model.rank, rated.count)
+        usable = ScratchTable(known_to(partners, ratings))
+        solved = RidgeSolver(usable, key).solve(partners, self.reg)
+
+        first_free = entries.notes.get("first_free")
+        if first_free is None:
+            first_free = entries.read().agg(F.max("idx") + 1).first()[0] or 0
+        known = entries.read(events).select(key, "idx")
+        new = build_dictionary(lookup(events, known, key, "left_anti"), key)
+        numbered = known.union(new.index.select(key, F.col("idx") + first_free))
+        changed = numbered.join(solved.named("features"), key, "left").where(
+            F.isnotnull("features") | (F.col("idx") >= first_free)
+        )
+        narrowed = changed.withColumn("features", F.col("features").cast("array<float>"))
+        entries.upsert(narrowed, batch_id=batch_id, first_free=first_free + new.n_ids)
+
+    def _publish_if_behind_by(self, n_batches: int) -> None:
+        published = self._versions.current()
+        learned = self._entries["book_id"].notes.get("batch_id", -1)
+        if learned - (published.notes["batch_id"] if published else -1) >= n_batches:
+            save_model(self.current_model(), self._versions.folder, batch_id=learned)

@@ -8,15 +8,17 @@ from nextshelf.functions.dates import utc_day
 from nextshelf.functions.ratings import has_rating, has_stars, is_read
 from nextshelf.model import FactorModel
 from nextshelf.operators.changes import PAIR, latest_per_pair
-from nextshelf.operators.interactions import ACTIVE_ABOVE, distinct_pairs, distinct_users, read_rows
+from nextshelf.operators.interactions import ACTIVE_ABOVE, distinct_pairs, read_rows
 from nextshelf.operators.joins import lookup
 from nextshelf.operators.numbering import top_per_group
 from nextshelf.operators.predictions import predict_or_flag
 from nextshelf.operators.recommend import SHOWN_BOOKS
-from nextshelf.sources.scratch import ScratchFolder
+from nextshelf.sources.scratch import materialize
 from nextshelf.streaming.feed import UpsertJob, once_each
 
 MICROSECONDS_PER_HOUR = 3_600_000_000
+PAIR_COLUMNS = "user_id bigint, book_id bigint"
+WEEK = "window_start"
 
 
 class NewlyActiveUsers(UpsertJob):
@@ -27,38 +29,52 @@ class NewlyActiveUsers(UpsertJob):
     ):
         super().__init__(spark, folder)
         self._needed = more_than + 1
-        self._history = self.snapshot("history", self._books_read_before(log))
-        self._first_reads = self.table("first_reads", *PAIR)
-        self._activated = self.table("activated", "user_id")
+        self._history = self.seeded_table("history", self._books_read_before(log), ["user_id"])
+        self._pairs = self.table("pairs", PAIR_COLUMNS, PAIR)
+        earliest = "earliest array<struct<read_at: timestamp, book_id: bigint>>"
+        columns = f"user_id bigint, n_before bigint, n_new bigint, {earliest}"
+        self._progress = self.table("progress", columns, ["user_id"])
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return read_rows(feed).groupBy(*PAIR).agg(F.min("logged_at").alias("read_at"))
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        touched = distinct_users(self._first_reads.upsert(changes))
-        not_yet_active = (
-            touched.join(self._history, "user_id", "left")
-            .withColumn("before", F.coalesce("before", F.array()))
-            .where(F.size("before") < self._needed)
-        )
-        new_books = (
-            lookup(self._first_reads.read(), not_yet_active, "user_id")
-            .where(~F.array_contains("before", F.col("book_id")))
-            .select("user_id", "read_at", F.size("before").alias("n_before"))
-        )
-        earliest = top_per_group(new_books, ["user_id"], ["read_at"], self._needed)
-        deciding = earliest.where(F.col("n_before") + F.col("rank") == self._needed)
-        self._activated.upsert(
-            deciding.join(new_books.groupBy("user_id").count(), "user_id").select(
-                "user_id",
-                F.col("n_before").cast("long"),
-                (F.col("n_before") + F.col("count")).alias("n_books"),
-                F.col("read_at").alias("activated_at"),
-            )
+        before = F.coalesce("before", F.array())
+        reads = materialize(
+            lookup(changes, self._history.read(changes), "user_id", "left")
+            .where((F.size(before) < self._needed) & ~F.array_contains(before, F.col("book_id")))
+            .select(*PAIR, "read_at", F.size(before).cast("long").alias("n_before"))
         )
+        if not self._progress.has_batch(batch_id):
+            self._progress.upsert(self._progress_after(reads), batch_id=batch_id)
+        self._pairs.upsert(reads.select(*PAIR))
 
     def result(self) -> DataFrame:
-        return self._activated.read()
+        n_books = F.col("n_before") + F.col("n_new")
+        deciding = F.get("earliest", (self._needed - 1 - F.col("n_before")).cast("int"))
+        figures = n_books.alias("n_books"), deciding.read_at.alias("activated_at")
+        activated = self._progress.read().where(n_books >= self._needed)
+        return activated.select("user_id", "n_before", *figures)
+
+    def _progress_after(self, reads: DataFrame) -> DataFrame:
+        """Each touched reader's count of new books, and as many of the earliest as could matter."""
+        so_far = self._progress.read(reads)
+        unseen = reads.join(self._pairs.read(reads), list(PAIR), "left_anti")
+        counts = (
+            so_far.drop("earliest")
+            .union(unseen.select("user_id", "n_before", F.lit(1)))
+            .groupBy("user_id", "n_before")
+            .agg(F.sum("n_new").alias("n_new"))
+        )
+        first_reads = (
+            so_far.select("user_id", F.inline("earliest"))
+            .unionByName(reads.drop("n_before"))
+            .groupBy(*PAIR)
+            .agg(F.min("read_at").alias("read_at"))
+        )
+        kept = top_per_group(first_reads, ["user_id"], ["read_at", "book_id"], self._needed)
+        earliest = F.sort_array(F.collect_list(F.struct("read_at", "book_id"))).alias("earliest")
+        return counts.join(kept.groupBy("user_id").agg(earliest), "user_id")
 
     def _books_read_before(self, log: DataFrame) -> DataFrame:
         """All books of a reader who is not active yet; of the others, just enough to tell so."""
@@ -70,31 +86,38 @@ class NewlyActiveUsers(UpsertJob):
 class BookRatings(UpsertJob):
     """Each book's readers and mean rating, where a reader's newer change replaces their older."""
 
+    TOTALS = ("n_users", "n_readers", "n_rated", "stars")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._pairs = self.table("pairs", *PAIR)
-        self._books = self.table("books", "book_id")
+        self._pairs = self.table("pairs", f"{PAIR_COLUMNS}, is_read int, rating int", PAIR)
+        columns = ", ".join(f"{name} bigint" for name in ("book_id", *self.TOTALS))
+        self._books = self.table("books", columns, ["book_id"])
 
     def changes(self, feed: DataFrame) -> DataFrame:
         latest = latest_per_pair(feed, "updated_at", "event_id", "is_read", "rating")
         return latest.drop("updated_at", "event_id")
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        touched = self._pairs.upsert(changes).select("book_id").distinct()
-        stars = F.when(is_read() & has_stars(), F.col("rating"))
-        self._books.upsert(
-            lookup(self._pairs.read(), touched, "book_id", "left_semi")
-            .groupBy("book_id")
-            .agg(
-                F.count("*").alias("n_users"),
-                F.count_if(is_read()).alias("n_readers"),
-                F.count(stars).alias("n_rated"),
-                F.avg(stars).alias("mean_rating"),
-            )
-        )
+        """Totals move by the difference, so a bestseller costs no more than its changed pairs."""
+        if not self._books.has_batch(batch_id):
+            moves = self._shares(changes, 1).union(self._shares(self._pairs.read(changes), -1))
+            totals = self._books.read(changes).union(moves).groupBy("book_id").sum(*self.TOTALS)
+            self._books.upsert(totals.toDF("book_id", *self.TOTALS), batch_id=batch_id)
+        self._pairs.upsert(changes)
 
     def result(self) -> DataFrame:
-        return self._books.read()
+        mean_rating = F.try_divide("stars", "n_rated")
+        return self._books.read().withColumn("mean_rating", mean_rating).drop("stars")
+
+    @staticmethod
+    def _shares(pairs: DataFrame, sign: int) -> DataFrame:
+        """What each pair adds to its book's ``TOTALS``, times ``sign``."""
+        rated = is_read() & has_stars()
+        shares = (F.lit(True), 1), (is_read(), 1), (rated, 1), (rated, F.col("rating"))
+        return pairs.select(
+            "book_id", *(F.when(c, sign * share).otherwise(0) for c, share in shares)
+        )
 
 
 class DailyError(UpsertJob):
@@ -105,73 +128,73 @@ class DailyError(UpsertJob):
     def __init__(self, spark: SparkSession, folder: str, model: FactorModel):
         super().__init__(spark, folder)
         self._model = model
-        self._batches = self.table("batches", "batch_id", "logged_day")
-        self._days = self.table("days", "logged_day")
+        counts = ", ".join(f"{name} bigint" for name in self.COUNTS)
+        self._days = self.table("days", f"logged_day date, {counts}, error double", ["logged_day"])
 
     def changes(self, feed: DataFrame) -> DataFrame:
         rated = read_rows(feed).where(has_rating())
         return once_each(rated.select("event_id", "logged_at", *PAIR, "rating"))
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        # Read back through the job's own session, the joins below can adapt to hot keys.
-        staged = ScratchFolder(self.spark).path
-        changes.write.parquet(staged)
-        self._batches.upsert(
-            predict_or_flag(self._model, self.spark.read.schema(changes.schema).parquet(staged))
+        if self._days.has_batch(batch_id):
+            return
+        added = materialize(
+            predict_or_flag(self._model, changes)
             .groupBy(utc_day("logged_at").alias("logged_day"))
             .agg(
-                F.lit(batch_id).cast("long").alias("batch_id"),
                 F.count("*").alias("n_events"),
                 F.count_if("cold_user").alias("n_cold_user"),
                 F.count_if("cold_book").alias("n_cold_book"),
                 F.count("prediction").alias("n_scored"),
-                F.sum(metrics.squared_error()).alias("squared_error"),
+                F.sum(metrics.squared_error()).alias("error"),
             )
         )
-        rmse = F.sqrt(F.try_divide(F.sum("squared_error"), F.sum("n_scored"))).alias("rmse")
-        counts = (F.sum(name).alias(name) for name in self.COUNTS)
-        self._days.upsert(self._batches.read().groupBy("logged_day").agg(*counts, rmse))
+        days = self._days.read(added).unionByName(added).groupBy("logged_day")
+        self._days.upsert(days.sum(*self.COUNTS, "error").toDF(*added.columns), batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self._days.read()
+        rmse = F.sqrt(F.try_divide("error", "n_scored"))
+        return self._days.read().withColumn("rmse", rmse).drop("error")
 
 
 class TrendingBooks(UpsertJob):
     """The ``k`` books with the most distinct readers in the week from each UTC midnight.
 
-    An event counts unless it was logged more than ``late_hours`` after it happened.
+    An event counts unless it was logged more than ``late_hours`` after it happened. Weeks are kept
+    in tables rather than in stream state, so no event's own date can close another's week.
     """
 
-    EVENT_TIME = "updated_at"
-
     def __init__(
         self, spark: SparkSession, folder: str, k: int = SHOWN_BOOKS, late_hours: int = 72
     ):
         super().__init__(spark, folder)
         self._k = k
         self._late_hours = late_hours
-        self._charts = self.table("charts", "window_start", "rank")
+        week, entry = "window_start timestamp", "book_id bigint, n_readers bigint"
+        self._reads = self.table("reads", f"{week}, {PAIR_COLUMNS}", [WEEK, *PAIR])
+        self._counts = self.table("counts", f"{week}, {entry}", [WEEK, "book_id"])
+        self._charts = self.table("charts", f"{week}, rank int, {entry}", [WEEK, "rank"], [WEEK])
 
     def changes(self, feed: DataFrame) -> DataFrame:
         delay = F.unix_micros("logged_at") - F.unix_micros("updated_at")
-        return (
-            read_rows(feed)
-            .where(delay <= self._late_hours * MICROSECONDS_PER_HOUR)
-            .select(F.window("updated_at", "7 days", "1 day"), *PAIR)
-            .dropDuplicates()
-            .groupBy("window", "book_id")
-            .agg(F.count("*").alias("n_readers"))
-            .select(F.col("window.start").alias("window_start"), "book_id", "n_readers")
-        )
+        on_time = read_rows(feed).where(delay <= self._late_hours * MICROSECONDS_PER_HOUR)
+        return once_each(on_time.select("event_id", "logged_at", "updated_at", *PAIR))
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Counts only grow, so a book that neither charted nor changed cannot chart now."""
-        if self._charts.exists():
-            contenders = changes.unionByName(self._charts.read().drop("rank"))
-            latest = F.max("n_readers").alias("n_readers")
-            changes = contenders.groupBy("window_start", "book_id").agg(latest)
-        best = top_per_group(changes, ["window_start"], [F.desc("n_readers"), "book_id"], self._k)
-        self._charts.upsert(best.select("window_start", "rank", "book_id", "n_readers"))
+        weeks = F.window("updated_at", "7 days", "1 day").start.alias(WEEK)
+        reads = materialize(changes.select(weeks, *PAIR).distinct())
+        if not self._counts.has_batch(batch_id):
+            new = reads.join(self._reads.read(reads), reads.columns, "left_anti")
+            ones = self._counts.read(reads).union(new.select(WEEK, "book_id", F.lit(1)))
+            counts = ones.groupBy(WEEK, "book_id").agg(F.sum("n_readers").alias("n_readers"))
+            self._counts.upsert(counts, batch_id=batch_id)
+        self._reads.upsert(reads)
+
+        contenders = self._counts.read(reads).unionByName(self._charts.read(reads).drop("rank"))
+        latest = contenders.groupBy(WEEK, "book_id").agg(F.max("n_readers").alias("n_readers"))
+        best = top_per_group(latest, [WEEK], [F.desc("n_readers"), "book_id"], self._k)
+        self._charts.upsert(best.select(WEEK, "rank", "book_id", "n_readers"))
 
     def result(self) -> DataFrame:
         return self._charts.read()

@@ -1,8 +1,10 @@
 """Each stream gets the feed in several deliveries and is stopped in the middle of one."""
 
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +12,9 @@ from pyspark.errors import StreamingQueryException
 from nextshelf.queries import streams
 from nextshelf.queries.dataset import Dataset
 from nextshelf.queries.shared_sql import EVENTS, READ
+from nextshelf.sources.buckets import Bucketing
 from nextshelf.sources.keyed_table import KeyedTable
+from nextshelf.sources.models import load_model
 from nextshelf.sources.versions import Output
 from nextshelf.streaming.feed import STATE_ON_DISK, read_feed
 from nextshelf.streaming.landing import IngestFeed, RouteSplits
@@ -19,12 +23,25 @@ from nextshelf.streaming.monitors import BookRatings, DailyError, NewlyActiveUse
 from tests.support import (
     assert_same_rows,
     best_by_brute_force,
+    by_id,
     ridge_by_brute_force,
     run_sql,
+    settings,
     stored_vectors,
     tuples,
 )
 
+NEEDS = {
+    IngestFeed: [],
+    RouteSplits: ["log"],
+    NewlyActiveUsers: ["log"],
+    BookRatings: [],
+    DailyError: ["model"],
+    TrendingBooks: [],
+    RefreshRecommendations: ["log", "books"],
+    RefreshModel: ["log", "model"],
+}
+
 
 @pytest.fixture
 def data(spark, odd_dir):
@@ -46,7 +63,9 @@ def run_with_a_stop(kind, data: Dataset, folder: Path, *inputs, parts: int = 2):
     for record in (folder / "job/checkpoint/commits").iterdir():
         record.unlink()
     job = kind(data.spark, str(folder / "job"), *inputs)
-    return job.catch_up(deliver(data, folder / "inbox", parts - 1, parts))
+    for part in range(1, parts):
+        job.catch_up(deliver(data, folder / "inbox", part, parts))
+    return job.result()
 
 
 def rated(folder: str, table: str) -> list[tuple]:
@@ -71,22 +90,83 @@ def test_no_event_is_lost_or_doubled(data, tmp_path, kind, needs, statement):
     assert_same_rows(result, run_sql(data.model_path, statement))
 
 
-def test_a_stop_between_two_tables_is_made_good(spark, data, tmp_path, monkeypatch):
+@pytest.mark.parametrize("column", ["n_readers", "is_read"])
+def test_a_stop_between_two_tables_is_made_good(spark, data, tmp_path, monkeypatch, column):
     upsert = KeyedTable.upsert
 
-    def upsert_pairs_only(table, rows):
-        if "mean_rating" in rows.columns:
+    def upsert_other_tables(table, rows, **notes):
+        if column in rows.columns:
             raise InterruptedError
-        return upsert(table, rows)
+        return upsert(table, rows, **notes)
 
     job = BookRatings(spark, str(tmp_path / "job"))
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(KeyedTable, "upsert", upsert_pairs_only)
+        patched.setattr(KeyedTable, "upsert", upsert_other_tables)
         job.catch_up(deliver(data, tmp_path / "inbox", 0, 2))
     result = job.catch_up(deliver(data, tmp_path / "inbox", 1, 2))
     assert_same_rows(result, run_sql(data.model_path, streams.STREAM_BOOK_RATINGS_SQL))
 
 
+@pytest.mark.parametrize("kind", NEEDS)
+def test_an_empty_feed_folder_changes_nothing(spark, data, tmp_path, kind):
+    (tmp_path / "inbox").mkdir()
+    job = kind(spark, str(tmp_path / "job"), *(getattr(data, name) for name in NEEDS[kind]))
+    result = job.catch_up(read_feed(spark, str(tmp_path / "inbox")))
+    assert (result.where("change != 'kept'") if kind is RefreshModel else result).collect() == []
+
+
+def deliver_one(data: Dataset, inbox: Path, **changed):
+    """Deliver another event like the first that rates a known book by an ordinary, known reader."""
+    statement = f"""
+        FROM interaction_feed
+        SEMI JOIN user_index USING (user_id) SEMI JOIN book_index USING (book_id)
+        WHERE {READ} AND rating > 0
+        ORDER BY count(*) OVER (PARTITION BY user_id), event_id LIMIT 1"""
+    (event,) = run_sql(data.model_path, statement).to_pylist()
+    event |= {"event_id": 10**12, "updated_at": event["logged_at"], **changed}
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(
+        pa.Table.from_pylist([event], pq.read_schema(data.feed_path)), inbox / "one.parquet"
+    )
+    return read_feed(data.spark, str(inbox))
+
+
+@pytest.mark.parametrize(
+    "kind", [BookRatings, NewlyActiveUsers, RefreshRecommendations, RefreshModel]
+)
+def test_one_event_reads_few_buckets_and_writes_few_rows(spark, data, tmp_path, monkeypatch, kind):
+    read, upsert, opened, written = Bucketing.read, KeyedTable.upsert, [], []
+
+    def noting_read(bucketing, spark, path, schema, touched=None):
+        rows = read(bucketing, spark, path, schema, touched)
+        if bucketing.n_buckets > 1:
+            n_keys = touched.select(*bucketing.keys).distinct().count()
+            opened.append((len({Path(file).parent for file in rows.inputFiles()}), n_keys))
+        return rows
+
+    def noting_upsert(table, rows, **notes):
+        written.append(upsert(table, rows, **notes).count())
+
+    with settings(spark, {"spark.nextshelf.bucketRows": 40}):
+        job = kind(spark, str(tmp_path / "job"), *(getattr(data, name) for name in NEEDS[kind]))
+        job.start(deliver(data, tmp_path / "inbox", 0, 1)).awaitTermination()
+        monkeypatch.setattr(Bucketing, "read", noting_read)
+        monkeypatch.setattr(KeyedTable, "upsert", noting_upsert)
+        job.start(deliver_one(data, tmp_path / "inbox")).awaitTermination()
+    assert opened and all(n_buckets <= n_keys for n_buckets, n_keys in opened)
+    assert written and max(written) <= 1
+
+
+def test_an_event_dated_ahead_closes_no_other_week(spark, data, tmp_path):
+    job, inbox = TrendingBooks(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    ahead = datetime(2040, 1, 1, tzinfo=UTC)
+    job.catch_up(deliver_one(data, inbox, updated_at=ahead), forget_after="60 days")
+    charts = job.catch_up(deliver(data, inbox, 0, 1), forget_after="60 days")
+    wanted = run_sql(data.model_path, streams.STREAM_TRENDING_BOOKS_SQL)
+    assert_same_rows(charts.where("year(window_start) < 2039"), wanted)
+    assert charts.count() == len(wanted) + 7
+
+
 @pytest.mark.parametrize("kind", [IngestFeed, TrendingBooks])
 def test_state_lies_in_rocksdb_and_can_be_made_to_expire(spark, data, tmp_path, kind):
     query = kind(spark, str(tmp_path)).start(data.feed_stream, forget_after="1 day")
@@ -113,19 +193,28 @@ def test_refreshed_lists_equal_brute_force(data, tmp_path):
     assert [row[3] for row in rows] == pytest.approx([users[u] @ books[b] for u, _, b in wanted])
 
 
-def test_the_model_learns_once_from_a_repeated_batch(spark, data, tmp_path):
-    result = run_with_a_stop(RefreshModel, data, tmp_path, data.log, data.model, parts=1).collect()
-    assert Output(spark, f"{tmp_path}/job/model").current().number == 1
+def test_the_model_learns_once_from_each_of_three_batches(spark, data, tmp_path):
+    result = run_with_a_stop(RefreshModel, data, tmp_path, data.log, data.model, parts=3).collect()
+    assert Output(spark, f"{tmp_path}/job/model").current().number == 3
 
-    events = rated(data.model_path, "events_once")
-    ratings = rated(data.model_path, "interactions") + events
-    raters, books_rated, _ = map(set, zip(*events))
     first = {side: stored_vectors(data.model_path, side) for side in ("user", "book")}
-    by_user = [(u, b, r) for u, b, r in ratings if u in raters and b in first["book"]]
-    users = first["user"] | ridge_by_brute_force(by_user, first["book"])
-    by_book = [(b, u, r) for u, b, r in ratings if b in books_rated and u in users]
-    wanted = {"user": users, "book": first["book"] | ridge_by_brute_force(by_book, users)}
-
+    wanted, ratings, seen = dict(first), rated(data.model_path, "interactions"), set()
+    for part in range(3):
+        statement = f"""SELECT DISTINCT event_id, user_id, book_id, rating FROM "{part}"
+            WHERE {READ} AND rating IS NOT NULL"""
+        events = set(zip(*run_sql(tmp_path / "inbox", statement).to_pydict().values())) - seen
+        seen |= events
+        ratings += [event[1:] for event in events]
+        _, raters, books_rated, _ = map(set, zip(*events))
+        by_user = [(u, b, r) for u, b, r in ratings if u in raters and b in wanted["book"]]
+        wanted["user"] = wanted["user"] | ridge_by_brute_force(by_user, wanted["book"])
+        by_book = [(b, u, r) for u, b, r in ratings if b in books_rated and u in wanted["user"]]
+        wanted["book"] = wanted["book"] | ridge_by_brute_force(by_book, wanted["user"])
+
+    published = by_id(load_model(spark, f"{tmp_path}/job/model").books)
+    assert {raw: list(vector) for raw, vector in published.items()} == {
+        row.id: row.features for row in result if row.side == "book"
+    }
     assert sorted(row[:2] for row in result) == sorted((s, i) for s in wanted for i in wanted[s])
     assert len({(row.side, row.idx) for row in result}) == len(result)
     assert {row.change for row in result} == {"added", "updated", "kept"}
