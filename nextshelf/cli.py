@@ -18,7 +18,7 @@ from nextshelf.operators.splits import SplitRule
 from nextshelf.plans import evaluation, preparation, refitting, retrieval, serving, training
 from nextshelf.queries.listing import all_queries
 from nextshelf.sources.models import load_model, load_vectors, read_mllib_model, save_model
-from nextshelf.sources.tables import publish_table, read_interactions
+from nextshelf.sources.tables import find_table, publish_table, read_interactions
 from nextshelf.sources.versions import Output
 from nextshelf.streaming import landing, learning, monitors
 from nextshelf.streaming.feed import read_feed
@@ -162,6 +162,11 @@ def import_mllib(spark: SparkSession, args: Arguments) -> None:
     save_model(read_mllib_model(spark, args.source, args.id_type), args.model)
 
 
+def path(spark: SparkSession, args: Arguments) -> None:
+    """Print the plain path at which any Parquet reader finds an output's current content."""
+    print(find_table(spark, args.output))
+
+
 def superseded(spark: SparkSession, args: Arguments) -> None:
     """List the subfolders of an output that its current version no longer needs."""
     for path in Output(spark, args.output).superseded():
@@ -186,8 +191,7 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     inputs = (read(spark, getattr(args, option)) for option, read in readers.items())
     job = kind(spark, args.output, *inputs)
     feed = read_feed(spark, args.feed, args.files_per_batch)
-    job.start(feed, args.every, args.forget_after).awaitTermination()
-    return job.result()
+    return job.catch_up(feed, args.every, args.forget_after)
 
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -204,8 +208,8 @@ def _parser() -> argparse.ArgumentParser:
         name = job.__name__.replace("_", "-")
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
-        for path in paths:
-            added.add_argument(path, help=PATHS[path])
+        for argument in paths:
+            added.add_argument(argument, help=PATHS[argument])
         if k:
             added.add_argument("--k", type=_count, default=k, help=f"list length (default {k})")
         return added
@@ -222,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     command(compare, "held_out", "model", k=EVALUATED_BOOKS)
     command(export, "model", "output")
     command(extend, "feed", "model", "output")
+    command(path, "output")
     command(superseded, "output")
 
     sub = command(recommend_by_handle, "train", "users", "user_map", "output", k=SHOWN_BOOKS)
@@ -240,7 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(retrieve, "held_out", "model")
     sub.add_argument("method", choices=retrieval.METHODS)
     sub.add_argument("k", type=_count)
-    sub.add_argument("--probes", type=_count, help="cells per reader (default: measured)")
+    sub.add_argument("--probes", type=_count, help="cells per reader (default: as each needs)")
 
     sub = command(index, "model", "output")
     sub.add_argument("--cells", type=_count, help="default: the square root of the book count")

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from nextshelf.cli import main
@@ -32,6 +33,20 @@ def test_streams_and_queries_by_name(spark, odd_dir, tmp_path, capsys):
     assert "is_active" in read_table(spark, str(tmp_path / "activity")).columns
 
 
+def test_any_reader_finds_the_newest_rows_at_the_printed_path(spark, odd_dir, tmp_path, capsys):
+    for fraction in (1, 0.5):
+        run(capsys, "prepare", Dataset(spark, odd_dir).log_path, tmp_path, "--fraction", fraction)
+    path = run(capsys, "path", tmp_path / "train.parquet").strip()
+    assert path.startswith(f"{tmp_path}/v2-")
+    assert len(pq.read_table(path)) == read_table(spark, f"{tmp_path}/train.parquet").count()
+
+
+def test_an_index_of_another_model_is_refused(spark, odd_dir, sample_dir, tmp_path, capsys):
+    run(capsys, "index", odd_dir, tmp_path / "index")
+    assert main(["recommend", sample_dir, f"{tmp_path}/lists", "--index", f"{tmp_path}/index"]) == 2
+    assert "other vectors" in capsys.readouterr().err
+
+
 def test_jobs_on_a_saved_model(spark, odd_dir, tmp_path, capsys):
     index, lists, extended = (tmp_path / name for name in ("index", "lists", "extended"))
     assert "70 books" in run(capsys, "index", odd_dir, index, "--cells", 3)
