@@ -2,16 +2,24 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextshelf.functions.draws import bucket
+from nextshelf.kernels.peeling import peel
+from nextshelf.limits import GROUP_ROWS, task_count
 from nextshelf.operators.interactions import ACTIVE_ABOVE, distinct_pairs
-from nextshelf.operators.joins import broadcast_if_few, lookup
-from nextshelf.sources.scratch import ScratchTable, materialize
+from nextshelf.operators.joins import broadcast_if_few, by_number, lookup
+from nextshelf.operators.numbering import number_in_groups
+from nextshelf.sources.buckets import Bucketing
+from nextshelf.sources.scratch import ScratchFolder, ScratchTable, materialize
 
 logger = logging.getLogger(__name__)
 
 MIN_BOOK_READERS = 5
+
+# After every so many steps, chains of nodes with few edges to spare are peeled inside tasks.
 STEPS_BEFORE_SHORTCUT = 6
 
 # A node is a row in which just one of these is set.
@@ -23,10 +31,11 @@ def dense_core(
 ) -> DataFrame:
     """The largest set of pairs in which readers and books all pass their activity filter.
 
-    The edges are written once. Each step drops the nodes that fall short and lowers only their
-    neighbours' degrees, so late steps, which drop few nodes, shuffle few edges.
+    Each step drops the nodes that fall short and lowers only their neighbours' degrees. The edges
+    are stored in buckets by either end, so late steps, which drop few nodes, read few of them.
     """
-    edges = materialize(distinct_pairs(rows))
+    stored = ScratchTable(distinct_pairs(rows))
+    edges, by_end = stored.rows, [_EdgesByEnd(stored, key) for key in NODE]
     needed = F.when(F.col("user_id").isNotNull(), more_than + 1).otherwise(min_readers)
     is_weak = F.col("degree") < needed
     degrees = edges.groupingSets([[key] for key in NODE], *NODE).agg(F.count("*").alias("degree"))
@@ -36,10 +45,13 @@ def dense_core(
         step += 1
         logger.info("step %d drops %d of %d readers and books", step, n_weak, nodes.count)
         weak = broadcast_if_few(nodes.rows.where(is_weak), n_weak)
-        losers = [lookup(edges, weak.select(key), key, "left_semi").drop(key) for key in NODE]
+        losses = [ends.of(weak).drop(ends.key).withColumn("loss", F.lit(1)) for ends in by_end]
         if step % STEPS_BEFORE_SHORTCUT == 0:
-            losers += _bound_to_follow(edges, weak, nodes.rows.where(F.col("degree") <= needed))
-        lowered = _lower_degrees(nodes.rows.where(~is_weak), losers)
+            fragile = nodes.rows.where(
+                F.col("degree") <= needed * 2.0 ** (step // STEPS_BEFORE_SHORTCUT)
+            )
+            losses.append(_bound_to_follow(edges, fragile, needed))
+        lowered = _lower_degrees(nodes.rows.where(~is_weak), losses)
         previous, nodes = nodes, ScratchTable(lowered, weak=F.count_if(is_weak))
         previous.discard()
 
@@ -48,27 +60,56 @@ def dense_core(
     return edges
 
 
-def _lower_degrees(nodes: DataFrame, losers: list[DataFrame]) -> DataFrame:
-    """``nodes``, each with one taken from its degree for every row that it has in ``losers``."""
+class _EdgesByEnd:
+    """Edges laid out for finding those of a few readers, or of a few books."""
+
+    def __init__(self, edges: ScratchTable, key: str):
+        self.key, self._schema, self._path = key, edges.rows.schema, edges.path
+        self._bucketing = Bucketing.for_rows(edges.rows.sparkSession, [key], edges.count)
+        if self._bucketing.n_buckets > 1:
+            self._path = ScratchFolder(edges.rows.sparkSession).path
+            self._bucketing.write(edges.rows, self._path)
+
+    def of(self, nodes: DataFrame) -> DataFrame:
+        ends = nodes.select(self.key).dropna()
+        nearby = self._bucketing.read(nodes.sparkSession, self._path, self._schema, ends)
+        return lookup(nearby, ends, self.key, "left_semi")
+
+
+def _lower_degrees(nodes: DataFrame, losses: list[DataFrame]) -> DataFrame:
+    """``nodes``, each with every ``loss`` that it has in ``losses`` taken from its degree."""
     changes = nodes.withColumn("remains", F.lit(True))
-    for rows in losers:
-        lost = rows.withColumn("degree", F.lit(-1))
+    for rows in losses:
+        lost = rows.withColumn("degree", -F.col("loss"))
         changes = changes.unionByName(lost, allowMissingColumns=True)
     totals = F.sum("degree").alias("degree"), F.bool_or("remains").alias("remains")
     return changes.groupBy(*NODE).agg(*totals).where("remains").drop("remains")
 
 
-def _bound_to_follow(edges: DataFrame, weak: DataFrame, tight: DataFrame) -> list[DataFrame]:
-    """The nodes that a path of ``tight`` ones, which have no edge to spare, ties to a weak one.
+def _bound_to_follow(edges: DataFrame, fragile: DataFrame, needed: Column) -> DataFrame:
+    """The ``fragile`` nodes that fall in turn, each with a ``loss`` that makes it fall at once.
 
-    They would all fall in turn, so naming them at once spares a long chain one step per link.
+    A connected group of them is peeled to its end in one task, which spares a long chain one step
+    per link. A group beyond the limit is peeled in pieces: losses within a piece are real ones.
     """
     for key in NODE:
-        edges = lookup(edges, tight.select(key), key, "left_semi")
-    sides = dict(zip(NODE, connected_components(materialize(edges))))
-    by_user, by_book = (sides[key].join(weak, key, "left_semi").select("component") for key in NODE)
-    failing = materialize(by_user.union(by_book).distinct())
-    return [lookup(sides[key], failing, "component", "left_semi").select(key) for key in NODE]
+        spare = (F.col("degree") - needed).alias(f"{key}_spare")
+        edges = lookup(edges, fragile.select(key, spare), key)
+    ties = ScratchTable(edges)
+    readers, _ = connected_components(ties.rows)
+    grouped = lookup(ties.rows, readers.select("user_id", "component"), "user_id")
+    limit = GROUP_ROWS.of(edges.sparkSession)
+    n_lots = max(task_count(edges.sparkSession), 2 * ties.count // limit)
+    piece = F.struct("component", F.ceil(F.col("place") / limit))
+    lots = number_in_groups(grouped, "component", NODE).withColumn("lot", bucket(piece, n_lots))
+
+    def peel_lot(lot: pa.Table) -> pa.Table:
+        sides = peel([lot[key] for key in NODE], [lot[f"{key}_spare"].to_numpy() for key in NODE])
+        fallen = (pa.table({key: ids, "loss": spare + 1}) for key, (ids, spare) in zip(NODE, sides))
+        return pa.concat_tables(fallen, promote_options="default")
+
+    schema = fragile.select(*NODE, F.col("degree").alias("loss")).schema.simpleString()
+    return by_number(lots, "lot", n_lots).groupBy("lot").applyInArrow(peel_lot, schema)
 
 
 def connected_components(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

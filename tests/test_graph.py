@@ -6,10 +6,10 @@ import pytest
 
 from nextshelf.operators.co_reading import co_read_books
 from nextshelf.operators.dictionaries import stack_sides
-from nextshelf.operators.graph import connected_components, dense_core
+from nextshelf.operators.graph import STEPS_BEFORE_SHORTCUT, connected_components, dense_core
 from nextshelf.queries import profiling
 from nextshelf.queries.shared_sql import READ
-from tests.support import frame, run_sql, tuples
+from tests.support import frame, run_sql, settings, tuples
 
 PAIR_SCHEMA = "user_id bigint, book_id bigint"
 DIRT = [(None, 1), (1, None), (None, None)]
@@ -67,6 +67,24 @@ def test_a_very_long_chain_falls_at_once_and_a_ring_stands(spark):
     assert core.count() == len(block + ring)
 
 
+def test_a_chain_with_slack_falls_in_a_few_steps(spark, caplog):
+    block = [(user, -1 - book) for user in range(-6, 0) for book in range(35)]
+    readers = np.random.default_rng(0).permutation(400).tolist()
+    chain = [(user, 8 * link + step) for link, user in enumerate(readers) for step in range(-3, 37)]
+    with caplog.at_level("INFO", "nextshelf.operators.graph"):
+        core = dense_core(frame(spark, block + chain, PAIR_SCHEMA))
+    assert tuples(core) == core_by_brute_force(block + chain, 30, 5)
+    assert len(caplog.records) <= STEPS_BEFORE_SHORTCUT + 2
+
+
+def test_a_chain_too_long_for_one_task_is_peeled_in_pieces(spark):
+    block = [(user, book) for user in range(3) for book in range(3)]
+    chain = [(user, user + step) for user in range(3, 20) for step in (-1, 0)]
+    with settings(spark, {"spark.nextshelf.groupRows": 20}):
+        core = dense_core(frame(spark, block + chain, PAIR_SCHEMA), 1, 2)
+    assert tuples(core) == [(user, book, 3, 3) for user, book in block]
+
+
 def test_the_core_may_be_empty(spark):
     assert dense_core(frame(spark, [(1, 1), (2, 1)], PAIR_SCHEMA)).count() == 0
 
@@ -98,6 +116,19 @@ def test_co_reading_with_bulk_readers_and_bestsellers(spark, either_plan, min_sh
     assert tuples(found) == co_read_by_brute_force(pairs, 4, min_shared)
 
 
+def test_twenty_bulk_readers_are_sliced_over_a_grid(spark, caplog):
+    random = np.random.default_rng(5)
+    pairs = [(u, b) for u in range(20) for b in range(400) if random.random() < 0.7]
+    pairs += [(u, int(b)) for u in range(20, 200) for b in random.integers(0, 400, 3)]
+    caplog.set_level("INFO", "nextshelf")
+    with settings(spark, {"spark.nextshelf.tilePairs": 20_000}):
+        found = co_read_books(frame(spark, pairs, PAIR_SCHEMA), 4)
+    assert tuples(found) == co_read_by_brute_force(pairs, 4, 2)
+    ((n_rows, n_columns, n_entries),) = (record.args for record in caplog.records)
+    whole_lists = n_rows * n_columns * sum(user < 12 for user, _ in pairs)
+    assert n_columns > 1 and n_entries < whole_lists / 2
+
+
 def test_co_reading_with_text_ids(spark):
     pairs = [(f"u{user}", f"b{user * step % 13}") for user in range(30) for step in range(1, 5)]
     found = co_read_books(frame(spark, pairs, "user_id string, book_id string"), 3)
