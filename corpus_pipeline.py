@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage bef
 return the columns that they were given, whatever those are called, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nextshelf.llm.corpus import END_ID, ID_TOKENIZER, Corpus, tiered_curriculum, tokenizer_file
@@ -79,3 +81,17 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
             previous.discard()
         previous = result
     return write_store(spark, docs, sf_dir, folder)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="the folder to publish the token store to")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    store = run(spark, args.corpus, args.output)
+    store.selectExpr("count(*) AS n_readings", "sum(n_tokens) AS n_tokens").show()
+
+
+if __name__ == "__main__":
+    main()
