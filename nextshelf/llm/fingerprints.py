@@ -44,7 +44,7 @@ def shared_fingerprints(texts: DataFrame, fingerprinter: Fingerprinter, n_bytes:
             keys = block["key"].to_numpy()
             entries = np.stack([fingerprints.view(np.int64), keys[rows], parts])
             links, is_first = _chain(entries)
-            yield _packets(entries[:, is_first], n_buckets, are_links=False)
+            yield _packets(entries.compress(is_first, axis=1), n_buckets, are_links=False)
             yield _packets(links, n_buckets, are_links=True)
 
     def link(packets: pa.Table) -> pa.Table:
@@ -87,11 +87,12 @@ def _packets(columns: np.ndarray, n_buckets: int, are_links: bool) -> pa.RecordB
     buckets = (columns[0].view(np.uint64) % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
     starts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
-    compressor, packets = zstandard.ZstdCompressor(level=1), []
-    for rows in np.split(order, starts)[1:]:
-        differences = np.diff(columns.take(rows, axis=1), prepend=0)
-        planes = differences.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
-        packets.append(compressor.compress(planes.tobytes()))
+    columns = columns.take(order, axis=1)
+    differences = np.diff(columns, prepend=0)
+    differences[:, starts] = columns[:, starts]
+    planes = differences.view(np.uint8).reshape(*columns.shape, 8).transpose(0, 2, 1).copy()
+    compress = zstandard.ZstdCompressor(level=1).compress
+    packets = [compress(part.tobytes()) for part in np.split(planes, starts, axis=2)[1:]]
     return pa.record_batch(
         {
             "bucket": buckets[order[starts]].astype(np.int32),
