@@ -24,16 +24,16 @@ from pyspark.sql import functions as F
 from nextshelf.functions.draws import bucket
 from nextshelf.kernels.arrays import ranges, rows_by_value, starts_of, to_lists
 from nextshelf.limits import Limit, task_count
-from nextshelf.llm.documents import Findings, KeyedCorpus
+from nextshelf.llm.documents import KeyedCorpus
 from nextshelf.llm.fingerprints import shared_fingerprints
 from nextshelf.llm.kernels.blocks import in_blocks
 from nextshelf.llm.kernels.shingle_sets import Similarity, bitmap_of, overlap_of, plausible_pairs
 from nextshelf.operators.graph import contract_to_stars
 from nextshelf.operators.joins import broadcast_if_few, cogrouped, lookup, never_broadcast
-from nextshelf.sources.scratch import ScratchTable, prompt_shuffle_cleanup
+from nextshelf.sources.scratch import ScratchTable, materialize, prompt_shuffle_cleanup
 
 # Sets on each side of a tile. A larger tile is cut into a grid of this size.
-TILE_SETS = Limit("spark.nextshelf.tileSets", 1_000)
+TILE_SETS = Limit("spark.nextshelf.tileSets", 256)
 
 # Tile members that one call compares, and shingles that one call holds for exact intersections.
 LOT_ROWS = 20_000
@@ -63,7 +63,9 @@ class JaccardJoin:
             self._corpus = KeyedCorpus.of(docs)
             self._described = _describe(self._corpus, similarity)
             self._sets = _distinct_sets(self._described)
-            self._members = _tile_members(self._sets, similarity)
+            self._arrays = self._shingles_of_sets()
+            prefixes = _rarest_shingles(self._arrays, similarity)
+            self._members = _tile_members(prefixes, self._sets)
 
     def components(self) -> DataFrame:
         """Per document, ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that links
@@ -124,6 +126,11 @@ class JaccardJoin:
     def _by_set(self, table: DataFrame) -> DataFrame:
         return broadcast_if_few(table, self._sets.count)
 
+    def _shingles_of_sets(self) -> DataFrame:
+        arrays = self._described.select(F.col("key").alias("set_id"), "size", "shingles")
+        arrays = arrays.join(self._by_set(self._sets.rows.select("set_id")), "set_id", "left_semi")
+        return arrays.distinct() if self._corpus.has_repeats else arrays
+
     def _with_component(self, rows: DataFrame, stars: DataFrame) -> DataFrame:
         centres = self._by_set(stars.select(F.col("high").alias("set_id"), "low"))
         placed = lookup(rows, centres, "set_id", "left")
@@ -131,7 +138,8 @@ class JaccardJoin:
 
     def _linked(self, probes: DataFrame, members: DataFrame) -> ScratchTable:
         pairs = _bound_by_bitmaps(probes, members, self._members.measures["load"], self._similarity)
-        return ScratchTable(_intersect(pairs, self._sets, self._similarity))
+        n_shingles = self._sets.measures["n_shingles"]
+        return ScratchTable(_intersect(pairs, self._arrays, n_shingles, self._similarity))
 
 
 def _n_witnesses(size):
@@ -183,61 +191,64 @@ def _describe(corpus: KeyedCorpus, similarity: Similarity) -> DataFrame:
 def _distinct_sets(described: DataFrame) -> ScratchTable:
     sets = (
         described.where(F.isnotnull("digest"))
-        .groupBy("digest", "size", "band", "bitmap", "shingles")
+        .groupBy("digest", "size", "band", "bitmap")
         .agg(F.min("key").alias("set_id"), F.min("doc_id").alias("doc_id"))
     )
     return ScratchTable(sets, n_shingles=F.coalesce(F.sum("size"), F.lit(0)))
 
 
-def _tile_members(sets: ScratchTable, similarity: Similarity) -> ScratchTable:
-    """Each ``tile`` with its sets and their bitmaps.
+def _rarest_shingles(arrays: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set's ``prefix``, one shingle more than a partner may lack, and its ``typicality``: how
+    common even those are. Batches are trimmed to the prefix before the shuffle."""
 
-    A set also visits the band below its own. Tiles with the same members, as the many shingles of
-    two near copies give, are merged by naming a tile after its members.
-    """
-    entries = _rarest_shingles(sets.rows, similarity).select(
-        "set_id",
-        "typicality",
-        F.posexplode(F.array(*(F.xxhash64("shingle", F.col("band") - lower) for lower in (0, 1)))),
-    )
-    entries = entries.toDF("set_id", "typicality", "is_guest", "meeting")
-    tiles = entries.groupBy("meeting").agg(
-        F.bit_xor(F.xxhash64("set_id")).alias("tile"),
-        F.count("*").alias("n_members"),
-        F.min("is_guest").alias("only_guests"),
-        F.max_by("set_id", "typicality").alias("pivot"),
-    )
-    tiles = tiles.where((F.col("n_members") > 1) & (F.col("only_guests") == 0))
-    members = lookup(entries, tiles, "meeting").select(
-        "tile",
-        "set_id",
-        (F.col("set_id") == F.col("pivot")).alias("is_pivot"),
-        F.ceil(F.col("n_members") / TILE_SETS.of(sets.rows.sparkSession)).alias("n_blocks"),
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            set_ids, lengths, counts, shingles = (column.to_numpy() for column in batch.columns)
+            order = np.lexsort((shingles, counts, set_ids))
+            places = np.arange(len(order)) - np.searchsorted(set_ids[order], set_ids[order])
+            yield batch.take(order[places < lengths[order]])
+
+    above, below = similarity.ratio
+    length = (F.floor(F.col("size") * (below - above) / below) + 1).cast("int").alias("length")
+    held = arrays.select("set_id", length, F.explode("shingles").alias("shingle"))
+    common = ScratchTable(held.groupBy("shingle").count().where(F.col("count") > RARE_UP_TO))
+    counted = lookup(held, broadcast_if_few(common.rows, common.count), "shingle", "left")
+    counted = counted.fillna({"count": 0}).select("set_id", "length", "count", "shingle")
+
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "shingle"))), 1, F.col("length"))
+    sets = counted.mapInArrow(trim, counted.schema).groupBy("set_id", "length")
+    holders = F.aggregate("rarest.count", F.lit(0.0), lambda total, count: total + count)
+    prefixes = sets.agg(rarest.alias("rarest")).select(
+        "set_id", "rarest.shingle", holders / F.col("length")
     )
-    bitmaps = sets.rows.select("set_id", "size", "bitmap")
-    load = F.coalesce(F.sum("n_blocks"), F.lit(0))
-    return ScratchTable(lookup(members.distinct(), bitmaps, "set_id"), load=load)
+    return materialize(prefixes.toDF("set_id", "prefix", "typicality"))
 
 
-def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each set, one ``shingle`` more than a partner may lack, and the set's ``typicality``: how
-    common its shingles are on average, with ties broken by a hash."""
-    held = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    common = ScratchTable(held.groupBy("shingle").count().where(F.col("count") > RARE_UP_TO))
-    lists = (
-        lookup(held, broadcast_if_few(common.rows, common.count), "shingle")
-        .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("common"))
+def _tile_members(prefixes: DataFrame, sets: ScratchTable) -> ScratchTable:
+    """Each ``tile`` with its sets and their bitmaps. A set also visits the band below its own.
+
+    A shingle is replaced by a hash of its ``holders``. That merges the many shingles which would
+    bring together the same few near copies.
+    """
+    held = prefixes.select("set_id", F.explode("prefix").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.bit_xor(F.xxhash64("set_id")).alias("holders"))
+    shared = lookup(held, holders, "shingle").where(F.col("holders") != F.xxhash64("set_id"))
+    traits = sets.rows.select("set_id", "size", "band", "bitmap").join(prefixes, "set_id")
+    bands = F.array(*(F.xxhash64("holders", F.col("band") - lower) for lower in (0, 1)))
+    entries = lookup(shared.drop("shingle").distinct(), traits, "set_id").select(
+        "set_id", "size", "bitmap", "typicality", F.posexplode(bands).alias("is_guest", "tile")
     )
-    above, below = similarity.ratio
-    may_lack = F.floor(F.col("size") * (below - above) / below).cast("int")
-    by_rarity = F.concat(F.array_except("shingles", "common.shingle"), "common.shingle")
-    holders = F.aggregate("common.count", F.lit(0.0), lambda total, count: total + count)
-    typicality = (holders + F.xxhash64("set_id") / 2.0**64) / F.col("size")
-    prefix = F.slice(by_rarity, 1, may_lack + 1)
-    ranked = Findings(lists).attach(sets, F.col("set_id"), "common")
-    ranked = ranked.withColumn("typicality", typicality)
-    return ranked.select("set_id", "band", "typicality", F.explode(prefix).alias("shingle"))
+    entries = materialize(entries)
+
+    tiles = entries.groupBy("tile").agg(
+        F.ceil(F.count("*") / TILE_SETS.of(entries.sparkSession)).alias("n_blocks"),
+        F.max(F.struct("typicality", "set_id")).set_id.alias("pivot"),
+        ((F.count("*") > 1) & (F.min("is_guest") == 0)).alias("is_needed"),
+    )
+    is_pivot = (F.col("set_id") == F.col("pivot")).alias("is_pivot")
+    members = lookup(entries, tiles.where("is_needed"), "tile")
+    members = members.select("tile", "n_blocks", "set_id", "size", "bitmap", is_pivot)
+    return ScratchTable(members, load=F.coalesce(F.sum("n_blocks"), F.lit(0)))
 
 
 def _outside_largest_component(members: DataFrame) -> DataFrame:
@@ -278,7 +289,9 @@ def _bound_by_bitmaps(
     return lots.applyInArrow(compare, "low long, high long, total long").distinct()
 
 
-def _intersect(candidates: DataFrame, sets: ScratchTable, similarity: Similarity) -> DataFrame:
+def _intersect(
+    candidates: DataFrame, arrays: DataFrame, n_shingles: int, similarity: Similarity
+) -> DataFrame:
     """The candidates that link, with their ``jaccard`` index.
 
     Pairs are dealt to a grid of cells by their two ends, and a set travels once to each cell that
@@ -298,11 +311,10 @@ def _intersect(candidates: DataFrame, sets: ScratchTable, similarity: Similarity
 
     pairs = ScratchTable(candidates, n_shingles=F.coalesce(F.sum("total"), F.lit(0)))
     by_pairs = math.isqrt(pairs.measures["n_shingles"] // CELL_SHINGLES)
-    by_sets = 2 * sets.measures["n_shingles"] // CELL_SHINGLES
+    by_sets = 2 * n_shingles // CELL_SHINGLES
     side = 1 + max(min(by_pairs, by_sets), math.isqrt(task_count(candidates.sparkSession)))
     celled = pairs.rows.withColumn("cell", F.xxhash64(bucket("low", side), bucket("high", side)))
     needs = celled.select("cell", F.explode(F.array("low", "high")).alias("set_id")).distinct()
-    arrays = never_broadcast(sets.rows.select("set_id", "shingles"))
-    held = arrays.join(broadcast_if_few(needs, 2 * pairs.count), "set_id")
+    held = never_broadcast(arrays).join(broadcast_if_few(needs, 2 * pairs.count), "set_id")
     cells = cogrouped(celled, held, ["cell"])
     return cells.applyInArrow(intersect, "low long, high long, jaccard double")
