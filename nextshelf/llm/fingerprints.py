@@ -3,9 +3,12 @@
 There is about one fingerprint per word, so a row for each would make the shuffle many times larger
 than the corpus. They travel as compressed columns instead, one packet per block of texts and bucket
 of hash values. Repeats within a block are settled before the shuffle, so a fingerprint that a third
-of the corpus holds still reaches its bucket only once per block.
+of the corpus holds still reaches its bucket only once per block. Where there are so many buckets
+that packets would be nearly empty, they are dealt in rounds, each to a bounded number of finer
+buckets.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,11 +24,12 @@ Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 BYTES_PER_WORD = 6
 BUCKET_ENTRIES = 1_000_000
-MIN_BUCKETS = 256
+MIN_BUCKETS, MAX_FAN_OUT = 256, 2_048
 PACKED_BLOCK_BYTES = 2**22
 
 ENTRY = ("fingerprint", "key", "part")
 LINK = ("key", "part", "earlier_key", "earlier_part", "n_shared", "n_first")
+PACKET = "bucket int, are_links boolean, packet binary"
 
 
 def shared_fingerprints(texts: DataFrame, fingerprinter: Fingerprinter, n_bytes: int) -> DataFrame:
@@ -37,6 +41,8 @@ def shared_fingerprints(texts: DataFrame, fingerprinter: Fingerprinter, n_bytes:
     chained, so no part is the earlier end for more than two holders of a fingerprint.
     """
     n_buckets = max(MIN_BUCKETS, n_bytes // (BYTES_PER_WORD * BUCKET_ENTRIES))
+    n_rounds = math.ceil(math.log(n_buckets, MAX_FAN_OUT))
+    fan_out = math.ceil(n_buckets ** (1 / n_rounds))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, PACKED_BLOCK_BYTES):
@@ -44,22 +50,33 @@ def shared_fingerprints(texts: DataFrame, fingerprinter: Fingerprinter, n_bytes:
             keys = block["key"].to_numpy()
             entries = np.stack([fingerprints.view(np.int64), keys[rows], parts])
             links, is_first = _chain(entries)
-            yield _packets(entries.compress(is_first, axis=1), n_buckets, are_links=False)
-            yield _packets(links, n_buckets, are_links=True)
+            yield _packets(entries.compress(is_first, axis=1), fan_out, are_links=False)
+            yield _packets(links, fan_out, are_links=True)
 
     def link(packets: pa.Table) -> pa.Table:
-        are_links = packets["are_links"].to_numpy()
-        across_blocks, _ = _chain(_unpacked(packets["packet"].filter(~are_links), len(ENTRY)))
-        within_blocks = _unpacked(packets["packet"].filter(are_links), len(LINK))
-        return pa.table(list(np.hstack([across_blocks, within_blocks])), LINK)
-
-    packets = texts.select("key", "text").mapInArrow(
-        deal, "bucket int, are_links boolean, packet binary"
-    )
-    buckets = by_number(packets, "bucket", n_buckets).groupBy("bucket")
+        across_blocks, _ = _chain(_unpacked(packets, are_links=False))
+        return pa.table(list(np.hstack([across_blocks, _unpacked(packets, are_links=True)])), LINK)
+
+    # Sorted, a task that is run again cuts the same blocks and so sends the same packets.
+    packets = texts.select("key", "text").sortWithinPartitions("key").mapInArrow(deal, PACKET)
+    for done in range(1, n_rounds):
+        packets = _dealt_finer(packets, fan_out ** (done + 1))
+    buckets = by_number(packets, "bucket", fan_out**n_rounds).groupBy("bucket")
     return buckets.applyInArrow(link, ", ".join(f"{name} long" for name in LINK))
 
 
+def _dealt_finer(packets: DataFrame, n_buckets: int) -> DataFrame:
+    """Adaptive execution spreads each of the few, large buckets so far over many tasks."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, PACKED_BLOCK_BYTES, "packet"):
+            for are_links in (False, True):
+                yield _packets(_unpacked(block, are_links), n_buckets, are_links)
+
+    by_bucket = packets.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+    return by_bucket.mapInArrow(deal, PACKET)
+
+
 def _chain(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The links among ``entries``, and which of them is the first with its fingerprint."""
     order = np.argsort(entries[0])
@@ -102,9 +119,11 @@ def _packets(columns: np.ndarray, n_buckets: int, are_links: bool) -> pa.RecordB
     )
 
 
-def _unpacked(packets: pa.ChunkedArray, n_columns: int) -> np.ndarray:
+def _unpacked(packets: pa.Table | pa.RecordBatch, are_links: bool) -> np.ndarray:
+    n_columns = len(LINK if are_links else ENTRY)
+    wanted = packets["packet"].filter(np.asarray(packets["are_links"]) == are_links)
     decompressor, pieces = zstandard.ZstdDecompressor(), [np.zeros((n_columns, 0), np.int64)]
-    for packet in packets.to_pylist():
+    for packet in wanted.to_pylist():
         planes = np.frombuffer(decompressor.decompress(packet), np.uint8).reshape(n_columns, 8, -1)
         differences = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)
         pieces.append(differences.reshape(n_columns, -1).cumsum(axis=1))

@@ -16,13 +16,13 @@ BLOCK_BYTES = 2**21
 STRIDE, MIX_FIRST, MIX_SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
-def in_blocks(batches: Iterable, block_bytes: int = BLOCK_BYTES) -> Iterator:
-    """Cut string arrays, or record batches with a ``text``, into slices of about ``block_bytes``.
+def in_blocks(batches: Iterable, block_bytes: int = BLOCK_BYTES, column: str = "text") -> Iterator:
+    """Cut string arrays, or record batches by their ``column``, into about ``block_bytes`` each.
 
     A text is never cut, so a longer one makes a larger block.
     """
     for batch in batches:
-        texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
+        texts = batch[column] if isinstance(batch, pa.RecordBatch) else batch
         block_of_row = starts_of(np.asarray(pc.binary_length(texts), np.int64)) // block_bytes
         _, starts, sizes = np.unique(block_of_row, return_index=True, return_counts=True)
         yield from (batch.slice(start, size) for start, size in zip(starts, sizes))

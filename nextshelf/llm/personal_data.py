@@ -7,6 +7,7 @@ a plain form that passes its check, such as a card number with the right check d
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from nextshelf.llm.text import whole_text
 
 # The candidates of one text in this many are kept back for calibration.
 CALIBRATION_EVERY = 4
+SPANS_PER_STEP = 10_000
 
 EXAMPLE = pa.struct({"kind": pa.string(), "features": pa.list_(pa.float64()), "label": pa.bool_()})
 SPAN = pa.struct(
@@ -135,8 +137,9 @@ def _redact_block(block: pa.Array, model: SpanModel) -> pa.Array:
     rows = np.flatnonzero(pc.match_substring_regex(block, TRIGGER))
     texts = block.take(rows).to_pylist()
     proposals = list(map(propose, texts))
-    features = [features_of(text, span) for text, spans in zip(texts, proposals) for span in spans]
-    scores = iter(sigmoid(model.margins(np.array(features))).tolist() if features else ())
+    features = (features_of(text, span) for text, spans in zip(texts, proposals) for span in spans)
+    steps = map(np.array, batched(features, SPANS_PER_STEP))
+    scores = chain.from_iterable(sigmoid(model.margins(step)).tolist() for step in steps)
     results = [([], None)] * len(block)
     for row, text, candidates in zip(rows, texts, proposals):
         scored = [(*span, is_plain, next(scores)) for span, is_plain in candidates.items()]

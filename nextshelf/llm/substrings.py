@@ -154,8 +154,9 @@ def _routed_pieces(
         )
     )
     lists = routes.groupBy("key").agg(F.collect_list(F.struct(*routes.columns)).alias("routes"))
-    texts = Findings(lists).attach(corpus.texts, F.col("key"), "routes").where(F.size("routes") > 0)
-    return texts.mapInArrow(
+    texts = corpus.texts.distinct() if corpus.has_repeats else corpus.texts
+    routed = Findings(lists).attach(texts, F.col("key"), "routes").where(F.size("routes") > 0)
+    return routed.mapInArrow(
         cut, "shard int, key long, part long, is_reference boolean, is_visitor boolean, text binary"
     )
 
