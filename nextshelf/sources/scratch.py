@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,10 +35,18 @@ def checkpoint_folder(spark: SparkSession) -> str:
         return named
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="nextshelf-"))
+    own = Path(tempfile.mkdtemp(prefix="nextshelf-")).as_uri()
+    _remove_at_exit(spark, own)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    system, located = files.locate(spark, own_folder)
+    system.mkdirs(located)
+    system.deleteOnExit(located)
+
+
 def _run_folder(spark: SparkSession) -> str:
     """This application's own subfolder, made on first use and removed when it exits."""
     shared = checkpoint_folder(spark).rstrip("/")
@@ -45,9 +54,7 @@ def _run_folder(spark: SparkSession) -> str:
     with _run_folders_lock:
         if run not in _run_folders:
             folder = f"{shared}/nextshelf-{uuid.uuid4().hex}"
-            system, located = files.locate(spark, folder)
-            system.mkdirs(located)
-            system.deleteOnExit(located)
+            _remove_at_exit(spark, folder)
             _run_folders[run] = folder
         return _run_folders[run]
 
