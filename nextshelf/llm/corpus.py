@@ -11,6 +11,7 @@ from nextshelf.llm.mixing import Curriculum
 from nextshelf.llm.quality import LikelihoodRatio, fit_likelihood_ratio
 from nextshelf.operators.joins import broadcast_if_few
 from nextshelf.sources import files
+from nextshelf.sources.scratch import materialize
 from nextshelf.sources.tables import read_table, table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source")
@@ -51,12 +52,12 @@ class Corpus:
 
 
 def over_all_cores(docs: DataFrame) -> DataFrame:
-    """Deal out a table of a few small files, which would leave most cores idle."""
+    """Store anew a table of a few small files, which would leave most cores idle in every scan."""
     spark, paths = docs.sparkSession, docs.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if len(paths) >= cores or sum(files.size_in_bytes(spark, p) for p in paths) > ROW_GROUP_BYTES:
         return docs
-    return docs.repartition(cores, "doc_id")
+    return materialize(docs.repartition(cores, "doc_id"))
 
 
 def tiered_curriculum() -> Curriculum:
