@@ -70,7 +70,7 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Per document, ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that links
         lead to, its own included. It is null only if all of those ids are."""
-        placed = self._described.join(self._by_set(self._groups), "digest", "left")
+        placed = self._documents_with(self._groups)
         component = F.coalesce("component_id", "doc_id").alias("component_id")
         return placed.select("doc_id", F.col("size").alias("n_shingles"), component)
 
@@ -87,7 +87,7 @@ class JaccardJoin:
     def classes(self) -> DataFrame:
         """Per document, ``doc_id`` and ``class_id``: the smallest id with the same shingles."""
         firsts = self._sets.rows.select("digest", F.col("doc_id").alias("class_id"))
-        placed = self._described.join(self._by_set(firsts), "digest", "left")
+        placed = self._documents_with(firsts)
         return placed.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
     def links(self) -> DataFrame:
@@ -126,6 +126,12 @@ class JaccardJoin:
     def _by_set(self, table: DataFrame) -> DataFrame:
         return broadcast_if_few(table, self._sets.count)
 
+    def _documents_with(self, by_digest: DataFrame) -> DataFrame:
+        """Lone documents bypass the join, where their null digests would be one hot key."""
+        joined = self._described.join(self._by_set(by_digest), "digest")
+        lone = self._described.where(F.isnull("digest"))
+        return joined.unionByName(lone, allowMissingColumns=True)
+
     def _shingles_of_sets(self) -> DataFrame:
         arrays = self._described.select(F.col("key").alias("set_id"), "size", "shingles")
         arrays = arrays.join(self._by_set(self._sets.rows.select("set_id")), "set_id", "left_semi")
