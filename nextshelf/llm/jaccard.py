@@ -65,7 +65,7 @@ class JaccardJoin:
             self._sets = _distinct_sets(self._described)
             self._arrays = self._shingles_of_sets()
             prefixes = _rarest_shingles(self._arrays, similarity)
-            self._members = _tile_members(prefixes, self._sets)
+            self._members = _tile_members(prefixes, self._sets, similarity)
 
     def components(self) -> DataFrame:
         """Per document, ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id that links
@@ -96,7 +96,7 @@ class JaccardJoin:
         Unlike the components, this grows with the square of a group of near copies.
         """
         members = self._members.rows.withColumn("component", F.col("set_id"))
-        links = self._linked(members, members).rows
+        links = self._linked(members.where("is_host"), members).rows
         for end in ("low", "high"):
             ids = self._sets.rows.select("set_id", "doc_id").toDF(end, f"{end}_id")
             links = lookup(links, self._by_set(ids), end)
@@ -115,7 +115,7 @@ class JaccardJoin:
             stars = contract_to_stars(first_links.select("high", "low"))
 
             members = self._with_component(self._members.rows, stars)
-            more_links = self._linked(_outside_largest_component(members), members)
+            more_links = self._linked(_remaining_probes(members), members)
             if more_links.count:
                 stars = contract_to_stars(stars.unionByName(more_links.rows.select("high", "low")))
 
@@ -230,38 +230,57 @@ def _rarest_shingles(arrays: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(prefixes.toDF("set_id", "prefix", "typicality"))
 
 
-def _tile_members(prefixes: DataFrame, sets: ScratchTable) -> ScratchTable:
+def _tile_members(prefixes: DataFrame, sets: ScratchTable, similarity: Similarity) -> ScratchTable:
     """Each ``tile`` with its sets and their bitmaps. A set also visits the band below its own.
 
     A shingle is replaced by a hash of its ``holders``. That merges the many shingles which would
     bring together the same few near copies.
+
+    The smaller of two linked sets lacks only about half as much, so they meet in a tile that it
+    hosts: one in its own band, for a shingle from the first half of its prefix.
     """
-    held = prefixes.select("set_id", F.explode("prefix").alias("shingle"))
+    held = prefixes.select("set_id", F.posexplode("prefix").alias("place", "shingle"))
     holders = held.groupBy("shingle").agg(F.bit_xor(F.xxhash64("set_id")).alias("holders"))
-    shared = lookup(held, holders, "shingle").where(F.col("holders") != F.xxhash64("set_id"))
-    traits = sets.rows.select("set_id", "size", "band", "bitmap").join(prefixes, "set_id")
+    shared = (
+        lookup(held, holders, "shingle")
+        .where(F.col("holders") != F.xxhash64("set_id"))
+        .groupBy("set_id", "holders")
+        .agg(F.min("place").alias("place"))
+    )
+    above, below = similarity.ratio
+    is_early = F.col("place").cast("long") * (below + above) <= F.col("size") * (below - above)
     bands = F.array(*(F.xxhash64("holders", F.col("band") - lower) for lower in (0, 1)))
-    entries = lookup(shared.drop("shingle").distinct(), traits, "set_id").select(
-        "set_id", "size", "bitmap", "typicality", F.posexplode(bands).alias("is_guest", "tile")
+    entries = materialize(
+        lookup(shared, sets.rows.join(prefixes, "set_id"), "set_id")
+        .select("*", F.posexplode(bands).alias("lower", "tile"))
+        .withColumn("is_host", is_early & (F.col("lower") == 0))
+        .select("tile", "set_id", "size", "bitmap", "is_host", "typicality")
     )
-    entries = materialize(entries)
 
     tiles = entries.groupBy("tile").agg(
         F.ceil(F.count("*") / TILE_SETS.of(entries.sparkSession)).alias("n_blocks"),
         F.max(F.struct("typicality", "set_id")).set_id.alias("pivot"),
-        ((F.count("*") > 1) & (F.min("is_guest") == 0)).alias("is_needed"),
+        ((F.count("*") > 1) & F.bool_or("is_host")).alias("is_needed"),
     )
     is_pivot = (F.col("set_id") == F.col("pivot")).alias("is_pivot")
     members = lookup(entries, tiles.where("is_needed"), "tile")
-    members = members.select("tile", "n_blocks", "set_id", "size", "bitmap", is_pivot)
+    members = members.select("tile", "n_blocks", "set_id", "size", "bitmap", "is_host", is_pivot)
     return ScratchTable(members, load=F.coalesce(F.sum("n_blocks"), F.lit(0)))
 
 
-def _outside_largest_component(members: DataFrame) -> DataFrame:
-    shares = members.groupBy("tile", "component").count()
-    largest = F.max(F.struct("count", "component")).component.alias("largest")
-    ranked = lookup(members, shares.groupBy("tile").agg(largest), "tile")
-    return ranked.where(F.col("component") != F.col("largest")).drop("largest")
+def _remaining_probes(members: DataFrame) -> DataFrame:
+    """A missing link has a host at one end, and at one end a set outside the tile's largest
+    component. Each tile takes the smaller of those two groups."""
+    shares = members.groupBy("tile", "component").agg(
+        F.count("*").alias("n_sets"), F.count_if("is_host").alias("n_hosts")
+    )
+    tiles = shares.groupBy("tile").agg(
+        F.max(F.struct("n_sets", "component")).component.alias("largest"),
+        (F.sum("n_hosts") < F.sum("n_sets") - F.max("n_sets")).alias("by_hosts"),
+    )
+    is_outside = F.col("component") != F.col("largest")
+    is_probe = F.when(F.col("by_hosts"), F.col("is_host")).otherwise(is_outside)
+    return lookup(members, tiles, "tile").where(is_probe).select(*members.columns)
 
 
 def _bound_by_bitmaps(

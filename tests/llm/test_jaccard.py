@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
+from nextshelf.llm import jaccard
 from nextshelf.llm.jaccard import JaccardJoin
 from nextshelf.llm.kernels.shingle_sets import Similarity, bitmap_of, overlap_of, plausible_pairs
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose, with_clashes, words_of
@@ -72,6 +73,23 @@ def test_components_and_links_equal_brute_force(spark, texts, limits):
     assert Fraction(85, 100) in links.values()
 
 
+def test_large_groups_of_near_copies_and_near_misses_take_linear_work(spark, monkeypatch):
+    compared, bound_by_bitmaps = [], jaccard._bound_by_bitmaps
+
+    def counting(probes, members, *others):
+        compared.append(probes.select("tile").join(members, "tile").count())
+        return bound_by_bitmaps(probes, members, *others)
+
+    monkeypatch.setattr(jaccard, "_bound_by_bitmaps", counting)
+    original, template = prose(1, 100), prose(2, 100)
+    copies = [original, *(f"{original} {prose(seed, 5)}" for seed in range(1_000, 1_999))]
+    most_of_it = template.rsplit(" ", 10)[0]
+    misses = [template, *(f"{most_of_it} {prose(seed, 12)}" for seed in range(2_000, 2_999))]
+    join = JaccardJoin(documents(spark, enumerate(copies + misses)), FOUR_WORDS)
+    assert by_id(join.components(), "component_id") == {i: i * (i >= 1_000) for i in range(2_000)}
+    assert sum(compared) <= 5 * 2_000
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     a, b, c = (prose(seed, 200) for seed in range(3))
     rows = [
