@@ -21,13 +21,13 @@ from pyspark.sql.pandas.types import from_arrow_type
 from nextshelf.functions.draws import bucket
 from nextshelf.kernels.arrays import list_lengths, ranges, rows_by_value, starts_of
 from nextshelf.limits import Limit, positive
-from nextshelf.llm.documents import Findings, KeyedCorpus, spare_name, with_fields
+from nextshelf.llm.documents import KeyedCorpus, spare_name, with_fields
 from nextshelf.llm.fingerprints import shared_fingerprints
 from nextshelf.llm.kernels.blocks import Words, in_blocks
 from nextshelf.llm.kernels.suffix_automaton import Place, SuffixAutomaton, maximal_spans
 from nextshelf.llm.text import whole_text
-from nextshelf.operators.joins import by_number
-from nextshelf.sources.scratch import ScratchTable, prompt_shuffle_cleanup
+from nextshelf.operators.joins import by_number, never_broadcast
+from nextshelf.sources.scratch import ScratchTable, materialize, prompt_shuffle_cleanup
 
 # Most reference words whose automata, some 60 bytes a word, are sent to every task. The automata of
 # a larger reference stay where they are built, and the pieces travel to them.
@@ -63,9 +63,11 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     with prompt_shuffle_cleanup(docs.sparkSession):
         corpus = KeyedCorpus.of(docs)
         matches = _matches(corpus, _pieces_with_repeats(corpus, min_words), min_words)
-        lists = matches.groupBy("key").agg(F.collect_list(F.array("start", "end")).alias("spans"))
-        spans = spare_name(docs, "spans")
-        marked = Findings(lists).attach(corpus.rows, F.col(corpus.key), spans)
+        found = F.collect_list(F.array("start", "end")).alias("spans")
+        lists = materialize(matches.groupBy("key").agg(found))
+    # Repeats touch a large share of any corpus, so neither spans nor routes are ever broadcast.
+    spans = spare_name(docs, "spans")
+    marked = corpus.rows.join(never_broadcast(lists.toDF(corpus.key, spans)), corpus.key, "left")
 
     @F.arrow_udf(from_arrow_type(REMAINDER))
     def remainder(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -109,6 +111,7 @@ def _matches(corpus: KeyedCorpus, links: ScratchTable, min_words: int) -> DataFr
         packed = marshal.dumps(tuple(_automaton(shard)))
         return pa.table({"shard": shard["shard"][:1], "automaton": [packed]})
 
+    pieces = materialize(pieces)
     references = by_number(pieces.where("is_reference"), "shard", n_shards).groupBy("shard")
     built = references.applyInArrow(build, "shard int, automaton binary").collect()
     automata = spark.sparkContext.broadcast(dict(built))
@@ -154,9 +157,8 @@ def _routed_pieces(
         )
     )
     lists = routes.groupBy("key").agg(F.collect_list(F.struct(*routes.columns)).alias("routes"))
-    texts = corpus.texts.distinct() if corpus.has_repeats else corpus.texts
-    routed = Findings(lists).attach(texts, F.col("key"), "routes").where(F.size("routes") > 0)
-    return routed.mapInArrow(
+    texts = corpus.texts.dropDuplicates(["key"]) if corpus.has_repeats else corpus.texts
+    return texts.join(never_broadcast(lists), "key").mapInArrow(
         cut, "shard int, key long, part long, is_reference boolean, is_visitor boolean, text binary"
     )
 
@@ -181,10 +183,10 @@ def _stream(pieces: pa.Table, automaton: SuffixAutomaton, min_words: int) -> pa.
     return pa.table(list(np.array(found, np.int64).reshape(-1, len(MATCH)).T), schema=MATCH)
 
 
-def _without(text: bytes, spans: list[list[int]]) -> tuple:
+def _without(text: bytes, spans: list[list[int]] | None) -> tuple:
     """A text's ``REMAINDER`` after removing spans that may overlap."""
     words, kept, removed, done = text.split(), [], [], 0
-    for start, end in sorted(spans):
+    for start, end in sorted(spans or ()):
         if removed and start <= done:
             start = removed.pop()[0]
         else:
