@@ -62,6 +62,20 @@ def eight_bytes_at(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | i
     return overlapping[starts] << np.uint64(64 - 8 * np.minimum(lengths, 8))
 
 
+def hashes_between(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty stretch: a sum over its groups of eight bytes."""
+
+    def hash_groups(starts: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        return mixed(eight_bytes_at(data, starts, n_left) + n_left.astype(np.uint64) * STRIDE)
+
+    n_more = (ends - starts - 1) // 8
+    stretch = np.repeat(np.arange(len(starts)), n_more)
+    later = starts[stretch] + 8 * ranges(np.ones_like(n_more), n_more)
+    hashes = hash_groups(starts, ends - starts)
+    np.add.at(hashes, stretch, hash_groups(later, ends[stretch] - later))
+    return hashes
+
+
 @dataclass(frozen=True)
 class Words:
     """The runs of anything but ASCII white space in a block of texts, and each text's count."""
@@ -79,24 +93,12 @@ class Words:
         starts, ends = edges[0::2], edges[1::2]
         return cls(data, starts, ends, np.diff(np.searchsorted(starts, offsets)))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word: a sum over its groups of eight bytes, keyed by place."""
-        lengths = self.ends - self.starts
-        n_more = (lengths - 1) // 8
-        word = np.repeat(np.arange(len(lengths)), n_more)
-        skipped = 8 * ranges(np.ones_like(n_more), n_more)
-        hashes = self._hash_groups(self.starts, lengths)
-        np.add.at(
-            hashes, word, self._hash_groups(self.starts[word] + skipped, lengths[word] - skipped)
-        )
-        return hashes
-
     def window_hashes(self, width: int, keep_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of every run of ``width`` words within a text, and each text's count.
 
         With ``keep_short``, a text of fewer words, but at least one, is a single window.
         """
-        counts, hashes = self.counts, self.hashes()
+        counts, hashes = self.counts, hashes_between(self.data, self.starts, self.ends)
         if keep_short:
             counts = np.where(counts > 0, np.maximum(counts, width), 0)
             words, hashes = hashes, np.zeros(counts.sum(), np.uint64)
@@ -112,6 +114,3 @@ class Words:
         lengths = self.ends - self.starts
         inside = (self.data != 0x20) & ((self.data < 0x09) | (self.data > 0x0D))
         return strings_between(self.data[inside], np.r_[0, np.cumsum(lengths)])
-
-    def _hash_groups(self, starts: np.ndarray, n_left: np.ndarray) -> np.ndarray:
-        return mixed(eight_bytes_at(self.data, starts, n_left) + n_left.astype(np.uint64) * STRIDE)

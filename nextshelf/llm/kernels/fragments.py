@@ -8,12 +8,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from nextshelf.llm.kernels.blocks import flat_bytes, strings_between
+from nextshelf.llm.kernels.blocks import flat_bytes, hashes_between, strings_between
 
 # Beyond this, only the older half of what is remembered is kept: it holds the frequent fragments.
-MEMO_BYTES = 96 * 2**20
-BYTES_PER_ENTRY = 130
+MEMO_BYTES = 64 * 2**20
 
 
 class FragmentMemo:
@@ -22,10 +22,11 @@ class FragmentMemo:
     ``may_cut[a, b]`` says whether a text may be cut between the bytes ``a`` and ``b``.
     """
 
-    def __init__(self, may_cut: np.ndarray, work: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, may_cut: np.ndarray, work: Callable[[str], list[int]]):
         self._may_cut = may_cut.ravel()
         self._work = work
-        self._places: dict[str, int] = {}
+        self._sorted_hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self._fragments = pa.array([], pa.string())
         self._results = pa.array([], pa.list_(pa.int32()))
 
     def apply(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
@@ -36,17 +37,36 @@ class FragmentMemo:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         fragments = strings_between(data, cuts).dictionary_encode()
-        results = self._results_of(fragments.dictionary.to_numpy(zero_copy_only=False))
+        results = self._results_of(fragments.dictionary.cast(pa.string()))
         return results.take(fragments.indices), np.searchsorted(cuts, offsets)
 
-    def _results_of(self, distinct: np.ndarray) -> pa.ListArray:
-        known, n_known = self._places, len(self._places)
-        places = np.array([known.setdefault(f, len(known)) for f in distinct.tolist()], np.int64)
-        fresh = pa.array(self._work(distinct[places >= n_known].tolist()), self._results.type)
+    def _results_of(self, distinct: pa.Array) -> pa.ListArray:
+        """Fragments are looked up by hash and then compared, so a collision only costs time."""
+        data, offsets = flat_bytes(distinct)
+        hashes = hashes_between(data, offsets[:-1], offsets[1:])
+        by_hash = np.argsort(hashes)
+        slots, places = np.empty_like(by_hash), np.zeros_like(by_hash)
+        slots[by_hash] = np.searchsorted(self._sorted_hashes, hashes[by_hash])
+        new = by_hash
+        if len(self._places):
+            places = self._places.take(slots, mode="clip")
+            new = by_hash[np.asarray(pc.not_equal(self._fragments.take(places), distinct))[by_hash]]
+        places[new] = len(self._places) + np.arange(len(new))
+
+        fragments = distinct.take(new)
+        fresh = pa.array(list(map(self._work, np.asarray(fragments))), self._results.type)
+        self._fragments = pa.concat_arrays([self._fragments, fragments])
         self._results = pa.concat_arrays([self._results, fresh])
+        self._sorted_hashes = np.insert(self._sorted_hashes, slots[new], hashes[new])
+        self._places = np.insert(self._places, slots[new], places[new])
         results = self._results.take(places)
-        while self._results.nbytes + BYTES_PER_ENTRY * len(known) > MEMO_BYTES:
-            self._results = self._results[: len(known) // 2]
-            while len(known) > len(self._results):
-                known.popitem()
+        self._forget_if_full()
         return results
+
+    def _forget_if_full(self) -> None:
+        held = self._sorted_hashes, self._places, self._fragments, self._results
+        if sum(array.nbytes for array in held) > MEMO_BYTES:
+            n_kept = len(self._places) // 2
+            is_kept = self._places < n_kept
+            self._sorted_hashes, self._places = self._sorted_hashes[is_kept], self._places[is_kept]
+            self._fragments, self._results = self._fragments[:n_kept], self._results[:n_kept]

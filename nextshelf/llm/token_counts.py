@@ -148,4 +148,4 @@ class PrefixCounter:
         may_cut[:, 0x80:0xC0] = False
         joined = {pair for piece in self._piece_ids for pair in pairwise(piece.encode())}
         may_cut[tuple(zip(*joined))] = False
-        return FragmentMemo(may_cut, lambda fragments: list(map(self._steps, fragments)))
+        return FragmentMemo(may_cut, self._steps)

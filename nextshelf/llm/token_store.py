@@ -7,7 +7,7 @@ ids, so a lookup skips the rest whichever order the documents are in.
 """
 
 import json
-import os
+import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -32,6 +32,12 @@ from nextshelf.sources.versions import Output
 ENCODED = "doc_id long, offset long, n_tokens long, ids array<int>"
 STORED = f"{ENCODED}, shard int"
 
+# Byte-level BPE takes Latin letters after at most one space as one word. It spells the bytes that
+# are no visible Latin-1 characters with the code points from 256 up.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
+INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+BYTE_SPELLING = {byte: 256 + number for number, byte in enumerate(INVISIBLE_BYTES)}
+
 
 @dataclass(frozen=True)
 class OrcLayout:
@@ -138,29 +144,33 @@ class Encoder:
 
     @cached_property
     def _memo(self) -> FragmentMemo:
-        """Spark already runs a task on every core, so the library's own threads stay off."""
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        """A plain word goes straight to the tokenizer's merges, which halves its cost."""
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        may_cut = _safe_cuts(json.loads(self._definition))
+        is_byte_level, merge = may_cut.any(), tokenizer.model.tokenize
 
-        def encode_all(fragments: list[str]) -> list[list[int]]:
-            return [e.ids for e in tokenizer.encode_batch_fast(fragments, add_special_tokens=False)]
+        def encode(fragment: str) -> list[int]:
+            if is_byte_level and PLAIN_WORD.fullmatch(fragment):
+                spelled = fragment.encode().decode("latin-1").translate(BYTE_SPELLING)
+                return [token.id for token in merge(spelled)]
+            return tokenizer.encode(fragment, add_special_tokens=False).ids
 
-        return FragmentMemo(_safe_cuts(json.loads(self._definition)), encode_all)
+        return FragmentMemo(may_cut, encode)
 
 
 def _safe_cuts(definition: dict) -> np.ndarray:
     """Byte pairs at which byte-level BPE always starts a new word; other tokenizers get none.
 
     Its pattern ends a word before white space that follows anything else, and before punctuation
-    that follows a letter. Only ASCII bytes are trusted to tell which is which.
+    that follows a letter. A byte that could be the end of a Unicode space is never cut after.
     """
     may_cut = np.zeros((256, 256), bool)
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", ())
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    strips = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    if not is_plain or splitter["add_prefix_space"] or definition.get("normalizer") or strips:
+    changes_text = splitter.get("add_prefix_space") or definition.get("normalizer")
+    if not is_plain or changes_text or any(map(_reaches_into_words, added)):
         return may_cut
     may_cut[np.ix_(range(0x21, 0x7F), list(b" \n"))] = True
     may_cut[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
@@ -170,3 +180,8 @@ def _safe_cuts(definition: dict) -> np.ndarray:
         for before, after in pairwise(token["content"].encode()):
             may_cut[before, after] = False
     return may_cut
+
+
+def _reaches_into_words(added: dict) -> bool:
+    flags = added["lstrip"], added["rstrip"], added["single_word"]
+    return any(flags) or PLAIN_WORD.fullmatch(added["content"]) is not None
