@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from nextshelf.llm.kernels.blocks import flat_bytes, hashes_between, strings_between
 
 # Beyond this, only the older half of what is remembered is kept: it holds the frequent fragments.
-MEMO_BYTES = 64 * 2**20
+MEMO_BYTES = 32 * 2**20
 
 
 class FragmentMemo:
@@ -61,6 +61,8 @@ class FragmentMemo:
         self._places = np.insert(self._places, slots[new], places[new])
         results = self._results.take(places)
         self._forget_if_full()
+        # The pool cannot reuse the smaller buffers that the growing memo leaves behind.
+        pa.default_memory_pool().release_unused()
         return results
 
     def _forget_if_full(self) -> None:

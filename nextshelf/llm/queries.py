@@ -1,9 +1,7 @@
 """Ready-made reports over a folder with the tables ``documents``, ``labels`` and ``benchmark``."""
 
-import zlib
 from string import ascii_lowercase, ascii_uppercase
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ from nextshelf.llm.span_examples import made_up_examples
 from nextshelf.llm.substrings import remove_repeats
 from nextshelf.llm.text import WORD, spans_as_text, whole_text
 from nextshelf.llm.token_counts import chars_within, count_prefix_tokens
-from nextshelf.llm.token_store import write_tokens
+from nextshelf.llm.token_store import with_checksums, write_tokens
 from nextshelf.sources.scratch import ScratchFolder
 
 CONTEXT_TOKENS = 4096
@@ -124,16 +122,8 @@ FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all token ids to ORC; read back each document's place, length and checksum."""
-
-    @F.arrow_udf("long")
-    def crc32(lists: pa.Array) -> pa.Array:
-        return pa.array(
-            [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists], pa.int64()
-        )
-
     docs, folder = Corpus(spark, data_dir).documents, ScratchFolder(spark).path
-    store = write_tokens(docs, folder, tokenizer_file(ID_TOKENIZER), END_ID)
-    return store.select("doc_id", "start", "n_tokens", crc32("ids").alias("ids_crc32"))
+    return with_checksums(write_tokens(docs, folder, tokenizer_file(ID_TOKENIZER), END_ID))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ ids, so a lookup skips the rest whichever order the documents are in.
 import json
 import re
 import string
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -122,6 +123,17 @@ def read_tokens(
     return rows.select("doc_id", start.alias("start"), "n_tokens", "ids")
 
 
+def with_checksums(store: DataFrame) -> DataFrame:
+    """Replace ``ids`` by ``ids_crc32``, their CRC-32 as little-endian unsigned 32-bit integers."""
+
+    @F.arrow_udf("long")
+    def crc32(lists: pa.Array) -> pa.Array:
+        checksums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists]
+        return pa.array(checksums, pa.int64())
+
+    return store.withColumn("ids_crc32", crc32("ids")).drop("ids")
+
+
 def stored_order() -> Column:
     """The order in which the rows of a table that Spark wrote lie in its files."""
     name = F.input_file_name()
