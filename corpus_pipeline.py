@@ -15,7 +15,7 @@ from nextshelf.llm.documents import spare_name
 from nextshelf.llm.jaccard import JaccardJoin
 from nextshelf.llm.mixing import training_sequence
 from nextshelf.llm.quality import keep_good
-from nextshelf.llm.token_store import stored_order, write_tokens
+from nextshelf.llm.token_store import stored_order, with_checksums, write_tokens
 from nextshelf.sources.scratch import ScratchFolder, prompt_shuffle_cleanup, short_lived
 from nextshelf.sources.tables import write_table
 
@@ -48,12 +48,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_token_ids(
     spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Write every row's token ids to ORC in the order of the stored ``docs``, and return the store.
+    """Write every row's token ids to ORC in the order of the stored ``docs``.
 
-    A null or empty text is just the end id. Without a ``folder``, the store is a scratch table.
+    Returns each row's place, length and checksum as read back from the files. A null or empty text
+    is just the end id. Without a ``folder``, the store lasts until the application exits.
     """
     folder = folder or ScratchFolder(spark).path
-    return write_tokens(docs, folder, tokenizer_file(ID_TOKENIZER), END_ID, order=stored_order())
+    store = write_tokens(docs, folder, tokenizer_file(ID_TOKENIZER), END_ID, order=stored_order())
+    return with_checksums(store)
 
 
 STAGES = [
@@ -66,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents`` and return the token store, published to ``folder``.
+    """Apply the stages to ``documents``, publish the token store to ``folder`` and list it.
 
     Each stage's result is written as Parquet to the shared checkpoint folder and read back, so a
     lost executor repeats no earlier stage. Only the latest result is kept.
