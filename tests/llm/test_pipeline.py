@@ -8,7 +8,7 @@ from nextshelf.llm.corpus import ID_TOKENIZER, tokenizer_file
 from nextshelf.llm.token_store import read_tokens
 from nextshelf.sources.tables import write_table, write_tables
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashes
-from tests.support import frame
+from tests.support import frame, tuples
 
 ITEM = prose(999, 30)
 CLEAN = [(i, prose(i, 150), None, ("web", "books", None)[i % 3]) for i in range(60)]
@@ -69,9 +69,9 @@ def test_mixing_takes_effect(after):
 
 
 def test_a_run_publishes_the_mix_in_training_order(spark, corpus, after, tmp_path):
-    corpus_pipeline.run(spark, corpus[0], str(tmp_path))
+    listed = corpus_pipeline.run(spark, corpus[0], str(tmp_path))
+    assert tuples(listed) == tuples(after["token_output"])
     stored = read_tokens(spark, str(tmp_path)).orderBy("start").collect()
-    assert stored == after["token_output"].orderBy("start").collect()
 
     tokenizer = Tokenizer.from_file(str(tokenizer_file(ID_TOKENIZER)))
     sequence = corpus_pipeline.mix_sources(spark, after["decontamination"], corpus[0]).collect()
