@@ -29,6 +29,7 @@ from nextshelf.llm.kernels.blocks import (
 from nextshelf.llm.kernels.calibration import softmax, threshold_for_precision
 from nextshelf.llm.workers import PerWorker
 from nextshelf.operators.numbering import top_per_group
+from nextshelf.sources.scratch import ScratchTable, materialize
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -160,7 +161,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _sample(labelled: DataFrame, settings: LanguageSettings) -> pa.Table:
     """Each language's texts with the lowest hashes, as ``lang``, ``rank`` and ``buckets``.
 
-    The choice is made on hashes alone, so only the chosen texts are shuffled.
+    The choice is made on hashes alone, so only the chosen texts are shuffled. Hashes are uniform,
+    so only about twice a language's quota need to be ranked, however common the language is.
     """
 
     @F.arrow_udf("array<int>")
@@ -169,11 +171,14 @@ def _sample(labelled: DataFrame, settings: LanguageSettings) -> pa.Table:
 
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
     drawn = usable.select("lang", F.xxhash64(F.lit(settings.seed), "text").alias("draw"), "text")
-    n_languages = labelled.agg(F.count_distinct("lang")).first()[0]
-    if n_languages > settings.max_examples:
+    draws = materialize(drawn.select("lang", "draw").distinct())
+    sizes = ScratchTable(draws.groupBy("lang").count())
+    if (n_languages := sizes.count) > settings.max_examples:
         raise ValueError(f"{n_languages} languages need more than {settings.max_examples} examples")
     quota = settings.max_examples // max(n_languages, 1)
-    chosen = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], quota)
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    lowest = draws.join(F.broadcast(sizes.rows), "lang").where(expected_rank <= 2 * quota + 32)
+    chosen = top_per_group(lowest, ["lang"], ["draw"], quota)
     texts = drawn.join(F.broadcast(chosen), ["lang", "draw"]).distinct()
     examples = texts.select("lang", "rank", draw_subwords("text").alias("buckets")).toArrow()
     return examples.sort_by([("lang", "ascending"), ("rank", "ascending")])
