@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.draws import SEED, keyed_uniform
 from nextshelf.functions.ratings import has_ids, is_read
-from nextshelf.operators.interactions import ACTIVE_ABOVE, active_users, project_ratings, read_rows
+from nextshelf.operators.interactions import (
+    ACTIVE_ABOVE,
+    active_users,
+    distinct_pairs,
+    project_ratings,
+    read_rows,
+    union_interactions,
+)
 from nextshelf.operators.joins import lookup
 from nextshelf.operators.numbering import number_in_groups
 from nextshelf.sources.scratch import materialize
@@ -171,3 +178,14 @@ def leaked_pairs(train: DataFrame, val: DataFrame, test: DataFrame) -> DataFrame
         F.coalesce(F.min("rating") < F.max("rating"), F.lit(False)).alias("ratings_differ"),
     )
     return pairs.where(sum((F.col(f"n_{split}") > 0).cast("int") for split in SPLITS) >= 2)
+
+
+def without_trained_pairs(train: DataFrame, *held_out: DataFrame) -> list[DataFrame]:
+    """Each ``held_out`` table less the rows whose pair is in ``train``. Null ids match nothing.
+
+    The far larger ``train`` is scanned once for all of them.
+    """
+    pair = ["user_id", "book_id"]
+    held_pairs = distinct_pairs(union_interactions(*(rows.select(pair) for rows in held_out)))
+    leaked = materialize(distinct_pairs(train).join(held_pairs, pair, "left_semi"))
+    return [rows.join(leaked, pair, "left_anti").select(rows.columns) for rows in held_out]

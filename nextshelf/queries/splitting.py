@@ -11,9 +11,18 @@ from nextshelf.operators.interactions import (
     read_rows,
     union_interactions,
 )
-from nextshelf.plans import preparation
+from nextshelf.plans import handover, preparation
 from nextshelf.queries.dataset import Dataset
-from nextshelf.queries.shared_sql import ACTIVE, COHORT_DRAW, HOLDOUT_DRAW, READ, SAMPLE_DRAW, SPLIT
+from nextshelf.queries.shared_sql import (
+    ACTIVE,
+    COHORT_DRAW,
+    EVENTS,
+    HOLDOUT_DRAW,
+    LOG_FIELDS,
+    READ,
+    SAMPLE_DRAW,
+    SPLIT,
+)
 from nextshelf.sources.scratch import materialize
 
 
@@ -42,6 +51,34 @@ def prepare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 PREPARE_SPLITS_SQL = f"{WRITE_SPLITS_SQL} AND {SAMPLE_DRAW} < 0.01"
 
 
+def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the splits at fixed paths, then again with the feed added; describe both releases."""
+    data = Dataset(spark, data_dir)
+    paths = data.log_path, data.val_path, data.test_path, data.new_output()
+    first, second = (
+        handover.release_splits(spark, *paths, feed).select(F.lit(number).alias("release_no"), "*")
+        for number, feed in ((1, None), (2, data.feed_path))
+    )
+    return first.union(second)
+
+
+PUBLISH_TABLES_SQL = f"""
+WITH {EVENTS},
+logged AS (SELECT {LOG_FIELDS} FROM interactions WHERE {READ}),
+grown AS (FROM logged UNION ALL SELECT {LOG_FIELDS} FROM events_once WHERE {READ}),
+held AS (
+    SELECT 'val' AS part, {LOG_FIELDS} FROM val_ratings
+    UNION ALL SELECT 'test', {LOG_FIELDS} FROM test_ratings),
+released AS (
+    SELECT 1 AS number, 'train' AS part, * FROM logged UNION ALL SELECT 1, * FROM held
+    UNION ALL SELECT 2, 'train', * FROM grown
+    UNION ALL SELECT 2, * FROM held ANTI JOIN grown USING (user_id, book_id))
+SELECT release_no, split, count(part) AS n_rows, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT book_id) AS n_books, coalesce(sum(rating), 0)::BIGINT AS rating_sum
+FROM (SELECT unnest([1, 2]) AS release_no, split FROM unnest(['train', 'val', 'test']) t(split))
+LEFT JOIN released ON number = release_no AND part = split GROUP BY release_no, split"""
+
+
 def user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows, readers and books are left after each step of preparation."""
     return splits.user_funnel(Dataset(spark, data_dir).log)

@@ -68,3 +68,11 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
         (_, old), (_, new) = locate(spark, f"{source}/{name}"), locate(spark, f"{target}/{name}")
         if not system.exists(new) and not system.rename(old, new):
             raise OSError(f"{source}/{name} could not be moved to {target}")
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    (system, old), (_, new) = locate(spark, source), locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"{source} could not be renamed to {target}")

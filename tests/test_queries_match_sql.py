@@ -29,6 +29,7 @@ NEED_MORE_DATA = (
 
 # These promise rows of their own even when there is nothing to work on.
 REPORT_ON_NOTHING = (
+    "publish_tables",
     "user_funnel",
     "matrix_profile",
     "activity_threshold_sweep",
