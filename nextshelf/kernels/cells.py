@@ -18,16 +18,17 @@ BISECTIONS = 16
 class CellMap(NamedTuple):
     """Cell ``numbers[i]`` holds ``sizes[i]`` items within the angle ``angles[i]`` of its centre.
 
-    That is in the augmented space, where all items have the length ``longest``. Queries are zero in
-    the added coordinate, so ``pivots`` holds the unit centres without it. ``means`` and
-    ``variances`` describe each coordinate of a cell's own vectors. Methods take one query per row
-    and return one column per cell.
+    That is in the augmented space, where items have the length ``padded_to``, or up to ``longest``
+    if they were added later. Queries are zero in the added coordinate, so ``pivots`` holds the unit
+    centres without it. ``means`` and ``variances`` describe each coordinate of a cell's own
+    vectors. Methods take one query per row and return one column per cell.
     """
 
     numbers: np.ndarray
     sizes: np.ndarray
     pivots: np.ndarray
     angles: np.ndarray
+    padded_to: float
     longest: float
     means: np.ndarray
     variances: np.ndarray
@@ -56,8 +57,8 @@ class CellMap(NamedTuple):
         to_centre = np.arccos(np.clip(directions @ self.pivots.T, -1, 1))
         low = np.cos(np.minimum(to_centre + self.angles, np.pi)) - COSINE_MARGIN
         high = np.cos(np.maximum(to_centre - self.angles, 0)) + COSINE_MARGIN
-        scale = lengths[:, None] * self.longest
-        return low * scale, high * scale
+        least, most = lengths[:, None] * self.padded_to, lengths[:, None] * self.longest
+        return np.minimum(low * least, low * most), np.maximum(high * least, high * most)
 
     def listed(self, marks: np.ndarray) -> pa.ListArray:
         """The numbers of each query's marked cells."""

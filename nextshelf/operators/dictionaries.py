@@ -31,10 +31,14 @@ def build_dictionaries(rows: DataFrame) -> list[Dictionary]:
     return concurrently(rows.sparkSession, lambda side: build_dictionary(rows, f"{side}_id"), SIDES)
 
 
-def extend_dictionary(index: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """``index`` plus the ids of ``rows`` that it lacks, numbered after its highest ``idx``."""
+def extend_dictionary(
+    index: DataFrame, rows: DataFrame, key: str, reserved: DataFrame | None = None
+) -> DataFrame:
+    """``index`` plus the ids of ``rows`` that it lacks, numbered after its highest ``idx`` and
+    after all numbers in the single column of ``reserved``."""
     added = _number_ids(_count_ids(rows, key).join(index, key, "left_anti"), key).index
-    first_free = index.agg(F.coalesce(F.max("idx") + 1, F.lit(0))).scalar()
+    taken = index if reserved is None else index.select("idx").union(reserved)
+    first_free = taken.agg(F.coalesce(F.max("idx") + 1, F.lit(0))).scalar()
     return index.select("idx", key, F.lit(False).alias("is_new")).union(
         added.select(F.col("idx") + first_free, key, F.lit(True))
     )

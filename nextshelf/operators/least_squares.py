@@ -6,6 +6,7 @@ learning from a stream all need this single step instead.
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from nextshelf.kernels import ridge
 from nextshelf.kernels.arrays import from_matrix, to_matrix
 from nextshelf.limits import GROUP_ROWS, task_count
 from nextshelf.model import FactorModel, Vectors
+from nextshelf.operators.dictionaries import extend_dictionary
 from nextshelf.operators.interactions import rated_rows
 from nextshelf.operators.joins import broadcast_if_few, by_number, cogrouped, hot_keys, lookup
 from nextshelf.operators.vectors import known_to, unknown_to
@@ -173,3 +175,21 @@ def fold_in_users(model: FactorModel, rows: DataFrame, reg: float = DEFAULT_REG)
     """Vectors for the readers whom ``model`` lacks, from their ratings of books that it has."""
     usable = known_to(model.books, unknown_to(model.users, rows))
     return RidgeSolver(rating_sums(usable), "user_id").solve(model.books, reg)
+
+
+def fold_in_books(model: FactorModel, rows: DataFrame, reg: float = DEFAULT_REG) -> Vectors:
+    """Vectors for the books that ``model`` lacks, from their ratings by readers whom it has."""
+    usable = known_to(model.users, unknown_to(model.books, rows))
+    return RidgeSolver(rating_sums(usable), "book_id").solve(model.users, reg)
+
+
+def with_books(model: FactorModel, new: DataFrame) -> FactorModel:
+    """``model`` plus rows ``(book_id, features)`` of books that have no vector in it.
+
+    No number or value changes: the book vectors take the wider precision of the two. A new book
+    never gets the number of a factor row that has lost its dictionary entry.
+    """
+    factors = model.book_factors.select("id", "features")
+    index = extend_dictionary(model.book_index, new, "book_id", factors.select("id")).drop("is_new")
+    added = new.join(index, "book_id").select("idx", "features")
+    return replace(model, book_index=index, book_factors=factors.union(added), most_books=None)

@@ -1,11 +1,13 @@
 """The search index, approximate answers from it, and timed retrieval."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nextshelf.operators import recommend
+from nextshelf.operators.joins import lookup
 from nextshelf.operators.search.index import build_index, load_index
 from nextshelf.operators.vectors import subset_vectors
-from nextshelf.plans import retrieval
+from nextshelf.plans import new_books, retrieval, serving
 from nextshelf.queries.dataset import Dataset
 from nextshelf.queries.shared_sql import MEANS, RANKED, USER_METRICS, VECTORS
 
@@ -26,6 +28,17 @@ def ann_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.nearest_books(data.model.users, load_index(spark, folder), NEIGHBOURS)
 
 
+def index_new_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed's new books to the model and its index; serve ten books a reader from those."""
+    data = Dataset(spark, data_dir)
+    index, extended = data.new_output(), data.new_output()
+    build_index(data.books, index)
+    new_books.add_new_books(spark, data.feed_path, data.model_path, index, extended)
+    rows = serving.write_recommendations(spark, extended, data.new_output(), index_path=index)
+    marked = lookup(rows, data.books.for_join("stored"), "book_id", "left")
+    return marked.select(*rows.columns, F.isnull("stored").alias("is_new"))
+
+
 def recommend_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the best 500 books for each test reader, scoring only the books of nearby cells."""
     data = Dataset(spark, data_dir)

@@ -13,6 +13,9 @@ from nextshelf.sources.versions import Output, resolve
 
 MODEL_TABLES = ("user_index", "book_index", "user_factors", "book_factors")
 
+# Fitted vectors have single precision, but a side with folded-in vectors keeps theirs.
+DOUBLE_FACTORS = "id bigint, features array<double>"
+
 
 def save_model(model: FactorModel, folder: str, **notes) -> FactorModel:
     """Publish all four tables in one step, replacing an earlier model; return the saved model."""
@@ -67,7 +70,8 @@ def _open_side(
 ) -> tuple[DataFrame, DataFrame, int | None, int]:
     """A side's dictionary and factors, the length of its vectors if it has any, and their count."""
     path = find_table(spark, table_path(folder, f"{side}_factors"))
-    factors = spark.read.schema(FACTOR_COLUMNS).parquet(path)
+    is_double = ("features", "array<double>") in spark.read.parquet(path).dtypes
+    factors = spark.read.schema(DOUBLE_FACTORS if is_double else FACTOR_COLUMNS).parquet(path)
     steps = lambda: load_dictionary(spark, folder, side), factors.first, factors.count
     index, first, count = concurrently(spark, call, steps)
     if first and (first.id is None or first.features is None):

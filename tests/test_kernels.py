@@ -60,7 +60,7 @@ def test_probing_all_cells_is_exact(queries, items, k):
     cell = np.arange(len(items), dtype=np.int32) % 4
     numbers, sizes = np.unique_counts(cell)
     pivots = np.eye(4, 3)[: len(sizes)]
-    cells = CellMap(numbers, sizes, pivots, np.ones(len(sizes)), 1.0, pivots, pivots)
+    cells = CellMap(numbers, sizes, pivots, np.ones(len(sizes)), 1.0, 1.0, pivots, pivots)
     found = as_dict(block_of(items, cell=cell).best_nearby(asked(queries), k, cells, 4))
     assert found == best_by_brute_force(queries, items, k)
 
