@@ -1,5 +1,7 @@
 """Tables that other systems read: vectors, dictionaries and recommendations."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nextshelf.concurrency import concurrently
@@ -14,11 +16,12 @@ from nextshelf.operators.recommend import (
     recommend_approx,
     recommend_subset,
 )
+from nextshelf.operators.reranking import Candidates, fit_reranker
 from nextshelf.operators.search.index import load_index
 from nextshelf.operators.vectors import subset_vectors, with_norms
 from nextshelf.plans.training import read_training
 from nextshelf.sources.models import load_dictionary, load_model
-from nextshelf.sources.tables import publish_table, publish_tables, read_table
+from nextshelf.sources.tables import publish_table, publish_tables, read_ratings, read_table
 from nextshelf.sources.versions import resolve
 
 
@@ -76,6 +79,26 @@ def write_recommendations(
     return publish_table(as_rows(lists), folder)
 
 
+def write_reranked(
+    spark: SparkSession,
+    model_path: str,
+    log_path: str,
+    val_path: str,
+    users_path: str,
+    folder: str,
+    k: int = SHOWN_BOOKS,
+) -> DataFrame:
+    """Publish ``k`` unread books per known reader at ``users_path``, in an order learned from the
+    ratings at ``val_path``. Of the readers' table only the ids are read, and the learned weights
+    are noted with the output."""
+    log = read_table(spark, log_path, ("user_id", "book_id", "is_read"))
+    val = read_ratings(spark, val_path)
+    served = read_table(spark, users_path, ["user_id"]).select("user_id")
+    candidates = Candidates(load_model(spark, model_path), log)
+    reranker = fit_reranker(candidates.of(val), val)
+    return publish_table(reranker.best(candidates.of(served), k), folder, weights=asdict(reranker))
+
+
 def recommend_by_handle(
     spark: SparkSession,
     train_path: str,

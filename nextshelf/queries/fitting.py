@@ -48,6 +48,14 @@ def train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def train_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn on validation ratings to weigh taste against popularity; serve ten unread books."""
+    data = Dataset(spark, data_dir)
+    return serving.write_reranked(
+        spark, data.model_path, data.log_path, data.val_path, data.test_path, data.new_output()
+    )
+
+
 def prepare_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split all active readers, train and evaluate, with each stage resumable from its files."""
     data = Dataset(spark, data_dir)

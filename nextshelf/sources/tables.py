@@ -84,9 +84,9 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, scans))
 
 
-def publish_table(rows: DataFrame, folder: str) -> DataFrame:
+def publish_table(rows: DataFrame, folder: str, **notes) -> DataFrame:
     """Make ``rows`` the content of an output folder, in place of any earlier content."""
-    with Output(rows.sparkSession, folder).publish() as version:
+    with Output(rows.sparkSession, folder).publish(**notes) as version:
         return write_table(rows, version.path)
 
 
