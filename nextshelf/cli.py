@@ -15,7 +15,16 @@ from nextshelf.operators.als import AlsSettings
 from nextshelf.operators.recommend import EVALUATED_BOOKS, SHOWN_BOOKS
 from nextshelf.operators.search.index import build_index
 from nextshelf.operators.splits import SplitRule
-from nextshelf.plans import evaluation, preparation, refitting, retrieval, serving, training
+from nextshelf.plans import (
+    evaluation,
+    handover,
+    new_books,
+    preparation,
+    refitting,
+    retrieval,
+    serving,
+    training,
+)
 from nextshelf.queries.listing import all_queries
 from nextshelf.sources.models import load_model, load_vectors, read_mllib_model, save_model
 from nextshelf.sources.tables import find_table, publish_table, read_interactions
@@ -37,6 +46,7 @@ PATHS = {
     "users": "a table whose user_id column names the readers to serve",
     "user_map": "a table of user_id and user_handle",
     "model": "the model's folder",
+    "index": "the folder of the model's search index",
     "source": "the folder that MLlib saved",
     "output": "the job's output folder",
 }
@@ -82,6 +92,11 @@ def prepare(spark: SparkSession, args: Arguments) -> DataFrame:
     return preparation.prepare(spark, args.log, args.output, _filled(SplitRule, args))["funnel"]
 
 
+def release(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Put train, validation and test tables at fixed paths that any Parquet reader opens."""
+    return handover.release_splits(spark, args.log, args.val, args.test, args.output, args.feed)
+
+
 def merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Upsert a feed into the table of each reader and book's current row."""
     return preparation.merge_feed(spark, args.log, args.feed, args.output).groupBy("action").count()
@@ -144,6 +159,12 @@ def index(spark: SparkSession, args: Arguments) -> None:
     print(f"saved {built.n_items} books in {built.n_cells} cells to {args.output}")
 
 
+def add_books(spark: SparkSession, args: Arguments) -> None:
+    """Save a model with a feed's new books added, and add them to its search index."""
+    grown = new_books.add_new_books(spark, args.feed, args.model, args.index, args.output)
+    print(f"the model at {args.output} and its index hold {grown.n_items} books")
+
+
 def recommend(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the best books of all or some readers."""
     return serving.write_recommendations(
@@ -151,6 +172,12 @@ def recommend(spark: SparkSession, args: Arguments) -> DataFrame:
     )
 
 
+def rerank(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Learn to weigh a model's scores against popularity, and write readers' best unread books."""
+    paths = args.model, args.log, args.val, args.users, args.output
+    return serving.write_reranked(spark, *paths, args.k)
+
+
 def recommend_by_handle(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fit a model over text handles and write the best books of the given readers."""
     paths = args.train, args.users, args.user_map, args.output
@@ -226,12 +253,17 @@ def _parser() -> argparse.ArgumentParser:
     command(compare, "held_out", "model", k=EVALUATED_BOOKS)
     command(export, "model", "output")
     command(extend, "feed", "model", "output")
+    command(add_books, "feed", "model", "index", "output")
+    command(rerank, "model", "log", "val", "users", "output", k=SHOWN_BOOKS)
     command(path, "output")
     command(superseded, "output")
 
     sub = command(recommend_by_handle, "train", "users", "user_map", "output", k=SHOWN_BOOKS)
     _add_options(sub, AlsSettings())
 
+    sub = command(release, "log", "val", "test", "output")
+    sub.add_argument("--feed", help="also train on these changes, and hold out no pair that trains")
+
     sub = command(import_mllib, "source", "model")
     sub.add_argument("--id-type", choices=("bigint", "string"), default="bigint")
 

@@ -58,6 +58,15 @@ def test_jobs_on_a_saved_model(spark, odd_dir, tmp_path, capsys):
     assert run(capsys, "superseded", extended).startswith(f"{extended}/v1-")
 
 
+def test_releasing_adding_books_and_reranking(spark, odd_dir, tmp_path, capsys):
+    data, index, model = Dataset(spark, odd_dir), tmp_path / "index", tmp_path / "model"
+    tables = data.log_path, data.val_path, data.test_path
+    assert "rating_sum" in run(capsys, "release", *tables, tmp_path, "--feed", data.feed_path)
+    run(capsys, "index", odd_dir, index)
+    assert "91 books" in run(capsys, "add-books", data.feed_path, odd_dir, index, model)
+    assert "n_readers" in run(capsys, "rerank", model, *tables, tmp_path / "lists", "--k", 2)
+
+
 def test_a_table_without_ratings_is_refused(spark, odd_dir, tmp_path, capsys):
     assert main(["train", Dataset(spark, odd_dir).user_map_path, str(tmp_path)]) == 2
     assert "lacks the column(s) book_id, rating" in capsys.readouterr().err
