@@ -21,13 +21,18 @@ REACH = 200
 
 @dataclass(frozen=True)
 class Kind:
-    """A pattern to scan for. A match that lacks ``must_hold`` is dropped, not tried again."""
+    """A pattern to scan for. A match that lacks ``must_hold`` is dropped, not tried again.
+
+    Only an ``embedded`` kind links with a part that it overlaps: a random-looking path is no secret
+    of its own address, but the password in that address is.
+    """
 
     name: str
     role: str | None
     pattern: str
     strong: bool = False
     must_hold: str = ""
+    embedded: bool = False
 
 
 ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
@@ -68,6 +73,7 @@ KINDS = (
         rf"""(?i){SCHEME}://[^\s"'<>,;]+"""
         rf"|(?:host(?:name)?|server|endpoint){ASSIGNED}[\w.:/-]{{3,}}",
     ),
+    Kind("login", "secret", r"""(?<=://)[^\s/?#:@"']*+:[^\s/?#"']+(?=@)""", embedded=True),
 )
 
 # A blank line ends the scope within which parts may belong together.
@@ -100,6 +106,30 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     return Findings(lists).attach(docs, text_digest(), "secrets")
 
 
+def redact_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+    """Like ``scan_secrets``, also adding ``redacted_text``: the text with ``<kind>`` in place of
+    each span, or of each group of overlapping ones. A null text stays null."""
+    text, spans = F.col("text"), F.col("secrets")
+
+    def masked(characters: Column, ends: Column) -> Column:
+        def up_to(span: Column, i: Column) -> Column:
+            # With the ends sorted apart, a span opens a group if the i ends before it have passed.
+            done = F.coalesce(F.get(ends, i - 1), F.lit(0))
+            between = F.array_join(F.slice(characters, done + 1, span.start - done), "")
+            return F.when(span.start >= done, F.concat(between, F.lit("<"), span.kind, F.lit(">")))
+
+        rest = F.substr(text, F.element_at(ends, -1) + 1)
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+
+    # Cutting the string itself would count its characters from the start for every span.
+    redacted = let(
+        F.split(text, ""),
+        lambda characters: let(F.sort_array(spans.end), lambda ends: masked(characters, ends)),
+    )
+    redacted = F.when(F.size(spans) > 0, redacted).otherwise(text)
+    return scan_secrets(docs, reach).withColumn("redacted_text", redacted)
+
+
 def _property(kind: Column, name: str) -> Column:
     return F.array(*(F.lit(getattr(scanned, name)) for scanned in SCANNED))[kind]
 
@@ -159,9 +189,11 @@ def _with_neighbours(parts: DataFrame, reach: int) -> DataFrame:
     part, other = F.col("part"), F.col("other")
     gap = F.greatest(part.start - other.end, other.start - part.end)
     complements = (part.role == "secret") != (other.role == "secret")
+    may_overlap = _property(part.kind, "embedded") | _property(other.kind, "embedded")
+    is_near = (gap <= reach) & ((gap >= 0) | may_overlap)
     met = in_cells(1, "part").join(in_cells(0, "other"), ["digest", "scope", "cell"])
     judged = met.groupBy("part").agg(
-        F.bool_or(complements & gap.between(0, reach)).alias("linked"),
+        F.bool_or(complements & is_near).alias("linked"),
         F.bool_or(other.strong & (other.role == part.role) & (gap < 0)).alias("covered"),
     )
     return judged.select("part.*", "linked", "covered")

@@ -1,7 +1,7 @@
 import random
 import re
 
-from nextshelf.llm.credentials import scan_secrets
+from nextshelf.llm.credentials import redact_secrets, scan_secrets
 from tests.llm.support import ODD_TEXTS, assert_runs_no_python, by_id, documents, with_clashes
 from tests.support import tuples
 
@@ -58,6 +58,11 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
             ("account", "login: nobody", True),
             ("assign", f"token={OPAQUE}", True),
         ],
+        "https://db.example:8080/a@b ssh://nobody@db.example http://db.example:80?to=a@b": [],
+        "at postgres://nobody:not@real@db.example/shop": [
+            ("endpoint", "postgres://nobody:not@real@db.example/shop", True),
+            ("login", "nobody:not@real", True),
+        ],
         "😀 mysql://db.example pwd=not!real": [
             ("endpoint", "mysql://db.example", True),
             ("passphrase", "pwd=not!real", True),
@@ -68,6 +73,19 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
     assert found == expected
 
 
+def test_redaction_masks_each_group_of_spans_and_nothing_else(spark):
+    expected = {
+        **dict(zip(ODD_TEXTS, ODD_TEXTS)),
+        f"😀 {ACCESS}X{'f' * 24} é": "😀 <access><hex> é",
+        f"token={ACCESS}.{'f' * 24}.{ACCESS} and {ACCESS}": "<assign> and <access>",
+        "see redis://:notreal@db.example\n\nuser=nobody": "see <endpoint>\n\nuser=nobody",
+        "😀 password=not-real\n" * 5_000: "😀 <assign>\n" * 5_000,
+    }
+    redacted = redact_secrets(with_clashes(documents(spark, enumerate(expected)), "redacted_text"))
+    assert dict(redacted.select("text", "redacted_text").collect()) == expected
+    assert_runs_no_python(redacted)
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, ACCESS), (1, ACCESS), (1, ACCESS), (1, None)]
     docs = with_clashes(documents(spark, rows), "secrets", "digest", "_found_key", "spans")
