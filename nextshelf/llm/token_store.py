@@ -10,6 +10,7 @@ import json
 import re
 import string
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,7 +29,7 @@ from nextshelf.llm.kernels.blocks import in_blocks
 from nextshelf.llm.kernels.fragments import FragmentMemo
 from nextshelf.llm.text import whole_text
 from nextshelf.llm.workers import PerWorker
-from nextshelf.sources.versions import Output
+from nextshelf.sources.versions import Output, Version
 
 ENCODED = "doc_id long, offset long, n_tokens long, ids array<int>"
 STORED = f"{ENCODED}, shard int"
@@ -112,12 +113,36 @@ def read_tokens(
 
     With ``doc_ids``, only the rows whose index entries may hold one of them are decoded.
     """
-    store = Output(spark, folder).current()
-    if store is None:
-        raise FileNotFoundError(f"there is no token store at {folder}")
-    rows = spark.read.schema(STORED).orc(store.path)
-    if doc_ids is not None:
-        rows = rows.where(F.col("doc_id").isin(list(doc_ids)))
+    wanted = F.lit(True) if doc_ids is None else F.col("doc_id").isin(list(doc_ids))
+    return _scan(spark, _current_store(spark, folder), wanted)
+
+
+def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
+    """Like ``read_tokens``, cut to the positions from ``start`` up to ``stop`` of the whole store.
+
+    This is how a training job takes its share or resumes. The ranges in the stripe statistics and
+    row indexes rule out the other shards, and all that follows ``stop``. Positions that the store
+    lacks give no rows.
+    """
+    store = _current_store(spark, folder)
+    starts, shard = store.notes["shard_starts"], F.col("shard")
+    first, last = (bisect_right(starts, position) - 1 for position in (start, stop - 1))
+    in_time = (shard < last) | (F.col("offset") < stop - starts[last])
+    rows = _scan(spark, store, shard.between(first, last) & in_time)
+    begin = F.greatest("start", F.lit(start))
+    length = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) - begin
+    ids = F.slice("ids", begin - F.col("start") + 1, length)
+    return rows.where(length > 0).withColumns({"start": begin, "n_tokens": length, "ids": ids})
+
+
+def _current_store(spark: SparkSession, folder: str) -> Version:
+    if store := Output(spark, folder).current():
+        return store
+    raise FileNotFoundError(f"there is no token store at {folder}")
+
+
+def _scan(spark: SparkSession, store: Version, wanted: Column) -> DataFrame:
+    rows = spark.read.schema(STORED).orc(store.path).where(wanted)
     starts = F.expr(f"array({', '.join(f'{start}L' for start in store.notes['shard_starts'])})")
     start = starts[F.col("shard")] + F.col("offset")
     return rows.select("doc_id", start.alias("start"), "n_tokens", "ids")
