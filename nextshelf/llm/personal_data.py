@@ -67,8 +67,8 @@ class SpanModel:
 def train_span_model(labelled: DataFrame, settings: SpanSettings = SpanSettings()) -> SpanModel:
     """Learn from ``text`` and ``spans``, all of its personal data as ``kind``, ``start``, ``end``.
 
-    Spark proposes and featurises the candidates; those with the lowest hashes are fitted. Null
-    spans mean none. Labelled texts that give no candidates to fit are refused.
+    Spark proposes and featurises the candidates; those with the lowest hashes are fitted. A null
+    list or entry marks nothing. Labelled texts that give no candidates to fit are refused.
     """
 
     @F.arrow_udf(from_arrow_type(pa.list_(EXAMPLE)))
@@ -112,7 +112,7 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def _examples(text: str | None, spans: list[dict] | None) -> list[tuple]:
-    truth = {Span(span["kind"], span["start"], span["end"]) for span in spans or ()}
+    truth = {Span(span["kind"], span["start"], span["end"]) for span in spans or () if span}
     return [
         (span.kind, list(map(float, features_of(text, span))), span in truth)
         for span in propose(text or "")

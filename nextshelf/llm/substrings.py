@@ -27,7 +27,7 @@ from nextshelf.llm.kernels.blocks import Words, in_blocks
 from nextshelf.llm.kernels.suffix_automaton import Place, SuffixAutomaton, maximal_spans
 from nextshelf.llm.text import whole_text
 from nextshelf.operators.joins import by_number, never_broadcast
-from nextshelf.sources.scratch import ScratchTable, materialize, prompt_shuffle_cleanup
+from nextshelf.sources.scratch import ScratchTable, broadcast, materialize, prompt_shuffle_cleanup
 
 # Most reference words whose automata, some 60 bytes a word, are sent to every task. The automata of
 # a larger reference stay where they are built, and the pieces travel to them.
@@ -114,7 +114,7 @@ def _matches(corpus: KeyedCorpus, links: ScratchTable, min_words: int) -> DataFr
     pieces = materialize(pieces)
     references = by_number(pieces.where("is_reference"), "shard", n_shards).groupBy("shard")
     built = references.applyInArrow(build, "shard int, automaton binary").collect()
-    automata = spark.sparkContext.broadcast(dict(built))
+    automata = broadcast(spark, dict(built))
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for visits in map(pa.table, batches):

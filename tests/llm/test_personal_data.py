@@ -5,11 +5,12 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from nextshelf.llm.kernels.boosting import boost
 from nextshelf.llm.kernels.calibration import platt_scaling, sigmoid, threshold_for_precision
 from nextshelf.llm.kernels.candidate_spans import propose
-from nextshelf.llm.personal_data import redact_personal_data, train_span_model
+from nextshelf.llm.personal_data import SpanSettings, redact_personal_data, train_span_model
 from nextshelf.llm.span_examples import made_up_examples
 from tests.llm.support import ODD_TEXTS, documents, with_clashes
 
@@ -77,6 +78,12 @@ def test_odd_rows_and_clashing_columns(spark, model):
     assert redacted == [(doc_id, text and text.replace(CARD, "<card>")) for doc_id, text in rows]
 
 
+def test_null_entries_among_the_labels_mark_nothing(spark):
+    labelled, brief = made_up_examples(spark, 100), SpanSettings(rounds=2)
+    with_nulls = labelled.withColumn("spans", F.concat("spans", F.array(F.lit(None))))
+    assert train_span_model(with_nulls, brief).slope == train_span_model(labelled, brief).slope
+
+
 def test_empty_tables(spark, model):
     assert redact_personal_data(documents(spark, []), model).count() == 0
     with pytest.raises(ValueError, match="too few"):
