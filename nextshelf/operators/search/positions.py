@@ -14,10 +14,11 @@ from nextshelf.kernels.scoring import ItemBlock
 from nextshelf.model import Vectors
 from nextshelf.operators.joins import spread
 from nextshelf.operators.search.catalogue import scan_catalogue
-from nextshelf.operators.search.tiles import WholeCatalogue, visit_cells
+from nextshelf.operators.search.tiles import Shards
 from nextshelf.operators.search.top_k import ExactSearch
+from nextshelf.sources.scratch import ScratchTable
 
-# A query travels to a tile with up to this many of its items at once.
+# A query travels to a lane with up to this many of its items at once.
 CHUNK_ITEMS = 256
 CHUNKS_PER_STEP = 512
 
@@ -42,29 +43,31 @@ def catalogue_positions(pairs: DataFrame, items: Vectors) -> DataFrame:
     return counted.withColumn("n_items", F.lit(search.catalogue.value.num_rows))
 
 
-def _count_in_tiles(pairs: DataFrame, catalogue: WholeCatalogue) -> DataFrame:
-    def count(block: ItemBlock, visitors: pa.Table) -> pa.Table:
-        steps = slices(visitors, CHUNKS_PER_STEP)
-        ahead = np.concatenate([count_ahead(block, _unchunked(step)) for step in steps])
-        counts = to_lists(ahead, list_lengths(visitors["items"]))
-        return visitors.select(chunk).append_column("ahead", counts)
+def _count_in_tiles(pairs: DataFrame, catalogue: Shards) -> DataFrame:
+    def count(lane: pa.Table, shards: Iterator[pa.Table]) -> list[pa.RecordBatch]:
+        ahead = 0
+        for block in map(ItemBlock, shards):
+            steps = slices(lane, CHUNKS_PER_STEP)
+            ahead += np.concatenate([count_ahead(block, _unchunked(step)) for step in steps])
+        counts = to_lists(ahead, list_lengths(lane["items"]))
+        return lane.select(chunk).append_column("ahead", counts).to_batches()
 
     types, chunk = dict(pairs.dtypes), ["query", "first_item"]
     chunk_columns = f"query {types['query']}, first_item {types['item']}"
     lists = f"vector {types['vector']}, items array<{types['item']}>, targets array<double>"
     # Adaptive execution splits the rows of a query that has very many.
     by_query = pairs.hint("rebalance", "query").sortWithinPartitions("query")
-    chunks = catalogue.routed(by_query.mapInArrow(_chunked, f"{chunk_columns}, {lists}"))
+    chunks = ScratchTable(by_query.mapInArrow(_chunked, f"{chunk_columns}, {lists}"))
 
     schema = f"{chunk_columns}, ahead array<bigint>"
-    counts = visit_cells(chunks, chunk, catalogue, count, schema, CHUNK_ITEMS)
+    counts = catalogue.sweep(chunks, count, schema, CHUNK_ITEMS)
     totals = (
         spread(counts, *chunk)
         .select(*chunk, F.posexplode("ahead"))
         .groupBy(*chunk, "pos")
         .agg(F.sum("col").alias("n_ahead"))
     )
-    asked = chunks.select(*chunk, F.posexplode(F.arrays_zip("items", "targets")))
+    asked = chunks.rows.select(*chunk, F.posexplode(F.arrays_zip("items", "targets")))
     return asked.join(totals, [*chunk, "pos"]).select(
         "query",
         F.col("col.items").alias("item"),

@@ -22,6 +22,7 @@ AS_IF_HUGE = {
     "spark.nextshelf.bucketRows": 10,
     "spark.nextshelf.groupRows": 80,
     "spark.nextshelf.tileVectors": 12,
+    "spark.nextshelf.sectionVectors": 100,
     "spark.nextshelf.tilePairs": 2_500,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }

@@ -6,10 +6,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from nextshelf.operators import als, tuning
+from nextshelf.operators import als, recommend, tuning
 from nextshelf.queries.dataset import Dataset
+from nextshelf.sources import scratch
 from nextshelf.sources.models import MODEL_TABLES
-from tests.support import frame, model_of
+from tests.support import assert_same_rows, frame, model_of, settings
 
 N_IDS, RANK = 1_600, 20
 VECTOR_BYTES = 2 * N_IDS * RANK * 8
@@ -70,3 +71,24 @@ def test_finished_fits_leave_no_rounds_behind(spark, data, name):
 def test_more_ratings_make_no_more_copies_of_a_vector_until_memory_forces_it():
     assert als.block_count(2_000_000) == als.block_count(200_000_000)
     assert als.block_count(4_000_000_000) * als.MAX_RATINGS_PER_BLOCK >= 4_000_000_000
+
+
+SEARCHES = {
+    "lists": lambda d: recommend.recommend_all(d.model, 5),
+}
+
+
+@pytest.mark.parametrize("name", SEARCHES)
+def test_vectors_are_not_shuffled_once_per_tile(spark, data, monkeypatch, name):
+    by_broadcast = SEARCHES[name](data).toArrow()
+    shuffled, sizes, write_table = new_shuffle_bytes(spark), [], scratch.write_table
+
+    def write_and_measure(rows, path):
+        written = write_table(rows, path)
+        sizes.append(shuffled())
+        return written
+
+    monkeypatch.setattr(scratch, "write_table", write_and_measure)
+    with settings(spark, MANY_TILES):
+        assert_same_rows(scratch.materialize(SEARCHES[name](data)), by_broadcast)
+    assert max(sizes) < 4 * VECTOR_BYTES

@@ -102,13 +102,13 @@ def test_joining_in_tiles_changes_no_result(spark, odd_dir, query, statement):
 @pytest.fixture
 def shipped(monkeypatch):
     """The number of query rows that each join in tiles shuffles."""
-    counts, cogrouped = [], tiles.cogrouped
+    counts, lanes = [], tiles._lanes
 
-    def counting(visitors, members, keys):
+    def counting(visitors, n_lanes):
         counts.append(visitors.count())
-        return cogrouped(visitors, members, keys)
+        return lanes(visitors, n_lanes)
 
-    monkeypatch.setattr(tiles, "cogrouped", counting)
+    monkeypatch.setattr(tiles, "_lanes", counting)
     return counts
 
 
@@ -120,7 +120,7 @@ def test_a_reader_travels_once_to_each_full_tile(spark, shipped, monkeypatch, sp
     with settings(spark, AS_IF_HUGE | {"spark.nextshelf.tileVectors": 100}):
         tables = vectors_of(spark, "user_id", USERS), vectors_of(spark, "book_id", books)
         assert as_dict(exact_top_k(*tables, 40)) == best_by_brute_force(USERS, books, 40)
-    assert shipped[0] == len(USERS) * 10
+    assert shipped[0] == len(USERS)
     assert [n < shipped[0] for n in shipped[1:]] == [True] * (spare < 1)
 
 
@@ -133,7 +133,7 @@ def test_a_reader_travels_with_all_their_held_out_books(spark, shipped):
     with settings(spark, AS_IF_HUGE | {"spark.nextshelf.tileVectors": 50}):
         ranks = heldout_book_ranks(model_of(spark, USERS, BOOKS), held_out)
         assert set(ranks.select("user_id", "book_id", "rank").collect()) == wanted
-    assert shipped == [len(USERS) * 3]
+    assert shipped == [len(USERS)]
 
 
 def test_a_short_lived_catalogue_is_released(spark):
