@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from nextshelf.operators import als, recommend, tuning
+from nextshelf.plans import retrieval
 from nextshelf.queries.dataset import Dataset
 from nextshelf.sources import scratch
 from nextshelf.sources.models import MODEL_TABLES
@@ -75,6 +76,9 @@ def test_more_ratings_make_no_more_copies_of_a_vector_until_memory_forces_it():
 
 SEARCHES = {
     "lists": lambda d: recommend.recommend_all(d.model, 5),
+    "efforts": lambda d: retrieval.compare_retrieval(
+        d.spark, d.log_path, d.model_path, 5, [0.35]
+    ).drop(*TIMES),
 }
 
 
