@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from nextshelf.operators import als, recommend, tuning
+from nextshelf.operators.search.index import build_index
 from nextshelf.plans import retrieval
 from nextshelf.queries.dataset import Dataset
 from nextshelf.sources import scratch
@@ -79,6 +80,7 @@ SEARCHES = {
     "efforts": lambda d: retrieval.compare_retrieval(
         d.spark, d.log_path, d.model_path, 5, [0.35]
     ).drop(*TIMES),
+    "nearby books": lambda d: recommend.recommend_approx(d.users, build_index(d.books), 5),
 }
 
 
