@@ -81,6 +81,7 @@ SEARCHES = {
         d.spark, d.log_path, d.model_path, 5, [0.35]
     ).drop(*TIMES),
     "nearby books": lambda d: recommend.recommend_approx(d.users, build_index(d.books), 5),
+    "nearby readers": lambda d: recommend.similar(d.users, exact=False),
 }
 
 
