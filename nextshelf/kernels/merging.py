@@ -28,5 +28,5 @@ def _merge(rows: pa.RecordBatch, k: int) -> pa.RecordBatch:
     items, scores = rows["items"].flatten(), rows["scores"].flatten().to_numpy()
     best = best_per_group(owner, scores, np.asarray(items), k)
     kept = np.bincount(owner[best], minlength=len(queries.dictionary))
-    columns = [queries.dictionary, to_lists(items.take(best), kept), to_lists(scores[best], kept)]
-    return pa.record_batch(columns, schema=rows.schema)
+    lists = (to_lists(column.flatten().take(best), kept) for column in rows.columns[1:])
+    return pa.record_batch([queries.dictionary, *lists], schema=rows.schema)

@@ -37,7 +37,10 @@ Queries = pa.Table | pa.RecordBatch
 
 
 class ItemBlock:
-    """Rows ``(item, vector)``, sorted by id so that a lower position wins a tie."""
+    """Rows ``(item, vector)``, sorted by id so that a lower position wins a tie.
+
+    If the items have a ``tag``, result lists have their ``tags``.
+    """
 
     def __init__(self, items: pa.Table):
         self.table = items.sort_by("item")
@@ -189,6 +192,8 @@ class ItemBlock:
             "items": to_lists(self.ids.take(positions[best]), kept),
             "scores": to_lists(scores[best], kept),
         }
+        if "tag" in self.table.column_names:
+            lists["tags"] = to_lists(self.table["tag"].take(positions[best]).combine_chunks(), kept)
         return pa.record_batch(lists) if kept.all() else pa.record_batch(lists).filter(kept > 0)
 
 

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextshelf.functions.vectors import dot
-from nextshelf.limits import positive
+from nextshelf.limits import positive, task_count
 from nextshelf.model import FactorModel, Vectors
 from nextshelf.operators.evaluation import relevant_pairs
 from nextshelf.operators.interactions import book_readers, read_rows
-from nextshelf.operators.joins import lookup, never_broadcast, spread
+from nextshelf.operators.joins import lookup, never_broadcast
 from nextshelf.operators.numbering import top_per_group
 from nextshelf.operators.recommend import SHOWN_BOOKS
 from nextshelf.operators.search.top_k import ExactSearch
@@ -43,31 +43,46 @@ class Candidates:
         counted = model.books.named("features").join(book_readers(log), "book_id", "left")
         books = ScratchTable(counted.fillna(0, "n_readers"))
         self._books = Vectors(books.rows, "book_id", model.rank, books.count)
-        self._by_taste = ExactSearch(self._books)
+        self._by_taste = ExactSearch(self._books, tag="n_readers")
         # As a search in one dimension, popularity stays exact however much a reader has read.
         self._by_readers = ExactSearch(_on_one_axis(self._books, F.col("n_readers")))
 
     def of(self, readers: DataFrame) -> DataFrame:
-        """Rows ``(user_id, book_id, model_score, n_readers)`` for the known ``readers``."""
+        """Rows ``(user_id, book_id, model_score, n_readers)`` for the known ``readers``.
+
+        They are partitioned by reader while still in lists, so later steps need not shuffle them.
+        """
         users = subset_vectors(self._users, readers)
         users = users.with_table(materialize(users.named("features")))
         seen = materialize(known_to(users, self._read).distinct())
         liked = self._by_taste.top_k(users, self._per_source, seen)
         popular = self._by_readers.top_k(_on_one_axis(users, F.lit(1)), self._per_source, seen)
-        popular = popular.select("query", F.col("items").alias("popular"))
-        lists = never_broadcast(liked.join(never_broadcast(popular), "query"))
-        lists = spread(lists.join(users.named("user_vector", "query"), "query"), "query")
+        popular = materialize(popular.select("query", F.col("items").alias("popular")))
+        lists = (
+            liked.repartition(task_count(users.spark), "query")
+            .join(never_broadcast(popular), "query")
+            .join(never_broadcast(users.named("user_vector", "query")), "query")
+        )
 
-        # The union keeps the liked books in front, where their scores are known already.
+        # The union keeps the liked books in front, where their scores and readers are known already.
         pairs = lists.select("*", F.posexplode(F.array_union("items", "popular"))).select(
             F.col("query").alias("user_id"),
             F.col("col").alias("book_id"),
             F.get("scores", "pos").alias("known"),
+            F.get("tags", "pos").alias("known_readers"),
             F.when(F.col("pos") >= F.size("scores"), F.col("user_vector")).alias("user_vector"),
         )
-        books = F.broadcast(self._books.table) if self._books.is_small else self._books.table
         score = F.coalesce("known", dot("user_vector", "features")).alias("model_score")
-        return lookup(pairs, books, "book_id").select("user_id", "book_id", score, "n_readers")
+        n_readers = F.coalesce("known_readers", "n_readers").alias("n_readers")
+        described = lookup(pairs, self._books_in(popular), "book_id", "left")
+        return described.select("user_id", "book_id", score, n_readers)
+
+    def _books_in(self, popular: DataFrame) -> DataFrame:
+        """Readers have nearly the same popular books, so these stay few as the catalogue grows."""
+        ids = popular.select(F.explode("popular").alias("book_id"))
+        listed = ScratchTable(subset_vectors(self._books, ids).table)
+        is_small = replace(self._books, most_rows=listed.count).is_small
+        return F.broadcast(listed.rows) if is_small else listed.rows
 
 
 @dataclass(frozen=True)
@@ -92,8 +107,12 @@ def fit_reranker(candidates: DataFrame, ratings: DataFrame) -> Reranker:
 
     If all or none of them are relevant there is nothing to learn, and the default is returned.
     """
-    relevant = relevant_pairs(ratings).withColumn("label", F.lit(1.0))
-    labelled = candidates.join(relevant, ["user_id", "book_id"], "left").fillna(0.0, "label")
+    books = F.collect_list("book_id").alias("relevant")
+    relevant = relevant_pairs(ratings).groupBy("user_id").agg(books)
+    # A hash join on the reader alone neither shuffles nor sorts the far more numerous candidates.
+    joined = candidates.join(relevant.hint("shuffle_hash"), "user_id", "left")
+    label = F.when(F.array_contains("relevant", F.col("book_id")), 1.0).otherwise(0.0)
+    labelled = joined.withColumn("label", label)
     point = F.array(*(F.round(feature, FEATURE_DECIMALS) for feature in _features()))
     examples = ScratchTable(
         labelled.groupBy("label", point.alias("features")).count(),

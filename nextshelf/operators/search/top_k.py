@@ -32,11 +32,15 @@ CELLS_PER_RESULT = 256
 
 
 class ExactSearch:
-    """Items that are broadcast or stored once and then serve any number of searches."""
+    """Items that are broadcast or stored once and then serve any number of searches.
 
-    def __init__(self, items: Vectors):
+    The items' column ``tag``, if one is named, comes back as a list ``tags`` beside the ids.
+    """
+
+    def __init__(self, items: Vectors, tag: str | None = None):
         items = items.counted()
-        self._key, self._offered = items.key, items.named("vector", "item")
+        columns = {"item": items.key, "vector": "features"} | ({"tag": tag} if tag else {})
+        self._key, self._offered = items.key, items.table.select(*columns.values()).toDF(*columns)
         self.catalogue = broadcast_if_small(self._offered, items.most_rows, items.rank)
         self.stored = None if self.catalogue else Shards(self._offered, items.most_rows)
 
@@ -91,8 +95,9 @@ def ranked(lists: DataFrame, query: str, item: str, score: str = "score") -> Dat
 
 
 def _list_columns(asked: DataFrame, offered: DataFrame) -> str:
-    query, item = dict(asked.dtypes)["query"], dict(offered.dtypes)["item"]
-    return f"query {query}, items array<{item}>, scores array<double>"
+    query, types = dict(asked.dtypes)["query"], dict(offered.dtypes)
+    tags = f", tags array<{types['tag']}>" if "tag" in types else ""
+    return f"query {query}, items array<{types['item']}>, scores array<double>{tags}"
 
 
 def _scan(

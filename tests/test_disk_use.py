@@ -99,3 +99,18 @@ def test_vectors_are_not_shuffled_once_per_tile(spark, data, monkeypatch, name):
     with settings(spark, MANY_TILES):
         assert_same_rows(scratch.materialize(SEARCHES[name](data)), by_broadcast)
     assert max(sizes) < 4 * VECTOR_BYTES
+
+
+def test_candidates_are_shuffled_only_as_lists(spark, data):
+    per_source = 200
+
+    def reranked():
+        candidates = Candidates(data.model, data.log, per_source).of(data.log)
+        return fit_reranker(candidates, data.log).best(candidates).drop("score")
+
+    by_broadcast = reranked().toArrow()
+    with settings(spark, MANY_TILES | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffled = new_shuffle_bytes(spark)
+        rows = reranked()
+        assert_same_rows(rows, by_broadcast)
+    assert shuffled() < 64 * N_IDS * per_source
