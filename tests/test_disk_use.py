@@ -83,6 +83,7 @@ SEARCHES = {
     "nearby books": lambda d: recommend.recommend_approx(d.users, build_index(d.books), 5),
     "nearby readers": lambda d: recommend.similar(d.users, exact=False),
     "neighbours": lambda d: recommend.similar(d.books),
+    "unseen": lambda d: recommend.recommend_all(d.model, 5, seen=d.log),
 }
 
 
