@@ -84,6 +84,7 @@ SEARCHES = {
     "nearby readers": lambda d: recommend.similar(d.users, exact=False),
     "neighbours": lambda d: recommend.similar(d.books),
     "unseen": lambda d: recommend.recommend_all(d.model, 5, seen=d.log),
+    "audiences": lambda d: recommend.book_audiences(d.model, d.log),
 }
 
 
