@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from nextshelf.operators import als, recommend, tuning
+from nextshelf.operators import als, evaluation, recommend, tuning
 from nextshelf.operators.search.index import build_index
 from nextshelf.plans import retrieval
 from nextshelf.queries.dataset import Dataset
@@ -85,6 +85,7 @@ SEARCHES = {
     "neighbours": lambda d: recommend.similar(d.books),
     "unseen": lambda d: recommend.recommend_all(d.model, 5, seen=d.log),
     "audiences": lambda d: recommend.book_audiences(d.model, d.log),
+    "metrics": lambda d: evaluation.evaluate_model(d.model, d.log, 5),
 }
 
 
