@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from nextshelf.operators import als, evaluation, recommend, tuning
+from nextshelf.operators.reranking import Candidates, fit_reranker
 from nextshelf.operators.search.index import build_index
 from nextshelf.plans import retrieval
 from nextshelf.queries.dataset import Dataset
@@ -56,6 +57,7 @@ def new_shuffle_bytes(spark) -> Callable[[], int]:
 
 FITS = {
     "folds": lambda d: tuning.cross_validate(d.log, 3, BRIEF),
+    "samples": lambda d: tuning.learning_curve(d.log, d.log, (50, 100), BRIEF),
 }
 
 
