@@ -10,6 +10,7 @@ from nextshelf.operators import als, evaluation, recommend, tuning
 from nextshelf.operators.reranking import Candidates, fit_reranker
 from nextshelf.operators.search.index import build_index
 from nextshelf.plans import retrieval
+from nextshelf.queries import fitting
 from nextshelf.queries.dataset import Dataset
 from nextshelf.sources import scratch
 from nextshelf.sources.models import MODEL_TABLES
@@ -120,3 +121,22 @@ def test_candidates_are_shuffled_only_as_lists(spark, data):
         rows = reranked()
         assert_same_rows(rows, by_broadcast)
     assert shuffled() < 64 * N_IDS * per_source
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        fitting.train_and_recommend,
+    ],
+)
+def test_a_large_fit_sends_a_vector_to_few_blocks(spark, odd_dir, monkeypatch, query):
+    class Reached(Exception):
+        pass
+
+    def stop(matrix, chosen):
+        raise Reached(chosen.blocks)
+
+    monkeypatch.setattr(als, "RATINGS_PER_BLOCK_PAIR", 1)
+    monkeypatch.setattr(als, "_fit_with_mllib", stop)
+    with pytest.raises(Reached, match="^6$"):
+        query(spark, odd_dir)
