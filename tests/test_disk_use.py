@@ -130,6 +130,7 @@ def test_candidates_are_shuffled_only_as_lists(spark, data):
         fitting.prepare_train_evaluate,
         fitting.promote_model,
         fitting.train_recommender,
+        fitting.fit_als,
     ],
 )
 def test_a_large_fit_sends_a_vector_to_few_blocks(spark, odd_dir, monkeypatch, query):
