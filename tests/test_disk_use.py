@@ -131,6 +131,7 @@ def test_candidates_are_shuffled_only_as_lists(spark, data):
         fitting.promote_model,
         fitting.train_recommender,
         fitting.fit_als,
+        fitting.train_rated_only,
     ],
 )
 def test_a_large_fit_sends_a_vector_to_few_blocks(spark, odd_dir, monkeypatch, query):
