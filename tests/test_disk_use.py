@@ -83,6 +83,7 @@ SEARCHES = {
     "efforts": lambda d: retrieval.compare_retrieval(
         d.spark, d.log_path, d.model_path, 5, [0.35]
     ).drop(*TIMES),
+    "exposure": lambda d: recommend.book_exposure(d.model, SEARCHES["lists"](d), d.log),
     "nearby books": lambda d: recommend.recommend_approx(d.users, build_index(d.books), 5),
     "nearby readers": lambda d: recommend.similar(d.users, exact=False),
     "neighbours": lambda d: recommend.similar(d.books),
