@@ -86,6 +86,9 @@ SEARCHES = {
     "exposure": lambda d: recommend.book_exposure(d.model, SEARCHES["lists"](d), d.log),
     "nearby books": lambda d: recommend.recommend_approx(d.users, build_index(d.books), 5),
     "nearby readers": lambda d: recommend.similar(d.users, exact=False),
+    "retrieval": lambda d: retrieval.retrieve(
+        d.spark, d.log_path, d.model_path, "approx", 5
+    ).drop(*TIMES),
     "neighbours": lambda d: recommend.similar(d.books),
     "unseen": lambda d: recommend.recommend_all(d.model, 5, seen=d.log),
     "audiences": lambda d: recommend.book_audiences(d.model, d.log),
