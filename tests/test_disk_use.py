@@ -92,6 +92,7 @@ SEARCHES = {
     "neighbours": lambda d: recommend.similar(d.books),
     "unseen": lambda d: recommend.recommend_all(d.model, 5, seen=d.log),
     "audiences": lambda d: recommend.book_audiences(d.model, d.log),
+    "scorecards": lambda d: evaluation.scorecards(d.model, d.log, 5),
     "metrics": lambda d: evaluation.evaluate_model(d.model, d.log, 5),
 }
 
