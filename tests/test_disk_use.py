@@ -94,6 +94,7 @@ SEARCHES = {
     "audiences": lambda d: recommend.book_audiences(d.model, d.log),
     "scorecards": lambda d: evaluation.scorecards(d.model, d.log, 5),
     "metrics": lambda d: evaluation.evaluate_model(d.model, d.log, 5),
+    "truth": lambda d: evaluation.ranking_pairs(SEARCHES["lists"](d), evaluation.truth_sets(d.log)),
 }
 
 
