@@ -58,6 +58,7 @@ def new_shuffle_bytes(spark) -> Callable[[], int]:
 
 FITS = {
     "folds": lambda d: tuning.cross_validate(d.log, 3, BRIEF),
+    "grid": lambda d: tuning.grid_search(d.log, d.log.limit(9), [BRIEF] * 2, 5),
     "samples": lambda d: tuning.learning_curve(d.log, d.log, (50, 100), BRIEF),
 }
 
