@@ -9,7 +9,7 @@ import pytest
 from nextshelf.operators import als, evaluation, recommend, tuning
 from nextshelf.operators.reranking import Candidates, fit_reranker
 from nextshelf.operators.search.index import build_index
-from nextshelf.plans import retrieval
+from nextshelf.plans import retrieval, training
 from nextshelf.queries import fitting
 from nextshelf.queries.dataset import Dataset
 from nextshelf.sources import scratch
@@ -59,6 +59,9 @@ def new_shuffle_bytes(spark) -> Callable[[], int]:
 FITS = {
     "folds": lambda d: tuning.cross_validate(d.log, 3, BRIEF),
     "grid": lambda d: tuning.grid_search(d.log, d.log.limit(9), [BRIEF] * 2, 5),
+    "refit": lambda d: training.select_and_refit(
+        d.spark, *[d.log_path] * 3, d.new_output(), [BRIEF]
+    ),
     "samples": lambda d: tuning.learning_curve(d.log, d.log, (50, 100), BRIEF),
 }
 
