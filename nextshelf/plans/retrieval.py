@@ -68,10 +68,10 @@ def compare_retrieval(
     relevant, users, books = _open(spark, held_out_path, model_path)
     users = users.with_table(materialize(users.table))
     index, build_seconds = _timed(lambda: build_index(books))
-    exact, seconds = _timed(lambda: materialize(recommend(users, books, k)))
+    exact, seconds = _timed(lambda: _stored(recommend(users, books, k)))
     runs = [(exact, ("exact", None, None, 0.0, seconds))]
     for probes in sorted({max(1, math.ceil(share * index.n_cells)) for share in probe_shares}):
-        lists, seconds = _timed(lambda: materialize(recommend_approx(users, index, k, probes)))
+        lists, seconds = _timed(lambda: _stored(recommend_approx(users, index, k, probes)))
         runs.append((lists, ("approx", probes, index.n_cells, build_seconds, seconds)))
 
     def score(run: tuple[DataFrame, tuple]) -> tuple:
@@ -94,6 +94,11 @@ def _open(
     return relevant, subset_vectors(model.users, relevant), model.books
 
 
+def _stored(lists: DataFrame) -> DataFrame:
+    """No metric needs the scores, which would take most of the space."""
+    return materialize(lists.drop("scores"))
+
+
 def _timed(work: Callable[[], Result]) -> tuple[Result, float]:
     started = time.perf_counter()
     return work(), time.perf_counter() - started
