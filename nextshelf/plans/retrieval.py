@@ -44,11 +44,11 @@ def retrieve(
     positive(k, "k")
     relevant, users, books = _open(spark, held_out_path, model_path)
     if method == "exact":
-        lists, seconds = _timed(lambda: materialize(recommend(users, books, k)))
+        lists, seconds = _timed(lambda: _stored(recommend(users, books, k)))
         times = {"seconds": F.lit(seconds)}
     else:
         index, build_seconds = _timed(lambda: build_index(books))
-        lists, seconds = _timed(lambda: materialize(recommend_approx(users, index, k, probes)))
+        lists, seconds = _timed(lambda: _stored(recommend_approx(users, index, k, probes)))
         times = {"build_seconds": F.lit(build_seconds), "query_seconds": F.lit(seconds)}
     return hits_in_lists(lists, relevant).agg(*ranking_means(k)).withColumns(times)
 

@@ -23,3 +23,9 @@ def test_compared_lists_are_stored_without_scores(spark, odd_dir, stored_columns
     runs = retrieval.compare_retrieval(spark, data.test_path, data.model_path, 5, [1.0]).collect()
     assert [run.recall for run in runs] == [1.0, 1.0]
     assert "book_ids" in stored_columns and "scores" not in stored_columns
+
+
+def test_retrieved_lists_are_stored_without_scores(spark, odd_dir, stored_columns):
+    data = Dataset(spark, odd_dir)
+    assert retrieval.retrieve(spark, data.test_path, data.model_path, "approx", 5).first().n_users
+    assert "book_ids" in stored_columns and "scores" not in stored_columns
