@@ -1,5 +1,5 @@
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.odd_tables import write_odd_tables
 from tests.support import AS_IF_HUGE, data_folder, settings
@@ -30,6 +30,20 @@ def either_plan(request, spark):
         yield
 
 
+@pytest.fixture
+def written_vectors(spark, monkeypatch) -> list[str]:
+    """The paths of all tables of vectors that are written during the test."""
+    paths, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, **options):
+        write(writer, path, **options)
+        if {"features", "packed"} & set(writer._df.columns):
+            paths.append(path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return paths
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return data_folder("sf0.01")
