@@ -6,8 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from nextshelf.kernels.arrays import best_per_group, rows_by_value, slices, to_lists, to_matrix
-from nextshelf.kernels.cells import CellMap
+from nextshelf.kernels.arrays import (
+    best_per_group,
+    row_products,
+    rows_by_value,
+    slices,
+    to_lists,
+    to_matrix,
+)
+from nextshelf.kernels.cells import COSINE_MARGIN, CellMap
 from nextshelf.kernels.scoring import SCORES_IN_CACHE, ItemBlock
 
 
@@ -50,11 +57,18 @@ class _Leaders:
 def best_in_shards(
     queries: pa.Table, shards: Iterable[pa.Table], k: int
 ) -> Iterator[pa.RecordBatch]:
-    """What ``ItemBlock.best`` would find in all ``shards`` together."""
-    leaders = _Leaders(queries, k)
+    """What ``ItemBlock.best`` would find in all ``shards`` together.
+
+    No score exceeds the product of the two lengths, so a query skips a shard whose longest item
+    falls short of its floor. Most is saved when the longest items come first.
+    """
+    leaders, reach = _Leaders(queries, k), _lengths(queries) * (1 + COSINE_MARGIN)
     numbered = queries.drop_columns("query").append_column("query", [np.arange(len(queries))])
     for shard in shards:
-        asked = numbered.append_column("floor", [leaders.floors])
+        is_settled = reach * _lengths(shard).max() < leaders.floors
+        if is_settled.all():
+            continue
+        asked = numbered.append_column("floor", [leaders.floors]).filter(~is_settled)
         lists = pa.concat_batches(list(ItemBlock(shard).best(asked, k)))
         rows = lists["query"].take(pc.list_parent_indices(lists["items"]))
         entries = {name: lists[name].flatten() for name in lists.column_names[1:]}
@@ -82,3 +96,8 @@ def best_in_cells(
                     entries = {"row": rows[found], "items": items, "scores": scores}
                     leaders.add(pa.record_batch(entries))
     return leaders.lists()
+
+
+def _lengths(rows: pa.Table) -> np.ndarray:
+    vectors = to_matrix(rows["vector"])
+    return np.sqrt(row_products(vectors, vectors))

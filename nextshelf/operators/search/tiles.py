@@ -15,34 +15,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextshelf.functions.draws import bucket
-from nextshelf.kernels.arrays import packed, slices, unpacked
+from nextshelf.functions.vectors import squared_norm
+from nextshelf.kernels.arrays import packed, rows_by_value, slices, unpacked
 from nextshelf.limits import SECTION_VECTORS, TILE_PAIRS, TILE_VECTORS
 from nextshelf.operators.joins import never_broadcast
-from nextshelf.sources.scratch import ScratchTable, materialize
+from nextshelf.sources.scratch import ScratchFolder, ScratchTable
 
 # Fewer queries than this are not worth another pass over the shards, even if cores are idle.
 MIN_LANE_QUERIES = 256
 
+SHARD_COLUMNS = "items binary, section int, tier int"
+
 Answer = Callable[[pa.Table, Iterator[pa.Table]], Iterable[pa.RecordBatch]]
 
 
 class Shards:
     """The ``n_items`` rows of ``items``, stored in shards of about a tile's side.
 
-    Items are dealt at random, unless a column ``place`` puts each somewhere from 0 to below
-    ``n_items``. Items with close places then share a shard.
+    Items are dealt to sections at random and fill their shards longest first, unless a column
+    ``place`` puts each somewhere from 0 to below ``n_items``. Items with close places then share a
+    shard. Spark reads a folder's files in any order, so shards are kept in *tiers* of doubling
+    size, which are read in turn. That order saves work and never changes a result.
     """
 
     def __init__(self, items: DataFrame, n_items: int):
         spark = items.sparkSession
         self.n_items = n_items
         self.n_sections = math.ceil(n_items / SECTION_VECTORS.of(spark))
-        n_shards = self.n_sections * math.ceil(n_items / self.n_sections / TILE_VECTORS.of(spark))
-        shard = bucket("item", n_shards)
-        if "place" in items.columns:
-            shard = (F.col("place") / n_items * n_shards).cast("int")
-        dealt = items.withColumn("shard", shard).drop("place").repartitionById(n_shards, "shard")
-        self._packed = materialize(dealt.mapInArrow(_pack_shard, "shard int, items binary"))
+        per_section = math.ceil(n_items / self.n_sections / TILE_VECTORS.of(spark))
+        deal = self._by_place if "place" in items.columns else self._by_length
+        n_tiers, path = per_section.bit_length(), ScratchFolder(spark).path
+        tier = F.least(F.log2(F.col("turn") + 1), F.lit(n_tiers - 1)).cast("int")
+        dealt = deal(items, per_section).withColumn("tier", tier).drop("turn")
+        dealt.mapInArrow(_pack_shards, SHARD_COLUMNS).write.parquet(
+            path, partitionBy=["section", "tier"]
+        )
+        stored = spark.read.schema(SHARD_COLUMNS).parquet(path)
+        tiers = (stored.where(F.col("tier") == number) for number in range(n_tiers))
+        self._packed = reduce(DataFrame.union, tiers)
 
     def sweep(
         self,
@@ -64,7 +74,7 @@ class Shards:
                 yield from answer(unpacked(first["queries"][0]), shards)
 
         def in_section(section: int) -> DataFrame:
-            shards = self._packed.where(F.col("shard") % self.n_sections == section).coalesce(1)
+            shards = self._packed.where(F.col("section") == section).select("items").coalesce(1)
             # The right side of this join is held in the task, and the left one streams past it.
             tiles = shards.crossJoin(lanes[section].hint("shuffle_replicate_nl"))
             return tiles.mapInArrow(visit, schema)
@@ -76,6 +86,21 @@ class Shards:
             lanes = [_lanes(self._with_seen(queries.rows, seen, n), n_lanes) for n in sections]
         return reduce(DataFrame.union, map(in_section, sections))
 
+    def _by_place(self, items: DataFrame, per_section: int) -> DataFrame:
+        """One shard to a partition, with its ``section`` and its ``turn`` there, from 0."""
+        n_shards, shard = self.n_sections * per_section, F.col("shard")
+        placed = items.withColumn("shard", (F.col("place") / self.n_items * n_shards).cast("int"))
+        labels = {"section": shard % self.n_sections, "turn": F.floor(shard / self.n_sections)}
+        return placed.repartitionById(n_shards, shard).withColumns(labels).drop("place", "shard")
+
+    def _by_length(self, items: DataFrame, per_section: int) -> DataFrame:
+        """Like ``_by_place``, but a partition may end one section and begin the next."""
+        ranged = items.withColumn("section", bucket("item", self.n_sections)).repartitionByRange(
+            self.n_sections * per_section, "section", squared_norm("vector").desc(), "item"
+        )
+        turn = F.spark_partition_id() - F.col("section") * per_section
+        return ranged.withColumn("turn", F.greatest(turn, F.lit(0)))
+
     def _with_seen(self, queries: DataFrame, seen: DataFrame, section: int) -> DataFrame:
         here = seen.where(bucket("item", self.n_sections) == section)
         sets = here.groupBy("query").agg(F.collect_set("item").alias("seen"))
@@ -101,7 +126,9 @@ def _pack_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"queries": packed(rows)})
 
 
-def _pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if rows := list(batches):
-        items = packed([batch.drop_columns("shard") for batch in rows])
-        yield pa.record_batch({"shard": rows[0]["shard"][:1], "items": items})
+        held = pa.concat_batches(rows)
+        for shard in map(held.take, rows_by_value(held["section"])):
+            labels = {name: shard[name][:1] for name in ("section", "tier")}
+            yield pa.record_batch({"items": packed([shard.drop_columns(list(labels))]), **labels})
