@@ -49,7 +49,9 @@ class ExactSearch:
         positive(k, "k")
         asked = queries.named("vector", "query")
         if seen is not None:
-            seen = known_to(queries, seen.select(queries.key, self._key)).toDF("query", "item")
+            seen = seen.select(queries.key, self._key)
+            # Other ids drop out when the sets are joined; doing it sooner is not worth a shuffle.
+            seen = (known_to(queries, seen) if queries.is_small else seen).toDF("query", "item")
         if self.catalogue is None:
             return _sweep(asked, self._offered, self.stored, k, seen)
         return _scan(asked, self._offered, self.catalogue, k, seen)
@@ -124,7 +126,8 @@ def _sweep(
     queries, schema = ScratchTable(asked), _list_columns(asked, offered)
     if seen is not None:
         # Only catalogue items are kept, so the size of a section bounds each query's set.
-        seen = materialize(lookup(seen, offered.select("item"), "item", "left_semi"))
+        seen = lookup(seen, offered.select("item"), "item", "left_semi")
+        seen = seen if shards.n_sections == 1 else materialize(seen)
 
     def by_section(served: ScratchTable, length: int) -> DataFrame:
         return shards.sweep(served, partial(best_in_shards, k=length), schema, length, seen)
