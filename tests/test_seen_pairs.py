@@ -9,6 +9,7 @@ from tests.support import AS_IF_HUGE, assert_same_rows, frame, model_of, setting
 
 SEARCHES = {
     "unseen": lambda model, log: recommend.recommend_all(model, 5, seen=log),
+    "audiences": recommend.book_audiences,
 }
 
 
